@@ -33,13 +33,22 @@ from estate_analytics.reports import (
 )
 from estate_analytics.streaming import activity, feedback, prices
 
-MODULES = (
-    *(source_views, demand, consolidation, star, olap, documents),
-    *(market, people, audits, estimates),
-    *(csv_import, rules, gateway_ingest, dumps, snapshot, federated, layers, exports),
-    *(activity, prices, feedback),
-    *(networks, price_index, listing_price, review_tone, segments),
+REPORTS = (
+    source_views,
+    demand,
+    consolidation,
+    star,
+    olap,
+    documents,
+    market,
+    people,
+    audits,
+    estimates,
 )
+BATCH_JOBS = (csv_import, rules, gateway_ingest, dumps, snapshot, federated, layers, exports)
+STREAMS = (activity, prices, feedback)
+MODELS = (networks, price_index, listing_price, review_tone, segments)
+MODULES = (*REPORTS, *BATCH_JOBS, *STREAMS, *MODELS)
 
 
 def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -59,6 +68,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: job for module in MODULES for name, job in jobs_in(module).items()}
 
 
+def all_reports() -> dict[str, Callable[..., DataFrame]]:
+    """The reports alone, which write nothing and can therefore stand behind a view."""
+    return {name: report for module in REPORTS for name, report in jobs_in(module).items()}
+
+
 def _required_parameters(function: Callable[..., object]) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

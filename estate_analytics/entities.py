@@ -15,10 +15,10 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
-# Columns that go by another name in JSON documents. The id is nested as {"_id": {"$oid": ...}}.
 DOCUMENT_ID = "mongo_id"
-DOCUMENT_FIELDS = {DOCUMENT_ID: "_id", "comment_text": "comment"}
 OBJECT_ID_FIELD = "$oid"
+# Where JSON documents keep the columns that are not simply fields of the same name.
+DOCUMENT_PATHS = {DOCUMENT_ID: f"_id.{OBJECT_ID_FIELD}", "comment_text": "comment"}
 
 
 def schema_of(columns: Mapping[str, T.DataType]) -> T.StructType:

@@ -13,7 +13,7 @@ from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source
 
-_RELATIVE_RESIDUAL = 1e-14
+_RELATIVE_RESIDUAL = 1e-17
 
 
 def repeat_price_index(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -65,45 +65,48 @@ def fit_index(moves: pa.Table) -> pa.Table:
     ends = np.stack([moves["earlier"].to_numpy(), moves["later"].to_numpy()])
     quarters = np.unique(ends)
     earlier, later = np.searchsorted(quarters, ends)
-    size = len(quarters)
-    levels = _solve(size, earlier, later, moves["pairs"].to_numpy(), moves["growth"].to_numpy())
-    is_tied = _tied_to_first(size, earlier, later)
+    is_first = np.arange(len(quarters)) == 0
+
+    is_tied = is_first.copy()
+    while (frontier := is_tied[earlier] != is_tied[later]).any():
+        is_tied[earlier[frontier]] = is_tied[later[frontier]] = True
+
+    pairs, growth = moves["pairs"].to_numpy(), moves["growth"].to_numpy()
+    levels = _log_levels(earlier, later, pairs, growth, is_free=is_tied & ~is_first)
     return pa.table(
         {
             "quarter_start": pa.array(quarters[is_tied], pa.date32()),
-            "price_index": pa.array(100 * np.exp(levels[is_tied] - levels[:1]), pa.float64()),
+            "price_index": pa.array(100 * np.exp(levels[is_tied]), pa.float64()),
         }
     )
 
 
-def _tied_to_first(size: int, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-    is_tied = np.arange(size) == 0
-    while (frontier := is_tied[earlier] != is_tied[later]).any():
-        is_tied[earlier[frontier]] = is_tied[later[frontier]] = True
-    return is_tied
-
-
-def _solve(
-    size: int, earlier: np.ndarray, later: np.ndarray, pairs: np.ndarray, growth: np.ndarray
+def _log_levels(
+    earlier: np.ndarray,
+    later: np.ndarray,
+    pairs: np.ndarray,
+    growth: np.ndarray,
+    is_free: np.ndarray,
 ) -> np.ndarray:
-    """Log levels, up to a constant, by preconditioned conjugate gradients on the normal equations.
+    """Solve the normal equations by conjugate gradients, with all other quarters held at zero.
 
     No dense matrix is formed, so stray dates in far-off centuries cost next to nothing.
     """
+    size = len(is_free)
 
     def net(values: np.ndarray) -> np.ndarray:
         return np.bincount(later, values, size) - np.bincount(earlier, values, size)
 
-    touching = np.bincount(later, pairs, size) + np.bincount(earlier, pairs, size)
+    scale = is_free / (np.bincount(later, pairs, size) + np.bincount(earlier, pairs, size))
     levels, residual = np.zeros(size), net(growth)
-    direction = residual / touching
+    direction = scale * residual
     error = residual @ direction
-    good_enough = _RELATIVE_RESIDUAL**2 * (growth**2 / pairs).sum()
+    good_enough = _RELATIVE_RESIDUAL**2 * error
     while error > good_enough:
-        effect = net(pairs * (direction[later] - direction[earlier]))
-        step = error / (direction @ effect)
+        change = direction[later] - direction[earlier]
+        step = error / (pairs @ change**2)
         levels += step * direction
-        residual -= step * effect
-        error, previous_error = residual @ (residual / touching), error
-        direction = residual / touching + error / previous_error * direction
+        residual -= step * net(pairs * change)
+        error, previous_error = residual @ (scale * residual), error
+        direction = scale * residual + error / previous_error * direction
     return levels

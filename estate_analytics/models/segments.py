@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +9,17 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import INTEGER, REQUESTS
 from estate_analytics.functions.measures import count_rows
-from estate_analytics.session import in_parallel
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source, read_table
 
 FEATURES = ("requests", "budget", "surface")
-# k-means can settle in a poor optimum, so it starts several times and the best fit is kept.
-_STARTS = 3
+# k-means can settle in a poor optimum. It starts again if it leaves more of the variance than this.
+_ACCEPTABLE_SHARE = 0.35
+_MAX_STARTS = 4
 _MAX_ITERATIONS = 100
-_SETTLED_SHIFT = 0.005
+# Iteration stops once no centre moves by more than this many standard deviations.
+_SETTLED_SHIFT = 0.02
 # A smaller spread is floating-point noise around a constant.
 _LEAST_SPREAD = 1e-12
 
@@ -71,12 +70,18 @@ def _standardised(customers: DataFrame) -> Column:
 
 
 def _with_segment(customers: DataFrame, k: int) -> DataFrame:
-    if customers.isEmpty():
+    size = customers.count()
+    if not size:
         return customers.withColumn("segment", F.lit(None).cast(INTEGER))
     points = customers.withColumn("features", array_to_vector(F.col("point")))
-    learners = [
-        KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, predictionCol="segment")
-        for seed in range(_STARTS)
-    ]
-    models = in_parallel(points.sparkSession, [partial(learner.fit, points) for learner in learners])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    learner = KMeans(
+        k=k, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, solver="row", predictionCol="segment"
+    )
+    fits = {}
+    for seed in range(_MAX_STARTS):
+        model = learner.setSeed(seed).fit(points)
+        fits[model.summary.trainingCost / (size * len(FEATURES))] = model
+        if min(fits) <= _ACCEPTABLE_SHARE:
+            break
+    return fits[min(fits)].transform(points)

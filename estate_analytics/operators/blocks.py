@@ -7,13 +7,14 @@ works within each block in parallel, then combines one summary row per block.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 20_000
 _MAX_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 16
 _AMOUNT_BLOCK_WIDTH = 1_000
@@ -32,21 +33,48 @@ def even_blocks(
     The boundaries come from a sample of bounded size, which affects balance but never results.
     They are fixed in the expression, so a recomputed task puts each row in the same block.
     """
-    total = rows.count()
-    blocks = min(_MAX_BLOCKS, math.ceil(total / rows_per_block))
-    if blocks <= 1:
+    ordering = rows.select(*order_by)
+    return _block_among(_boundaries(ordering, rows_per_block), ordering.schema)
+
+
+def blocks_of_large_groups(
+    rows: DataFrame, key: str, order_by: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> Column:
+    """Even blocks within each large group of ``key``. A smaller group is a single block."""
+    ordering = rows.select(key, *order_by)
+    boundaries = _boundaries(ordering, rows_per_block)
+    cuts = Counter(boundary.place[key] for boundary in boundaries)
+    large = [group for group, times in cuts.items() if times > 1]
+    if not large:
         return F.lit(0)
+    is_large = F.col(key).isin(large) | F.col(key).isNull()
+    return F.when(is_large, _block_among(boundaries, ordering.schema)).otherwise(0)
 
-    ordering = rows.select(*order_by)
-    place = F.struct(*order_by)
-    share = min(1.0, blocks * _SAMPLES_PER_BLOCK / total)
-    sample = ordering.sample(share, seed=0).select(place, F.to_json(place)).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row[0]])
+
+def _boundaries(ordering: DataFrame, rows_per_block: int) -> list[Row]:
+    """Evenly spaced rows, each as the struct ``place`` and as its ``json``."""
+    total = ordering.count()
+    blocks = min(_MAX_BLOCKS, math.ceil(total / rows_per_block))
+    if blocks <= 1:
+        return []
+    sample = (
+        ordering.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / total), seed=0)
+        .select(F.struct("*").alias("place"))
+        .withColumn("json", F.to_json("place"))
+        .collect()
+    )
+    sample.sort(key=lambda row: [(value is not None, value) for value in row.place])
     stride = max(1, len(sample) // blocks)
-    chosen = [text for _, text in sample[stride::stride]]
-    listed = F.lit("[" + ",".join(chosen) + "]")
-    boundaries = F.sort_array(F.from_json(listed, ArrayType(ordering.schema)))
-    return _count_at_or_below(boundaries, len(chosen), place)
+    return sample[stride::stride]
+
+
+def _block_among(boundaries: list[Row], schema: StructType) -> Column:
+    if not boundaries:
+        return F.lit(0)
+    # One JSON literal, since a literal for each value would cost a call into the JVM.
+    listed = F.lit("[" + ",".join(boundary.json for boundary in boundaries) + "]")
+    ascending = F.sort_array(F.from_json(listed, ArrayType(schema)))
+    return _count_at_or_below(ascending, len(boundaries), F.struct(*schema.names))
 
 
 def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:

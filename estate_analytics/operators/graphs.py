@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.sinks.scratch import Scratch
 
-_STEPS_BETWEEN_CHECKS = 6
+_STEPS_BETWEEN_CHECKS = 7
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -54,7 +54,7 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    flows: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-11
+    flows: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each ``node`` with its ``inflow``, ``outflow`` and weighted PageRank ``score``.
 
@@ -64,34 +64,24 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     flows = scratch.keep(flows)
-    nodes = scratch.keep(_flow_totals(flows))
-    size, without_exit = nodes.agg(F.count("*"), F.count_if(F.col("outflow") == 0)).first()
+    nodes = _flow_totals(flows)
+    size = nodes.count()
     if not size:
         return nodes.withColumn("score", F.lit(None).cast("double"))
 
-    links = scratch.keep(_links(flows, nodes))
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
-    stranded = without_exit / size
-    while True:
-        # What every node receives alike only scales the solution, so it can stay fixed for several
-        # steps, which then run as one query.
-        base = (1 - damping + damping * stranded) / size
+    links = scratch.keep(_links(flows, nodes, size))
+    scores = (
+        links.where(F.col("origin").isNull())
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum("share").alias("score"))
+    )
+    movement = tolerance
+    while movement >= tolerance:
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            scores = _pass_on(scores, links, base, damping)
-        sums = Observation()
-        scores = scratch.keep(
-            nodes.join(scores, "node").observe(
-                sums,
-                F.sum("score").alias("total"),
-                F.sum(F.when(F.col("outflow") == 0, F.col("score")).otherwise(0)).alias("stranded"),
-                F.sum(F.abs(F.col("score") - F.col("previous"))).alias("movement"),
-            )
-        )
-        total, stranded, movement = sums.get.values()
-        scores = scores.withColumn("score", F.col("score") / total).drop("previous")
-        stranded /= total
-        if movement / total < tolerance:
-            return scores
+            scores = _pass_on(scores, links, damping)
+        scores = scratch.keep(scores)
+        (movement,) = scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()
+    return nodes.join(scores.drop("previous"), "node")
 
 
 def _flow_totals(flows: DataFrame) -> DataFrame:
@@ -105,21 +95,36 @@ def _flow_totals(flows: DataFrame) -> DataFrame:
     )
 
 
-def _links(flows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each flow's share of its origin, and an empty loop that keeps every node in the iteration."""
-    shares = flows.join(nodes.withColumnRenamed("node", "origin"), "origin").select(
-        "origin", "target", (F.col("weight") / F.col("outflow")).alias("share")
+def _links(flows: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The ``share`` of its score that each ``origin`` hands to each ``target``.
+
+    Dead ends hand theirs to all nodes. To avoid listing those pairs, a null node receives a copy
+    of all that the dead ends receive, and spreads it. An empty loop lets a node see its old score.
+    """
+    pool = F.lit(None)
+    links = (
+        flows.join(nodes, F.col("origin") == F.col("node"))
+        .select("origin", "target", (F.col("weight") / F.col("outflow")).alias("share"))
+        .union(nodes.select(pool, "node", F.lit(1 / size)))
+    )
+    into_dead_ends = F.sum(F.when(F.col("outflow") == 0, F.col("share")).otherwise(0.0))
+    into_pool = (
+        links.join(nodes, F.col("target") == F.col("node"))
+        .groupBy("origin")
+        .agg(pool, into_dead_ends)
     )
-    return shares.union(nodes.select("node", "node", F.lit(0.0)))
+    return links.union(into_pool).union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _pass_on(scores: DataFrame, links: DataFrame, base: float, damping: float) -> DataFrame:
-    score = F.col("score")
+def _pass_on(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """One step. The null node also spreads the part of all scores that is damped away."""
+    origin, score = F.col("origin"), F.col("score")
+    given = damping * score + F.when(origin.isNull(), 1 - damping).otherwise(0.0)
     return (
-        links.join(scores.select(F.col("node").alias("origin"), score), "origin")
+        links.join(scores, origin.eqNullSafe(F.col("node")))
         .groupBy(F.col("target").alias("node"))
         .agg(
-            (base + damping * F.sum(score * F.col("share"))).alias("score"),
-            F.max(F.when(F.col("origin") == F.col("target"), score)).alias("previous"),
+            F.sum(given * F.col("share")).alias("score"),
+            F.max(F.when(origin == F.col("target"), score)).alias("previous"),
         )
     )

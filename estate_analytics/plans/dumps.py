@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from estate_analytics.entities import (
     ACTIVITY,
@@ -26,13 +25,7 @@ from estate_analytics.reports.documents import price_change
 from estate_analytics.sinks.documents import export_documents
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
-from estate_analytics.sources.json_pages import (
-    explode_pages,
-    object_type,
-    page_fault,
-    parse_pages,
-    typed_fields,
-)
+from estate_analytics.sources.json_pages import json_table, page_fault
 from estate_analytics.sources.tables import Source, read_landed
 
 _ASSIGNED = ("mongo_id", "oracle_id")
@@ -49,10 +42,10 @@ _SUBJECTS = {
 def collection_dump_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Write a typed table for each collection, and return every document's place and new ids."""
     with Scratch(spark) as scratch:
-        dumps = scratch.keep(_parse_dumps(spark, source, *DOCUMENT_STORE))
-        offsets = scratch.keep(_file_offsets(dumps))
+        dumps = scratch.keep(_read_dumps(spark, source, *DOCUMENT_STORE))
+        documents = _with_ids(dumps, scratch.keep(_file_offsets(dumps)))
         tables = {
-            entity.name: _with_ids(_documents(dumps, entity), offsets).select(
+            entity.name: documents.where(F.col("entity") == entity.name).select(
                 *entity.columns, "file_id", "position"
             )
             for entity in DOCUMENT_STORE
@@ -73,10 +66,10 @@ def price_dump_top_increases(
     """Export and return the ``k`` largest price increases in the price history dumps."""
     warehouse = Warehouse.at(spark, output)
     with Scratch(spark) as scratch:
-        dumps = scratch.keep(_parse_dumps(spark, source, PRICE_HISTORY))
+        dumps = scratch.keep(_read_dumps(spark, source, PRICE_HISTORY))
         warehouse.replace(_QUARANTINE, _unreadable(dumps))
         largest = (
-            _with_ids(_documents(dumps, PRICE_HISTORY), _file_offsets(dumps))
+            _with_ids(dumps, _file_offsets(dumps))
             .select("mongo_id", "oracle_id", "property_id", price_change().alias("diff"))
             .where(F.col("diff").isNotNull())
             .orderBy(F.desc("diff"), "oracle_id")
@@ -85,28 +78,25 @@ def price_dump_top_increases(
         return export_documents(largest, warehouse, "top_price_increases").drop("mongo_id")
 
 
-def _dumped_columns(*entities: Entity) -> dict[str, DataType]:
-    columns = {name: kind for entity in entities for name, kind in entity.columns.items()}
-    return {name: kind for name, kind in columns.items() if name not in _ASSIGNED}
-
-
-def _parse_dumps(spark: SparkSession, source: Source, *entities: Entity) -> DataFrame:
+def _read_dumps(spark: SparkSession, source: Source, *entities: Entity) -> DataFrame:
+    """The entities' documents from one pass over the files, with the columns of all of them."""
+    columns = {
+        name: kind
+        for entity in entities
+        for name, kind in entity.columns.items()
+        if name not in _ASSIGNED
+    }
     files = read_landed(spark, source, "dump", *entities).select("entity", "file_id", "body")
-    return parse_pages(files, object_type(_dumped_columns(*entities)))
+    return json_table(files, columns).drop("object")
 
 
 def _unreadable(dumps: DataFrame) -> DataFrame:
     return dumps.select("entity", "file_id", page_fault().alias("reason")).dropna(subset="reason")
 
 
-def _documents(dumps: DataFrame, entity: Entity) -> DataFrame:
-    filled = dumps.where((F.col("entity") == entity.name) & (F.col("records") > 0))
-    return explode_pages(filled).withColumns(typed_fields(_dumped_columns(entity)))
-
-
 def _file_offsets(dumps: DataFrame) -> DataFrame:
     """How many documents of its collection come before each file. No document is ever sorted."""
-    sizes = dumps.select("entity", "file_id", "records")
+    sizes = dumps.where(F.col("position") == 1).select("entity", "file_id", "records")
     return with_total_before(
         sizes,
         "earlier",
@@ -117,8 +107,9 @@ def _file_offsets(dumps: DataFrame) -> DataFrame:
     ).select("file_id", "earlier")
 
 
-def _with_ids(documents: DataFrame, offsets: DataFrame) -> DataFrame:
+def _with_ids(dumps: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Only a file with documents has an offset, so the join also drops the other files' rows."""
     place = F.concat(F.lpad(F.hex("file_id"), 16, "0"), F.lpad(F.hex("position"), 8, "0"))
-    return documents.join(offsets, "file_id").withColumns(
+    return dumps.join(offsets, "file_id").withColumns(
         {"mongo_id": F.lower(place), "oracle_id": F.col("earlier") + F.col("position")}
     )

@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import DOCUMENT_ID, INTEGER
+from estate_analytics.entities import DOCUMENT_ID, DOCUMENT_STORE, INTEGER, Entity
+from estate_analytics.functions.measures import count_rows
 from estate_analytics.operators.joins import union_all
 from estate_analytics.reports import documents
 from estate_analytics.session import in_parallel
 from estate_analytics.sinks.documents import export_documents
 from estate_analytics.sinks.warehouse import Output, Warehouse
-from estate_analytics.sources.tables import Source
+from estate_analytics.sources.tables import Source, read_table
 
 Report = Callable[[SparkSession, Source], DataFrame]
 Ranking = Callable[[], list[Column]]
@@ -36,7 +37,20 @@ DOCUMENT_LISTS: dict[Report, Ranking | None] = {
 def _export(
     spark: SparkSession, source: Source, output: Output, report: Report, key: str = DOCUMENT_ID
 ) -> DataFrame:
-    return export_documents(report(spark, source), Warehouse.at(spark, output), report.__name__, key)
+    warehouse = Warehouse.at(spark, output)
+    return export_documents(report(spark, source), warehouse, report.__name__, key)
+
+
+def collections_export(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Export the four collections whole, as stored, and count the documents of each export."""
+    warehouse = Warehouse.at(spark, output)
+
+    def export_collection(entity: Entity) -> DataFrame:
+        exported = export_documents(read_table(spark, source, entity), warehouse, entity.name)
+        return exported.agg(F.lit(entity.name).alias("collection"), count_rows("documents"))
+
+    exports = [partial(export_collection, entity) for entity in DOCUMENT_STORE]
+    return union_all(in_parallel(spark, exports))
 
 
 def document_lists_export(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

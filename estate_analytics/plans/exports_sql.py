@@ -1,25 +1,30 @@
-"""What the export of the document lists returns, in DuckDB SQL."""
+"""What the exports of several folders return, in DuckDB SQL."""
 
+from estate_analytics.entities import DOCUMENT_STORE
 from estate_analytics.functions.expressions_sql import valid_date, valid_time
 from estate_analytics.reports import documents_sql
 
+_RANKINGS = {
+    "filter_by_specific_reason": None,
+    "comments_with_low_rating": None,
+    "only_bad_reviews": "mongo_id",
+    "top_rated_properties": "rating desc, mongo_id",
+    "recent_price_changes": f"{valid_date('modification_date')} desc, mongo_id",
+    "recent_insights": f"{valid_time('listed.timestamp')} desc, mongo_id",
+}
 
-def _listed(report: str, documents: str, order: str | None = None) -> str:
-    position = f"row_number() over (order by {order}, mongo_id)" if order else "null"
-    return f"select '{report}' as report, mongo_id, ({position})::int as position from ({documents})"
 
+def _listed(report: str, ranking: str | None) -> str:
+    position = f"row_number() over (order by {ranking})" if ranking else "null"
+    return f"""
+    select '{report}' as report, mongo_id, ({position})::int as position
+    from ({getattr(documents_sql, report.upper())}) listed
+    """
 
-DOCUMENT_LISTS_EXPORT = " union all ".join(
-    [
-        _listed("filter_by_specific_reason", documents_sql.FILTER_BY_SPECIFIC_REASON),
-        _listed("comments_with_low_rating", documents_sql.COMMENTS_WITH_LOW_RATING),
-        _listed("only_bad_reviews", documents_sql.ONLY_BAD_REVIEWS, "mongo_id"),
-        _listed("top_rated_properties", documents_sql.TOP_RATED_PROPERTIES, "rating desc"),
-        _listed(
-            "recent_price_changes",
-            documents_sql.RECENT_PRICE_CHANGES,
-            valid_date("modification_date") + " desc",
-        ),
-        _listed("recent_insights", documents_sql.RECENT_INSIGHTS, valid_time('"timestamp"') + " desc"),
-    ]
+
+DOCUMENT_LISTS_EXPORT = " union all ".join(_listed(*entry) for entry in _RANKINGS.items())
+
+COLLECTIONS_EXPORT = " union all ".join(
+    f"select '{entity.name}' as collection, count() as documents from {entity.name}"
+    for entity in DOCUMENT_STORE
 )

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from estate_analytics.entities import (
     CUSTOMERS,
@@ -19,7 +18,6 @@ from estate_analytics.entities import (
     PRICE_HISTORY,
     REQUESTS,
     REVIEWS,
-    TEXT,
     Entity,
 )
 from estate_analytics.sinks.scratch import Scratch
@@ -45,7 +43,7 @@ def gateway_page_scan(spark: SparkSession, source: Source, output: Output = None
     """
     files = read_landed(spark, source, "gateway").select("file_id", "entity", "body")
     with Scratch(spark) as scratch:
-        pages = scratch.keep(parse_pages(files, MapType(TEXT, TEXT)))
+        pages = scratch.keep(parse_pages(files))
         records = (
             explode_pages(pages)
             .where(F.col("position").isNotNull())

@@ -97,14 +97,25 @@ def demand_rolap_build(spark: SparkSession, source: Source, output: Output = Non
     return _publish_layers(spark, tables, output, DEMAND_STAR, DEMAND_ANALYSES)
 
 
+def source_views_publish(spark: SparkSession, source: Source) -> DataFrame:
+    """Check all three stores, then publish a view on each of their eleven tables."""
+    _publish_sources(spark, source)
+    return count_view_rows(spark, (entity.view_name for entity in FEDERATED_SOURCES))
+
+
 def federated_views_refresh(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
     """Check all three stores, then refresh their source views and the nineteen views above them."""
+    tables = _publish_sources(spark, source)
+    return _publish_layers(spark, tables, output, FEDERATED_STAR, FEDERATED_ANALYSES)
+
+
+def _publish_sources(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
     check_schemas(spark, source, FEDERATED_SOURCES)
     tables = _open(spark, source, FEDERATED_SOURCES)
     register_views({entity.view_name: tables[entity.name] for entity in FEDERATED_SOURCES})
-    return _publish_layers(spark, tables, output, FEDERATED_STAR, FEDERATED_ANALYSES)
+    return tables
 
 
 def _publish_layers(

@@ -2,6 +2,7 @@
 
 from types import ModuleType
 
+from estate_analytics.entities import DEMAND_STORE, DOCUMENT_STORE, LISTING_STORE
 from estate_analytics.reports import consolidation_sql, demand_sql, olap_sql, star_sql
 
 
@@ -33,6 +34,11 @@ DEMAND_ROLAP_BUILD = _row_counts(
     }
 )
 
+SOURCE_VIEWS_PUBLISH = " union all ".join(
+    f"select '{entity.view_name}' as view_name, count() as row_count from {entity.name}"
+    for entity in (*DEMAND_STORE, *LISTING_STORE, *DOCUMENT_STORE)
+)
+
 FEDERATED_VIEWS_REFRESH = _row_counts(
     {
         consolidation_sql: """request_budget_summary_view customer_request_summary_view

@@ -1,11 +1,13 @@
-"""Copying the remote listing store, so that reports need not query it again and again."""
+"""Copying a remote store, so that reports need not query it again and again."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import LISTING_STORE, Entity
+from estate_analytics.entities import DEMAND_STORE, LISTING_STORE, Entity
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.operators.joins import union_all
 from estate_analytics.sinks.views import register_views
@@ -18,30 +20,39 @@ class CopyMismatch(RuntimeError):
 
 
 def listing_store_snapshot(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Copy the four listing tables, publish a view on each, and return the copies' figures.
+    """Copy the four listing tables, publish a view on each, and return the copies' figures."""
+    return save_tables(spark, source, Warehouse.at(spark, output), LISTING_STORE)
+
+
+def demand_store_snapshot(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Copy the three demand tables, publish a view on each, and return the copies' figures."""
+    return save_tables(spark, source, Warehouse.at(spark, output), DEMAND_STORE)
+
+
+def save_tables(
+    spark: SparkSession, source: Source, warehouse: Warehouse, entities: Sequence[Entity]
+) -> DataFrame:
+    """Replace a typed table for each entity, and publish its view once the copy is reconciled.
 
     The source may be a ``Database``. Its figures are taken while its rows pass through, so it is
     read only once, and a change made there in the meantime cannot fail the reconciliation.
     """
-    warehouse = Warehouse.at(spark, output)
-    seen = {entity.name: Observation() for entity in LISTING_STORE}
-    copies = warehouse.replace_all(
-        {
-            entity.name: read_table(spark, source, entity).observe(
-                seen[entity.name], *_figures(entity)
-            )
-            for entity in LISTING_STORE
-        }
-    )
+    seen, originals = {}, {}
+    for entity in entities:
+        seen[entity.name] = Observation()
+        rows = read_table(spark, source, entity)
+        originals[entity.name] = rows.observe(seen[entity.name], *_figures(entity))
+    copies = warehouse.replace_all(originals)
+
     measured = union_all(
         copies[entity.name].agg(F.lit(entity.name).alias("table_name"), *_figures(entity))
-        for entity in LISTING_STORE
+        for entity in entities
     )
-    report = warehouse.replace("listing_store_figures", measured)
+    report = warehouse.replace("snapshot_report", measured)
     for name, *figures in report.collect():
         if figures != list(seen[name].get.values()):
             raise CopyMismatch(f"{name}: read {seen[name].get}, but the copy has {figures}")
-    register_views({entity.view_name: copies[entity.name] for entity in LISTING_STORE})
+    register_views({entity.view_name: copies[entity.name] for entity in entities})
     return report
 
 

@@ -1,12 +1,16 @@
-"""The figures of the listing store, in DuckDB SQL."""
+"""The figures of a store's tables, in DuckDB SQL."""
 
-from estate_analytics.entities import LISTING_STORE
+from estate_analytics.entities import DEMAND_STORE, LISTING_STORE, Entity
 
-LISTING_STORE_SNAPSHOT = " union all ".join(
-    f"""
-    select '{entity.name}' as table_name, count() as row_count, min(id) as min_id, max(id) as max_id,
-           {" + ".join(f"count() filter ({name} is null)" for name in entity.columns)} as null_cells
+
+def _figures(entity: Entity) -> str:
+    nulls = " + ".join(f"count() filter ({name} is null)" for name in entity.columns)
+    return f"""
+    select '{entity.name}' as table_name, count() as row_count, min({entity.key}) as min_id,
+           max({entity.key}) as max_id, {nulls} as null_cells
     from {entity.name}
     """
-    for entity in LISTING_STORE
-)
+
+
+LISTING_STORE_SNAPSHOT = " union all ".join(map(_figures, LISTING_STORE))
+DEMAND_STORE_SNAPSHOT = " union all ".join(map(_figures, DEMAND_STORE))

@@ -19,7 +19,7 @@ from estate_analytics.entities import (
 )
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_date
-from estate_analytics.operators.blocks import ROWS_PER_BLOCK, even_blocks
+from estate_analytics.operators.blocks import ROWS_PER_BLOCK, blocks_of_large_groups
 from estate_analytics.operators.joins import union_all
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source, read_table
@@ -72,7 +72,7 @@ def price_history_audit(
     """
     tables = LinkedTables(spark, source)
     in_time = ["modification_date", "mongo_id"]
-    block = even_blocks(tables.price_changes, ["property_id", *in_time], rows_per_block)
+    block = blocks_of_large_groups(tables.price_changes, "property_id", in_time, rows_per_block)
     is_complete = (
         F.col("previous_price").isNotNull()
         & F.col("new_price").isNotNull()

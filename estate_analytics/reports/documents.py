@@ -233,19 +233,19 @@ def last_actions(spark: SparkSession, source: Source, *, k: int = 10) -> DataFra
     """The ``k`` most recent site events.
 
     They lie within the ``k`` latest minutes that have events, so only those minutes need to be
-    cleared of repeats. A log with fewer such minutes is searched whole.
+    read in full and cleared of repeats. A log with fewer such minutes is searched whole.
     """
     activity = read_table(spark, source, ACTIVITY)
-    cut_off = (
+    latest = (
         activity.where(parse_time("timestamp").isNotNull())
         .select(F.substring("timestamp", 1, len("yyyy-MM-ddTHH:mm")).alias("minute"))
         .distinct()
         .orderBy(F.desc("minute"))
-        .limit(k)
-        .agg(F.when(F.count("*") == k, F.min("minute")).otherwise(""))
+        .take(k)
     )
-    candidates = activity.where(F.coalesce("timestamp", F.lit("")) >= cut_off.scalar())
-    return candidates.distinct().orderBy(newest_first()).limit(k)
+    if latest and len(latest) == k:
+        activity = activity.where(F.col("timestamp") >= latest[-1].minute)
+    return activity.distinct().orderBy(newest_first()).limit(k)
 
 
 def recent_logins(spark: SparkSession, source: Source, *, action: str = "login") -> DataFrame:

@@ -78,4 +78,5 @@ def approx_heavy_addresses(
     candidate = F.when(address.isin(candidates), address).alias("ip_address")
     counts = addresses.groupBy(candidate).agg(count_rows("hits"))
     needed = counts.agg(F.sum("hits") * F.lit(share).cast("decimal(10,9)")).scalar()
+    # As a single condition this stays above the aggregate, so both uses share one scan.
     return counts.where(F.col("hits") >= F.when(address.isNotNull(), needed))

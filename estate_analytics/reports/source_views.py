@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics import entities
-from estate_analytics.sources.json_pages import deliveries, latest_records
+from estate_analytics.operators.running_totals import assign_keys
+from estate_analytics.sources.json_pages import DELIVERY_ORDER, current_records, json_table
 from estate_analytics.sources.tables import Source, read_landed, read_table
 
 
@@ -68,6 +69,18 @@ def site_activity_logs_view_mongodb(spark: SparkSession, source: Source) -> Data
     return _on_pages(spark, source, entities.ACTIVITY)
 
 
+def request_versions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every delivered version of every request, with its page and position, to trace a change."""
+    pages = read_landed(spark, source, "gateway", entities.REQUESTS)
+    versions = json_table(pages, entities.REQUESTS.columns).dropna(subset="request_id")
+    return versions.select(*entities.REQUESTS.columns, *DELIVERY_ORDER)
+
+
+def numbered_price_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored price changes with a serial ``change_number``, for stores that need such a key."""
+    history = read_table(spark, source, entities.PRICE_HISTORY)
+    return assign_keys(history, [entities.DOCUMENT_ID], "change_number")
+
+
 def _on_pages(spark: SparkSession, source: Source, entity: entities.Entity) -> DataFrame:
-    pages = read_landed(spark, source, "gateway", entity)
-    return latest_records(deliveries(pages, entity), entity).select(*entity.columns)
+    return current_records(read_landed(spark, source, "gateway", entity), entity)

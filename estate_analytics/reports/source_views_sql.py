@@ -1,7 +1,7 @@
 """The source views in DuckDB SQL."""
 
 from estate_analytics import entities
-from estate_analytics.sources.json_pages_sql import latest_records
+from estate_analytics.sources.json_pages_sql import latest_records, versions
 
 CITIES_VIEW = "select * from cities"
 OWNERS_VIEW = "select * from owners"
@@ -15,3 +15,9 @@ PROPERTY_HISTORY_VIEW_MONGODB = latest_records(entities.PRICE_HISTORY)
 MARKET_INSIGHTS_VIEW_MONGODB = latest_records(entities.MARKET_INSIGHTS)
 PROPERTY_REVIEWS_VIEW_MONGODB = latest_records(entities.REVIEWS)
 SITE_ACTIVITY_LOGS_VIEW_MONGODB = latest_records(entities.ACTIVITY)
+
+REQUEST_VERSIONS = f"select * exclude (element) from {versions(entities.REQUESTS)}"
+
+NUMBERED_PRICE_CHANGES = """
+select *, row_number() over (order by mongo_id) as change_number from property_history
+"""

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import DOCUMENT_FIELDS, DOCUMENT_ID, OBJECT_ID_FIELD
+from estate_analytics.entities import DOCUMENT_ID, DOCUMENT_PATHS, OBJECT_ID_FIELD
 from estate_analytics.sinks.warehouse import Table, Warehouse
 
 # By default Spark leaves out null fields, even a null _id, and cuts times to milliseconds.
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def export_table(warehouse: Warehouse, name: str) -> Table:
+    """The JSON export of that name, which lies apart from the warehouse's Parquet tables."""
+    return Table(warehouse.spark, f"{warehouse.path}/exports/{name}", "json", _LOSSLESS)
+
+
 def export_documents(
     rows: DataFrame, warehouse: Warehouse, name: str, key: str = DOCUMENT_ID
 ) -> DataFrame:
@@ -20,17 +25,12 @@ def export_documents(
     ``key`` becomes ``_id``: nested as an object id if it is the document id, plain if it is a
     group's key. Files hold one document per line and, taken by name, keep the order of the rows.
     """
-    fields = {column: DOCUMENT_FIELDS.get(column, column) for column in rows.columns}
+    paths = {column: DOCUMENT_PATHS.get(column, column) for column in rows.columns}
     if key == DOCUMENT_ID:
-        written_id = F.struct(F.col(key).alias(OBJECT_ID_FIELD))
-        read_id = F.col("_id")[OBJECT_ID_FIELD]
+        identifier = F.struct(F.col(key).alias(OBJECT_ID_FIELD))
     else:
-        written_id, read_id = F.col(key), F.col("_id")
-
-    documents = rows.select(
-        written_id.alias("_id"),
-        *[F.col(column).alias(field) for column, field in fields.items() if column != key],
-    )
-    export = Table(warehouse.spark, f"{warehouse.path}/{name}", "json", _LOSSLESS)
-    restored = [read_id if column == key else field for column, field in fields.items()]
-    return export.replace(documents).select(*restored).toDF(*fields)
+        identifier, paths[key] = F.col(key), "_id"
+
+    fields = [F.col(column).alias(path) for column, path in paths.items() if column != key]
+    written = export_table(warehouse, name).replace(rows.select(identifier.alias("_id"), *fields))
+    return written.select(*[F.col(path).alias(column) for column, path in paths.items()])

@@ -24,12 +24,14 @@ class KeyedTable:
 
     Of a key's rows, the last by ``precedence`` wins, and after that the one written last. Once
     there are ``max_versions`` to merge on reading, the next upsert writes a full version again.
+    Files are sorted by ``sort_by``, a column whose value never falls from one version to the next.
     """
 
     table: Table
     columns: Mapping[str, DataType]
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    sort_by: str | None = None
     max_versions: int = 16
 
     def upsert(self, changes: DataFrame, number: int) -> None:
@@ -43,17 +45,27 @@ class KeyedTable:
         is_due = len(versions) >= self.max_versions
         if is_due:
             rows = self._winners(rows.unionByName(self._stored(versions))).where(~F.col(DELETED))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         self.table.write(rows, number, is_full=is_due or not versions)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``among`` on the key columns that it has."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         versions = self.table.current_versions()
-        rows = self._stored(versions)
-        if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi").select(*rows.columns)
-        if len(versions) > 1:
-            rows = self._winners(rows)
-        return rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+        return self._current(self._stored(versions), versions)
+
+    def read_touched(self, batch: DataFrame, key: str, since: Column) -> DataFrame:
+        """The current rows that share ``key`` with the batch, skipping the table's older pages.
+
+        ``since`` is an aggregate over the batch: the lowest ``sort_by`` value that it can affect.
+        """
+        versions = self.table.current_versions()
+        recent = self._stored(versions).where(F.col(self.sort_by) >= batch.agg(since).scalar())
+        return self._current(recent.join(batch.select(key).distinct(), key, "left_semi"), versions)
+
+    def _current(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
+        merged = self._winners(rows) if len(versions) > 1 else rows
+        return merged.where(~F.col(DELETED)).select(*self.columns)
 
     def _stored(self, versions: list[Version]) -> DataFrame:
         schema = schema_of({**self.columns, DELETED: FLAG, _VERSION: ID})

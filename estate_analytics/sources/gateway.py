@@ -8,6 +8,7 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 from http import HTTPStatus
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from estate_analytics.entities import LANDED_FILES, Entity
-from estate_analytics.sinks.scratch import Scratch
-from estate_analytics.sources.json_pages import deliveries, latest_records
+from estate_analytics.sinks.warehouse import Warehouse
+from estate_analytics.sources.json_pages import current_records
+from estate_analytics.sources.tables import arrived_by
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +65,8 @@ class PageFetcher:
 class Gateway:
     """Serves pages as ``landed_files``, or an entity as the latest records on its pages.
 
-    ``pages`` has the columns ``file_id``, ``entity`` and ``address``. Each read requests its pages
-    once and keeps the answers in the shared folder, since a second request might answer otherwise.
+    ``pages`` has the columns ``file_id``, ``entity`` and ``address``. They are requested once, on
+    first use, and the answers are kept in the shared folder: asked again, a page might differ.
     """
 
     pages: DataFrame
@@ -73,12 +75,13 @@ class Gateway:
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
         if entity is LANDED_FILES:
-            return self._land(spark, self.pages)
-        landed = self._land(spark, self.pages.where(F.col("entity") == entity.name))
-        return latest_records(deliveries(landed, entity), entity).select(*entity.columns)
+            return self._landed
+        return current_records(arrived_by(self._landed, "gateway", entity), entity)
 
-    def _land(self, spark: SparkSession, pages: DataFrame) -> DataFrame:
-        return Scratch(spark).keep(read_rest_json(pages, self.fetcher, self.connections))
+    @cached_property
+    def _landed(self) -> DataFrame:
+        answers = read_rest_json(self.pages, self.fetcher, self.connections)
+        return Warehouse.at(self.pages.sparkSession, None).replace(LANDED_FILES.name, answers)
 
 
 def numbered_pages(

@@ -6,11 +6,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from estate_analytics.entities import (
-    DOCUMENT_FIELDS,
     DOCUMENT_ID,
+    DOCUMENT_PATHS,
     ID,
     INTEGER,
     OBJECT_ID_FIELD,
@@ -25,44 +25,47 @@ from estate_analytics.operators.picking import latest_per_key
 # Of several versions of a record, the last in this order wins.
 DELIVERY_ORDER = {"fetched_at": TIME, "file_id": ID, "position": INTEGER}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
 
 
-def parse_pages(files: DataFrame, element: DataType) -> DataFrame:
-    """Replace each file's ``body`` by its ``status``, its ``objects`` and their count, ``records``.
+def parse_pages(files: DataFrame, fields: StructType | None = None) -> DataFrame:
+    """Replace each file's ``body`` by a ``status``, its ``objects`` and their count, ``records``.
 
     The status is ``missing`` without a body, ``ok`` or ``empty`` for a complete array of objects
-    and nothing else, and otherwise ``invalid``.
+    and nothing else, and otherwise ``invalid``. An object is a struct of the given text fields or,
+    without any, a map of all its fields to their text.
     """
+    element = fields or MapType(TEXT, TEXT)
     # from_json would pass numbers through a double. In quotes they keep their exact spelling.
     quoted = F.regexp_replace("body", _UP_TO_NEXT_NUMBER, '$1"$2"')
-    # It also forgives a lone object and text after the array, but not inside an enclosing array.
-    enclosed = F.concat(F.lit("["), quoted, F.lit(",null]"))
-    parsed = F.col("_parsed")
-    objects = F.get(parsed, 0)
-    is_readable = (
-        (F.size(parsed) == 2) & F.get(parsed, 1).isNull() & F.forall(objects, F.isnotnull)
-    )
+    # It also forgives a lone object and text after the array. So the body is parsed as the first
+    # of two arrays, and is sound only if the second, which holds its checksum, comes next.
+    seal, checksum = fields.names[0] if fields else "seal", F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), quoted, F.lit(f',[{{"{seal}":"'), checksum, F.lit('"}]]'))
+
+    arrays = F.col("_arrays")
+    objects = F.get(arrays, 0)
+    is_sealed = (F.size(arrays) == 2) & (F.get(F.get(arrays, 1), 0)[seal] == checksum)
+    is_readable = is_sealed & F.forall(objects, F.isnotnull)
     status = (
         F.when(F.col("body").isNull(), "missing")
         .when(is_readable, F.when(F.size(objects) > 0, "ok").otherwise("empty"))
         .otherwise("invalid")
     )
-    enclosing_array = F.from_json(enclosed, ArrayType(ArrayType(element)), _STRICT_JSON)
     return (
-        files.withColumn("_parsed", enclosing_array)
+        files.withColumn("_arrays", F.from_json(sealed, ArrayType(ArrayType(element)), _STRICT))
         .withColumns({"status": status, "objects": F.when(is_readable, objects)})
         .withColumn("records", F.coalesce(F.array_size("objects"), F.lit(0)).cast("long"))
-        .drop("_parsed", "body")
+        .drop("_arrays", "body")
     )
 
 
-def object_type(columns: Iterable[str]) -> StructType:
+def object_type(columns: Iterable[str], paths: Mapping[str, str] = DOCUMENT_PATHS) -> StructType:
     """The JSON fields behind the columns, all as text so that one bad value spoils no page."""
-    return schema_of({DOCUMENT_FIELDS.get(name, name): TEXT for name in columns})
+    return schema_of({paths.get(name, name).split(".")[0]: TEXT for name in columns})
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
@@ -72,21 +75,25 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     return exploded.withColumn("position", F.col("position") + 1)
 
 
-def field_text(column: str) -> Column:
+def field_text(column: str, paths: Mapping[str, str] = DOCUMENT_PATHS) -> Column:
     """The text that an exploded object holds for a column."""
-    text = F.col("object")[DOCUMENT_FIELDS.get(column, column)]
-    return F.get_json_object(text, f"$['{OBJECT_ID_FIELD}']") if column == DOCUMENT_ID else text
-
+    field, *inner = paths.get(column, column).split(".")
+    text = F.col("object")[field]
+    return F.get_json_object(text, "$." + ".".join(inner)) if inner else text
 
-def typed_fields(columns: Mapping[str, DataType]) -> dict[str, Column]:
-    """The typed columns of an exploded object. Missing and malformed values are null."""
-    return {name: parse(field_text(name), kind) for name, kind in columns.items()}
 
+def json_table(
+    files: DataFrame, columns: Mapping[str, DataType], paths: Mapping[str, str] = DOCUMENT_PATHS
+) -> DataFrame:
+    """The exploded objects of the files, each with the given typed columns beside it.
 
-def json_table(files: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
-    """The exploded objects of the files, each with the given typed columns beside it."""
-    pages = parse_pages(files, object_type(columns))
-    return explode_pages(pages).withColumns(typed_fields(columns))
+    A column is the field of its name unless ``paths`` gives it a dotted path. Missing and
+    malformed values are null.
+    """
+    objects = explode_pages(parse_pages(files, object_type(columns, paths)))
+    return objects.withColumns(
+        {name: parse(field_text(name, paths), kind) for name, kind in columns.items()}
+    )
 
 
 def page_fault() -> Column:
@@ -117,6 +124,11 @@ def latest_records(delivered: DataFrame, entity: Entity) -> DataFrame:
     return latest_per_key(usable, [entity.key], list(DELIVERY_ORDER))
 
 
+def current_records(files: DataFrame, entity: Entity) -> DataFrame:
+    """The entity as its pages have it, for a reader who has no use for the rejects."""
+    return latest_records(deliveries(files, entity), entity).select(*entity.columns)
+
+
 def rejects(delivered: DataFrame) -> DataFrame:
     """The deliveries that belong in quarantine."""
     faulty = delivered.where(F.col("fault").isNotNull())

@@ -43,14 +43,20 @@ def objects(channel: str) -> str:
     )"""
 
 
+def versions(entity: Entity) -> str:
+    """A subquery with every delivered record of the entity that has a key, typed."""
+    columns = [f'{typed(field(name), kind)} as "{name}"' for name, kind in entity.columns.items()]
+    return f"""(
+        select {", ".join(columns)}, fetched_at, file_id, position, element
+        from {objects("gateway")} where entity = '{entity.name}' and {entity.key} is not null
+    )"""
+
+
 def latest_records(entity: Entity, condition: str = "true") -> str:
     """The last delivered version of each of the entity's records, if it meets the condition."""
-    values = {name: typed(field(name), kind) for name, kind in entity.columns.items()}
-    columns = ", ".join(f'{value} as "{name}"' for name, value in values.items())
     return f"""
-    select {columns} from {objects("gateway")}
-    where entity = '{entity.name}' and {values[entity.key]} is not null
+    select * exclude (fetched_at, file_id, position, element) from {versions(entity)}
     qualify {condition} and 1 = row_number() over (
-        partition by {values[entity.key]} order by fetched_at desc, file_id desc, position desc
+        partition by {entity.key} order by fetched_at desc, file_id desc, position desc
     )
     """

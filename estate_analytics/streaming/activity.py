@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import ACTIVITY, ENQUIRY_ACTION, ID, LANDED_FILES, TEXT, TIME
@@ -36,7 +36,8 @@ def event_table(warehouse: Warehouse) -> KeyedTable:
 def hourly_table(warehouse: Warehouse) -> KeyedTable:
     """The number of events for each hour, action and home city."""
     keys = {"hour_start": TIME, "action": TEXT, "city": TEXT}
-    return KeyedTable(warehouse.table("hourly_activity"), {**keys, "total_actions": ID}, list(keys))
+    columns = {**keys, "total_actions": ID}
+    return KeyedTable(warehouse.table("hourly_activity"), columns, list(keys), sort_by="hour_start")
 
 
 def untimed_event_table(warehouse: Warehouse) -> KeyedTable:
@@ -49,7 +50,7 @@ def session_table(warehouse: Warehouse) -> KeyedTable:
     """Each user's visits, open ones included."""
     keys = {"user_id": TEXT, "session_start": TIME}
     columns = {**keys, "session_end": TIME, "actions": ID, "enquiries": ID}
-    return KeyedTable(warehouse.table("user_sessions"), columns, list(keys))
+    return KeyedTable(warehouse.table("user_sessions"), columns, list(keys), sort_by="session_end")
 
 
 def stream_gateway_activity_ingest(
@@ -96,14 +97,15 @@ def stream_hourly_activity_by_city(
     customers = LinkedTables(spark, source).customers
 
     def add_counts(new_events: DataFrame, number: int) -> None:
+        hour = start_of_hour(F.col("time")).alias("hour_start")
         with Scratch(spark) as scratch:
-            counts = scratch.keep(new_events.groupBy("hour_start", "action", "customer_id").count())
+            counts = scratch.keep(new_events.groupBy(hour, "action", "customer_id").count())
             added = (
                 counts.join(customers, "customer_id", "left")
                 .groupBy(*hourly.keys)
                 .agg(F.sum("count").alias("added"))
             )
-            stored = hourly.read(among=counts.select("hour_start"))
+            stored = hourly.read_touched(counts, "hour_start", F.min("hour_start"))
             total = F.col("added") + F.coalesce("total_actions", F.lit(0))
             changes = join_summary(added, stored, hourly.keys, "left")
             hourly.upsert(changes.withColumn("total_actions", total), number)
@@ -113,11 +115,11 @@ def stream_hourly_activity_by_city(
 
     log = read_stream(spark, source, ACTIVITY, files_per_batch)
     time = parse_time("timestamp")
-    events = _timed_events(
-        log, start_of_hour(time).alias("hour_start"), "action", F.col("oracle_id").alias("customer_id")
+    events = log.where(time.isNotNull()).select(
+        "mongo_id", time.alias("time"), "action", F.col("oracle_id").alias("customer_id")
     )
     flows = [
-        Flow(events, hourly.table, add_counts),
+        Flow(_first_deliveries(events), hourly.table, add_counts),
         Flow(log.where(time.isNull()), quarantine.table, set_aside),
     ]
     run_flows(spark, flows, interval)
@@ -142,19 +144,36 @@ def stream_user_sessions(
     def apply(new_events: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
             spans = scratch.keep(_half_hour_spans(new_events))
-            stored = sessions.read(among=spans.select("user_id"))
+            reach = F.min("session_start") - F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+            stored = sessions.read_touched(spans, "user_id", reach)
             sessions.upsert(session_changes(stored, spans), number)
 
-    log = read_stream(spark, source, ACTIVITY, files_per_batch).where(F.col("user_id").isNotNull())
-    events = _timed_events(log, "user_id", "action", parse_time("timestamp").alias("time"))
-    run_flows(spark, [Flow(events, sessions.table, apply)], interval)
+    events = (
+        read_stream(spark, source, ACTIVITY, files_per_batch)
+        .select(
+            "mongo_id",
+            "user_id",
+            parse_time("timestamp").alias("time"),
+            (F.col("action") == ENQUIRY_ACTION).alias("is_enquiry"),
+        )
+        .dropna(subset=["user_id", "time"])
+    )
+    run_flows(spark, [Flow(_first_deliveries(events), sessions.table, apply)], interval)
     return sessions.read()
 
 
-def _timed_events(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each event with a valid time, the first time that it is delivered."""
-    timed = log.where(parse_time("timestamp").isNotNull())
-    return timed.select("mongo_id", *columns).dropDuplicates(["mongo_id"]).drop("mongo_id")
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event in the batch that first delivers it, and never again.
+
+    On a stream, ``dropDuplicates`` sends all copies of an event to one task. An aggregate folds
+    them before the shuffle, and an event is new if it has only ever met one batch's timestamp.
+    """
+    return (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
 
 
 def _half_hour_spans(events: DataFrame) -> DataFrame:
@@ -165,7 +184,7 @@ def _half_hour_spans(events: DataFrame) -> DataFrame:
             F.min("time").alias("session_start"),
             F.max("time").alias("session_end"),
             count_rows("actions"),
-            F.count_if(F.col("action") == ENQUIRY_ACTION).alias("enquiries"),
+            F.count_if("is_enquiry").alias("enquiries"),
         )
         .drop("slot")
     )

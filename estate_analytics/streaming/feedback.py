@@ -33,7 +33,7 @@ def _arrival_table(warehouse: Warehouse) -> KeyedTable:
     keys = {"request_id": ID, "is_request": FLAG, "day": DATE}
     columns = {**keys, "priority": ID, "feedback_id": ID, "rating": INTEGER}
     table = warehouse.table("request_feedback_arrivals")
-    return KeyedTable(table, columns, list(keys), ["priority"])
+    return KeyedTable(table, columns, list(keys), precedence=["priority"], sort_by="request_id")
 
 
 def stream_request_feedback_match(
@@ -54,7 +54,8 @@ def stream_request_feedback_match(
 
     def apply(batch: DataFrame, number: int) -> None:
         arrivals.upsert(latest_per_key(batch, arrivals.keys, arrivals.precedence), number)
-        matches.upsert(_match(arrivals.read(among=batch.select("request_id"))), number)
+        touched = arrivals.read_touched(batch, "request_id", F.min("request_id"))
+        matches.upsert(_match(touched), number)
 
     requests = read_stream(spark, source, REQUESTS, files_per_batch).select(
         "request_id", F.lit(True).alias("is_request"), F.col("request_date").alias("day")
