@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.operators.graphs import connected_components, page_rank
 from estate_analytics.operators.joins import join_summary
+from estate_analytics.operators.tallies import tally, total_rows
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.linked import LinkedTables
@@ -73,10 +74,11 @@ def city_demand_rank(
     tables = LinkedTables(spark, source)
     home, wanted = F.col("city"), F.col("preferred_city")
     flows = (
-        tables.requests.join(tables.customers, "customer_id")
+        tally(tables.requests, ["customer_id", wanted])
+        .join(tables.customers, "customer_id")
         .where((home != "") & (wanted != "") & (home != wanted))
         .groupBy(home.alias("origin"), wanted.alias("target"))
-        .agg(count_rows("weight"))
+        .agg(total_rows("weight"))
     )
     with Scratch(spark) as scratch:
         ranks = page_rank(flows, scratch, damping).withColumnRenamed("node", "city")

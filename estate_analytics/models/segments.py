@@ -47,9 +47,10 @@ def customer_segments(
     with Scratch(spark) as scratch:
         customers = scratch.keep(log_means)
         segmented = _with_segment(customers.withColumn("point", _standardised(customers)), k)
+        centre = [F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]
         profiles = segmented.groupBy("segment").agg(
             count_rows("customers"),
-            F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]).alias("centre"),
+            F.array(*centre).alias("centre"),
             *[F.exp(F.avg(feature)).alias(f"typical_{feature}") for feature in FEATURES],
         )
         tables = {
@@ -60,7 +61,8 @@ def customer_segments(
 
 
 def _standardised(customers: DataFrame) -> Column:
-    moments = customers.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
+    mean_and_spread = [F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
+    moments = customers.agg(*mean_and_spread).first()
     return F.array(
         *[
             (F.col(name) - mean) / spread if (spread or 0) > _LEAST_SPREAD else F.lit(0.0)

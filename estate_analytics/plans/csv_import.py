@@ -1,11 +1,12 @@
 """Loading the demand store from landed CSV files.
 
-Every distinct record ends up either in the typed table or in ``<table>_quarantine``, with its
+Every distinct record ends up either in the typed table or in ``<table>_csv_quarantine``, with its
 file and the first rule that it breaks. ``import_report`` counts both. A rerun replaces them all.
 """
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
 from estate_analytics.sources.csv_records import field_text
 from estate_analytics.sources.tables import Source, read_landed, read_table, with_tables
 
+log = logging.getLogger(__name__)
+
 
 class Import(NamedTuple):
     """The two tables that importing an entity wrote."""
@@ -65,7 +68,9 @@ def import_csv(
     for entity in entities:
         imports.append(_import_entity(spark, source, warehouse, entity))
         source = with_tables(source, {entity.name: imports[-1].loaded})
-    warehouse.replace("import_report", union_all(_counts(done) for done in imports))
+    report = warehouse.replace("import_report", union_all(_counts(done) for done in imports))
+    for counts in report.collect():
+        log.info("%s: %d loaded, %d rejected", *counts)
     return {done.entity.name: done.loaded for done in imports}
 
 
@@ -85,13 +90,11 @@ def _import_entity(
     ]
     with Scratch(spark) as scratch:
         judged = _reject_duplicates(scratch.keep(records.drop("parent_key")), scratch)
-        written = warehouse.replace_all(
-            {
-                entity.name: judged.where(reason.isNull()).select(*typed),
-                quarantine_of(entity.name): judged.where(reason.isNotNull()).drop("key"),
-            }
-        )
-    return Import(entity, *written.values())
+        tables = {
+            entity.name: judged.where(reason.isNull()).select(*typed),
+            quarantine_of(entity.name, "csv"): judged.where(reason.isNotNull()).drop("key"),
+        }
+        return Import(entity, *warehouse.replace_all(tables).values())
 
 
 def _reject_orphans(records: DataFrame, parent_keys: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def federated_request_rollup(
         }
         tables = {
             "request_rollup": olap_request_summary_view(spark, on_pages),
-            quarantine_of(CUSTOMERS.name): rejects(customers),
-            quarantine_of(REQUESTS.name): rejects(requests),
+            quarantine_of(CUSTOMERS.name, "gateway"): rejects(customers),
+            quarantine_of(REQUESTS.name, "gateway"): rejects(requests),
         }
         return Warehouse.at(spark, output).replace_all(tables)["request_rollup"]
 
@@ -59,7 +59,7 @@ def federated_monthly_city_reviews(
         stores = with_tables(source, {REVIEWS.name: latest_records(reviews, REVIEWS)})
         tables = {
             "monthly_city_reviews": olap_monthly_city_reviews_view(spark, stores),
-            quarantine_of(REVIEWS.name): rejects(reviews),
+            quarantine_of(REVIEWS.name, "gateway"): rejects(reviews),
         }
         written = Warehouse.at(spark, output).replace_all(tables)
     return written["monthly_city_reviews"].orderBy(city_and_month_order())

@@ -1,7 +1,7 @@
 """Turning the REST gateways' pages into typed tables.
 
 Of several versions of a record, the one delivered last wins whole. Unreadable pages and objects
-without a key go to ``<table>_quarantine`` and never stop a job.
+without a key go to ``<table>_gateway_quarantine`` and never stop a job.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def ingest_pages(spark: SparkSession, source: Source, output: Output, entity: En
         delivered = scratch.keep(deliveries(read_landed(spark, source, "gateway", entity), entity))
         tables = {
             entity.name: latest_records(delivered, entity).select(*entity.columns),
-            quarantine_of(entity.name): rejects(delivered),
+            quarantine_of(entity.name, "gateway"): rejects(delivered),
         }
         return Warehouse.at(spark, output).replace_all(tables)[entity.name]
 
@@ -139,7 +139,7 @@ def upsert_pages(
             stored = read_table(spark, source, entity).to(incoming.schema)
         tables = {
             entity.name: _merge(stored, incoming, entity, extra),
-            quarantine_of(entity.name): rejects(delivered),
+            quarantine_of(entity.name, "gateway"): rejects(delivered),
         }
         return warehouse.replace_all(tables)[entity.name]
 

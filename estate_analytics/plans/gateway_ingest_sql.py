@@ -24,7 +24,8 @@ GATEWAY_REVIEWS_INGEST = latest_records(entities.REVIEWS)
 GATEWAY_CUSTOMERS_UPSERT = f"""
 with page as ({latest_records(entities.CUSTOMERS)})
 select page.*, case when stored.id is null then 'inserted'
-                    when {_differs(entities.CUSTOMERS)} then 'updated' else 'unchanged' end as outcome
+                    when {_differs(entities.CUSTOMERS)} then 'updated'
+                    else 'unchanged' end as outcome
 from page left join customers stored on page.id = stored.id
 union all
 select *, 'unchanged' from customers anti join page using (id)

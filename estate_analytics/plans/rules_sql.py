@@ -19,7 +19,7 @@ def whole_records(entity: Entity) -> str:
         "too_long": [f"length({name}) > {most}" for name, most in entity.max_lengths.items()],
         "rating_range": ["rating not between 1 and 5"] if "rating" in entity.columns else [],
     }
-    flags = [f"({' or '.join(['false', *tests])}) is true as {rule}" for rule, tests in rules.items()]
+    flags = [f"({' or '.join(['false', *rules[rule]])}) is true as {rule}" for rule in rules]
     return f"""(
         select *, {", ".join(flags)} from (
             select fields, {", ".join(values)} from records
@@ -29,7 +29,7 @@ def whole_records(entity: Entity) -> str:
 
 
 def _breaches(entity: Entity) -> str:
-    whole = whole_records(entity)
+    whole, key = whole_records(entity), entity.key
     offenders = {
         "field_count": f"records where entity = '{entity.name}'"
         f" and len(fields) <> {len(entity.columns)}",
@@ -37,7 +37,7 @@ def _breaches(entity: Entity) -> str:
         "bad_value": f"{whole} where bad_value",
         "too_long": f"{whole} where too_long",
         "rating_range": f"{whole} where rating_range",
-        "duplicate_key": f"{whole} qualify count({entity.key}) over (partition by {entity.key}) > 1",
+        "duplicate_key": f"{whole} qualify count({key}) over (partition by {key}) > 1",
     }
     if link := entity.foreign_key:
         offenders["foreign_key"] = f"""{whole} child anti join {whole_records(link.target)} parent

@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.measures import count_rows
 from estate_analytics.operators.joins import join_summary
-from estate_analytics.operators.tallies import mean_of, total_rows
+from estate_analytics.operators.tallies import mean_of, tally, total_rows
 from estate_analytics.reports.joined import budgets_by_customer
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source
@@ -54,9 +53,10 @@ def customer_request_summary_view(spark: SparkSession, source: Source) -> DataFr
     tables = LinkedTables(spark, source)
     named_city = F.nullif(F.col("preferred_city"), F.lit(""))
     return (
-        tables.requests.join(tables.customers, "customer_id")
-        .groupBy("full_name", named_city.alias("wanted"))
-        .agg(count_rows("requests"))
+        tally(tables.requests, ["customer_id", named_city.alias("wanted")])
+        .join(tables.customers, "customer_id")
+        .groupBy("full_name", "wanted")
+        .agg(total_rows("requests"))
         .groupBy("full_name")
         .agg(
             F.sum("requests").alias("total_requests"),

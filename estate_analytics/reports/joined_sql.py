@@ -3,7 +3,8 @@
 CUSTOMER_REQUESTS = "property_requests join customers on customer_id = customers.id"
 CUSTOMER_FEEDBACK = f"{CUSTOMER_REQUESTS} join request_feedback feedback using (request_id)"
 REQUEST_FEEDBACK = "property_requests join request_feedback feedback using (request_id)"
-REQUESTS_AND_ANY_FEEDBACK = "property_requests left join request_feedback feedback using (request_id)"
+REQUESTS_AND_ANY_FEEDBACK = """property_requests
+    left join request_feedback feedback using (request_id)"""
 LISTING_CHANGES = "property_history join real_estate listing on oracle_id = listing.id"
 LISTING_REVIEWS = "property_reviews join real_estate listing on oracle_id = listing.id"
 CUSTOMER_ACTIVITY = "site_activity_logs join customers on oracle_id = customers.id"

@@ -13,7 +13,8 @@ from estate_analytics.reports.joined import MARKET, active_demand, available_sup
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source
 
-# Below every real size: a request with this wish takes anything, and only it takes such a listing.
+# Stands for a missing size, below every real one: a request without a wish takes any listing, and
+# a listing without a size suits only such a request.
 _NO_SIZE = -(2**63)
 
 
@@ -78,9 +79,8 @@ def request_listing_matches(spark: SparkSession, source: Source, *, k: int = 3)
     large enough depend only on market and size, and a budget merely cuts that shortlist short.
     """
     tables = LinkedTables(spark, source)
-    requests = active_demand(tables).select(
-        "request_id", *MARKET, "max_budget", F.coalesce("min_surface", F.lit(_NO_SIZE)).alias("size")
-    )
+    wanted_size = F.coalesce("min_surface", F.lit(_NO_SIZE)).alias("size")
+    requests = active_demand(tables).select("request_id", *MARKET, "max_budget", wanted_size)
     offers = (
         available_supply(tables)
         .where(F.col("price") > 0)

@@ -33,9 +33,9 @@ _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_FOLDER = re.compile(r"(?P<number>[0-9]+)-(?P<kind>full|added)-[0-9a-f]+")
 
 
-def quarantine_of(table: str) -> str:
-    """The name of the table that holds the input which ``table`` could not take."""
-    return f"{table}_quarantine"
+def quarantine_of(table: str, channel: str | None = None) -> str:
+    """The name of the table that holds what ``table`` could not take, from one channel or all."""
+    return f"{table}_{channel}_quarantine" if channel else f"{table}_quarantine"
 
 
 class Version(NamedTuple):

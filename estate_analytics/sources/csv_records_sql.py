@@ -13,10 +13,11 @@ RECORDS = """(
         end), '') as text
         from pieces
     ), lines as (
-        select entity, unnest([line for line in string_split(text, chr(30)) if line <> ''][2:]) as line
+        select entity,
+               unnest([part for part in string_split(text, chr(30)) if part <> ''][2:]) as line
         from marked
     )
     select distinct entity,
-           [nullif(replace(field, chr(29), ''), '') for field in string_split(line, chr(31))] as fields
+           [nullif(replace(f, chr(29), ''), '') for f in string_split(line, chr(31))] as fields
     from lines
 )"""

@@ -15,7 +15,9 @@ from estate_analytics.sources.json_pages import field_text, object_type
 from estate_analytics.sources.tables import conform
 
 
-def read_csv(spark: SparkSession, path: str, entity: Entity, *, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, entity: Entity, *, multiline: bool = True
+) -> DataFrame:
     """Read trusted CSV files with a header. Malformed values become null; no rule is enforced.
 
     Pass ``multiline=False`` if no field holds a line break, so that large files can be split.

@@ -8,17 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from estate_analytics.entities import (
-    DOCUMENT_ID,
-    DOCUMENT_PATHS,
-    ID,
-    INTEGER,
-    OBJECT_ID_FIELD,
-    TEXT,
-    TIME,
-    Entity,
-    schema_of,
-)
+from estate_analytics.entities import DOCUMENT_PATHS, ID, INTEGER, TEXT, TIME, Entity, schema_of
 from estate_analytics.functions.parsing import parse
 from estate_analytics.operators.picking import latest_per_key
 

@@ -62,14 +62,13 @@ def stream_latest_listing_price(
         .when(day.isNull(), "no_date")
     )
     changes = read_stream(spark, source, PRICE_HISTORY, files_per_batch).withColumn("fault", fault)
-    change = F.struct(
-        day.alias("modification_date"), "mongo_id", F.col("new_price").alias("latest_price"), "reason"
-    )
+    change = F.struct(day.alias("modification_date"), "mongo_id", "new_price", "reason")
     latest = (
         changes.where(F.col("fault").isNull())
         .groupBy(F.col("oracle_id").alias("property_id"))
         .agg(F.max(change).alias("latest"), count_rows("changes"))
         .select("property_id", "latest.*", "changes")
+        .withColumnRenamed("new_price", "latest_price")
     )
     flows = [
         Flow(latest, prices.table, prices.upsert),

@@ -23,6 +23,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _CHECKPOINT = "_checkpoint"
 _POLL_SECONDS = 1
 
@@ -58,7 +59,7 @@ def run_flows(spark: SparkSession, flows: list[Flow], interval: str | None) -> N
     """Process all that has arrived and return or, given an interval, carry on until stopped."""
     queries: list[StreamingQuery] = []
     try:
-        with default_settings(spark, _STATE_ON_DISK):
+        with default_settings(spark, _stream_settings(spark)):
             for flow in flows:
                 queries.append(_start(spark, flow, interval))
         running = queries
@@ -69,6 +70,15 @@ def run_flows(spark: SparkSession, flows: list[Flow], interval: str | None) -> N
             query.stop()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State keeps the partitions it starts with: one per core, or more if the cluster can grow."""
+    context = spark.sparkContext
+    partitions = context.defaultParallelism
+    if not context.master.startswith("local"):
+        partitions = max(partitions, int(spark.conf.get(_PARTITIONS)))
+    return {**_STATE_ON_DISK, _PARTITIONS: str(partitions)}
+
+
 def _start(spark: SparkSession, flow: Flow, interval: str | None) -> StreamingQuery:
     table = flow.table
     if table.versions() and _CHECKPOINT not in folders_holding(spark, table.path, "offsets"):

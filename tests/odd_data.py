@@ -181,7 +181,8 @@ def _landed_files(chance, stored, newer):
     for entity in DOCUMENT_STORE * 6:
         bare = ({**record, "mongo_id": None, "oracle_id": None} for record in records(entity))
         files.append(landed("dump", entity.name, _json_body(chance, bare, indent=2)))
-    files += chance.sample(files, 15) + [{**file, "body": None} for file in chance.sample(files, 15)]
+    files += chance.sample(files, 15)
+    files += [{**file, "body": None} for file in chance.sample(files, 15)]
     file_ids = chance.sample([*range(-1, len(files) - 2), BIG_ID], len(files))
     return [{**file, "file_id": key} for key, file in zip(file_ids, files, strict=True)]
 

@@ -26,7 +26,7 @@ def test_files_can_be_imported_then_reported_on_and_queried(spark, tmp_path, cap
     main(["run", "v_recent_customers", *imported, *options, "--output", reports])
     assert rows_of(Warehouse.at(spark, reports).table("v_recent_customers").read(), "id") == [(2,)]
 
-    statement = "SELECT sum(id * nr_clienti) AS n FROM customers JOIN customers_per_city USING (city)"
+    statement = "SELECT sum(id * nr_clienti) n FROM customers JOIN customers_per_city USING (city)"
     main(["sql", statement, *imported])
     assert "|6  |" in capsys.readouterr().out
 

@@ -51,7 +51,7 @@ def assert_rebuilt(warehouse):
         return sorted(rows_of(warehouse.table(name).read(), *columns))
 
     def rejected(name):
-        rows = warehouse.table(f"{name}_quarantine").read().collect()
+        rows = warehouse.table(f"{name}_csv_quarantine").read().collect()
         return sorted((row.file_id, row.fields[0] or "", row.reason) for row in rows)
 
     assert loaded("customers", "id") == [(1,), (3,)]

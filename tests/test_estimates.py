@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 
 @pytest.fixture(scope="module")
 def crowded_folder(spark, tmp_path_factory):
-    """Far more distinct values than a sketch keeps, and addresses on both sides of the threshold."""
+    """More distinct values than a sketch keeps, and addresses on both sides of the threshold."""
     folder = tmp_path_factory.mktemp("crowded")
     rows, number = spark.range(200_000, numPartitions=5), F.col("id")
     address = (

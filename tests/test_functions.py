@@ -45,7 +45,8 @@ def test_each_type_has_one_spelling(spark, kind, accepted, refused):
 
 
 def test_a_sign_makes_even_zero_signed(spark):
-    assert evaluate(spark, is_unsigned_amount, ["0", "7.5", "-0", "7\n"]) == [True, True, False, False]
+    verdicts = evaluate(spark, is_unsigned_amount, ["0", "7.5", "-0", "7\n"])
+    assert verdicts == [True, True, False, False]
 
 
 @pytest.mark.parametrize(

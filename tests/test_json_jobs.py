@@ -39,7 +39,7 @@ def test_the_last_delivery_wins_and_faults_are_quarantined(spark, make_source, t
         [(1, None, "latest"), (2, 9, None)],
     )
     assert_same_rows(
-        stored(spark, tmp_path, "request_feedback_quarantine"),
+        stored(spark, tmp_path, "request_feedback_gateway_quarantine"),
         [
             (2, 3, "no_key", '{"id":"x","rating":"3"}'),
             (4, None, "invalid_body", None),
@@ -59,7 +59,8 @@ def test_upserts_accumulate_and_old_pages_change_nothing(spark, make_source, tmp
 
     same = (None, "unchanged")
     first_page = [{"id": 1, "city": "arn"}, {"id": 2}, {"id": 3}, {"id": 5, "city": "Cy"}]
-    assert upsert(first_page, 1) == [("arn", "updated"), (None, "updated"), same, same, ("Cy", "inserted")]
+    updates = [("arn", "updated"), (None, "updated")]
+    assert upsert(first_page, 1) == [*updates, same, same, ("Cy", "inserted")]
     assert upsert([{"id": 5}], 2) == [("arn", "unchanged"), same, same, same, (None, "updated")]
     assert upsert(first_page, 1) == [("arn", "unchanged"), same, same, same, same]
 

@@ -39,7 +39,8 @@ def test_page_status_agrees_with_a_strict_json_parser(spark):
     bodies += ['[{"id":NaN}]', '[{"id":01}]', "[{1:2}]", '[{"id":"\t"}]', '[{"n":"\\x"}]']
     bodies += [whole[:cut] for cut in range(len(whole) + 1)]
     bodies += [whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))]
-    bodies += [whole[:cut] + extra + whole[cut:] for cut in range(len(whole)) for extra in '"],0-\\']
+    for extra in '"],0-\\':
+        bodies += [whole[:cut] + extra + whole[cut:] for cut in range(len(whole))]
 
     expected = {body: expected_status(body) for body in bodies}
     for fields in (object_type(["id", "t"]), None):
@@ -66,11 +67,13 @@ def test_json_numbers_keep_their_spelling(spark):
 def test_very_long_values_are_read_whole(spark):
     text = 'line, "quoted" 12]\\\r\n🏠 ' * 40_000
     page = json.dumps([{"comment": text}])
-    table = json_table(files_of(spark, [page, page[:-9]]), {"comment_text": TEXT}).orderBy("file_id")
+    whole_and_cut = files_of(spark, [page, page[:-9]])
+    table = json_table(whole_and_cut, {"comment_text": TEXT}).orderBy("file_id")
     assert rows_of(table, "status", "comment_text") == [("ok", text), ("invalid", None)]
 
     quoted = text.replace('"', '""')
-    assert rows_of(csv_records(files_of(spark, [f'a,b\n1,"{quoted}"'])), "fields") == [(["1", text],)]
+    records = csv_records(files_of(spark, [f'a,b\n1,"{quoted}"']))
+    assert rows_of(records, "fields") == [(["1", text],)]
 
 
 def test_csv_records_agree_with_the_csv_module(spark):
@@ -81,8 +84,8 @@ def test_csv_records_agree_with_the_csv_module(spark):
         text, ending = io.StringIO(), chance.choice(["\n", "\r\n"])
         quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(text, lineterminator=ending, quoting=quoting).writerows(
-            ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(chance.randrange(4))]
-            for _ in range(5)
+            ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width)]
+            for width in chance.choices(range(4), k=5)
         )
         bodies.append(text.getvalue().removesuffix(chance.choice(["", ending])))
 

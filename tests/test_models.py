@@ -35,24 +35,27 @@ def test_price_estimates_halve_the_error_of_the_median(spark, larger_folder, tmp
 
 def test_review_scores_separate_bad_from_good(spark, larger_folder, tmp_path):
     scores = review_tone.bad_review_classifier(spark, larger_folder, tmp_path)
-    bad, good = (np.array(rows_of(scores.where(kind), "bad_score")) for kind in ("is_bad", "!is_bad"))
+    bad = np.array(rows_of(scores.where("is_bad"), "bad_score"))
+    good = np.array(rows_of(scores.where("NOT is_bad"), "bad_score"))
     area = np.mean((bad > good.T) + (bad == good.T) / 2)
     assert area >= 0.85
 
     warehouse = Warehouse.at(spark, tmp_path)
-    assert warehouse.table(review_tone.MODEL_NAME).read().first().held_out_auc == pytest.approx(area)
+    reported = warehouse.table(review_tone.MODEL_NAME).read().first()
+    assert reported.held_out_auc == pytest.approx(area)
 
     # Made up for the test: the telling word comes after a very long preamble.
     comments = [("The hall. " * 3000 + f"The cellar was {word}.",) for word in ("gloomy", "superb")]
     new_reviews = frame_of(spark, [*comments, (None,)], "comment_text string")
-    (gloomy,), (superb,), _ = rows_of(review_tone.score_comments(new_reviews, warehouse), "bad_score")
+    gloomy, superb, _ = rows_of(review_tone.score_comments(new_reviews, warehouse), "bad_score")
     assert gloomy > superb
 
 
 def test_no_estimate_depends_on_its_own_price(spark, odd_folder):
     listings = read_table(spark, odd_folder, LISTINGS)
     repriced = listings.withColumn("price", F.when(F.col("id") == 1, 123).otherwise(F.col("price")))
-    before, after = (listing_price.listing_price_model(spark, rows) for rows in (listings, repriced))
+    before = listing_price.listing_price_model(spark, listings)
+    after = listing_price.listing_price_model(spark, repriced)
     statement = "select id as property_id, price from real_estate"
     assert_matches_sql(before.drop("estimated_price"), odd_folder, statement)
 
@@ -88,17 +91,18 @@ def test_listings_get_estimates_with_few_or_no_prices(spark, make_source, prices
 
 @pytest.mark.parametrize("ratings", [[], [None, 10], [1, None, None, None], [5] * 9])
 def test_reviews_get_scores_with_few_or_no_ratings(spark, make_source, ratings):
-    reviews = [{"rating": r, "comment_text": "?", "reviewer": str(n)} for n, r in enumerate(ratings)]
+    reviews = [{"rating": rating, "comment_text": "?" * n} for n, rating in enumerate(ratings, 1)]
     scores = review_tone.bad_review_classifier(spark, make_source(property_reviews=reviews))
     assert scores.where("bad_score BETWEEN 0 AND 1").count() == len(ratings)
 
 
 def test_segments_are_tight_and_settled(spark, larger_folder, tmp_path):
-    found = rows_of(segments.customer_segments(spark, larger_folder, tmp_path).orderBy("customer_id"))
+    found = sorted(rows_of(segments.customer_segments(spark, larger_folder, tmp_path)))
     _, expected = run_sql(
         larger_folder,
         """select customer_id, count(), ln(count()), avg(ln(max_budget)), avg(ln(min_surface))
-           from property_requests where customer_id is not null and max_budget > 0 and min_surface > 0
+           from property_requests
+           where customer_id is not null and max_budget > 0 and min_surface > 0
            group by all order by customer_id""",
     )
     assert [row[:2] for row in found] == [row[:2] for row in expected]

@@ -122,7 +122,8 @@ def test_the_fit_recovers_known_levels_from_very_uneven_counts(seed):
     chance = random.Random(seed)
     size = chance.choice([2, 3, 20, 300])
     levels = [0, *(chance.choice([0, chance.uniform(-1, 1)]) for _ in range(size - 1))]
-    spans = {*pairwise(range(size)), *(tuple(sorted(chance.sample(range(size), 2))) for _ in range(9))}
+    spans = {tuple(sorted(chance.sample(range(size), 2))) for _ in range(9)}
+    spans.update(pairwise(range(size)))
     moves = [
         {
             "earlier": date(1800 + earlier, 1, 1),

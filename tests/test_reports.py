@@ -32,13 +32,16 @@ def test_the_rating_threshold_applies_before_rounding(spark, make_source):
     source = make_source(
         customers=[{"city": city} for city in ("just above", "exactly", "unrated")],
         property_requests=[{"customer_id": customer} for customer in ratings],
-        request_feedback=[{"request_id": key, "rating": r} for key in ratings for r in ratings[key]],
+        request_feedback=[
+            {"request_id": key, "rating": rating} for key in ratings for rating in ratings[key]
+        ],
     )
     assert rows_of(demand.high_rating_cities(spark, source)) == [("just above", Decimal("4.00"))]
 
 
 def test_equal_budgets_share_a_rank_and_missing_ones_come_first(spark, make_source):
-    source = make_source(property_requests=[{"max_budget": b} for b in (None, None, 9000, 9000, -1)])
+    budgets = [None, None, 9000, 9000, -1]
+    source = make_source(property_requests=[{"max_budget": budget} for budget in budgets])
     ranked = demand.budget_rank_per_city(spark, source).orderBy("request_id")
     assert rows_of(ranked, "budget_rank") == [(1,), (1,), (3,), (3,), (5,)]
 
@@ -111,12 +114,12 @@ def test_price_brackets_begin_at_their_bounds(spark, make_source):
     )
 
 
-@pytest.mark.parametrize(("k", "expected"), [(1, [4]), (2, [4, 5]), (3, [4, 5, 3]), (9, [4, 5, 3, 1, 2])])
-def test_last_actions_count_repeats_once_and_rank_invalid_times_last(spark, make_source, k, expected):
+@pytest.mark.parametrize("k", [1, 2, 3, 9])
+def test_last_actions_count_repeats_once_and_rank_invalid_times_last(spark, make_source, k):
     times = [None, "2099-13-01T00:00:00", "2025-01-01T09:00:00", *["2025-01-01T10:00:00"] * 2]
     events = [{"mongo_id": document_id(n), "timestamp": time} for n, time in enumerate(times, 1)]
     latest = documents.last_actions(spark, make_source(site_activity_logs=events * 3), k=k)
-    assert rows_of(latest, "mongo_id") == [(document_id(number),) for number in expected]
+    assert rows_of(latest, "mongo_id") == [(document_id(number),) for number in [4, 5, 3, 1, 2][:k]]
 
 
 def test_a_missing_size_matches_only_a_request_without_one(spark, make_source):

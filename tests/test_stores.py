@@ -51,7 +51,7 @@ def test_a_database_is_copied_like_a_folder(spark, database, sample_folder, tmp_
         assert_matches_sql(view, sample_folder, f"select * from {entity.name}")
 
 
-def test_a_database_is_read_in_parallel_with_pushdown_and_hidden_credentials(spark, database, capsys):
+def test_database_reads_are_parallel_filtered_and_hide_credentials(spark, database, capsys):
     listings = read_table(spark, database, LISTINGS).where(F.col("beds") > 2)
     listings.explain(extended=True)
     plan = capsys.readouterr().out
@@ -122,7 +122,9 @@ def test_csv_files_read_back_with_empty_text_as_null(spark, odd_folder, tmp_path
 
 
 def test_malformed_csv_values_become_null(spark, tmp_path):
-    (tmp_path / "f.csv").write_bytes(b"a,b,c,d,e\r\n1,1e2,2025-01-02,5,\r\n2,7,2025-02-30, 4,ok\r\n")
+    # The malformed values are made up for the test.
+    body = b"a,b,c,d,e\r\n1,1e2,2025-01-02,5,\r\n2,7,2025-02-30, 4,ok\r\n"
+    (tmp_path / "f.csv").write_bytes(body)
     assert rows_of(read_csv(spark, str(tmp_path), FEEDBACK)) == [
         (1, None, date(2025, 1, 2), 5, None),
         (2, 7, None, None, "ok"),
@@ -140,7 +142,10 @@ def test_exported_collections_read_back_without_loss(spark, odd_folder, tmp_path
 def test_document_arrays_are_read_without_ids(spark, tmp_path):
     (tmp_path / "d.json").write_text('[\n {"new_price": 12345678.90},\n {"new_price": "ask"}\n]')
     history = read_documents(spark, str(tmp_path), entities.PRICE_HISTORY, multiline=True)
-    assert rows_of(history, "mongo_id", "new_price") == [(None, Decimal("12345678.90")), (None, None)]
+    assert rows_of(history, "mongo_id", "new_price") == [
+        (None, Decimal("12345678.90")),
+        (None, None),
+    ]
 
 
 def test_a_landing_folder_numbers_its_files_by_arrival(spark, tmp_path):
@@ -165,7 +170,7 @@ def test_reports_run_on_the_typed_output_of_an_ingest(spark, make_source, tmp_pa
 
 
 def test_schema_problems_are_reported_together(spark, sample_folder):
-    customers = read_table(spark, sample_folder, CUSTOMERS).drop("email").withColumn("id", F.lit("1"))
-    source = with_tables(sample_folder, {CUSTOMERS.name: customers})
-    with pytest.raises(SchemaMismatch, match="id is string, not bigint; customers.email is missing"):
+    customers = read_table(spark, sample_folder, CUSTOMERS).drop("email")
+    source = with_tables(sample_folder, {CUSTOMERS.name: customers.withColumn("id", F.lit("1"))})
+    with pytest.raises(SchemaMismatch, match="id is string, not bigint; .*email is missing"):
         check_schemas(spark, source, entities.DEMAND_STORE)

@@ -147,7 +147,7 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
 
     with ThreadPoolExecutor(1) as pool:
         job = prices.stream_latest_listing_price
-        running = pool.submit(job, spark, tmp_path, tmp_path / "output", interval="100 milliseconds")
+        running = pool.submit(job, spark, tmp_path, tmp_path / "output", interval="1 second")
         try:
             deliver(1)
             deliver(2)
