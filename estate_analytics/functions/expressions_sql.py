@@ -24,6 +24,10 @@ def valid_time(text: str) -> str:
     return f"if({text} like '0000%', null, {_spelled(text, _DAY + _CLOCK, 'timestamp')})"
 
 
+def mean(value: str) -> str:
+    return f"sum({value})::double / count({value})"
+
+
 def rounded_mean(value: str) -> str:
     """A mean to two places, halves away from zero, in integer arithmetic."""
     cents = f"sum(({value}::decimal(18, 2) * 100)::hugeint)"

@@ -83,7 +83,8 @@ def _with_segment(customers: DataFrame, k: int) -> DataFrame:
     fits = {}
     for seed in range(_MAX_STARTS):
         model = learner.setSeed(seed).fit(points)
-        fits[model.summary.trainingCost / (size * len(FEATURES))] = model
-        if min(fits) <= _ACCEPTABLE_SHARE:
+        unused_segments = model.summary.clusterSizes.count(0)
+        fits[unused_segments, model.summary.trainingCost / (size * len(FEATURES))] = model
+        if min(fits) <= (0, _ACCEPTABLE_SHARE):
             break
     return fits[min(fits)].transform(points)

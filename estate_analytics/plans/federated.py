@@ -11,7 +11,6 @@ from estate_analytics.reports.olap import (
     olap_monthly_city_reviews_view,
     olap_request_summary_view,
 )
-from estate_analytics.session import in_parallel
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
 from estate_analytics.sources.json_pages import deliveries, field_text, latest_records, rejects
@@ -30,12 +29,11 @@ def federated_request_rollup(
     request_pages = read_landed(spark, source, "gateway", REQUESTS)
     is_unsigned = is_unsigned_amount(field_text("max_budget"))
     with Scratch(spark) as scratch:
-        customers, requests = in_parallel(
-            spark,
+        customers, requests = scratch.keep_all(
             [
-                lambda: scratch.keep(deliveries(customer_pages, CUSTOMERS)),
-                lambda: scratch.keep(deliveries(request_pages, REQUESTS, is_unsigned=is_unsigned)),
-            ],
+                deliveries(customer_pages, CUSTOMERS),
+                deliveries(request_pages, REQUESTS, is_unsigned=is_unsigned),
+            ]
         )
         on_pages = {
             CUSTOMERS.name: latest_records(customers, CUSTOMERS),

@@ -1,6 +1,6 @@
 """The document reports in DuckDB SQL."""
 
-from estate_analytics.functions.expressions_sql import valid_date, valid_time
+from estate_analytics.functions.expressions_sql import mean, valid_date, valid_time
 from estate_analytics.reports.joined_sql import EVENTS
 
 _TIME = valid_time('"timestamp"')
@@ -31,12 +31,12 @@ group by all order by count desc, reason nulls first
 """
 
 AVERAGE_DIFF_BY_PRICE_BRACKET = f"""
-select {_bracket("previous_price")} as bracket, avg(new_price - previous_price) as avg_diff
+select {_bracket("previous_price")} as bracket, {mean("new_price - previous_price")} as avg_diff
 from property_history group by all
 """
 
-AVERAGE_RATING_PER_PROPERTY = """
-select property_id, avg(rating) as avg_rating, count() as total_reviews
+AVERAGE_RATING_PER_PROPERTY = f"""
+select property_id, {mean("rating")} as avg_rating, count() as total_reviews
 from property_reviews group by all
 """
 
@@ -56,13 +56,13 @@ ONLY_BAD_REVIEWS = "select * from property_reviews where rating <= 2 order by mo
 
 TOP_RATED_PROPERTIES = "select * from property_reviews order by rating desc, mongo_id limit 6"
 
-AVG_PRICE_PER_CITY = """
-select city, avg(average_price) as avg_price from market_insights
+AVG_PRICE_PER_CITY = f"""
+select city, {mean("average_price")} as avg_price from market_insights
 group by all order by avg_price desc, city nulls first
 """
 
 PRICE_RANGE_CLASSIFICATION = f"""
-select {_bracket("average_price")} as bracket, avg(average_price) as avg_price
+select {_bracket("average_price")} as bracket, {mean("average_price")} as avg_price
 from market_insights group by all
 """
 

@@ -14,7 +14,7 @@ from estate_analytics.sources.tables import Source, read_table
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 500
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 

@@ -8,7 +8,8 @@ with snapshots as (
     select *, {valid_time('"timestamp"')} as taken from market_insights where average_price > 0
 )
 select listing.id as property_id, city_name, price, mongo_id as snapshot_id,
-       average_price as market_price, price::double / average_price::double as price_ratio
+       average_price as market_price,
+       (price * 100)::bigint / (average_price * 100)::bigint as price_ratio
 from real_estate listing
 left join cities on city_id = cities.id
 left join snapshots on city = city_name and taken::date <= listed_date

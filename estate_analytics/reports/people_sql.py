@@ -49,6 +49,6 @@ with asked as (
     from asked where day is not null
 )
 select strftime(day, '%Y-%m') as enquiry_month, city, count() as enquiries,
-       count() filter (has_converted) as converted, avg(has_converted::int) as conversion_rate
+       count() filter (has_converted) as converted, converted / enquiries as conversion_rate
 from outcomes group by all
 """

@@ -20,11 +20,10 @@ _VERSION = "_version"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a full version and the changes since.
+    """A table with one row per key, stored as appended changes that are merged on reading.
 
-    Of a key's rows, the last by ``precedence`` wins, and after that the one written last. Once
-    there are ``max_versions`` to merge on reading, the next upsert writes a full version again.
-    Files are sorted by ``sort_by``, a column whose value never falls from one version to the next.
+    Of a key's rows, the last by ``precedence`` wins, and after that the one written last. Files
+    are sorted by ``sort_by``, a column whose value no change to a key may lower.
     """
 
     table: Table
@@ -32,22 +31,13 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     sort_by: str | None = None
-    max_versions: int = 16
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Apply at most one change per key as the given version, unless that was already done."""
-        versions = self.table.current_versions()
-        if versions and number <= versions[-1].number:
-            return
         is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         version = F.lit(number).cast(ID)
         rows = changes.select(*self.columns, is_deleted.alias(DELETED), version.alias(_VERSION))
-        is_due = len(versions) >= self.max_versions
-        if is_due:
-            rows = self._winners(rows.unionByName(self._stored(versions))).where(~F.col(DELETED))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        self.table.write(rows, number, is_full=is_due or not versions)
+        self.table.append(self._sorted(rows), number, lambda due: self._sorted(self._winners(due)))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -73,3 +63,6 @@ class KeyedTable:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, _VERSION])
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows

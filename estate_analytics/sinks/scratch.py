@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estate_analytics.session import in_parallel
 from estate_analytics.sinks.filesystem import literal_path, open_path
 
 
@@ -45,3 +48,7 @@ class Scratch:
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))
+
+    def keep_all(self, results: Iterable[DataFrame]) -> list[DataFrame]:
+        """Keep several independent results, computed side by side."""
+        return in_parallel(self._spark, [partial(self.keep, rows) for rows in results])

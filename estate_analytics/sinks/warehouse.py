@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from os import PathLike
 from typing import NamedTuple, TypeAlias
 
@@ -30,7 +31,8 @@ Output: TypeAlias = str | PathLike | None
 
 _SUCCESS_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_VERSION_FOLDER = re.compile(r"(?P<number>[0-9]+)-(?P<kind>full|added)-[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"(?P<number>[0-9]+)-from-(?P<first>[0-9]+)-[0-9a-f]+")
+_APPENDS_PER_MERGE = 8
 
 
 def quarantine_of(table: str, channel: str | None = None) -> str:
@@ -39,16 +41,16 @@ def quarantine_of(table: str, channel: str | None = None) -> str:
 
 
 class Version(NamedTuple):
-    """A finished write: either the full table, or rows added to the versions before it."""
+    """A finished write, which takes the place of all earlier ones numbered ``first`` or higher."""
 
     number: int
-    is_full: bool
+    first: int
     path: str
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table made of its last full version and whatever was added since."""
+    """A table made of those of its versions that no later one has replaced."""
 
     spark: SparkSession
     path: str
@@ -60,15 +62,17 @@ class Table:
         found = {}
         for name in sorted(folders_holding(self.spark, self.path, _SUCCESS_MARKER)):
             if parts := _VERSION_FOLDER.fullmatch(name):
-                number = int(parts["number"])
-                found[number] = Version(number, parts["kind"] == "full", f"{self.path}/{name}")
+                number, first = int(parts["number"]), int(parts["first"])
+                found[number] = Version(number, first, f"{self.path}/{name}")
         return sorted(found.values())
 
     def current_versions(self) -> list[Version]:
-        """The versions that make up the table. Any other folder under it is no longer needed."""
-        versions = self.versions()
-        last_full = max((version.number for version in versions if version.is_full), default=0)
-        return [version for version in versions if version.number >= last_full]
+        """The versions that make up the table. All others are no longer needed."""
+        current: list[Version] = []
+        for version in self.versions():
+            current = [earlier for earlier in current if earlier.number < version.first]
+            current.append(version)
+        return current
 
     def next_number(self) -> int:
         """The number of the first version that is still to be written."""
@@ -89,17 +93,32 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as read back from it."""
-        return self.write(rows, self.next_number(), is_full=True)
-
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add the rows as the given version, unless an earlier attempt already did."""
-        if number >= self.next_number():
-            self.write(rows, number, is_full=False)
-
-    def write(self, rows: DataFrame, number: int, *, is_full: bool) -> DataFrame:
+        return self.write(rows, self.next_number(), first=0)
+
+    def append(
+        self, rows: DataFrame, number: int, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add the rows as the given version, unless an earlier attempt already did.
+
+        To keep folders few, every 8th append takes in the 7 before it, every 64th the 63 before
+        it, and so on, by way of ``merge``. A row is thus rewritten a logarithmic number of times.
+        """
+        current = self.current_versions()
+        if current and number <= current[-1].number:
+            return
+        span = 1
+        while (number + 1) % (span * _APPENDS_PER_MERGE) == 0:
+            span *= _APPENDS_PER_MERGE
+        taken_in = [version for version in current if version.first > number - span]
+        if taken_in:
+            rows = rows.unionByName(self.read_versions(taken_in, rows.schema))
+            rows = merge(rows) if merge else rows
+        self.write(rows, number, first=taken_in[0].first if taken_in else number)
+
+    def write(self, rows: DataFrame, number: int, *, first: int) -> DataFrame:
         """Write one version, and return its rows as read back."""
-        name = f"{number:08d}-{'full' if is_full else 'added'}-{uuid.uuid4().hex[:12]}"
-        version = Version(number, is_full, f"{self.path}/{name}")
+        name = f"{number:08d}-from-{first}-{uuid.uuid4().hex[:12]}"
+        version = Version(number, first, f"{self.path}/{name}")
         rows.write.save(version.path, self.file_format, **self.options, **_WRITE_MARKER)
         log.info("wrote %s", version.path)
         return self.read_versions([version], rows.schema)
@@ -125,7 +144,7 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as read back."""
-        writes = [lambda name=name: self.replace(name, tables[name]) for name in tables]
+        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:

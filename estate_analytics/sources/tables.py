@@ -96,13 +96,13 @@ def arrived_by(landed: DataFrame, channel: str, *entities: Entity) -> DataFrame:
 def read_landed(spark: SparkSession, source: Source, channel: str, *entities: Entity) -> DataFrame:
     """Read the landed files of one channel, for the given entities or else for all.
 
-    Parsing costs far more than reading, so a table too small to give every core a part of the
-    scan is shared out first. A larger one is parsed where it is read.
+    Parsing costs far more than reading, and Parquet cannot be split within a row group. So a few
+    files of middling size are shared out among the cores first. A large table is never shuffled.
     """
     files = arrived_by(read_table(spark, source, LANDED_FILES), channel, *entities)
     cores = spark.sparkContext.defaultParallelism
-    is_small = len(files.inputFiles()) < cores and files.rdd.getNumPartitions() <= cores
-    return files.repartition(cores, "file_id") if is_small else files
+    is_middling = len(files.inputFiles()) < cores and 1 < files.rdd.getNumPartitions() <= cores
+    return files.repartition(cores, "file_id") if is_middling else files
 
 
 def _as_found(spark: SparkSession, location: Location, entity: Entity) -> DataFrame:

@@ -92,50 +92,45 @@ def stream_price_drop_alerts(
     """
     alerts = Warehouse.at(spark, output).table("price_drop_alerts")
     tables = LinkedTables(spark, source)
-    supply = available_supply(tables).select("property_id", *MARKET)
-    budgets = active_demand(tables).select(*MARKET, F.col("max_budget").alias("amount")).dropna()
-
-    def apply(new_cuts: DataFrame, number: int) -> None:
-        with Scratch(spark) as scratch:
-            cuts = scratch.keep(supply.join(new_cuts, "property_id"))
-            ladder = scratch.keep(_budgets_below_prices(cuts, budgets))
-            alerts.append(_alerts(cuts, ladder), number)
-
+    static_sides = [
+        available_supply(tables).select("property_id", *MARKET),
+        active_demand(tables)
+        .where(F.col("max_budget").isNotNull())
+        .groupBy(*MARKET, F.col("max_budget").alias("amount"))
+        .agg(count_rows("budgets")),
+    ]
     new_price = F.col("new_price")
     all_cuts = (
         read_stream(spark, source, PRICE_HISTORY, files_per_batch)
         .where((new_price > 0) & (new_price < F.col("previous_price")))
         .select("mongo_id", F.col("oracle_id").alias("property_id"), "previous_price", "new_price")
     )
-    run_flows(spark, [Flow(all_cuts, alerts, apply)], interval)
+    with Scratch(spark) as for_the_run:
+        supply, budgets = for_the_run.keep_all(static_sides)
+
+        def apply(new_cuts: DataFrame, number: int) -> None:
+            with Scratch(spark) as for_the_batch:
+                cuts = for_the_batch.keep(supply.join(new_cuts, "property_id"))
+                ladder = for_the_batch.keep(_budgets_below_prices(cuts, budgets))
+                alerts.append(_alerts(cuts, ladder), number)
+
+        run_flows(spark, [Flow(all_cuts, alerts, apply)], interval)
     return alerts.read(schema_of(_ALERT_COLUMNS))
 
 
 def _budgets_below_prices(cuts: DataFrame, budgets: DataFrame) -> DataFrame:
     """For each price that a cut starts or ends at, how many budgets of its market lie below it."""
-    prices = cuts.select(
-        *MARKET,
-        F.explode(F.array("previous_price", "new_price")).alias("amount"),
-        F.lit(False).alias("is_budget"),
-    )
-    rungs = (
-        budgets.withColumn("is_budget", F.lit(True))
-        .unionByName(prices)
-        .groupBy(*MARKET, "amount")
-        .agg(
-            F.count_if("is_budget").alias("budgets"),
-            F.bool_or(~F.col("is_budget")).alias("is_price"),
-        )
-    )
+    ends = F.explode(F.array("previous_price", "new_price"))
+    prices = cuts.select(*MARKET, ends.alias("amount"), F.lit(0).alias("budgets")).distinct()
     ladder = with_total_before(
-        rungs,
+        budgets.unionByName(prices),
         "below",
         F.col("budgets"),
         keys=MARKET,
-        order_by=["amount"],
+        order_by=["amount", "budgets"],
         block=amount_blocks(F.col("amount")),
     )
-    return ladder.where("is_price").select(*MARKET, "amount", "below")
+    return ladder.where(F.col("budgets") == 0).drop("budgets")
 
 
 def _alerts(cuts: DataFrame, ladder: DataFrame) -> DataFrame:

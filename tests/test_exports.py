@@ -33,6 +33,11 @@ def test_exports_hold_their_report(spark, odd_folder, tmp_path, job, name, key,
     assert found == expected if is_ordered else sorted(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("job", [job for job, *_ in EXPORTS] + [exports.export_property_ratings])
+def test_empty_collections_give_empty_exports(spark, empty_folder, job):
+    assert job(spark, empty_folder).collect() == []
+
+
 def test_property_ratings_are_exported_as_means_and_as_counts(spark, make_source, tmp_path):
     ratings = [("a", 1), ("a", 2), (None, 5), ("b", None)]
     source = make_source(property_reviews=[{"property_id": p, "rating": r} for p, r in ratings])

@@ -51,24 +51,32 @@ def test_an_unwritten_table_is_empty_or_an_error(table):
         table.read()
 
 
-def test_a_keyed_table_follows_its_changes_through_compactions(spark, table):
+def test_appends_are_merged_without_rewriting_older_ones(spark, table):
+    for number in range(17):
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+    assert_same_rows(rows_of(table.read()), [(number,) for number in range(17)])
+    spans = [(version.first, version.number) for version in table.current_versions()]
+    assert spans == [(0, 7), (8, 15), (16, 16)]
+
+
+def test_a_keyed_table_follows_its_changes_through_merges(spark, table):
     columns = {"key": ID, "text": TEXT}
-    keyed, expected = KeyedTable(table, columns, ["key"], sort_by="key", max_versions=3), {}
-    batches = [
-        [(1, "a", False), (2, "b", False), (None, "c", False)],
-        [(1, None, False), (2, "b", True)],
-        [],
-        [(None, "c", True), (3, "d", False)],
-        [(2, "back", False), (9, "never there", True)],
-    ]
-    for number, batch in enumerate(batches):
+    keyed, expected = KeyedTable(table, columns, ["key"], sort_by="key"), {}
+    batches = {
+        0: [(1, "a", False), (2, "b", False), (None, "c", False)],
+        1: [(1, None, False), (2, "b", True)],
+        7: [],
+        8: [(None, "c", True), (3, "d", False)],
+        15: [(2, "back", False), (9, "never there", True)],
+    }
+    for number, batch in batches.items():
         changes = frame_of(spark, batch, schema_of({**columns, DELETED: FLAG}).toDDL())
         keyed.upsert(changes, number)
         keyed.upsert(changes.withColumn("text", F.lit("replayed")), number)
         expected.update({key: (text, is_deleted) for key, text, is_deleted in batch})
         alive = [(key, text) for key, (text, is_deleted) in expected.items() if not is_deleted]
         assert_same_rows(rows_of(keyed.read()), alive)
-    assert [version.number for version in table.current_versions()] == [3, 4]
+    assert [version.number for version in table.current_versions()] == [7, 15]
     touched = keyed.read_touched(spark.range(1, 3).toDF("key"), "key", F.min("key"))
     assert_same_rows(rows_of(touched), [(1, None), (2, "back")])
 
