@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.operators.graphs import connected_components, page_rank
-from estate_analytics.operators.joins import join_summary
+from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.tallies import tally, total_rows
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
@@ -31,25 +32,25 @@ def linked_customer_accounts(
     contacts = LinkedTables(spark, source).customers.select(
         "customer_id", _unless_empty(email).alias("email"), _unless_empty(phone).alias("phone")
     )
+    attach = partial(lookup, how="left", row_id="customer_id")
     accounts = contacts
     for contact in ("email", "phone"):
-        accounts = join_summary(accounts, _first_users(contacts, contact), [contact], "left")
+        accounts = attach(accounts, _first_users(contacts, contact), [contact], keys_like=contacts)
 
     with Scratch(spark) as scratch:
         accounts = scratch.keep(accounts.drop("email", "phone"))
         ties = accounts.select("first_by_email", "first_by_phone").toDF("a", "b")
         labels = connected_components(ties.where(F.col("a") != F.col("b")).distinct(), scratch)
+
         circle = F.coalesce("first_by_email", "first_by_phone", "customer_id")
-        labelled = scratch.keep(
-            accounts.withColumn("node", circle)
-            .join(labels, "node", "left")
-            .select("customer_id", F.coalesce("label", "node").alias("label"))
-        )
-        groups = labelled.groupBy("label").agg(
+        placed = attach(accounts.withColumn("node", circle), labels, ["node"])
+        labelled = placed.select("customer_id", F.coalesce("label", "node").alias("label"))
+        members = scratch.keep(labelled)
+        groups = members.groupBy("label").agg(
             F.min("customer_id").alias("group_id"), count_rows("group_size")
         )
-        members = join_summary(labelled, groups, ["label"]).drop("label")
-        return Warehouse.at(spark, output).replace("linked_customer_accounts", members)
+        linked = attach(members, groups, ["label"]).drop("label")
+        return Warehouse.at(spark, output).replace("linked_customer_accounts", linked)
 
 
 def _unless_empty(text: Column) -> Column:

@@ -1,8 +1,8 @@
-"""Joins shaped so that adaptive execution can split a hot key.
+"""Joins that spread a hot key over many tasks.
 
-Spark splits a skewed partition of an inner join, or of the left side of an outer or anti join,
-provided that both inputs come straight from a shuffle. These helpers cover the two common joins
-that miss those conditions. Nothing is broadcast by hint: Spark decides from measured sizes.
+Adaptive execution finds skew by compressed bytes, so it overlooks a huge group of near-identical
+rows. Nor can it split the right side of a left join, or a join with an aggregate. These joins
+salt the largest keys instead. Nothing is broadcast by hint: Spark decides from measured sizes.
 """
 
 from __future__ import annotations
@@ -10,30 +10,49 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.session import is_broadcast_size, shuffle_partitions
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+SAMPLED_SHARE = 0.01
+_LEAST_SAMPLED_ROWS = 10
+# Any further key holds less than 0.2% of the rows, and is joined without salt.
+_MAX_HOT_KEYS = 500
+_SALTS_PER_PARTITION = 4
+_SALT = "_salt"
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: Column | str,
+    nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach to each row the summary of its group. Null is a key like any other.
+    """Join many rows to a table with one row per key, by an inner, left or anti join.
 
-    A plain join would reuse the partitioning of the aggregate behind ``summary``, and Spark could
-    then no longer split a hot group of ``rows``. Null-safe keys give it a shuffle of its own.
+    Unless a side is small, a sample finds the hot keys. Their rows are dealt out by ``row_id``,
+    and their row of the table is copied to meet each part. The sample decides only the balance.
+    If ``rows`` is costly to compute, ``keys_like`` is sampled in its place.
     """
-    renamed = {key: f"_summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
+    sampled = rows if keys_like is None else keys_like
+    hot = [] if is_broadcast_size(table) else _hot_keys(sampled, keys)
+    return _salted_join(rows, table, keys, how, hot, row_id, nulls_match)
 
-def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join in which one parent may have a large share of all children.
 
-    Spark cannot split the right side of a left join, so this is an inner join plus the childless.
-    """
-    childless = without_children(parents, children, key)
-    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+def left_join_children(
+    parents: DataFrame, children: DataFrame, key: str, *, child_id: str
+) -> DataFrame:
+    """A left join in which one parent may have a large share of all children."""
+    hot = _hot_keys(children, [key])
+    if not hot:
+        return parents.join(children, key, "left")
+    families = _salted_join(children, parents, [key], "inner", hot, child_id, nulls_match=False)
+    return without_children(parents, children, key).unionByName(families, allowMissingColumns=True)
 
 
 def without_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -41,6 +60,52 @@ def without_children(parents: DataFrame, children: DataFrame, key: str) -> DataF
     return parents.join(children.select(key).distinct(), key, "left_anti")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join by column names in which null is a key like any other."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would each fill more than half a partition."""
+    if is_broadcast_size(rows):
+        return []
+    largest = (
+        rows.select(F.xxhash64(*keys).alias("hash"))
+        .sample(SAMPLED_SHARE, seed=0)
+        .rollup("hash")
+        .count()
+        .orderBy(F.desc("count"))
+    )
+    sizes = dict(largest.take(_MAX_HOT_KEYS + 1))
+    total = sizes.pop(None, 0)
+    least = max(_LEAST_SAMPLED_ROWS, total / shuffle_partitions(rows.sparkSession) / 2)
+    return [key for key, size in sizes.items() if size >= least]
+
+
+def _salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: list[int],
+    row_id: Column | str,
+    nulls_match: bool,
+) -> DataFrame:
+    if hot:
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        # Equal values hash alike only if they have the same type on both sides.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        parts = F.when(F.xxhash64(*typed_keys).isin(hot), salts).otherwise(1)
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(row_id), parts))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+        keys = [*keys, _SALT]
+    if nulls_match:
+        return join_null_safe(rows, table, keys, how).drop(_SALT)
+    return rows.join(table, list(keys), how).drop(_SALT)

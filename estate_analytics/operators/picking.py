@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import join_summary
+from estate_analytics.operators.joins import lookup
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -49,11 +49,13 @@ def nearest_marks(
     )
 
 
-def join_as_of_day(rows: DataFrame, marks: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def join_as_of_day(
+    rows: DataFrame, marks: DataFrame, keys: Sequence[str], day: str, *, row_id: str
+) -> DataFrame:
     """Left-join any number of rows to their group's last mark on or before their day."""
     place = [*keys, day]
     nearest = nearest_marks(rows.select(*place).distinct(), marks, keys, day)
-    return join_summary(rows, nearest, place, "left")
+    return lookup(rows, nearest, place, "left", row_id=row_id, nulls_match=True)
 
 
 def with_smallest_so_far(

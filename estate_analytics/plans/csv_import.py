@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import CUSTOMERS, DEMAND_STORE, FEEDBACK, REQUESTS, Entity
-from estate_analytics.operators.joins import union_all
+from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.plans.rules import DUPLICATE_KEY, FOREIGN_KEY, inspect_records
 from estate_analytics.reports.demand import customers_per_city
 from estate_analytics.reports.olap import view_cube_city_rating
@@ -98,6 +98,7 @@ def _import_entity(
 
 
 def _reject_orphans(records: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """These rows are distinct and wide, so adaptive execution sees a hot parent and splits it."""
     is_orphan = F.col("parent_key").isNotNull() & F.col("parent").isNull()
     return (
         records.join(parent_keys.toDF("parent"), F.col("parent_key") == F.col("parent"), "left")
@@ -115,7 +116,7 @@ def _reject_duplicates(records: DataFrame, scratch: Scratch) -> DataFrame:
         .where("is_contested")
     )
     return (
-        records.join(scratch.keep(contested), "key", "left")
+        lookup(records, scratch.keep(contested), ["key"], "left", row_id="fields")
         .withColumn("reason", F.coalesce("reason", F.when(F.col("is_contested"), DUPLICATE_KEY)))
         .drop("is_contested")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import DEMAND_STORE, ID, TEXT, Entity
 from estate_analytics.functions.measures import count_rows
-from estate_analytics.operators.joins import join_summary, union_all
+from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.csv_records import distinct_records, field_text, field_value
@@ -21,8 +21,6 @@ from estate_analytics.sources.tables import Source, read_landed
 FOREIGN_KEY = "foreign_key"
 DUPLICATE_KEY = "duplicate_key"
 
-_FINDING = ["entity", "rule", "record_key"]
-
 
 def inspect_records(files: DataFrame, entity: Entity) -> DataFrame:
     """The entity's distinct CSV records, each with what can be told from it alone.
@@ -75,32 +73,31 @@ def constraint_violations(spark: SparkSession, source: Source, output: Output =
     break several rules, and a parent that breaks some still satisfies its children's foreign keys.
     """
     inspected = union_all(
-        inspect_records(read_landed(spark, source, "csv", entity), entity).select(
-            "entity", F.get("fields", 0).alias("record_key"), "breaches", "key", "parent_key"
-        )
+        inspect_records(read_landed(spark, source, "csv", entity), entity)
+        .withColumn("record_key", field_text(entity, entity.key))
+        .drop("fields")
         for entity in DEMAND_STORE
     )
     with Scratch(spark) as scratch:
         records = scratch.keep(inspected)
-        breaches = [
-            records.withColumn("rule", F.explode("breaches")),
-            *[_orphans(records, entity) for entity in DEMAND_STORE if entity.foreign_key],
+        findings = [
+            _count_findings(records.withColumn("rule", F.explode("breaches"))),
+            *[_orphan_findings(records, entity) for entity in DEMAND_STORE if entity.foreign_key],
+            _duplicate_findings(records),
         ]
-        findings = (
-            union_all(found.select(*_FINDING) for found in breaches)
-            .groupBy(*_FINDING)
-            .agg(count_rows("records"))
-            .unionByName(_duplicate_findings(records))
-        )
-        return Warehouse.at(spark, output).replace("constraint_violations", findings)
+        return Warehouse.at(spark, output).replace("constraint_violations", union_all(findings))
+
+
+def _count_findings(offenders: DataFrame) -> DataFrame:
+    return offenders.groupBy("entity", "rule", "record_key").agg(count_rows("records"))
 
 
-def _orphans(records: DataFrame, entity: Entity) -> DataFrame:
+def _orphan_findings(records: DataFrame, entity: Entity) -> DataFrame:
     children = records.where((F.col("entity") == entity.name) & F.col("parent_key").isNotNull())
     parents = records.where(F.col("entity") == entity.foreign_key.target.name)
     parent_keys = parents.select(F.col("key").alias("parent_key")).distinct()
-    orphans = join_summary(children, parent_keys, ["parent_key"], "left_anti")
-    return orphans.withColumn("rule", F.lit(FOREIGN_KEY))
+    orphans = lookup(children, parent_keys, ["parent_key"], "left_anti", row_id="file_id")
+    return _count_findings(orphans.withColumn("rule", F.lit(FOREIGN_KEY)))
 
 
 def _duplicate_findings(records: DataFrame) -> DataFrame:

@@ -8,17 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import join_summary
+from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.tallies import mean_of, tally, total_rows
-from estate_analytics.reports.joined import budgets_by_customer
+from estate_analytics.reports.joined import (
+    budgets_by_customer,
+    feedback_with_requests,
+    requests_with_customers,
+    with_listings,
+)
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source
 
 
 def view_consolidare_customers_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Each request with its customer's name, e-mail address and home city."""
-    tables = LinkedTables(spark, source)
-    return tables.requests.join(tables.customers, "customer_id").select(
+    return requests_with_customers(LinkedTables(spark, source)).select(
         "full_name", "email", "city", "property_type", "request_date", "request_status"
     )
 
@@ -30,8 +34,7 @@ def view_consolidare_requests_cities(spark: SparkSession, source: Source) -> Dat
 
 def view_consolidare_requests_feedback(spark: SparkSession, source: Source) -> DataFrame:
     """Each feedback with the type and date of its request."""
-    tables = LinkedTables(spark, source)
-    return tables.feedback.join(tables.requests, "request_id").select(
+    return feedback_with_requests(LinkedTables(spark, source)).select(
         "request_id", "property_type", "request_date", "rating", "comments"
     )
 
@@ -74,7 +77,7 @@ def latest_requests_by_customer_view(spark: SparkSession, source: Source) -> Dat
         .agg(F.max("request_date").alias("request_date"))
         .join(tables.customers, "customer_id")
     )
-    return join_summary(dated, latest_days, ["customer_id", "request_date"]).select(
+    return lookup(dated, latest_days, ["customer_id", "request_date"], row_id="request_id").select(
         "full_name", "request_date", "preferred_city", "property_type", "max_budget"
     )
 
@@ -95,7 +98,7 @@ def property_price_evolution_view(spark: SparkSession, source: Source) -> DataFr
 
 
 def _price_changes(tables: LinkedTables) -> DataFrame:
-    return tables.price_changes.join(tables.listings, "property_id").select(
+    return with_listings(tables.price_changes, tables).select(
         "mongo_id",
         "property_id",
         F.col("price").alias("current_price"),
@@ -110,7 +113,7 @@ def _price_changes(tables: LinkedTables) -> DataFrame:
 def property_review_analysis_view(spark: SparkSession, source: Source) -> DataFrame:
     """Each review beside its listing's price and city."""
     tables = LinkedTables(spark, source)
-    return tables.reviews.join(tables.listings, "property_id").select(
+    return with_listings(tables.reviews, tables).select(
         "property_id", "price", "city_id", "rating", "review_date", "reviewer", "comment_text"
     )
 
@@ -118,6 +121,8 @@ def property_review_analysis_view(spark: SparkSession, source: Source) -> DataFr
 def site_activity_monitoring_view(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged site action, as delivered, with the customer's name."""
     tables = LinkedTables(spark, source)
-    return tables.activity.join(tables.customers, "customer_id").select(
+    # Copies of an event share their id, and differ only in the part of the log that holds them.
+    delivery = F.struct("mongo_id", F.spark_partition_id())
+    return lookup(tables.activity, tables.customers, ["customer_id"], row_id=delivery).select(
         "full_name", "action", "timestamp", "ip_address"
     )

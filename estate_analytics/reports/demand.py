@@ -15,13 +15,15 @@ from estate_analytics.entities import CUSTOMERS, REQUESTS
 from estate_analytics.functions.calendar import REPORTING_DATE, is_recent
 from estate_analytics.functions.measures import count_rows, rounded_mean, rounded_ratio
 from estate_analytics.operators.blocks import amount_blocks
-from estate_analytics.operators.joins import join_summary, left_join_children, without_children
+from estate_analytics.operators.joins import lookup, without_children
 from estate_analytics.operators.running_totals import with_total_before
 from estate_analytics.operators.tallies import ROWS, mean_exceeds, mean_of, tally, total_rows
 from estate_analytics.reports.joined import (
     feedback_with_customers,
     ratings_by_customer,
     ratings_by_request,
+    requests_with_customers,
+    with_any_feedback,
 )
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source, read_table
@@ -58,10 +60,9 @@ def recent_requests(
     spark: SparkSession, source: Source, *, today: date | None = REPORTING_DATE, days: int = 15
 ) -> DataFrame:
     """Requests of the last ``days`` days, with the customer's name."""
-    tables = LinkedTables(spark, source)
     return (
-        tables.requests.where(is_recent("request_date", days, today))
-        .join(tables.customers, "customer_id")
+        requests_with_customers(LinkedTables(spark, source))
+        .where(is_recent("request_date", days, today))
         .select("request_id", "full_name", "property_type", "request_date")
     )
 
@@ -84,8 +85,7 @@ def v_closed_requests_no_feedback(
 
 
 def _unanswered_requests(tables: LinkedTables) -> DataFrame:
-    unanswered = without_children(tables.requests, tables.feedback, "request_id")
-    return unanswered.join(tables.customers, "customer_id")
+    return without_children(requests_with_customers(tables), tables.feedback, "request_id")
 
 
 def requests_per_property_type(spark: SparkSession, source: Source) -> DataFrame:
@@ -169,26 +169,22 @@ def budget_rank_per_city(spark: SparkSession, source: Source) -> DataFrame:
         order_by=[highest_first],
         block=amount_blocks(highest_first),
     ).select(*place, (F.col("higher") + 1).alias("budget_rank"))
-    return join_summary(requests, ranks, place)
+    return lookup(requests, ranks, place, row_id="request_id", nulls_match=True)
 
 
 def v_request_feedback_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every request with its customer, once per feedback or once if it has none."""
     tables = LinkedTables(spark, source)
-    return (
-        left_join_children(tables.requests, tables.feedback, "request_id")
-        .join(tables.customers, "customer_id")
-        .select(
-            "full_name",
-            F.col("city").alias("customer_city"),
-            "request_id",
-            "property_type",
-            "max_budget",
-            "request_date",
-            "feedback_date",
-            "rating",
-            "comments",
-        )
+    return with_any_feedback(requests_with_customers(tables), tables).select(
+        "full_name",
+        F.col("city").alias("customer_city"),
+        "request_id",
+        "property_type",
+        "max_budget",
+        "request_date",
+        "feedback_date",
+        "rating",
+        "comments",
     )
 
 

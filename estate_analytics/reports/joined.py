@@ -1,4 +1,4 @@
-"""Joins that several reports start from. Those that feed an aggregate tally before they join."""
+"""Joins that several reports start from: salted row by row, or tallied first for an aggregate."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import ACTIVE_STATUS
+from estate_analytics.operators.joins import left_join_children, lookup
 from estate_analytics.operators.tallies import regroup, tally
 from estate_analytics.sources.linked import LinkedTables
 
@@ -13,9 +14,38 @@ from estate_analytics.sources.linked import LinkedTables
 MARKET = ["city", "property_type"]
 
 
+def requests_with_customers(tables: LinkedTables) -> DataFrame:
+    """Each request with its customer."""
+    return lookup(tables.requests, tables.customers, ["customer_id"], row_id="request_id")
+
+
+def feedback_with_requests(tables: LinkedTables) -> DataFrame:
+    """Each feedback with its request."""
+    return lookup(tables.feedback, tables.requests, ["request_id"], row_id="feedback_id")
+
+
 def feedback_with_customers(tables: LinkedTables) -> DataFrame:
     """Each feedback with its request and that request's customer."""
-    return tables.feedback.join(tables.requests, "request_id").join(tables.customers, "customer_id")
+    requests = requests_with_customers(tables)
+    return lookup(tables.feedback, requests, ["request_id"], row_id="feedback_id")
+
+
+def with_any_feedback(requests: DataFrame, tables: LinkedTables) -> DataFrame:
+    """Each request once per feedback, or once with nulls if it has none."""
+    return left_join_children(requests, tables.feedback, "request_id", child_id="feedback_id")
+
+
+def with_listings(documents: DataFrame, tables: LinkedTables) -> DataFrame:
+    """Each price change or review with its listing."""
+    return lookup(documents, tables.listings, ["property_id"], row_id="mongo_id")
+
+
+def named_listings(tables: LinkedTables) -> DataFrame:
+    """Each listing with its city and its type."""
+    named = tables.listings
+    for key, names in {"city_id": tables.cities, "property_type_id": tables.property_types}.items():
+        named = lookup(named, names, [key], row_id="property_id", keys_like=tables.listings)
+    return named
 
 
 def ratings_by_request(tables: LinkedTables, how: str, *keys: str) -> DataFrame:
@@ -58,9 +88,8 @@ def active_demand(tables: LinkedTables) -> DataFrame:
 def available_supply(tables: LinkedTables) -> DataFrame:
     """Available listings whose market is known."""
     return (
-        tables.listings.where("is_available")
-        .join(tables.cities, "city_id")
-        .join(tables.property_types, "property_type_id")
+        named_listings(tables)
+        .where("is_available")
         .withColumnsRenamed({"city_name": "city", "type_name": "property_type"})
         .where(_names_a_market())
     )

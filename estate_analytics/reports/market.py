@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.measures import amount_ratio, count_rows, rounded_mean
 from estate_analytics.functions.parsing import parse_time
-from estate_analytics.operators.joins import join_summary
+from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.picking import join_as_of_day, latest_per_key, with_smallest_so_far
 from estate_analytics.reports.joined import MARKET, active_demand, available_supply
 from estate_analytics.sources.linked import LinkedTables
@@ -29,13 +29,12 @@ def listing_vs_market_price(spark: SparkSession, source: Source) -> DataFrame:
         F.col("average_price").alias("market_price"),
     )
     closing = latest_per_key(snapshots, ["city_name", "day"], ["timestamp", "snapshot_id"])
-    listings = tables.listings.join(tables.cities, "city_id", "left").select(
-        "property_id", "city_name", "price", F.col("listed_date").alias("day")
-    )
+    located = lookup(tables.listings, tables.cities, ["city_id"], "left", row_id="property_id")
+    listings = located.select("property_id", "city_name", "price", F.expr("listed_date AS day"))
     return (
-        join_as_of_day(listings, closing.drop("timestamp"), ["city_name"], "day")
+        join_as_of_day(listings, closing, ["city_name"], "day", row_id="property_id")
         .withColumn("price_ratio", amount_ratio(F.col("price"), F.col("market_price")))
-        .drop("day")
+        .drop("day", "timestamp")
     )
 
 
@@ -93,7 +92,7 @@ def request_listing_matches(spark: SparkSession, source: Source, *, k: int = 3)
     wish = [*MARKET, "size"]
     shortlists = _shortlists(requests.select(*wish).distinct(), offers, k)
     return (
-        join_summary(requests, shortlists, wish)
+        lookup(requests, shortlists, wish, row_id="request_id")
         .select("request_id", "max_budget", F.posexplode("shortlist").alias("index", "offer"))
         .where(F.col("offer.price") <= F.col("max_budget"))
         .select(

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from estate_analytics.entities import REQUESTS
 from estate_analytics.functions.measures import count_rows, rounded_mean
 from estate_analytics.functions.parsing import parse_date
-from estate_analytics.operators.joins import left_join_children
 from estate_analytics.operators.tallies import mean_of, total_rows
-from estate_analytics.reports.joined import budgets_by_customer
+from estate_analytics.reports.joined import (
+    budgets_by_customer,
+    feedback_with_requests,
+    named_listings,
+    with_any_feedback,
+    with_listings,
+)
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source, read_table
 
@@ -18,7 +23,7 @@ from estate_analytics.sources.tables import Source, read_table
 def property_price_fact(spark: SparkSession, source: Source) -> DataFrame:
     """Each price change of a known listing, with a real date or null, and the listing's city."""
     tables = LinkedTables(spark, source)
-    return tables.price_changes.join(tables.listings, "property_id").select(
+    return with_listings(tables.price_changes, tables).select(
         "property_id",
         F.col("price").alias("current_price"),
         "previous_price",
@@ -31,7 +36,7 @@ def property_price_fact(spark: SparkSession, source: Source) -> DataFrame:
 def property_requests_fact(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's budget and surface, once per rating or once if it has no feedback."""
     tables = LinkedTables(spark, source)
-    return left_join_children(tables.requests, tables.feedback, "request_id").select(
+    return with_any_feedback(tables.requests, tables).select(
         "request_id", "customer_id", "max_budget", "min_surface", "rating"
     )
 
@@ -70,18 +75,16 @@ def dim_customers_enriched(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_properties_extended(spark: SparkSession, source: Source) -> DataFrame:
     """Each listing of a known city and type, with their names."""
-    tables = LinkedTables(spark, source)
-    return (
-        tables.listings.join(tables.cities, "city_id")
-        .join(tables.property_types, "property_type_id")
-        .drop("city_id", "property_type_id", "owner_id", "zip_code", "description")
+    traits = ["price", "beds", "baths", "house_size", "listed_date", "is_available"]
+    return named_listings(LinkedTables(spark, source)).select(
+        "property_id", *traits, "city_name", "state", "type_name"
     )
 
 
 def dim_feedback_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Each feedback on a known request, with that request's customer and requested city."""
     tables = LinkedTables(spark, source)
-    return tables.feedback.join(tables.requests, "request_id").select(
+    return feedback_with_requests(tables).select(
         *tables.feedback.columns, "customer_id", "preferred_city"
     )
 

@@ -1,4 +1,4 @@
-"""Spark sessions, and running independent actions side by side on one."""
+"""Spark sessions, their settings, and running independent actions side by side on one."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Row-level joins count on adaptive execution to split hot keys.
+    # Adaptive execution sizes the partitions, and splits what skew salting leaves.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -48,6 +48,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether each input that the rows are read from is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return all(int(str(size)) <= limit for size in sizes)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
     in_session = inheritable_thread_target(spark)

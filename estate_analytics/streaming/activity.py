@@ -9,7 +9,7 @@ from estate_analytics.entities import ACTIVITY, ENQUIRY_ACTION, ID, LANDED_FILES
 from estate_analytics.functions.calendar import epoch_seconds, start_of_hour
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_time
-from estate_analytics.operators.joins import join_summary
+from estate_analytics.operators.joins import join_null_safe
 from estate_analytics.sinks.keyed import DELETED, KeyedTable
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
@@ -107,7 +107,7 @@ def stream_hourly_activity_by_city(
             )
             stored = hourly.read_touched(counts, "hour_start", F.min("hour_start"))
             total = F.col("added") + F.coalesce("total_actions", F.lit(0))
-            changes = join_summary(added, stored, hourly.keys, "left")
+            changes = join_null_safe(added, stored, hourly.keys, "left")
             hourly.upsert(changes.withColumn("total_actions", total), number)
 
     def set_aside(untimed: DataFrame, number: int) -> None:

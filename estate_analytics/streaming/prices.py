@@ -9,6 +9,7 @@ from estate_analytics.entities import AMOUNT, DATE, ID, PRICE_HISTORY, TEXT, sch
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_date
 from estate_analytics.operators.blocks import amount_blocks
+from estate_analytics.operators.joins import lookup
 from estate_analytics.operators.running_totals import with_total_before
 from estate_analytics.reports.joined import MARKET, active_demand, available_supply
 from estate_analytics.sinks.keyed import KeyedTable
@@ -110,7 +111,8 @@ def stream_price_drop_alerts(
 
         def apply(new_cuts: DataFrame, number: int) -> None:
             with Scratch(spark) as for_the_batch:
-                cuts = for_the_batch.keep(supply.join(new_cuts, "property_id"))
+                offered = lookup(new_cuts, supply, ["property_id"], row_id="mongo_id")
+                cuts = for_the_batch.keep(offered)
                 ladder = for_the_batch.keep(_budgets_below_prices(cuts, budgets))
                 alerts.append(_alerts(cuts, ladder), number)
 
@@ -135,8 +137,10 @@ def _budgets_below_prices(cuts: DataFrame, budgets: DataFrame) -> DataFrame:
 
 def _alerts(cuts: DataFrame, ladder: DataFrame) -> DataFrame:
     """The difference of two running counts, so that no cut is ever paired with a request."""
+    counted = cuts
     for price in ("previous_price", "new_price"):
         counts = ladder.withColumnsRenamed({"amount": price, "below": f"below_{price}"})
-        cuts = cuts.join(counts, [*MARKET, price])
+        counted = lookup(counted, counts, [*MARKET, price], row_id="mongo_id", keys_like=cuts)
     reached = F.col("below_previous_price") - F.col("below_new_price")
-    return cuts.where(reached > 0).withColumn("reached_requests", reached).select(*_ALERT_COLUMNS)
+    alerts = counted.where(reached > 0).withColumn("reached_requests", reached)
+    return alerts.select(*_ALERT_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from estate_analytics.entities import Entity
-from estate_analytics.session import default_settings
+from estate_analytics.session import default_settings, shuffle_partitions
 from estate_analytics.sinks.filesystem import folders_holding, literal_path
 from estate_analytics.sinks.warehouse import Table
 from estate_analytics.sources.tables import Source, conform, location_of
@@ -23,7 +23,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _CHECKPOINT = "_checkpoint"
 _POLL_SECONDS = 1
 
@@ -75,8 +74,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     partitions = context.defaultParallelism
     if not context.master.startswith("local"):
-        partitions = max(partitions, int(spark.conf.get(_PARTITIONS)))
-    return {**_STATE_ON_DISK, _PARTITIONS: str(partitions)}
+        partitions = max(partitions, shuffle_partitions(spark))
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def _start(spark: SparkSession, flow: Flow, interval: str | None) -> StreamingQuery:

@@ -108,12 +108,6 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def executed_plan(frame):
-    """The physical plan that adaptive execution ended with."""
-    frame.collect()
-    return plan_of(frame).split("== Initial Plan ==")[0]
-
-
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -3,23 +3,19 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from estate_analytics import catalog
-from estate_analytics.operators.joins import join_summary, left_join_children
 from estate_analytics.reports import demand, documents, olap, source_views
-from tests.helpers import executed_plan, plan_of
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="module")
 def large_session(spark):
-    """A session that plans as if no table were small, and finds skew in a few kilobytes."""
+    """A session that plans as if no table were small."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     return session
 
 
@@ -49,19 +45,3 @@ def test_pages_are_parsed_once(large_session, sample_folder):
     plan = plan_of(source_views.customers_view(large_session, sample_folder))
     assert plan.count("from_json(") == 1
     assert "EqualTo(entity,customers)" in plan
-
-
-@pytest.fixture(scope="module")
-def skewed_rows(large_session):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return large_session.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
-
-
-def test_a_hot_group_is_split_when_joined_to_its_summary(skewed_rows):
-    joined = join_summary(skewed_rows, skewed_rows.groupBy("key").count(), ["key"])
-    assert "SortMergeJoin(skew=true)" in executed_plan(joined)
-
-
-def test_a_parent_with_a_third_of_all_children_is_split(large_session, skewed_rows):
-    joined = left_join_children(large_session.range(5_000).toDF("key"), skewed_rows, "key")
-    assert "SortMergeJoin(skew=true)" in executed_plan(joined)

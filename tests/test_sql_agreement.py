@@ -3,10 +3,12 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from unittest import mock
 
 import pytest
 
 from estate_analytics import catalog
+from estate_analytics.operators import joins
 from tests.helpers import assert_same_rows, assert_same_sequence, rows_of, run_sql
 
 
@@ -35,12 +37,18 @@ ORDERED_JOBS = [
 
 @pytest.fixture(scope="module")
 def results(spark, request, sample_folder, odd_folder, empty_folder):
-    """The selected cases, run side by side: on tiny tables one job keeps only one core busy."""
+    """The selected cases, run side by side: on tiny tables one job keeps only one core busy.
+
+    The odd tables are treated as large ones, so that nothing is broadcast and hot keys are salted.
+    """
     folders = {"sample": sample_folder, "odd": odd_folder, "empty": empty_folder}
 
     def run(name, tables):
         job, statement = STATED_JOBS[name]
-        result = job(spark.newSession(), folders[tables])
+        session = spark.newSession()
+        if tables == "odd":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result = job(session, folders[tables])
         return (result.columns, rows_of(result)), run_sql(folders[tables], statement)
 
     selected = [
@@ -48,9 +56,10 @@ def results(spark, request, sample_folder, odd_folder, empty_folder):
         for item in request.session.items
         if item.originalname == test_result_equals_sql.__name__
     ]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(joins, "SAMPLED_SHARE", 1.0):
+        pool = ThreadPoolExecutor(5)
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
