@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -160,9 +161,8 @@ def _run(
 def _query(spark: SparkSession, source: Source, statement: str) -> DataFrame:
     """Publish only what the statement mentions, so that no other store has to be reachable."""
     words = set(re.findall(r"\w+", statement.lower()))
-    reports = catalog.all_reports()
-    register_views({name: reports[name](spark, source) for name in words & reports.keys()})
+    readers = catalog.all_reports()
     for entity in ENTITIES.values():
-        names = words & {entity.name, entity.view_name}
-        register_views({name: read_table(spark, source, entity) for name in names})
+        readers[entity.name] = readers[entity.view_name] = partial(read_table, entity=entity)
+    register_views({name: readers[name](spark, source) for name in words & readers.keys()})
     return spark.sql(statement)

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.operators.joins import lookup
 from estate_analytics.sinks.scratch import Scratch
 
 _STEPS_BETWEEN_CHECKS = 7
@@ -37,16 +38,17 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("label", "final"), "label", "left")
+        followed = lookup(merge, labels.toDF("label", "final"), ["label"], "left", row_id="node")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the merged nodes, each once."""
     ends = ["label_a", "label_b"]
+    half_done = lookup(edges, merge.toDF("a", "label_a"), ["a"], row_id="b")
     return (
-        edges.join(merge.toDF("a", "label_a"), "a")
-        .join(merge.toDF("b", "label_b"), "b")
+        lookup(half_done, merge.toDF("b", "label_b"), ["b"], row_id="a", keys_like=edges)
         .where(F.col("label_a") != F.col("label_b"))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()

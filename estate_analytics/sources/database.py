@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from estate_analytics.entities import Entity
 from estate_analytics.sources.tables import conform
@@ -40,15 +41,30 @@ def read_remote_table(
     connections: int,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Scan a table over several connections, each reading one range of a numeric key.
+    """Scan a table over several connections, each reading one range of its integer primary key.
 
-    The outer ranges are open-ended, so a row added after the bounds were taken is still read.
+    The ranges hold equally many rows, since ranges of equal width would leave nearly all rows to
+    one connection if a few keys are huge. The outer ones are open-ended, so no new row is missed.
     """
     properties = {**_DEFAULT_OPTIONS, **(options or {})}
-    bounds = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) bounds"
-    lowest, highest = spark.read.jdbc(url, bounds, properties=properties).first()
-    if lowest is None:
-        return spark.read.jdbc(url, table, properties=properties)
-    return spark.read.jdbc(
-        url, table, key, int(lowest), int(highest), connections, properties=properties
-    )
+
+    def ask(query: str) -> Row | None:
+        return spark.read.jdbc(url, f"({query}) answer", properties=properties).first()
+
+    total, start = ask(f"SELECT COUNT(*) AS total, MIN({key}) AS lowest FROM {table}")
+    step = math.ceil(total / connections)
+    starts = []
+    while total and len(starts) < connections - 1:
+        found = ask(
+            f"SELECT {key} FROM {table} WHERE {key} >= {int(start)} ORDER BY {key}"
+            f" OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
+        )
+        if found is None:
+            break
+        start = int(found[0])
+        starts.append(start)
+
+    lower = ["1 = 1", *(f"{key} >= {start}" for start in starts)]
+    upper = [*(f"{key} < {start}" for start in starts), "1 = 1"]
+    ranges = [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
+    return spark.read.jdbc(url, table, predicates=ranges, properties=properties)

@@ -54,7 +54,9 @@ class LandingFolder:
             raise LookupError(f"a landing folder does not hold {entity.name}")
         files = spark.read.format("binaryFile").load(f"{literal_path(str(self.path))}/*/*")
         folders = F.split("path", "/")
-        return assign_keys(files, ["modificationTime", "path"], "file_id").select(
+        arrival = ["modificationTime", "path"]
+        numbers = assign_keys(files.select(*arrival), arrival, "file_id")
+        return files.join(numbers, arrival).select(
             "file_id",
             F.element_at(folders, -3).alias("channel"),
             F.element_at(folders, -2).alias("entity"),

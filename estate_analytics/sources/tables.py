@@ -57,6 +57,8 @@ def read_table(spark: SparkSession, source: Source, entity: Entity) -> DataFrame
 
 def conform(rows: DataFrame, entity: Entity) -> DataFrame:
     """Keep the declared columns and give them their declared types. Malformed text is null."""
+    if rows.schema == entity.schema:
+        return rows
     found = {column.name.lower(): column.dataType for column in rows.schema}
     columns = []
     for declared in entity.schema:

@@ -21,7 +21,7 @@ from estate_analytics.sources.json_pages import (
 )
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source, arrived_by
-from estate_analytics.streaming.runner import Flow, read_stream, run_flows
+from estate_analytics.streaming.runner import FILES_PER_BATCH, Flow, read_stream, run_flows
 
 # A visit ends when its user has been silent for longer than this.
 SESSION_GAP_SECONDS = 1800
@@ -58,7 +58,7 @@ def stream_gateway_activity_ingest(
     source: Source,
     output: Output = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Turn arriving activity pages into a typed table that holds each event once.
@@ -84,7 +84,7 @@ def stream_hourly_activity_by_city(
     source: Source,
     output: Output = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep hourly counts of site actions per home city. Guests count under a null city.
@@ -131,7 +131,7 @@ def stream_user_sessions(
     source: Source,
     output: Output = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a table of visits: runs of a user's events with at most 30 minutes between them.

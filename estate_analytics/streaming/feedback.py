@@ -10,7 +10,7 @@ from estate_analytics.operators.picking import latest_per_key
 from estate_analytics.sinks.keyed import KeyedTable
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source
-from estate_analytics.streaming.runner import Flow, read_stream, run_flows
+from estate_analytics.streaming.runner import FILES_PER_BATCH, Flow, read_stream, run_flows
 
 # Feedback is timely from the day of its request until this many days later.
 TIMELY_DAYS = 30
@@ -41,7 +41,7 @@ def stream_request_feedback_match(
     source: Source,
     output: Output = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep one row per dated request with its earliest feedback within 30 days.

@@ -17,7 +17,7 @@ from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source
-from estate_analytics.streaming.runner import Flow, read_stream, run_flows
+from estate_analytics.streaming.runner import FILES_PER_BATCH, Flow, read_stream, run_flows
 
 _ALERT_COLUMNS = {
     "mongo_id": TEXT,
@@ -45,7 +45,7 @@ def stream_latest_listing_price(
     source: Source,
     output: Output = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each listing's latest price, by date and then document id, however late it arrives.
@@ -84,7 +84,7 @@ def stream_price_drop_alerts(
     source: Source,
     output: Output = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each price cut that brings an available listing within active budgets.

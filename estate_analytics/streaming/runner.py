@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estate_analytics.entities import Entity
 from estate_analytics.session import default_settings, shuffle_partitions
-from estate_analytics.sinks.filesystem import folders_holding, literal_path
+from estate_analytics.sinks.filesystem import folders_holding, literal_path, open_path
 from estate_analytics.sinks.warehouse import Table
 from estate_analytics.sources.tables import Source, conform, location_of
 
+# A long backlog is worked off in steps, so that a stop loses only the step under way.
+FILES_PER_BATCH = 10_000
+
 # State that is never evicted has to live on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +43,7 @@ class Flow:
 
 
 def read_stream(
-    spark: SparkSession, source: Source, entity: Entity, files_per_batch: int | None
+    spark: SparkSession, source: Source, entity: Entity, files_per_batch: int
 ) -> DataFrame:
     """The entity's Parquet files as they arrive, or the streaming DataFrame given for it."""
     location = location_of(source, entity)
@@ -48,10 +51,13 @@ def read_stream(
         return conform(location, entity)
     if not isinstance(location, str | PathLike):
         raise TypeError(f"{entity.name} must come from a folder or a streaming DataFrame")
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(entity.schema).option("maxFilesPerTrigger", files_per_batch)
+    filesystem, path = open_path(spark, f"{location}/{entity.name}.parquet")
+    if filesystem.getFileStatus(path).isDirectory():
+        reader = reader.option("basePath", path.toString())
     # Only as a pattern may the path name a single file as well as a folder.
     pattern = f"{literal_path(str(location))}/{{{entity.name}.parquet}}"
-    return conform(spark.readStream.load(pattern, "parquet", entity.schema, **limits), entity)
+    return conform(reader.parquet(pattern), entity)
 
 
 def run_flows(spark: SparkSession, flows: list[Flow], interval: str | None) -> None:

@@ -19,7 +19,7 @@ from estate_analytics.reports import documents, olap, olap_sql
 from estate_analytics.sinks.documents import export_documents, export_table
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources import gateway
-from estate_analytics.sources.database import Database
+from estate_analytics.sources.database import Database, read_remote_table
 from estate_analytics.sources.files import LandingFolder, read_csv, read_documents
 from estate_analytics.sources.gateway import Gateway, PageFetcher, numbered_pages
 from estate_analytics.sources.tables import SchemaMismatch, check_schemas, read_table, with_tables
@@ -60,6 +60,15 @@ def test_database_reads_are_parallel_filtered_and_hide_credentials(spark, databa
     assert PASSWORD not in plan + repr(database)
 
 
+@pytest.mark.parametrize(("rows", "sizes"), [(0, []), (2, [1, 1]), (41, [11, 11, 11, 8])])
+def test_one_huge_key_does_not_unbalance_the_connections(spark, database, rows, sizes):
+    keys = spark.range(rows).select(F.expr(f"if(id = 1, {2**40}, id - 5) AS ID"))
+    keys.write.jdbc(database.url, f"keys_{rows}", properties=database.options)
+    scan = read_remote_table(spark, database.url, f"keys_{rows}", "id", 4, database.options)
+    assert_same_rows(rows_of(scan), rows_of(keys))
+    assert sorted(rows_of(scan.groupBy(F.spark_partition_id()).count())) == list(enumerate(sizes))
+
+
 def test_one_report_can_span_a_database_and_a_gateway(spark, database, sample_folder, tmp_path):
     reviews = [
         {**row.asDict(), "_id": {"$oid": row.mongo_id}, "comment": row.comment_text}

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from estate_analytics.reports.source_views import site_activity_logs_view_mongodb
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.streaming import (
     activity,
@@ -88,6 +89,14 @@ def test_late_rows_and_stops_do_not_change_the_result(spark, tmp_path, table):
     assert len(Warehouse.at(spark, output).table(table).versions()) == 3
 
 
+def test_a_partitioned_landing_table_is_read_in_batch_and_as_a_stream(spark, odd_folder, tmp_path):
+    files = spark.read.parquet(f"{odd_folder}/landed_files.parquet")
+    files.write.partitionBy("channel", "entity").parquet(f"{tmp_path}/landed_files.parquet")
+    statement = activity_sql.STREAM_GATEWAY_ACTIVITY_INGEST
+    for job in (site_activity_logs_view_mongodb, activity.stream_gateway_activity_ingest):
+        assert_matches_sql(job(spark, tmp_path), odd_folder, statement)
+
+
 def test_a_late_event_fuses_two_visits(spark, tmp_path):
     def visits_after(*clocks):
         events = [{"mongo_id": c, "user_id": "u", "timestamp": f"2025-03-09T{c}"} for c in clocks]
