@@ -1,4 +1,4 @@
-"""Finding reports and jobs by name."""
+"""Finding reports, jobs and the tables that they wrote by name."""
 
 from __future__ import annotations
 
@@ -31,6 +31,7 @@ from estate_analytics.reports import (
     source_views,
     star,
 )
+from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.streaming import activity, feedback, prices
 
 REPORTS = (
@@ -50,6 +51,15 @@ STREAMS = (activity, prices, feedback)
 MODELS = (networks, price_index, listing_price, review_tone, segments)
 MODULES = (*REPORTS, *BATCH_JOBS, *STREAMS, *MODELS)
 
+KEYED_TABLES = (
+    activity.event_table,
+    activity.hourly_table,
+    activity.untimed_event_table,
+    activity.session_table,
+    prices.latest_price_table,
+    feedback.match_table,
+)
+
 
 def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The module's own public functions that need nothing but a session and a source."""
@@ -73,6 +83,13 @@ def all_reports() -> dict[str, Callable[..., DataFrame]]:
     return {name: report for module in REPORTS for name, report in jobs_in(module).items()}
 
 
+def read_output(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current rows of any table that a job or stream has written."""
+    table = warehouse.table(name)
+    keyed = (open_keyed(warehouse) for open_keyed in KEYED_TABLES)
+    return next((candidate for candidate in keyed if candidate.table == table), table).read()
+
+
 def _required_parameters(function: Callable[..., object]) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

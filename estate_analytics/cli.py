@@ -1,4 +1,4 @@
-"""The command line: list the reports and jobs, run one, or query the reports with SQL."""
+"""List the reports and jobs, run one, query them with SQL, or find outputs to clear away."""
 
 from __future__ import annotations
 
@@ -47,14 +47,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
-    source = with_tables(
-        _location(spark, arguments.source),
-        {name: _location(spark, location) for name, location in arguments.table},
-    )
+    if arguments.command == "obsolete":
+        for folder in Warehouse.at(spark, arguments.output).obsolete_folders():
+            print(folder)
+        return
+
+    elsewhere = {name: _location(spark, location) for name, location in arguments.table}
+    source = with_tables(_location(spark, arguments.source), elsewhere)
     if arguments.command == "run":
         result = _run(spark, source, arguments.job, arguments.output, dict(arguments.option))
     else:
-        result = _query(spark, source, arguments.statement)
+        result = _query(spark, source, arguments.output, arguments.statement)
     result.show(arguments.rows, truncate=False)
 
 
@@ -92,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     sql = commands.add_parser("sql", help="query tables and reports by name", **layout)
     sql.add_argument("statement")
+    sql.add_argument("--output", metavar="PATH", help="also query the tables that jobs wrote here")
+    obsolete = commands.add_parser("obsolete", help="list the folders that no table needs any more")
+    obsolete.add_argument("output", metavar="PATH")
     return parser
 
 
@@ -158,11 +164,16 @@ def _run(
     return Warehouse.at(spark, output).replace(name, report) if output else report
 
 
-def _query(spark: SparkSession, source: Source, statement: str) -> DataFrame:
+def _query(spark: SparkSession, source: Source, output: str | None, statement: str) -> DataFrame:
     """Publish only what the statement mentions, so that no other store has to be reachable."""
     words = set(re.findall(r"\w+", statement.lower()))
     readers = catalog.all_reports()
     for entity in ENTITIES.values():
         readers[entity.name] = readers[entity.view_name] = partial(read_table, entity=entity)
+    if output:
+        warehouse = Warehouse.at(spark, output)
+        written = words.intersection(warehouse.table_names())
+        register_views({name: catalog.read_output(warehouse, name) for name in written})
+        words -= written
     register_views({name: readers[name](spark, source) for name in words & readers.keys()})
     return spark.sql(statement)

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import DOCUMENT_ID, DOCUMENT_PATHS, OBJECT_ID_FIELD
-from estate_analytics.sinks.warehouse import Table, Warehouse
-
-# By default Spark leaves out null fields, even a null _id, and cuts times to milliseconds.
-_LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
-def export_table(warehouse: Warehouse, name: str) -> Table:
-    """The JSON export of that name, which lies apart from the warehouse's Parquet tables."""
-    return Table(warehouse.spark, f"{warehouse.path}/exports/{name}", "json", _LOSSLESS)
+from estate_analytics.sinks.warehouse import Warehouse
 
 
 def export_documents(
@@ -32,5 +24,5 @@ def export_documents(
         identifier, paths[key] = F.col(key), "_id"
 
     fields = [F.col(column).alias(path) for column, path in paths.items() if column != key]
-    written = export_table(warehouse, name).replace(rows.select(identifier.alias("_id"), *fields))
+    written = warehouse.export(name).replace(rows.select(identifier.alias("_id"), *fields))
     return written.select(*[F.col(path).alias(column) for column, path in paths.items()])

@@ -24,3 +24,10 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
     """The names of the folders directly under ``parent`` that contain the file."""
     filesystem, pattern = open_path(spark, f"{literal_path(parent)}/*/{file_name}")
     return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
+
+
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders directly under ``parent``, sorted."""
+    filesystem, pattern = open_path(spark, f"{literal_path(parent)}/*")
+    entries = filesystem.globStatus(pattern) or []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from estate_analytics.entities import Entity
 from estate_analytics.session import in_parallel
-from estate_analytics.sinks.filesystem import folders_holding, literal_path
+from estate_analytics.sinks.filesystem import folders_holding, literal_path, subfolders
 from estate_analytics.sinks.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,9 @@ _SUCCESS_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION_FOLDER = re.compile(r"(?P<number>[0-9]+)-from-(?P<first>[0-9]+)-[0-9a-f]+")
 _APPENDS_PER_MERGE = 8
+_EXPORTS = "exports"
+# By default Spark leaves out null fields, even a null _id, and cuts times to milliseconds.
+_LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def quarantine_of(table: str, channel: str | None = None) -> str:
@@ -67,13 +70,25 @@ class Table:
         return sorted(found.values())
 
     def current_versions(self) -> list[Version]:
-        """The versions that make up the table. All others are no longer needed."""
+        """The versions that make up the table."""
         current: list[Version] = []
         for version in self.versions():
             current = [earlier for earlier in current if earlier.number < version.first]
             current.append(version)
         return current
 
+    def obsolete_folders(self) -> list[str]:
+        """Replaced versions and abandoned attempts. A write still under way is not among them."""
+        current = self.current_versions()
+        needed = {version.path for version in current}
+        return [
+            f"{self.path}/{name}"
+            for name in (subfolders(self.spark, self.path) if current else [])
+            if (parts := _VERSION_FOLDER.fullmatch(name))
+            and int(parts["number"]) <= current[-1].number
+            and f"{self.path}/{name}" not in needed
+        ]
+
     def next_number(self) -> int:
         """The number of the first version that is still to be written."""
         return max((version.number + 1 for version in self.versions()), default=0)
@@ -133,11 +148,26 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, output: Output) -> Warehouse:
+        """The warehouse in a job's output folder."""
         return cls(spark, str(output).rstrip("/") if output else new_shared_folder(spark, "output"))
 
     def table(self, name: str) -> Table:
+        """A Parquet table, whether or not it has been written yet."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def export(self, name: str) -> Table:
+        """A JSON export, which lies apart from the Parquet tables."""
+        return Table(self.spark, f"{self.path}/{_EXPORTS}/{name}", "json", _LOSSLESS_JSON)
+
+    def table_names(self) -> list[str]:
+        return [name for name in subfolders(self.spark, self.path) if name != _EXPORTS]
+
+    def obsolete_folders(self) -> list[str]:
+        """What an operator may remove, once no reader that started earlier is still running."""
+        exports = subfolders(self.spark, f"{self.path}/{_EXPORTS}")
+        tables = [*map(self.table, self.table_names()), *map(self.export, exports)]
+        return [folder for table in tables for folder in table.obsolete_folders()]
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return it as read back."""
         return self.table(name).replace(rows)

@@ -2,7 +2,9 @@ import pytest
 
 from estate_analytics import catalog
 from estate_analytics.cli import main
+from estate_analytics.entities import schema_of
 from estate_analytics.sinks.warehouse import Warehouse
+from estate_analytics.streaming.prices import latest_price_table
 from tests.helpers import rows_of
 
 
@@ -31,6 +33,30 @@ def test_files_can_be_imported_then_reported_on_and_queried(spark, tmp_path, cap
     assert "|6  |" in capsys.readouterr().out
 
 
+def test_a_streams_table_is_queried_with_its_changes_applied(spark, tmp_path, capsys):
+    prices = latest_price_table(Warehouse.at(spark, tmp_path))
+    for number in range(2):
+        change = spark.sql(f"SELECT 1 AS property_id, {70 + number} AS changes")
+        prices.upsert(change.to(schema_of(prices.columns)), number)
+    statement = "SELECT sum(changes) n FROM latest_prices"
+    main(["sql", statement, "--source", "/nowhere", "--output", str(tmp_path)])
+    assert "|71 |" in capsys.readouterr().out
+
+
+def test_obsolete_lists_replaced_and_abandoned_folders_only(spark, tmp_path, capsys):
+    warehouse = Warehouse.at(spark, tmp_path)
+    tables = [warehouse.table("numbers"), warehouse.export("numbers")]
+    for table in tables * 2:
+        table.replace(spark.range(1))
+    abandoned, under_way = "00000001-from-0-0", "00000002-from-0-0"
+    for name in (abandoned, under_way, "notes"):
+        (tmp_path / "numbers" / name).mkdir()
+
+    main(["obsolete", str(tmp_path)])
+    expected = {f"{tmp_path}/numbers/{abandoned}", *(table.versions()[0].path for table in tables)}
+    assert set(capsys.readouterr().out.splitlines()) == expected
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

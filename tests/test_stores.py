@@ -16,7 +16,7 @@ from estate_analytics import entities
 from estate_analytics.entities import CUSTOMERS, FEEDBACK, LANDED_FILES, LISTINGS, REVIEWS
 from estate_analytics.plans import gateway_ingest, snapshot, snapshot_sql
 from estate_analytics.reports import documents, olap, olap_sql
-from estate_analytics.sinks.documents import export_documents, export_table
+from estate_analytics.sinks.documents import export_documents
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources import gateway
 from estate_analytics.sources.database import Database, read_remote_table
@@ -144,7 +144,7 @@ def test_malformed_csv_values_become_null(spark, tmp_path):
 def test_exported_collections_read_back_without_loss(spark, odd_folder, tmp_path, entity):
     rows, warehouse = read_table(spark, odd_folder, entity), Warehouse.at(spark, tmp_path)
     export_documents(rows, warehouse, "all")
-    (version,) = export_table(warehouse, "all").versions()
+    (version,) = warehouse.export("all").versions()
     assert_same_rows(rows_of(read_documents(spark, version.path, entity)), rows_of(rows))
 
 
