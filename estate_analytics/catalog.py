@@ -91,5 +91,5 @@ def read_output(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def _required_parameters(function: Callable[..., object]) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    signature = inspect.getfullargspec(function)
+    return signature.args[: len(signature.args) - len(signature.defaults or ())]

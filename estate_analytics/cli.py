@@ -121,8 +121,9 @@ def _problem_with(arguments: argparse.Namespace) -> str | None:
     job = catalog.all_jobs().get(arguments.job)
     if job is None:
         return f"there is no job named {arguments.job}; see the list command"
-    known = inspect.getfullargspec(job).kwonlyargs
-    if any(name not in known for name, _ in arguments.option):
+    signature = inspect.getfullargspec(job)
+    known = signature.kwonlyargs
+    if not signature.varkw and any(name not in known for name, _ in arguments.option):
         return f"the options of {arguments.job} are: {', '.join(known) or 'none'}"
     return None
 

@@ -1,6 +1,7 @@
 """Exporting the document reports as JSON, one folder per report.
 
-Each job replaces its export and returns what reading the export back gives.
+Each job replaces its export and returns what reading the export back gives. Any ``options`` are
+those of the report in ``reports.documents``.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from estate_analytics.sinks.documents import export_documents
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source, read_table
 
-Report = Callable[[SparkSession, Source], DataFrame]
+Report = Callable[..., DataFrame]
 Ranking = Callable[[], list[Column]]
 
 # The reports that list documents, each with its order if it is a short ranked list.
@@ -35,10 +36,15 @@ DOCUMENT_LISTS: dict[Report, Ranking | None] = {
 
 
 def _export(
-    spark: SparkSession, source: Source, output: Output, report: Report, key: str = DOCUMENT_ID
+    spark: SparkSession,
+    source: Source,
+    output: Output,
+    report: Report,
+    key: str = DOCUMENT_ID,
+    **options: object,
 ) -> DataFrame:
     warehouse = Warehouse.at(spark, output)
-    return export_documents(report(spark, source), warehouse, report.__name__, key)
+    return export_documents(report(spark, source, **options), warehouse, report.__name__, key)
 
 
 def collections_export(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -79,9 +85,12 @@ def export_reason_counts(spark: SparkSession, source: Source, output: Output = N
     return _export(spark, source, output, documents.count_by_reason, "reason")
 
 
-def export_bracket_changes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_bracket_changes(
+    spark: SparkSession, source: Source, output: Output = None, **options: object
+) -> DataFrame:
     """Export the mean price change of cheap, medium and expensive listings."""
-    return _export(spark, source, output, documents.average_diff_by_price_bracket, "bracket")
+    report = documents.average_diff_by_price_bracket
+    return _export(spark, source, output, report, "bracket", **options)
 
 
 def export_property_ratings(
@@ -111,20 +120,24 @@ def export_daily_activity(spark: SparkSession, source: Source, output: Output =
 
 
 def export_most_active_users(
-    spark: SparkSession, source: Source, output: Output = None
+    spark: SparkSession, source: Source, output: Output = None, **options: object
 ) -> DataFrame:
     """Export the users with the most site events."""
-    return _export(spark, source, output, documents.most_active_users, "user_id")
+    return _export(spark, source, output, documents.most_active_users, "user_id", **options)
 
 
-def export_last_actions(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_last_actions(
+    spark: SparkSession, source: Source, output: Output = None, **options: object
+) -> DataFrame:
     """Export the most recent site events."""
-    return _export(spark, source, output, documents.last_actions)
+    return _export(spark, source, output, documents.last_actions, **options)
 
 
-def export_recent_logins(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_recent_logins(
+    spark: SparkSession, source: Source, output: Output = None, **options: object
+) -> DataFrame:
     """Export all logins, newest first."""
-    exported = _export(spark, source, output, documents.recent_logins)
+    exported = _export(spark, source, output, documents.recent_logins, **options)
     return exported.orderBy(documents.newest_first())
 
 
@@ -133,16 +146,23 @@ def export_city_prices(spark: SparkSession, source: Source, output: Output = Non
     return _export(spark, source, output, documents.avg_price_per_city, "city")
 
 
-def export_price_ranges(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_price_ranges(
+    spark: SparkSession, source: Source, output: Output = None, **options: object
+) -> DataFrame:
     """Export the mean price of low, medium and high priced market snapshots."""
-    return _export(spark, source, output, documents.price_range_classification, "bracket")
+    report = documents.price_range_classification
+    return _export(spark, source, output, report, "bracket", **options)
 
 
-def export_largest_markets(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_largest_markets(
+    spark: SparkSession, source: Source, output: Output = None, **options: object
+) -> DataFrame:
     """Export the latest snapshot of the markets with the most listings."""
-    return _export(spark, source, output, documents.sort_by_listings)
+    return _export(spark, source, output, documents.sort_by_listings, **options)
 
 
-def export_growing_markets(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def export_growing_markets(
+    spark: SparkSession, source: Source, output: Output = None, **options: object
+) -> DataFrame:
     """Export the latest snapshot of the markets whose price grew most."""
-    return _export(spark, source, output, documents.top_markets_by_growth)
+    return _export(spark, source, output, documents.top_markets_by_growth, **options)

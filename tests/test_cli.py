@@ -1,3 +1,5 @@
+"""The command line, end to end."""
+
 import pytest
 
 from estate_analytics import catalog

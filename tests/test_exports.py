@@ -1,3 +1,5 @@
+"""The JSON exports, as files and as read back."""
+
 import pytest
 
 from estate_analytics.plans import exports
@@ -38,6 +40,11 @@ def test_empty_collections_give_empty_exports(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
 
 
+def test_an_export_takes_the_options_of_its_report(spark, odd_folder, tmp_path):
+    exports.export_most_active_users(spark, odd_folder, tmp_path, k=2)
+    assert len(exported_documents(tmp_path, "most_active_users")) == 2
+
+
 def test_property_ratings_are_exported_as_means_and_as_counts(spark, make_source, tmp_path):
     ratings = [("a", 1), ("a", 2), (None, 5), ("b", None)]
     source = make_source(property_reviews=[{"property_id": p, "rating": r} for p, r in ratings])

@@ -1,3 +1,5 @@
+"""The column expressions. The malformed values are made up for the test."""
+
 from datetime import date, datetime
 from decimal import Decimal
 

@@ -1,3 +1,5 @@
+"""The view layers and the snapshots beneath them."""
+
 from datetime import date
 
 import pytest

@@ -18,6 +18,7 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 
 
 def test_a_long_chain_and_a_crowded_phone_form_one_group_each(spark, make_source):
+    # All addresses and numbers are made up for the test.
     ids = random.Random(2).sample(range(-500, 500), 602)
     chain, crowd, loners = ids[:300], ids[300:600], ids[600:]
     customers = [

@@ -1,3 +1,5 @@
+"""Output tables and scratch folders."""
+
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse

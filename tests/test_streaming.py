@@ -117,6 +117,7 @@ def test_a_late_event_fuses_two_visits(spark, tmp_path):
 
 
 def test_rows_that_cannot_count_are_quarantined_once(spark, make_source, tmp_path):
+    # The damaged rows and pages are made up for the test.
     change = {"oracle_id": 1, "new_price": 0, "modification_date": "2025-01-01"}
     source = make_source(
         customers=[],
