@@ -8,8 +8,8 @@ from estate_analytics.session import build_session
 from tests.helpers import write_tables
 from tests.odd_data import odd_tables
 
-# Many tiny queries never repay the optimising compiler or a large young generation.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+# Many tiny queries generate much code and little lasting data.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=400m -XX:+UseParallelGC -Xmn400m"
 
 
 @pytest.fixture(scope="session")
