@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from estate_analytics.entities import FLAG, ID, schema_of
+from estate_analytics.entities import FLAG, ID, TIME, schema_of
+from estate_analytics.functions.calendar import epoch_seconds
 from estate_analytics.operators.picking import latest_per_key
 from estate_analytics.sinks.warehouse import Table, Version
 
 # An optional column of a change: true removes the row with that key.
 DELETED = "_deleted"
 _VERSION = "_version"
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class KeyedTable:
     """A table with one row per key, stored as appended changes that are merged on reading.
 
     Of a key's rows, the last by ``precedence`` wins, and after that the one written last. Files
-    are sorted by ``sort_by``, a column whose value no change to a key may lower.
+    are sorted by ``sort_by``, an id or time that no change to a key may lower.
     """
 
     table: Table
@@ -35,8 +37,13 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Apply at most one change per key as the given version, unless that was already done."""
         is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        version = F.lit(number).cast(ID)
-        rows = changes.select(*self.columns, is_deleted.alias(DELETED), version.alias(_VERSION))
+        place = self._as_number(F.col(self.sort_by)) if self.sort_by else F.lit(None)
+        rows = changes.select(
+            *self.columns,
+            is_deleted.alias(DELETED),
+            F.lit(number).cast(ID).alias(_VERSION),
+            place.cast(ID).alias(_PLACE),
+        )
         self.table.append(self._sorted(rows), number, lambda due: self._sorted(self._winners(due)))
 
     def read(self) -> DataFrame:
@@ -50,7 +57,8 @@ class KeyedTable:
         ``since`` is an aggregate over the batch: the lowest ``sort_by`` value that it can affect.
         """
         versions = self.table.current_versions()
-        recent = self._stored(versions).where(F.col(self.sort_by) >= batch.agg(since).scalar())
+        earliest = batch.agg(self._as_number(since)).scalar()
+        recent = self._stored(versions).where(F.col(_PLACE) >= earliest)
         return self._current(recent.join(batch.select(key).distinct(), key, "left_semi"), versions)
 
     def _current(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
@@ -58,11 +66,15 @@ class KeyedTable:
         return merged.where(~F.col(DELETED)).select(*self.columns)
 
     def _stored(self, versions: list[Version]) -> DataFrame:
-        schema = schema_of({**self.columns, DELETED: FLAG, _VERSION: ID})
+        schema = schema_of({**self.columns, DELETED: FLAG, _VERSION: ID, _PLACE: ID})
         return self.table.read_versions(versions, schema)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.precedence, _VERSION])
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        return rows.sortWithinPartitions(_PLACE) if self.sort_by else rows
+
+    def _as_number(self, value: Column) -> Column:
+        """Spark skips Parquet pages by a filter on a number, but not on a zone-less time."""
+        return epoch_seconds(value) if self.columns[self.sort_by] == TIME else value

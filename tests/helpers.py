@@ -108,6 +108,21 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a collected DataFrame delivered."""
+    pending, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from estate_analytics import catalog
-from estate_analytics.reports import demand, documents, olap, source_views
+from estate_analytics.entities import CUSTOMERS
+from estate_analytics.plans.gateway_ingest import gateway_customers_upsert
+from estate_analytics.reports import demand, documents, estimates, market, olap, source_views
+from estate_analytics.sinks.warehouse import Table
+from estate_analytics.sources.tables import with_tables
 from tests.helpers import plan_of
 
 
@@ -45,3 +49,33 @@ def test_pages_are_parsed_once(large_session, sample_folder):
     plan = plan_of(source_views.customers_view(large_session, sample_folder))
     assert plan.count("from_json(") == 1
     assert "EqualTo(entity,customers)" in plan
+
+
+def test_the_latest_events_are_found_by_a_filter_in_the_scan(large_session, sample_folder):
+    plan = plan_of(documents.last_actions(large_session, sample_folder))
+    assert "GreaterThanOrEqual(timestamp," in plan
+
+
+def test_offers_are_thinned_out_before_they_are_shuffled(large_session, sample_folder):
+    plan = plan_of(market.request_listing_matches(large_session, sample_folder))
+    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)
+
+
+def test_heavy_addresses_and_their_total_share_a_scan(large_session, sample_folder):
+    heavy = estimates.approx_heavy_addresses(large_session, sample_folder)
+    heavy.collect()
+    assert "ReusedExchange" in plan_of(heavy)
+
+
+def test_a_small_upsert_shuffles_only_the_keys_of_a_large_table(spark, sample_folder, monkeypatch):
+    plans = []
+
+    def explain_instead(table, rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(Table, "replace", explain_instead)
+    huge = spark.range(10**12).to(CUSTOMERS.schema)
+    gateway_customers_upsert(spark, with_tables(sample_folder, {CUSTOMERS.name: huge}))
+    joins = re.findall(r"(\w+Join) .*?(Left\w+)", "".join(plans))
+    assert joins == [("BroadcastHashJoin", "LeftOuter"), ("SortMergeJoin", "LeftAnti")]

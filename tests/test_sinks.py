@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import FLAG, ID, TEXT, schema_of
+from estate_analytics.entities import FLAG, ID, TEXT, TIME, schema_of
+from estate_analytics.functions.calendar import utc_time
 from estate_analytics.sinks.keyed import DELETED, KeyedTable
 from estate_analytics.sinks.scratch import Scratch, new_shared_folder
 from estate_analytics.sinks.warehouse import Warehouse
-from tests.helpers import assert_same_rows, frame_of, rows_of
+from tests.helpers import assert_same_rows, frame_of, rows_of, rows_scanned
 
 
 @pytest.fixture
@@ -83,6 +84,15 @@ def test_a_keyed_table_follows_its_changes_through_merges(spark, table):
     assert_same_rows(rows_of(touched), [(1, None), (2, "back")])
 
 
+def test_a_batch_reads_only_the_recent_pages_of_a_keyed_table(spark, table):
+    keyed = KeyedTable(table, {"time": TIME}, ["time"], sort_by="time")
+    time = utc_time(F.timestamp_seconds("id")).alias("time")
+    keyed.upsert(spark.range(200_000, numPartitions=1).select(time), 0)
+    touched = keyed.read_touched(spark.range(199_990, 200_005).select(time), "time", F.min("time"))
+    assert len(touched.collect()) == 10
+    assert rows_scanned(touched) <= 40_000
+
+
 def test_scratch_removes_only_its_own_folder(spark):
     def folder_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).parent.parent
