@@ -64,6 +64,7 @@ def document_lists_export(spark: SparkSession, source: Source, output: Output =
     folder = Warehouse.at(spark, output).path
 
     def export_list(report: Report, ranking: Ranking | None) -> DataFrame:
+        # Only the lists of five or six documents are ranked, so the window needs no partitions.
         position = F.row_number().over(Window.orderBy(ranking())) if ranking else F.lit(None)
         return _export(spark, source, folder, report).select(
             F.lit(report.__name__).alias("report"),

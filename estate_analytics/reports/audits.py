@@ -1,14 +1,17 @@
-"""Checks of the consistency that no single store can enforce."""
+"""Checks of the stored tables: broken rules, dangling links and broken price chains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import (
     ACTIVITY,
     CITIES,
     CUSTOMERS,
+    DEMAND_STORE,
     LISTINGS,
     OWNERS,
     PRICE_HISTORY,
@@ -34,6 +37,39 @@ UNENFORCED_LINKS = (
 )
 
 
+def demand_store_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How many stored demand rows break each declared rule, which gateway merges do not enforce."""
+    return union_all(
+        counts.select(F.lit(entity.name).alias("entity"), "rule", "field", "records")
+        for entity in DEMAND_STORE
+        for counts in _rule_counts(spark, source, entity)
+    )
+
+
+def _rule_counts(spark: SparkSession, source: Source, entity: Entity) -> Iterator[DataFrame]:
+    def finding(rule: str, field: str, records: Column) -> Column:
+        labels = [F.lit(rule).alias("rule"), F.lit(field).alias("field")]
+        return F.struct(*labels, F.coalesce(records, F.lit(0)).alias("records"))
+
+    def report(rows: DataFrame, *findings: Column) -> DataFrame:
+        return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    stored = read_table(spark, source, entity)
+    checks = [("null_key", entity.key, F.col(entity.key).isNull())]
+    for field, length in entity.max_lengths.items():
+        checks.append(("too_long", field, F.length(field) > length))
+    for field, bounds in entity.ranges.items():
+        checks.append((f"{field}_range", field, ~F.col(field).between(*bounds)))
+    yield report(stored, *[finding(rule, field, F.count_if(test)) for rule, field, test in checks])
+
+    repeated = stored.dropna(subset=entity.key).groupBy(entity.key).count().where("count > 1")
+    yield report(repeated, finding("duplicate_key", entity.key, F.sum("count")))
+
+    if link := entity.foreign_key:
+        audit = _audit_link(spark, source, entity, link)
+        yield report(audit, finding("foreign_key", link.column, F.sum("orphan_rows")))
+
+
 def cross_store_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each unenforced link, the rows that joins lose because it is missing or dangling."""
     return union_all(_audit_link(spark, source, entity, link) for entity, link in UNENFORCED_LINKS)

@@ -1,5 +1,6 @@
 """The audits in DuckDB SQL."""
 
+from estate_analytics.entities import DEMAND_STORE, Entity
 from estate_analytics.functions.expressions_sql import valid_date
 from estate_analytics.reports.joined_sql import LISTING_CHANGES
 
@@ -12,6 +13,30 @@ _LINKS = (
     ("real_estate", "owner_id", "owners"),
 )
 
+
+def _breaches(entity: Entity) -> str:
+    key = entity.key
+    repeated = f"select {key} from {entity.name} group by all having count() > 1"
+    checks = [("null_key", key, f"{key} is null"), ("duplicate_key", key, f"{key} in ({repeated})")]
+    for field, length in entity.max_lengths.items():
+        checks.append(("too_long", field, f"length({field}) > {length}"))
+    for field, (low, high) in entity.ranges.items():
+        checks.append((f"{field}_range", field, f"{field} not between {low} and {high}"))
+    if link := entity.foreign_key:
+        parents = f"select {link.target.key} as k from {link.target.name} where k is not null"
+        is_orphan = f"{link.column} is not null and {link.column} not in ({parents})"
+        checks.append(("foreign_key", link.column, is_orphan))
+    return " union all ".join(
+        f"""
+        select '{entity.name}' as entity, '{rule}' as rule, '{field}' as field, count() as records
+        from {entity.name} where {condition}
+        """
+        for rule, field, condition in checks
+    )
+
+
+DEMAND_STORE_AUDIT = " union all ".join(map(_breaches, DEMAND_STORE))
+
 CROSS_STORE_LINK_AUDIT = " union all ".join(
     f"""
     select '{table}.{column}' as link, count() as total_rows,

@@ -153,6 +153,24 @@ def test_an_enquiry_converts_from_its_own_day_to_a_week_later(spark, make_source
     assert rows_of(conversion) == [("2025-01", "Arn", 4, 2, 0.5)]
 
 
+def test_the_store_audit_finds_missing_and_repeated_keys(spark, make_source):
+    source = make_source(
+        customers=[{"id": 1}, {"id": 1, "city": "x" * 51}, {"id": None, "city": "🏠" * 50}],
+        property_requests=[{"customer_id": key} for key in (1, 9, None)],
+        request_feedback=[{"request_id": 2, "rating": rating} for rating in (5, 6, None)],
+    )
+    assert_same_rows(
+        rows_of(audits.demand_store_audit(spark, source).where("records > 0")),
+        [
+            ("customers", "duplicate_key", "id", 2),
+            ("customers", "too_long", "city", 1),
+            ("customers", "null_key", "id", 1),
+            ("property_requests", "foreign_key", "customer_id", 1),
+            ("request_feedback", "rating_range", "rating", 1),
+        ],
+    )
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 9])
 def test_price_chains_are_the_same_when_checked_in_blocks(spark, odd_folder, rows_per_block):
     audit = audits.price_history_audit(spark, odd_folder, rows_per_block=rows_per_block)
