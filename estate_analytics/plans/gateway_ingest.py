@@ -157,6 +157,7 @@ def _merge(
     paired = before.join(after, entity.key, "left").unionByName(
         after.join(before, entity.key, "left_anti"), allowMissingColumns=True
     )
+    # Inside a struct, null equals null and is lower than any value.
     is_newer = part("incoming", DELIVERY_ORDER) > part("stored", DELIVERY_ORDER)
     differs = part("incoming", entity.columns) != part("stored", entity.columns)
     outcome = (

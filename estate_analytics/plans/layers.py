@@ -6,18 +6,22 @@ Facts and dimensions are first written as tables, and their views read those tab
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.entities import DEMAND_STORE, DOCUMENT_STORE, LISTING_STORE, Entity
 from estate_analytics.functions.calendar import REPORTING_DATE
 from estate_analytics.reports import consolidation, demand, olap, star
+from estate_analytics.session import in_parallel
 from estate_analytics.sinks.views import count_view_rows, drop_views, register_views
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source, check_schemas, read_table
 
+Report = Callable[..., DataFrame]
+
 DEMAND_REPORTS = (
     demand.v_request_feedback_summary,
     demand.v_city_stats,
@@ -122,8 +126,8 @@ def _publish_layers(
     spark: SparkSession,
     source: Source,
     output: Output,
-    stored: Iterable[Callable[..., DataFrame]],
-    computed: Iterable[Callable[..., DataFrame]],
+    stored: Sequence[Report],
+    computed: Sequence[Report],
 ) -> DataFrame:
     views = Warehouse.at(spark, output).replace_all(_build(spark, source, stored))
     views.update(_build(spark, source, computed))
@@ -137,6 +141,8 @@ def _open(spark: SparkSession, source: Source, entities: Iterable[Entity]) -> di
 
 
 def _build(
-    spark: SparkSession, source: Source, reports: Iterable[Callable[..., DataFrame]], **options
+    spark: SparkSession, source: Source, reports: Sequence[Report], **options: object
 ) -> dict[str, DataFrame]:
-    return {report.__name__: report(spark, source, **options) for report in reports}
+    """Side by side, because on large tables a report may first look for its hot keys."""
+    views = in_parallel(spark, [partial(report, spark, source, **options) for report in reports])
+    return {report.__name__: view for report, view in zip(reports, views, strict=True)}
