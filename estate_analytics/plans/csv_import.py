@@ -89,10 +89,10 @@ def _import_entity(
         field_text(entity, name).cast(kind).alias(name) for name, kind in entity.columns.items()
     ]
     with Scratch(spark) as scratch:
-        judged = _reject_duplicates(scratch.keep(records.drop("parent_key")), scratch)
+        checked = _reject_duplicates(scratch.keep(records.drop("parent_key")), scratch)
         tables = {
-            entity.name: judged.where(reason.isNull()).select(*typed),
-            quarantine_of(entity.name, "csv"): judged.where(reason.isNotNull()).drop("key"),
+            entity.name: checked.where(reason.isNull()).select(*typed),
+            quarantine_of(entity.name, "csv"): checked.where(reason.isNotNull()).drop("key"),
         }
         return Import(entity, *warehouse.replace_all(tables).values())
 

@@ -82,7 +82,7 @@ def test_a_restart_logs_each_request_change_once(spark, make_source, tmp_path, s
     assert stored(spark, tmp_path, "property_requests", "request_status") == [("Closed",)] * 3
 
 
-def test_the_rollup_judges_the_latest_budget_by_its_spelling(spark, make_source):
+def test_the_rollup_goes_by_the_spelling_of_the_latest_budget(spark, make_source):
     budgets = ["100", '"50.005"', "-0", "-0.001", "1e2", '" 7"', "null", "10000000000"]
     requests = [
         f'{{"request_id": {key}, "customer_id": 1, "max_budget": {budget}}}'
