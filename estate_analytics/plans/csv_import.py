@@ -20,11 +20,14 @@ from estate_analytics.reports.olap import view_cube_city_rating
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.views import register_views
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
-from estate_analytics.sources.csv_records import field_text
+from estate_analytics.sources.csv_records import csv_records, field_text, field_value
 from estate_analytics.sources.tables import Source, read_landed, read_table, with_tables
 
 log = logging.getLogger(__name__)
 
+# Hot parents are looked for in this share of the files, so that most are parsed only once.
+_GLIMPSED_SHARE = 0.1
+
 
 class Import(NamedTuple):
     """The two tables that importing an entity wrote."""
@@ -78,12 +81,13 @@ def _import_entity(
     spark: SparkSession, source: Source, warehouse: Warehouse, entity: Entity
 ) -> Import:
     reason = F.col("reason")
-    records = inspect_records(read_landed(spark, source, "csv", entity), entity).select(
+    files = read_landed(spark, source, "csv", entity)
+    records = inspect_records(files, entity).select(
         "file_id", "fields", "key", "parent_key", F.get("breaches", 0).alias("reason")
     )
     if entity.foreign_key:
-        parent = entity.foreign_key.target
-        records = _reject_orphans(records, read_table(spark, source, parent).select(parent.key))
+        parents = read_table(spark, source, entity.foreign_key.target)
+        records = _reject_orphans(records, parents, entity, files)
 
     typed = [
         field_text(entity, name).cast(kind).alias(name) for name, kind in entity.columns.items()
@@ -97,13 +101,19 @@ def _import_entity(
         return Import(entity, *warehouse.replace_all(tables).values())
 
 
-def _reject_orphans(records: DataFrame, parent_keys: DataFrame) -> DataFrame:
-    """These rows are distinct and wide, so adaptive execution sees a hot parent and splits it."""
-    is_orphan = F.col("parent_key").isNotNull() & F.col("parent").isNull()
+def _reject_orphans(
+    records: DataFrame, parents: DataFrame, entity: Entity, files: DataFrame
+) -> DataFrame:
+    link = entity.foreign_key
+    known = parents.select(link.target.key, F.lit(True)).toDF("parent_key", "has_parent")
+    glimpse = csv_records(files.sample(_GLIMPSED_SHARE, seed=0)).select(
+        field_value(entity, link.column).alias("parent_key")
+    )
+    is_orphan = F.col("parent_key").isNotNull() & F.col("has_parent").isNull()
     return (
-        records.join(parent_keys.toDF("parent"), F.col("parent_key") == F.col("parent"), "left")
+        lookup(records, known, ["parent_key"], "left", row_id="fields", keys_like=glimpse)
         .withColumn("reason", F.coalesce("reason", F.when(is_orphan, FOREIGN_KEY)))
-        .drop("parent")
+        .drop("has_parent")
     )
 
 

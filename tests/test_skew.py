@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import ACTIVITY, CUSTOMERS, FEEDBACK, LISTINGS, REQUESTS, REVIEWS
 from estate_analytics.operators.joins import left_join_children, lookup
+from estate_analytics.plans.csv_import import requests_csv_import
 from estate_analytics.reports import consolidation, demand, star
-from tests.helpers import plan_of, rows_of
+from estate_analytics.sinks.scratch import Scratch
+from tests.helpers import landed, plan_of, rows_of
 
 ROWS = 30_000
 
@@ -96,3 +98,26 @@ def test_reports_spread_a_group_of_copies(session, report):
         ACTIVITY.name: table(ACTIVITY, mongo_id=shared, oracle_id=shared),
     }
     assert_balanced(report(session, source))
+
+
+def test_an_import_spreads_the_records_of_a_hot_parent(session, make_source, monkeypatch):
+    def file_of(keys):
+        records = [f"{key},{key if key % 3 else 1},,,,,," for key in keys]
+        return landed("csv", REQUESTS.name, "\n".join(["header", *records]))
+
+    kept, keep = [], Scratch.keep
+
+    def keep_if_balanced(scratch, rows):
+        if "fields" in rows.columns:
+            assert_balanced(rows)
+            kept.append(rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", keep_if_balanced)
+    source = make_source(
+        customers=[{}] * ROWS,
+        landed_files=[file_of(range(first, first + 300)) for first in range(0, 3 * ROWS, 300)],
+    )
+    loaded = requests_csv_import(session, source)
+    assert loaded.count() == sum(key % 3 == 0 or key <= ROWS for key in range(3 * ROWS))
+    assert kept
