@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from os import PathLike
@@ -106,9 +106,12 @@ class Table:
         paths = [literal_path(version.path) for version in versions]
         return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return them as read back from it."""
-        return self.write(rows, self.next_number(), first=0)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the whole table, and return them as read back from it.
+
+        A reader that filters on the ``partition_by`` columns opens only the files that match.
+        """
+        return self.write(rows, self.next_number(), first=0, partition_by=partition_by)
 
     def append(
         self, rows: DataFrame, number: int, merge: Callable[[DataFrame], DataFrame] | None = None
@@ -130,13 +133,16 @@ class Table:
             rows = merge(rows) if merge else rows
         self.write(rows, number, first=taken_in[0].first if taken_in else number)
 
-    def write(self, rows: DataFrame, number: int, *, first: int) -> DataFrame:
+    def write(
+        self, rows: DataFrame, number: int, *, first: int, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write one version, and return its rows as read back."""
         name = f"{number:08d}-from-{first}-{uuid.uuid4().hex[:12]}"
         version = Version(number, first, f"{self.path}/{name}")
-        rows.write.save(version.path, self.file_format, **self.options, **_WRITE_MARKER)
+        writer = rows.write.format(self.file_format).options(**self.options, **_WRITE_MARKER)
+        writer.partitionBy(*partition_by).save(version.path)
         log.info("wrote %s", version.path)
-        return self.read_versions([version], rows.schema)
+        return self.read_versions([version], rows.schema).select(*rows.columns)
 
 
 @dataclass(frozen=True)

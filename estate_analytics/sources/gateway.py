@@ -81,7 +81,8 @@ class Gateway:
     @cached_property
     def _landed(self) -> DataFrame:
         answers = read_rest_json(self.pages, self.fetcher, self.connections)
-        return Warehouse.at(self.pages.sparkSession, None).replace(LANDED_FILES.name, answers)
+        table = Warehouse.at(self.pages.sparkSession, None).table(LANDED_FILES.name)
+        return table.replace(answers, partition_by=["entity"])
 
 
 def numbered_pages(

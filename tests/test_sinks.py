@@ -42,6 +42,13 @@ def test_replacing_disturbs_neither_readers_nor_foreign_files(spark, table):
     assert [version.number for version in table.current_versions()] == [1]
 
 
+def test_a_partitioned_table_keeps_its_columns_and_skips_other_partitions(spark, table):
+    rows = spark.range(9, numPartitions=1).select((F.col("id") % 3).alias("part"), "id")
+    wanted = table.replace(rows, partition_by=["part"]).where("part = 1")
+    assert_same_rows(rows_of(wanted), [(1, 1), (1, 4), (1, 7)])
+    assert rows_scanned(wanted) == 3
+
+
 def test_an_append_is_applied_once(spark, table):
     for number in (0, 1, 1, 0):
         table.append(spark.range(number, number + 1), number)
