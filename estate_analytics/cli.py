@@ -36,6 +36,7 @@ LOCATION_HELP = """A LOCATION is one of:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

@@ -38,10 +38,12 @@ class Entity:
 
     @property
     def key(self) -> str:
+        """The column that identifies a row."""
         return next(iter(self.columns))
 
     @property
     def is_collection(self) -> bool:
+        """Whether the rows are documents of the document store."""
         return self.key == DOCUMENT_ID
 
     @property

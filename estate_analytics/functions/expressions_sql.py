@@ -9,22 +9,27 @@ def _spelled(text: str, pattern: str, kind: str) -> str:
 
 
 def whole_number(text: str, kind: str = "bigint") -> str:
+    """Digits with an optional minus as an integer, else null."""
     return _spelled(text, "-?[0-9]+", kind)
 
 
 def amount(text: str) -> str:
+    """The same with an optional fraction, rounded to cents, else null."""
     return _spelled(text, r"-?[0-9]+(\.[0-9]+)?", "decimal(12, 2)")
 
 
 def valid_date(text: str) -> str:
+    """A real day in its one spelling, else null."""
     return f"if({text} like '0000%', null, {_spelled(text, _DAY, 'date')})"
 
 
 def valid_time(text: str) -> str:
+    """A real time in its one spelling, else null."""
     return f"if({text} like '0000%', null, {_spelled(text, _DAY + _CLOCK, 'timestamp')})"
 
 
 def mean(value: str) -> str:
+    """An unrounded mean, from the exact sum."""
     return f"sum({value})::double / count({value})"
 
 

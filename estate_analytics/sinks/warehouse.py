@@ -166,6 +166,7 @@ class Warehouse:
         return Table(self.spark, f"{self.path}/{_EXPORTS}/{name}", "json", _LOSSLESS_JSON)
 
     def table_names(self) -> list[str]:
+        """The Parquet tables that a job has begun or finished here."""
         return [name for name in subfolders(self.spark, self.path) if name != _EXPORTS]
 
     def obsolete_folders(self) -> list[str]:
@@ -184,4 +185,5 @@ class Warehouse:
         return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """The entity as a job last wrote it."""
         return self.table(entity.name).read()

@@ -28,6 +28,7 @@ class Database:
     connections: int = 16
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """The entity's table, with its declared columns and types."""
         table = f"{self.schema}.{entity.name}" if self.schema else entity.name
         rows = read_remote_table(spark, self.url, table, entity.key, self.connections, self.options)
         return conform(rows, entity)

@@ -50,6 +50,7 @@ class LandingFolder:
     path: str
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """One row per file, with its whole text."""
         if entity is not LANDED_FILES:
             raise LookupError(f"a landing folder does not hold {entity.name}")
         files = spark.read.format("binaryFile").load(f"{literal_path(str(self.path))}/*/*")

@@ -74,6 +74,7 @@ class Gateway:
     connections: int = 16
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """The raw pages, or the typed records of one entity."""
         if entity is LANDED_FILES:
             return self._landed
         return current_records(arrived_by(self._landed, "gateway", entity), entity)
