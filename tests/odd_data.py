@@ -14,7 +14,7 @@ from decimal import Decimal
 from estate_analytics.entities import DEMAND_STORE, DOCUMENT_STORE, TEXT
 from tests.helpers import document_id, landed
 
-BIG_ID = 2**40
+BIG_ID = 2**63 - 1
 CITIES = ["Arn", "Arn", "Arn", "Bex", "arn", "Arn ", "", "Ké", "Ké", "🏠", "Ａ", None]
 TYPES = ["Flat", "Flat", "Flat", "Villa", "flat", "", None]
 NAMES = ["Ana Vel", "Ana Vel", "Bo Rask", "ana vel", "Cy D'ar", "", None]
@@ -106,7 +106,7 @@ def _stored_tables(chance):
             ids(300),
             request_id=lambda: link(250),
             feedback_date=day,
-            rating=[-3, 0, 1, 2, 3, 4, 4, 5, 5, 10, None],
+            rating=[-3, 0, 1, 2, 3, 4, 4, 5, 5, 2**31 - 1, None],
             comments=TEXTS,
         ),
         "cities": [
