@@ -3,3 +3,10 @@
 Every report and job is a function of ``(spark, source)`` that returns a DataFrame. Jobs also take
 an ``output`` folder for the tables, exports and models that they write.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

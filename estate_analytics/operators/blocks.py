@@ -74,10 +74,10 @@ def _block_among(boundaries: list[Row], schema: StructType) -> Column:
     # One JSON literal, since a literal for each value would cost a call into the JVM.
     listed = F.lit("[" + ",".join(boundary.json for boundary in boundaries) + "]")
     ascending = F.sort_array(F.from_json(listed, ArrayType(schema)))
-    return _count_at_or_below(ascending, len(boundaries), F.struct(*schema.names))
+    return count_at_or_below(ascending, len(boundaries), F.struct(*schema.names))
 
 
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
+def count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
     """Binary search in a sorted array."""
     steps = [1 << power for power in range(length.bit_length(), -1, -1)]
 
