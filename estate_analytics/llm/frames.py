@@ -60,16 +60,20 @@ def slices(texts: pa.Array, size: int = _BYTES_PER_SLICE) -> Iterator[slice]:
 
 
 def annotate(
-    documents: DataFrame, describe: Callable[[list[bytes]], Iterable[tuple]], fields: str
+    documents: DataFrame, describe: Callable[..., Iterable[tuple]], fields: str, *inputs: str
 ) -> DataFrame:
-    """Add the fields that ``describe`` gives for each text. It is handed a few texts at a time."""
+    """Add the fields that ``describe`` gives for each text.
+
+    It is handed a list of a few texts in UTF-8, and a list for each of the further ``inputs``.
+    """
     schema = StructType.fromDDL(fields)
-    arrow_type = to_arrow_type(schema)
+    kind = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def described(texts: pa.Array) -> pa.Array:
-        parts = (list(describe(texts[part].to_pylist())) for part in slices(texts))
-        return pa.chunked_array((pa.array(p, arrow_type) for p in parts), arrow_type).combine_chunks()
+    def described(*columns: pa.Array) -> pa.Array:
+        parts = (describe(*(c[part].to_pylist() for c in columns)) for part in slices(columns[0]))
+        return pa.chunked_array((pa.array(list(part), kind) for part in parts), kind).combine_chunks()
 
     # Behind a generator, a filter on the new fields cannot make Spark run the function twice.
-    return documents.drop(*schema.names).select("*", F.inline(F.array(described(text_bytes()))))
+    new_fields = F.inline(F.array(described(text_bytes(), *inputs)))
+    return documents.drop(*schema.names).select("*", new_fields)
