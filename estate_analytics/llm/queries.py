@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.decontamination import mark_contamination
 from estate_analytics.llm.frames import text_bytes
 from estate_analytics.llm.language import fit_language_model, identify_language
+from estate_analytics.llm.licenses import scan_licenses
 from estate_analytics.llm.mixing import plan_mix
+from estate_analytics.llm.near_duplicates import group_near_duplicates
 from estate_analytics.llm.quality import judge_quality
+from estate_analytics.llm.repeated_spans import remove_repeated_spans
+from estate_analytics.llm.secret_scan import PATTERNS, scan_secrets
 from estate_analytics.llm.sharding import assign_shards
 from estate_analytics.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from estate_analytics.sinks.scratch import new_shared_folder
@@ -57,6 +62,40 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return scan_secrets(read_corpus(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return group_near_duplicates(read_corpus(spark, folder))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, and whether that taints it."""
+    return mark_contamination(_texts(spark, folder), read_benchmark(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the held-out ones."""
     documents = read_corpus(spark, folder)
@@ -66,6 +105,16 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes, and how complete its best notice is."""
+    return scan_licenses(read_corpus(spark, folder)).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.array_max("matches.containment").alias("containment"),
+    )
+
+
 def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, with the shards' row counts at most one apart."""
     described = read_corpus(spark, folder).select(
@@ -82,3 +131,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan_mix(read_corpus(spark, folder), SOURCE_WEIGHTS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    n_bytes = F.length(text_bytes()).cast("long")
+    return remove_repeated_spans(_texts(spark, folder)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus(spark, folder).select("doc_id", "text")
