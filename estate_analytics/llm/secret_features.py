@@ -100,8 +100,9 @@ def _feature_values(
     size = _LENGTH_CLASS[length.clip(max=64)].astype(np.uint64)
     alphabet = _translated(data, _ALPHABET_BITS)
     switches = np.cumsum(alphabet[1:] != alphabet[:-1], dtype=np.int32)
-    mixing = (6 * (switches[end - 2] - switches[start - 1]) // length).astype(np.uint64)
-    shape = size << 3 | mixing
+    mixing = (6 * (switches[end - 2] - switches[start - 1]) // length).clip(max=3).astype(np.uint64)
+    # The shape tells lower case, upper case and digits apart, but not a to f from other letters.
+    shape = ((classes | classes >> 1) & 0b101 | classes >> 3 & 0b10) << 7 | size << 3 | mixing
     gap = np.roll(gap_after, 1)
 
     eight_bytes = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
@@ -110,7 +111,7 @@ def _feature_values(
     ending = (eight_bytes[end - 8] | _LOWER_CASE) << spare_bits >> spare_bits
     word, suffix = ending & 2**40 - 1, ending & 2**24 - 1
 
-    yield from (classes, shape, classes << 8 | size, head, word)
-    yield from (gap << 8 | gap_after, gap << 8 | size, file_kind << 8 | shape)
+    yield from (classes, shape, classes << 8 | size, head, head << 8 | size, word)
+    yield from (gap << 8 | gap_after, gap << 8 | size, file_kind << 10 | shape)
     yield from (np.roll(word, 1), np.roll(suffix, 1) << 8 | gap & 3, np.roll(word, 2), np.roll(word, -1))
     yield from (np.roll(size, 1) << 8 | gap, np.roll(size, -1) << 8 | gap_after)
