@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_date
+from estate_analytics.models.convergence import ITERATION_LIMIT, FitFailed
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source
@@ -102,11 +103,14 @@ def _log_levels(
     direction = scale * residual
     error = residual @ direction
     good_enough = _RELATIVE_RESIDUAL**2 * error
-    while error > good_enough:
+    # In exact arithmetic one step per quarter is enough. A NaN never counts as small.
+    for _ in range(size + ITERATION_LIMIT):
+        if error <= good_enough:
+            return levels
         change = direction[later] - direction[earlier]
         step = error / (pairs @ change**2)
         levels += step * direction
         residual -= step * net(pairs * change)
         error, previous_error = residual @ (scale * residual), error
         direction = scale * residual + error / previous_error * direction
-    return levels
+    raise FitFailed("the price index did not converge")

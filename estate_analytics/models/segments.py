@@ -9,28 +9,38 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import INTEGER, REQUESTS
 from estate_analytics.functions.measures import count_rows
+from estate_analytics.models.convergence import ITERATION_LIMIT, FitFailed, require_convergence
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source, read_table
 
 FEATURES = ("requests", "budget", "surface")
-# k-means can settle in a poor optimum. It starts again if it leaves more of the variance than this.
-_ACCEPTABLE_SHARE = 0.35
-_MAX_STARTS = 4
-_MAX_ITERATIONS = 100
+# k-means can settle in a poor optimum, so it starts again until its segments leave at most this
+# share of the variance, and this share of the customers is nearest to its own segment's mean.
+MAX_UNEXPLAINED_SHARE = 0.4
+MIN_SETTLED_SHARE = 0.95
+# Fewer distinct points than this may not allow such segments, and are divided as they come.
+_LEAST_POINTS_TO_JUDGE = 100
+_START_LIMIT = 20
 # Iteration stops once no centre moves by more than this many standard deviations.
-_SETTLED_SHIFT = 0.02
+_SETTLED_SHIFT = 0.005
 # A smaller spread is floating-point noise around a constant.
 _LEAST_SPREAD = 1e-12
 
 
 def customer_segments(
-    spark: SparkSession, source: Source, output: Output = None, *, k: int = 6
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    k: int = 6,
+    max_unexplained: float = MAX_UNEXPLAINED_SHARE,
 ) -> DataFrame:
     """Divide customers into ``k`` segments by their requests that state a budget and a surface.
 
     ``segment_profiles`` gets each segment's size and centre, both in standard deviations and as a
-    typical number of requests, budget and surface.
+    typical number of requests, budget and surface. If no start gives segments that are all used,
+    tight enough and settled, ``FitFailed`` is raised and nothing is written.
     """
     budget, surface = F.col("max_budget"), F.col("min_surface")
     log_means = (
@@ -46,11 +56,11 @@ def customer_segments(
     )
     with Scratch(spark) as scratch:
         customers = scratch.keep(log_means)
-        segmented = _with_segment(customers.withColumn("point", _standardised(customers)), k)
-        centre = [F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]
+        placed = customers.withColumn("point", _standardised(customers))
+        segmented = _with_segment(placed, k, max_unexplained)
         profiles = segmented.groupBy("segment").agg(
             count_rows("customers"),
-            F.array(*centre).alias("centre"),
+            _centre().alias("centre"),
             *[F.exp(F.avg(feature)).alias(f"typical_{feature}") for feature in FEATURES],
         )
         tables = {
@@ -71,20 +81,39 @@ def _standardised(customers: DataFrame) -> Column:
     )
 
 
-def _with_segment(customers: DataFrame, k: int) -> DataFrame:
-    size = customers.count()
-    if not size:
+def _with_segment(customers: DataFrame, k: int, max_unexplained: float) -> DataFrame:
+    distinct_points = customers.select("point").distinct().count()
+    if not distinct_points:
         return customers.withColumn("segment", F.lit(None).cast(INTEGER))
     points = customers.withColumn("features", array_to_vector(F.col("point")))
     # The default solver fails when there are fewer distinct points than segments.
     learner = KMeans(
-        k=k, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, solver="row", predictionCol="segment"
+        k=k, maxIter=ITERATION_LIMIT, tol=_SETTLED_SHIFT, solver="row", predictionCol="segment"
     )
-    fits = {}
-    for seed in range(_MAX_STARTS):
+    for seed in range(_START_LIMIT):
         model = learner.setSeed(seed).fit(points)
-        unused_segments = model.summary.clusterSizes.count(0)
-        fits[unused_segments, model.summary.trainingCost / (size * len(FEATURES))] = model
-        if min(fits) <= (0, _ACCEPTABLE_SHARE):
-            break
-    return fits[min(fits)].transform(points)
+        require_convergence("k-means", model.summary.numIter, ITERATION_LIMIT)
+        segmented = model.transform(points)
+        if distinct_points < _LEAST_POINTS_TO_JUDGE or _is_sound(segmented, k, max_unexplained):
+            return segmented
+    raise FitFailed(f"none of {_START_LIMIT} starts gave {k} tight and settled segments")
+
+
+def _centre() -> Column:
+    return F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
+
+
+def _is_sound(segmented: DataFrame, k: int, max_unexplained: float) -> bool:
+    def distance_to(centre: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    centres = dict(segmented.groupBy("segment").agg(_centre()).collect())
+    if len(centres) < k:
+        return False
+    distances = F.array(*[distance_to(centres[segment]) for segment in range(k)])
+    own = distances[F.col("segment")]
+    unexplained, settled = segmented.agg(
+        F.sum(own) / F.sum(distance_to([0.0] * len(FEATURES))),
+        F.count_if(own <= F.array_min(distances)) / F.count("*"),
+    ).first()
+    return unexplained <= max_unexplained and settled >= MIN_SETTLED_SHARE

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import LISTINGS, REVIEWS
-from estate_analytics.models import listing_price, review_tone, segments
+from estate_analytics.models import listing_price, price_index, review_tone, segments
+from estate_analytics.models.convergence import FitFailed
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources.tables import read_table
 from tests.helpers import assert_matches_sql, frame_of, rows_of, run_sql
@@ -129,3 +130,26 @@ def test_few_or_alike_customers_still_get_a_segment(spark, make_source, customer
     segment_of = dict(rows_of(found, "customer_id", "segment"))
     assert segment_of.keys() == set(customers) - {None}
     assert set(segment_of.values()) <= set(range(6))
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [(review_tone, review_tone.bad_review_classifier), (segments, segments.customer_segments)],
+)
+def test_a_fit_that_is_cut_off_raises(spark, sample_folder, tmp_path, monkeypatch, module, job):
+    monkeypatch.setattr(module, "ITERATION_LIMIT", 2)
+    with pytest.raises(FitFailed, match="did not converge"):
+        job(spark, sample_folder, tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_segments_that_stay_too_loose_raise(spark, larger_folder, monkeypatch):
+    monkeypatch.setattr(segments, "_START_LIMIT", 1)
+    with pytest.raises(FitFailed, match="tight and settled"):
+        segments.customer_segments(spark, larger_folder, k=2)
+
+
+def test_a_price_index_that_cannot_be_solved_raises():
+    one_pair = [np.array([value]) for value in (0, 1, 1.0, np.nan)]
+    with pytest.raises(FitFailed):
+        price_index._log_levels(*one_pair, is_free=np.array([False, True]))
