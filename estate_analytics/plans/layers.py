@@ -1,7 +1,9 @@
 """Publishing the reports as layers of SQL views.
 
 Each job creates or replaces its views under the reports' names and returns their row counts.
-Facts and dimensions are first written as tables, and their views read those tables.
+Facts and dimensions are first written as tables, and their views read those tables. The other
+views read their source, and ``REFRESH TABLE <view>`` lets them see files that have arrived since.
+All these last as long as the session. For views that others share, see ``view_catalog``.
 """
 
 from __future__ import annotations

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import DEMAND_STORE, LISTING_STORE, Entity
 from estate_analytics.functions.measures import count_rows
-from estate_analytics.operators.joins import union_all
+from estate_analytics.session import in_parallel
 from estate_analytics.sinks.views import register_views
-from estate_analytics.sinks.warehouse import Output, Warehouse
+from estate_analytics.sinks.warehouse import Output, Version, Warehouse
 from estate_analytics.sources.tables import Source, read_table
 
+_REPORT_COLUMNS = "table_name string, row_count long, min_id long, max_id long, null_cells long"
+
 
 class CopyMismatch(RuntimeError):
     """A written copy does not have the figures of the rows that were read."""
@@ -32,28 +35,28 @@ def demand_store_snapshot(spark: SparkSession, source: Source, output: Output =
 def save_tables(
     spark: SparkSession, source: Source, warehouse: Warehouse, entities: Sequence[Entity]
 ) -> DataFrame:
-    """Replace a typed table for each entity, and publish its view once the copy is reconciled.
+    """Copy each entity, and only when all copies are reconciled replace the tables and views.
 
     The source may be a ``Database``. Its figures are taken while its rows pass through, so it is
     read only once, and a change made there in the meantime cannot fail the reconciliation.
     """
-    seen, originals = {}, {}
-    for entity in entities:
-        seen[entity.name] = Observation()
-        rows = read_table(spark, source, entity)
-        originals[entity.name] = rows.observe(seen[entity.name], *_figures(entity))
-    copies = warehouse.replace_all(originals)
-
-    measured = union_all(
-        copies[entity.name].agg(F.lit(entity.name).alias("table_name"), *_figures(entity))
-        for entity in entities
-    )
-    report = warehouse.replace("snapshot_report", measured)
-    for name, *figures in report.collect():
-        if figures != list(seen[name].get.values()):
-            raise CopyMismatch(f"{name}: read {seen[name].get}, but the copy has {figures}")
-    register_views({entity.view_name: copies[entity.name] for entity in entities})
-    return report
+
+    def reconciled_draft(entity: Entity) -> tuple[Version, Row]:
+        table, seen = warehouse.table(entity.name), Observation()
+        draft = table.draft(originals[entity].observe(seen, *_figures(entity)), table.next_number())
+        figures = table.read_versions([draft], entity.schema).agg(*_figures(entity)).first()
+        if figures.asDict() != seen.get:
+            raise CopyMismatch(f"{entity.name}: read {seen.get}, but wrote {figures.asDict()}")
+        return draft, Row(table_name=entity.name, **figures.asDict())
+
+    originals = {entity: read_table(spark, source, entity) for entity in entities}
+    copies = in_parallel(spark, [partial(reconciled_draft, entity) for entity in entities])
+    for entity, (draft, _) in zip(entities, copies, strict=True):
+        table = warehouse.table(entity.name)
+        table.commit(draft)
+        register_views({entity.view_name: table.read(entity.schema)})
+    report = spark.createDataFrame([figures for _, figures in copies], _REPORT_COLUMNS)
+    return warehouse.replace("snapshot_report", report.coalesce(1))
 
 
 def _figures(entity: Entity) -> list[Column]:

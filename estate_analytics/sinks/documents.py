@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import DOCUMENT_ID, DOCUMENT_PATHS, OBJECT_ID_FIELD
+from estate_analytics.sinks.filesystem import write_text
 from estate_analytics.sinks.warehouse import Warehouse
 
+# A file beside an export's versions that names the current one, for readers outside this library.
+POINTER = "_CURRENT"
+
 
 def export_documents(
     rows: DataFrame, warehouse: Warehouse, name: str, key: str = DOCUMENT_ID
@@ -24,5 +28,8 @@ def export_documents(
         identifier, paths[key] = F.col(key), "_id"
 
     fields = [F.col(column).alias(path) for column, path in paths.items() if column != key]
-    written = warehouse.export(name).replace(rows.select(identifier.alias("_id"), *fields))
+    export = warehouse.export(name)
+    written = export.replace(rows.select(identifier.alias("_id"), *fields))
+    (current,) = export.current_versions()
+    write_text(export.spark, f"{export.path}/{POINTER}", current.path.rpartition("/")[2])
     return written.select(*[F.col(path).alias(column) for column, path in paths.items()])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,3 +32,10 @@ def subfolders(spark: SparkSession, parent: str) -> list[str]:
     filesystem, pattern = open_path(spark, f"{literal_path(parent)}/*")
     entries = filesystem.globStatus(pattern) or []
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the text the whole content of a small file."""
+    filesystem, file = open_path(spark, path)
+    with closing(filesystem.create(file, True)) as stream:
+        stream.write(bytearray(text.encode()))

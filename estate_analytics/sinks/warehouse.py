@@ -1,7 +1,7 @@
 """Output tables that a stopped job never leaves half written.
 
 Overwriting a folder deletes the old rows before the new ones exist. Here each write goes to a new
-numbered folder under the table, and counts only once Spark has put its success marker there.
+numbered folder under the table, and counts only once a success marker is put there.
 Nothing is deleted, so running readers are undisturbed. A table has one writer at a time.
 """
 
@@ -19,9 +19,10 @@ from typing import NamedTuple, TypeAlias
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from estate_analytics.entities import Entity
+from estate_analytics.entities import ID, Entity, schema_of
+from estate_analytics.operators.picking import latest_per_key
 from estate_analytics.session import in_parallel
-from estate_analytics.sinks.filesystem import folders_holding, literal_path, subfolders
+from estate_analytics.sinks.filesystem import folders_holding, literal_path, subfolders, write_text
 from estate_analytics.sinks.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,11 @@ log = logging.getLogger(__name__)
 # A job's output folder. Without one, it writes to a new folder under spark.checkpoint.dir.
 Output: TypeAlias = str | PathLike | None
 
+# In a table of appended changes, the column that says which write made a row.
+VERSION = "_version"
+
 _SUCCESS_MARKER = "_SUCCESS"
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _VERSION_FOLDER = re.compile(r"(?P<number>[0-9]+)-from-(?P<first>[0-9]+)-[0-9a-f]+")
 _APPENDS_PER_MERGE = 8
 _EXPORTS = "exports"
@@ -114,12 +118,16 @@ class Table:
         return self.write(rows, self.next_number(), first=0, partition_by=partition_by)
 
     def append(
-        self, rows: DataFrame, number: int, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        number: int,
+        merge: Callable[[DataFrame, bool], DataFrame] | None = None,
     ) -> None:
         """Add the rows as the given version, unless an earlier attempt already did.
 
         To keep folders few, every 8th append takes in the 7 before it, every 64th the 63 before
-        it, and so on, by way of ``merge``. A row is thus rewritten a logarithmic number of times.
+        it, and so on, by way of ``merge``, which is told whether it has the whole table. A row is
+        thus rewritten a logarithmic number of times.
         """
         current = self.current_versions()
         if current and number <= current[-1].number:
@@ -130,19 +138,31 @@ class Table:
         taken_in = [version for version in current if version.first > number - span]
         if taken_in:
             rows = rows.unionByName(self.read_versions(taken_in, rows.schema))
-            rows = merge(rows) if merge else rows
+            rows = merge(rows, taken_in == current) if merge else rows
         self.write(rows, number, first=taken_in[0].first if taken_in else number)
 
     def write(
         self, rows: DataFrame, number: int, *, first: int, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write one version, and return its rows as read back."""
+        version = self.draft(rows, number, first=first, partition_by=partition_by)
+        self.commit(version)
+        return self.read_versions([version], rows.schema).select(*rows.columns)
+
+    def draft(
+        self, rows: DataFrame, number: int, *, first: int = 0, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Write a version that can be checked first, since no reader sees it until ``commit``."""
         name = f"{number:08d}-from-{first}-{uuid.uuid4().hex[:12]}"
         version = Version(number, first, f"{self.path}/{name}")
-        writer = rows.write.format(self.file_format).options(**self.options, **_WRITE_MARKER)
+        writer = rows.write.format(self.file_format).options(**self.options, **_WITHOUT_MARKER)
         writer.partitionBy(*partition_by).save(version.path)
+        return version
+
+    def commit(self, version: Version) -> None:
+        """Make a draft part of the table."""
+        write_text(self.spark, f"{version.path}/{_SUCCESS_MARKER}", "")
         log.info("wrote %s", version.path)
-        return self.read_versions([version], rows.schema).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -185,5 +205,9 @@ class Warehouse:
         return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
-        """The entity as a job last wrote it."""
-        return self.table(entity.name).read()
+        """The entity as a job last wrote it, with any changes that later runs have appended."""
+        table = self.table(entity.name)
+        if len(table.current_versions()) <= 1:
+            return table.read()
+        changes = table.read(schema_of({**entity.columns, VERSION: ID}))
+        return latest_per_key(changes, [entity.key], [VERSION]).drop(VERSION)

@@ -33,6 +33,11 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def records(columns, *values):
+    """Rows for a table, given as tuples of the named columns."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def document_id(number):
     return f"{number:024x}"
 
@@ -99,8 +104,8 @@ def assert_matches_sql(frame, folder, statement):
 
 def exported_documents(output, name):
     """The documents of an export's current version, in the order of its files and lines."""
-    current = max(marker.parent for marker in Path(output, "exports", name).glob("*/_SUCCESS"))
-    files = sorted(current.glob("part-*.json"))
+    folder = Path(output, "exports", name)
+    files = sorted((folder / (folder / "_CURRENT").read_text()).glob("part-*.json"))
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
@@ -108,6 +113,16 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(frame):
+    """The folder and the columns that each file scan of the plan reads."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return [
+        (scan.relation().location().rootPaths().mkString(","), scan.requiredSchema().fieldNames())
+        for scan in scans
+    ]
+
+
 def rows_scanned(frame):
     """How many rows the file scans of a collected DataFrame delivered."""
     pending, total = [frame._jdf.queryExecution().executedPlan()], 0

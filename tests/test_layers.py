@@ -10,7 +10,14 @@ from estate_analytics.plans import layers, layers_sql, snapshot
 from estate_analytics.reports import star_sql
 from estate_analytics.sinks.warehouse import Table, Warehouse
 from estate_analytics.sources.tables import SchemaMismatch, read_table, with_tables
-from tests.helpers import Stopped, assert_matches_sql, rows_of, stop_before_writing
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    rows_of,
+    stop_before_writing,
+    write_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -61,14 +68,31 @@ def test_nothing_is_refreshed_over_a_source_of_the_wrong_shape(session, odd_fold
     assert not list(tmp_path.iterdir())
 
 
-def test_a_copy_that_lost_rows_is_not_published(session, odd_folder, monkeypatch):
-    replace = Table.replace
+def test_a_copy_that_lost_rows_replaces_nothing(spark, session, odd_folder, tmp_path, monkeypatch):
+    snapshot.listing_store_snapshot(spark.newSession(), odd_folder, tmp_path)
+    draft = Table.draft
 
-    def lossy_replace(table, rows):
-        written = replace(table, rows)
-        return written.where("id > 1") if table.path.endswith("owners") else written
+    def lossy_draft(table, rows, *arguments, **options):
+        kept = rows.where("id > 1") if table.path.endswith("owners") else rows
+        return draft(table, kept, *arguments, **options)
 
-    monkeypatch.setattr(Table, "replace", lossy_replace)
+    monkeypatch.setattr(Table, "draft", lossy_draft)
     with pytest.raises(snapshot.CopyMismatch, match="owners"):
-        snapshot.listing_store_snapshot(session, odd_folder)
+        snapshot.listing_store_snapshot(session, odd_folder, tmp_path)
+    warehouse = Warehouse.at(session, tmp_path)
+    assert_matches_sql(warehouse.table("owners").read(), odd_folder, "select * from owners")
+    assert {len(warehouse.table(name).versions()) for name in warehouse.table_names()} == {1}
     assert view_names(session) == set()
+
+
+def test_a_refreshed_view_sees_new_files(session, tmp_path):
+    source = write_tables(tmp_path, customers=[], request_feedback=[])
+    write_file(tmp_path / "property_requests.parquet" / "1.parquet", "property_requests", [{}])
+    layers.demand_report_views_publish(session, source)
+    total = "SELECT sum(num_requests) FROM v_property_summary"
+    assert rows_of(session.sql(total)) == [(1,)]
+
+    late = [{"request_id": 2}]
+    write_file(tmp_path / "property_requests.parquet" / "2.parquet", "property_requests", late)
+    session.sql("REFRESH TABLE v_property_summary")
+    assert rows_of(session.sql(total)) == [(2,)]
