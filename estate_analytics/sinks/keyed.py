@@ -9,72 +9,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from estate_analytics.entities import FLAG, ID, TIME, schema_of
-from estate_analytics.functions.calendar import epoch_seconds
+from estate_analytics.entities import FLAG, ID, schema_of
 from estate_analytics.operators.picking import latest_per_key
-from estate_analytics.sinks.warehouse import Table, Version
+from estate_analytics.operators.ranges import near_any
+from estate_analytics.sinks.warehouse import VERSION, Table, Version
 
 # An optional column of a change: true removes the row with that key.
 DELETED = "_deleted"
-_VERSION = "_version"
 _PLACE = "_place"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table with one row per key, stored as appended changes that are merged on reading.
 
     Of a key's rows, the last by ``precedence`` wins, and after that the one written last. Files
-    are sorted by ``sort_by``, an id or time that no change to a key may lower.
+    are sorted by ``place``, a whole number such as the hour or the id range of a row, so that a
+    batch reads only the places it touches. A key must keep its place, or give it up for good by
+    turning it to null: rows without a place are read by every batch.
     """
 
     table: Table
     columns: Mapping[str, DataType]
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    sort_by: str | None = None
+    place: Column | None = None
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Apply at most one change per key as the given version, unless that was already done."""
         is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        place = self._as_number(F.col(self.sort_by)) if self.sort_by else F.lit(None)
         rows = changes.select(
             *self.columns,
             is_deleted.alias(DELETED),
-            F.lit(number).cast(ID).alias(_VERSION),
-            place.cast(ID).alias(_PLACE),
+            F.lit(number).cast(ID).alias(VERSION),
+            F.lit(self.place).cast(ID).alias(_PLACE),
         )
-        self.table.append(self._sorted(rows), number, lambda due: self._sorted(self._winners(due)))
+        self.table.append(self._sorted(rows), number, self._merged)
 
     def read(self) -> DataFrame:
         """The current rows."""
         versions = self.table.current_versions()
         return self._current(self._stored(versions), versions)
 
-    def read_touched(self, batch: DataFrame, key: str, since: Column) -> DataFrame:
-        """The current rows that share ``key`` with the batch, skipping the table's older pages.
+    def read_touched(self, batch: DataFrame, key: str, places: Column | None = None) -> DataFrame:
+        """The current rows that share ``key`` with the batch, as far as they lie at its places.
 
-        ``since`` is an aggregate over the batch: the lowest ``sort_by`` value that it can affect.
+        These are the places of the batch's own rows, unless ``places`` derives others from them.
         """
         versions = self.table.current_versions()
-        earliest = batch.agg(self._as_number(since)).scalar()
-        recent = self._stored(versions).where(F.col(_PLACE) >= earliest)
-        return self._current(recent.join(batch.select(key).distinct(), key, "left_semi"), versions)
+        stored = self._stored(versions)
+        if versions:
+            wanted = batch.select(self.place if places is None else places)
+            stored = stored.where(near_any(_PLACE, wanted) | F.col(_PLACE).isNull())
+        return self._current(stored.join(batch.select(key).distinct(), key, "left_semi"), versions)
 
     def _current(self, rows: DataFrame, versions: list[Version]) -> DataFrame:
-        merged = self._winners(rows) if len(versions) > 1 else rows
-        return merged.where(~F.col(DELETED)).select(*self.columns)
+        return _alive(self._winners(rows) if len(versions) > 1 else rows).select(*self.columns)
 
     def _stored(self, versions: list[Version]) -> DataFrame:
-        schema = schema_of({**self.columns, DELETED: FLAG, _VERSION: ID, _PLACE: ID})
+        schema = schema_of({**self.columns, DELETED: FLAG, VERSION: ID, _PLACE: ID})
         return self.table.read_versions(versions, schema)
 
+    def _merged(self, rows: DataFrame, is_whole_table: bool) -> DataFrame:
+        winners = self._winners(rows)
+        return self._sorted(_alive(winners) if is_whole_table else winners)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.precedence, _VERSION])
+        return latest_per_key(rows, self.keys, [*self.precedence, VERSION])
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(_PLACE) if self.sort_by else rows
+        return rows if self.place is None else rows.sortWithinPartitions(_PLACE)
+
+
+def id_range(column: str) -> Column:
+    """A place for tables that are looked up by an id: 1,024 consecutive ids share one."""
+    return F.shiftright(column, 10)
+
 
-    def _as_number(self, value: Column) -> Column:
-        """Spark skips Parquet pages by a filter on a number, but not on a zone-less time."""
-        return epoch_seconds(value) if self.columns[self.sort_by] == TIME else value
+def _alive(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED).eqNullSafe(True))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import ACTIVITY, ENQUIRY_ACTION, ID, LANDED_FILES, TEXT, TIME
@@ -10,9 +13,10 @@ from estate_analytics.functions.calendar import epoch_seconds, start_of_hour
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_time
 from estate_analytics.operators.joins import join_null_safe
+from estate_analytics.session import in_parallel
 from estate_analytics.sinks.keyed import DELETED, KeyedTable
 from estate_analytics.sinks.scratch import Scratch
-from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
+from estate_analytics.sinks.warehouse import Output, Table, Warehouse, quarantine_of
 from estate_analytics.sources.json_pages import (
     DELIVERY_ORDER,
     deliveries,
@@ -25,6 +29,8 @@ from estate_analytics.streaming.runner import FILES_PER_BATCH, Flow, read_stream
 
 # A visit ends when its user has been silent for longer than this.
 SESSION_GAP_SECONDS = 1800
+# A visit is filed under the hour of its start, until it has lasted longer than this.
+_ORDINARY_VISIT_SECONDS = 4 * 3600
 
 
 def event_table(warehouse: Warehouse) -> KeyedTable:
@@ -37,7 +43,8 @@ def hourly_table(warehouse: Warehouse) -> KeyedTable:
     """The number of events for each hour, action and home city."""
     keys = {"hour_start": TIME, "action": TEXT, "city": TEXT}
     columns = {**keys, "total_actions": ID}
-    return KeyedTable(warehouse.table("hourly_activity"), columns, list(keys), sort_by="hour_start")
+    place = _hour_number("hour_start")
+    return KeyedTable(warehouse.table("hourly_activity"), columns, list(keys), place=place)
 
 
 def untimed_event_table(warehouse: Warehouse) -> KeyedTable:
@@ -50,7 +57,9 @@ def session_table(warehouse: Warehouse) -> KeyedTable:
     """Each user's visits, open ones included."""
     keys = {"user_id": TEXT, "session_start": TIME}
     columns = {**keys, "session_end": TIME, "actions": ID, "enquiries": ID}
-    return KeyedTable(warehouse.table("user_sessions"), columns, list(keys), sort_by="session_end")
+    length = epoch_seconds(F.col("session_end")) - epoch_seconds(F.col("session_start"))
+    place = F.when(length <= _ORDINARY_VISIT_SECONDS, _hour_number("session_start"))
+    return KeyedTable(warehouse.table("user_sessions"), columns, list(keys), place=place)
 
 
 def stream_gateway_activity_ingest(
@@ -89,26 +98,27 @@ def stream_hourly_activity_by_city(
 ) -> DataFrame:
     """Keep hourly counts of site actions per home city. Guests count under a null city.
 
-    A stateful stream cannot split a skewed join, so each batch is counted per customer first, and
-    only those counts are joined to the customers and added to the table.
+    Each batch is counted per customer first, so even the busiest account is only a few rows when
+    those counts are joined to the customers and added to the table.
     """
     warehouse = Warehouse.at(spark, output)
     hourly, quarantine = hourly_table(warehouse), untimed_event_table(warehouse)
     customers = LinkedTables(spark, source).customers
 
-    def add_counts(new_events: DataFrame, number: int) -> None:
+    def count(new_events: DataFrame) -> DataFrame:
         hour = start_of_hour(F.col("time")).alias("hour_start")
-        with Scratch(spark) as scratch:
-            counts = scratch.keep(new_events.groupBy(hour, "action", "customer_id").count())
-            added = (
-                counts.join(customers, "customer_id", "left")
-                .groupBy(*hourly.keys)
-                .agg(F.sum("count").alias("added"))
-            )
-            stored = hourly.read_touched(counts, "hour_start", F.min("hour_start"))
-            total = F.col("added") + F.coalesce("total_actions", F.lit(0))
-            changes = join_null_safe(added, stored, hourly.keys, "left")
-            hourly.upsert(changes.withColumn("total_actions", total), number)
+        return new_events.groupBy(hour, "action", "customer_id").count()
+
+    def add(counts: DataFrame) -> DataFrame:
+        active = customers.join(counts, "customer_id", "left_semi")
+        added = (
+            counts.join(active, "customer_id", "left")
+            .groupBy(*hourly.keys)
+            .agg(F.sum("count").alias("added"))
+        )
+        stored = hourly.read_touched(counts, "hour_start")
+        total = F.col("added") + F.coalesce("total_actions", F.lit(0))
+        return join_null_safe(added, stored, hourly.keys, "left").withColumn("total_actions", total)
 
     def set_aside(untimed: DataFrame, number: int) -> None:
         quarantine.upsert(untimed.distinct(), number)
@@ -119,7 +129,7 @@ def stream_hourly_activity_by_city(
         "mongo_id", time.alias("time"), "action", F.col("oracle_id").alias("customer_id")
     )
     flows = [
-        Flow(_first_deliveries(events), hourly.table, add_counts),
+        _each_event_once(events, hourly, count, add),
         Flow(log.where(time.isNull()), quarantine.table, set_aside),
     ]
     run_flows(spark, flows, interval)
@@ -141,12 +151,12 @@ def stream_user_sessions(
     """
     sessions = session_table(Warehouse.at(spark, output))
 
-    def apply(new_events: DataFrame, number: int) -> None:
-        with Scratch(spark) as scratch:
-            spans = scratch.keep(_half_hour_spans(new_events))
-            reach = F.min("session_start") - F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
-            stored = sessions.read_touched(spans, "user_id", reach)
-            sessions.upsert(session_changes(stored, spans), number)
+    def merge(spans: DataFrame) -> DataFrame:
+        reach = F.sequence(
+            _hour_number("session_start", -SESSION_GAP_SECONDS - _ORDINARY_VISIT_SECONDS),
+            _hour_number("session_end", SESSION_GAP_SECONDS),
+        )
+        return session_changes(sessions.read_touched(spans, "user_id", F.explode(reach)), spans)
 
     events = (
         read_stream(spark, source, ACTIVITY, files_per_batch)
@@ -158,22 +168,44 @@ def stream_user_sessions(
         )
         .dropna(subset=["user_id", "time"])
     )
-    run_flows(spark, [Flow(_first_deliveries(events), sessions.table, apply)], interval)
+    run_flows(spark, [_each_event_once(events, sessions, _half_hour_spans, merge)], interval)
     return sessions.read()
 
 
-def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event in the batch that first delivers it, and never again.
+def _hour_number(time: str, shift_seconds: int = 0) -> Column:
+    return F.floor((epoch_seconds(F.col(time)) + shift_seconds) / 3600)
+
 
-    On a stream, ``dropDuplicates`` sends all copies of an event to one task. An aggregate folds
-    them before the shuffle, and an event is new if it has only ever met one batch's timestamp.
+def _each_event_once(
+    events: DataFrame,
+    target: KeyedTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    changes_from: Callable[[DataFrame], DataFrame],
+) -> Flow:
+    """A flow that summarises the events that no earlier batch delivered, and applies the summary.
+
+    The ids met so far are a table beside the target, with the batch that first brought each. Copies
+    of an event share its time, so a batch looks only at the ids of its own hours.
     """
-    return (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*events.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    spark = target.table.spark
+    columns = {"mongo_id": TEXT, "hour": ID, "batch": ID}
+    table = Table(spark, f"{target.table.path}_seen")
+    seen = KeyedTable(table, columns, ["mongo_id"], place=F.col("hour"))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        batch = batch.withColumns({"hour": _hour_number("time"), "batch": F.lit(number).cast(ID)})
+        earlier = seen.read_touched(batch, "mongo_id").where(F.col("batch") < number)
+        old = earlier.select("mongo_id", F.lit(True).alias("is_old"))
+        # An outer join, since Spark would move an anti join ahead of folding the copies.
+        met = batch.distinct().join(old, "mongo_id", "left")
+        with Scratch(spark) as scratch:
+            new_events = scratch.keep(met.where(F.col("is_old").isNull()))
+            keep_summary = partial(scratch.keep, summarise(new_events))
+            remember_ids = partial(seen.upsert, new_events, number)
+            summary, _ = in_parallel(spark, [keep_summary, remember_ids])
+            target.upsert(changes_from(summary), number)
+
+    return Flow(events, target.table, apply)
 
 
 def _half_hour_spans(events: DataFrame) -> DataFrame:

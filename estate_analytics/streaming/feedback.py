@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import DATE, FEEDBACK, FLAG, ID, INTEGER, REQUESTS
 from estate_analytics.operators.picking import latest_per_key
-from estate_analytics.sinks.keyed import KeyedTable
+from estate_analytics.sinks.keyed import KeyedTable, id_range
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source
 from estate_analytics.streaming.runner import FILES_PER_BATCH, Flow, read_stream, run_flows
@@ -33,7 +33,7 @@ def _arrival_table(warehouse: Warehouse) -> KeyedTable:
     keys = {"request_id": ID, "is_request": FLAG, "day": DATE}
     columns = {**keys, "priority": ID, "feedback_id": ID, "rating": INTEGER}
     table = warehouse.table("request_feedback_arrivals")
-    return KeyedTable(table, columns, list(keys), precedence=["priority"], sort_by="request_id")
+    return KeyedTable(table, columns, list(keys), ["priority"], place=id_range("request_id"))
 
 
 def stream_request_feedback_match(
@@ -54,7 +54,7 @@ def stream_request_feedback_match(
 
     def apply(batch: DataFrame, number: int) -> None:
         arrivals.upsert(latest_per_key(batch, arrivals.keys, arrivals.precedence), number)
-        touched = arrivals.read_touched(batch, "request_id", F.min("request_id"))
+        touched = arrivals.read_touched(batch, "request_id")
         matches.upsert(_match(touched), number)
 
     requests = read_stream(spark, source, REQUESTS, files_per_batch).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_date
 from estate_analytics.operators.blocks import amount_blocks
 from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.picking import nearest_marks
+from estate_analytics.operators.ranges import near_any
 from estate_analytics.operators.running_totals import with_total_before
 from estate_analytics.reports.joined import MARKET, active_demand, available_supply
 from estate_analytics.sinks.keyed import KeyedTable
@@ -90,16 +94,11 @@ def stream_price_drop_alerts(
     """Raise an alert for each price cut that brings an available listing within active budgets.
 
     A cut reaches the requests of its city and type that can pay the new price but not the old.
+    The budgets are counted up once for the run, and a batch only looks its prices up.
     """
     alerts = Warehouse.at(spark, output).table("price_drop_alerts")
     tables = LinkedTables(spark, source)
-    static_sides = [
-        available_supply(tables).select("property_id", *MARKET),
-        active_demand(tables)
-        .where(F.col("max_budget").isNotNull())
-        .groupBy(*MARKET, F.col("max_budget").alias("amount"))
-        .agg(count_rows("budgets")),
-    ]
+    static_sides = [available_supply(tables).select("property_id", *MARKET), _budget_ladder(tables)]
     new_price = F.col("new_price")
     all_cuts = (
         read_stream(spark, source, PRICE_HISTORY, files_per_batch)
@@ -107,39 +106,67 @@ def stream_price_drop_alerts(
         .select("mongo_id", F.col("oracle_id").alias("property_id"), "previous_price", "new_price")
     )
     with Scratch(spark) as for_the_run:
-        supply, budgets = for_the_run.keep_all(static_sides)
+        supply, ladder = for_the_run.keep_all(static_sides)
+        landings = for_the_run.keep(
+            ladder.groupBy(*MARKET, (F.col("block") + 1).alias("block")).agg(
+                F.max("up_to").alias("in_lower_blocks")
+            )
+        )
 
         def apply(new_cuts: DataFrame, number: int) -> None:
             with Scratch(spark) as for_the_batch:
                 offered = lookup(new_cuts, supply, ["property_id"], row_id="mongo_id")
                 cuts = for_the_batch.keep(offered)
-                ladder = for_the_batch.keep(_budgets_below_prices(cuts, budgets))
-                alerts.append(_alerts(cuts, ladder), number)
+                counts = for_the_batch.keep(_budgets_below_prices(cuts, ladder, landings))
+                alerts.append(_alerts(cuts, counts), number)
 
         run_flows(spark, [Flow(all_cuts, alerts, apply)], interval)
     return alerts.read(schema_of(_ALERT_COLUMNS))
 
 
-def _budgets_below_prices(cuts: DataFrame, budgets: DataFrame) -> DataFrame:
-    """For each price that a cut starts or ends at, how many budgets of its market lie below it."""
+def _budget_ladder(tables: LinkedTables) -> DataFrame:
+    """Each market's distinct budgets by ``block``, with the number of requests ``up_to`` each."""
+    budgets = (
+        active_demand(tables)
+        .where(F.col("max_budget").isNotNull())
+        .groupBy(*MARKET, F.col("max_budget").alias("budget"))
+        .agg(count_rows("requests"))
+    )
+    block, requests = amount_blocks(F.col("budget")), F.col("requests")
+    return (
+        with_total_before(budgets, "lower", requests, keys=MARKET, order_by=["budget"], block=block)
+        .select(*MARKET, block.alias("block"), "budget", (F.col("lower") + requests).alias("up_to"))
+        .sortWithinPartitions("block")
+    )
+
+
+def _budgets_below_prices(cuts: DataFrame, ladder: DataFrame, landings: DataFrame) -> DataFrame:
+    """For each ``amount`` that a cut starts or ends at, how many budgets of its market lie below.
+
+    That is the count at the next lower budget in the price's own block or, if the block has none,
+    the count with which ``landings`` says that the block begins.
+    """
     ends = F.explode(F.array("previous_price", "new_price"))
-    prices = cuts.select(*MARKET, ends.alias("amount"), F.lit(0).alias("budgets")).distinct()
-    ladder = with_total_before(
-        budgets.unionByName(prices),
-        "below",
-        F.col("budgets"),
-        keys=MARKET,
-        order_by=["amount", "budgets"],
-        block=amount_blocks(F.col("amount")),
+    a_cent_less = F.col("amount") - F.lit(Decimal("0.01"))
+    prices = (
+        cuts.select(*MARKET, ends.alias("amount"))
+        .distinct()
+        .withColumns({"budget": a_cent_less, "block": amount_blocks(a_cent_less)})
     )
-    return ladder.where(F.col("budgets") == 0).drop("budgets")
+    place = [*MARKET, "block"]
+    steps = ladder.where(near_any("block", prices.select("block"))).join(prices, place, "left_semi")
+    blocks = prices.select(*place).distinct()
+    starts = nearest_marks(blocks, landings.join(prices, MARKET, "left_semi"), MARKET, "block")
+    below = F.coalesce("up_to", "in_lower_blocks", F.lit(0)).alias("below")
+    nearest = nearest_marks(prices, steps, place, "budget")
+    return nearest.join(starts, place).select(*MARKET, "amount", below)
 
 
-def _alerts(cuts: DataFrame, ladder: DataFrame) -> DataFrame:
+def _alerts(cuts: DataFrame, below: DataFrame) -> DataFrame:
     """The difference of two running counts, so that no cut is ever paired with a request."""
     counted = cuts
     for price in ("previous_price", "new_price"):
-        counts = ladder.withColumnsRenamed({"amount": price, "below": f"below_{price}"})
+        counts = below.withColumnsRenamed({"amount": price, "below": f"below_{price}"})
         counted = lookup(counted, counts, [*MARKET, price], row_id="mongo_id", keys_like=cuts)
     reached = F.col("below_previous_price") - F.col("below_new_price")
     alerts = counted.where(reached > 0).withColumn("reached_requests", reached)

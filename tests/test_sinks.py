@@ -8,8 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import FLAG, ID, TEXT, TIME, schema_of
-from estate_analytics.functions.calendar import utc_time
+from estate_analytics.entities import FLAG, ID, TEXT, schema_of
 from estate_analytics.sinks.keyed import DELETED, KeyedTable
 from estate_analytics.sinks.scratch import Scratch, new_shared_folder
 from estate_analytics.sinks.warehouse import Warehouse
@@ -71,7 +70,7 @@ def test_appends_are_merged_without_rewriting_older_ones(spark, table):
 
 def test_a_keyed_table_follows_its_changes_through_merges(spark, table):
     columns = {"key": ID, "text": TEXT}
-    keyed, expected = KeyedTable(table, columns, ["key"], sort_by="key"), {}
+    keyed, expected = KeyedTable(table, columns, ["key"], place=F.col("key")), {}
     batches = {
         0: [(1, "a", False), (2, "b", False), (None, "c", False)],
         1: [(1, None, False), (2, "b", True)],
@@ -87,19 +86,27 @@ def test_a_keyed_table_follows_its_changes_through_merges(spark, table):
         alive = [(key, text) for key, (text, is_deleted) in expected.items() if not is_deleted]
         assert_same_rows(rows_of(keyed.read()), alive)
     assert [version.number for version in table.current_versions()] == [7, 15]
-    touched = keyed.read_touched(spark.range(1, 3).toDF("key"), "key", F.min("key"))
+    touched = keyed.read_touched(spark.range(1, 3).toDF("key"), "key")
     assert_same_rows(rows_of(touched), [(1, None), (2, "back")])
 
 
-def test_a_batch_reads_only_the_recent_pages_of_a_keyed_table(spark, table):
-    keyed = KeyedTable(table, {"time": TIME}, ["time"], sort_by="time")
-    time = utc_time(F.timestamp_seconds("id")).alias("time")
-    keyed.upsert(spark.range(200_000, numPartitions=1).select(time), 0)
-    touched = keyed.read_touched(spark.range(199_990, 200_005).select(time), "time", F.min("time"))
-    assert len(touched.collect()) == 10
+@pytest.mark.parametrize("stride", [1, 7], ids=["one range", "too many ranges"])
+def test_a_batch_reads_only_its_own_pages_of_a_keyed_table(spark, table, stride):
+    keyed = KeyedTable(table, {"id": ID}, ["id"], place=F.col("id"))
+    keyed.upsert(spark.range(200_000, numPartitions=1), 0)
+    one_very_late = spark.range(190_000, 200_005, stride).union(spark.range(3, 4))
+    touched = keyed.read_touched(one_very_late, "id")
+    assert len(touched.collect()) == len(range(190_000, 200_000, stride)) + 1
     assert rows_scanned(touched) <= 40_000
 
 
+def test_a_merge_of_the_whole_table_forgets_deleted_keys(spark, table):
+    keyed = KeyedTable(table, {"id": ID}, ["id"])
+    keyed.upsert(spark.range(3), 0)
+    keyed.upsert(spark.range(2).withColumn(DELETED, F.lit(True)), 7)
+    assert rows_of(table.read(), "id") == [(2,)]
+
+
 def test_scratch_removes_only_its_own_folder(spark):
     def folder_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).parent.parent
