@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from estate_analytics.entities import DOCUMENT_PATHS, ID, INTEGER, TEXT, TIME, Entity, schema_of
 from estate_analytics.functions.parsing import parse
@@ -21,19 +21,26 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
 
 
-def parse_pages(files: DataFrame, fields: StructType | None = None) -> DataFrame:
+def parse_pages(
+    files: DataFrame,
+    fields: StructType | None = None,
+    verbatim: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Replace each file's ``body`` by a ``status``, its ``objects`` and their count, ``records``.
 
     The status is ``missing`` without a body, ``ok`` or ``empty`` for a complete array of objects
-    and nothing else, and otherwise ``invalid``. An object is a struct of the given text fields or,
-    without any, a map of all its fields to their text.
+    and nothing else, and otherwise ``invalid``. Each element has the ``object``, a struct of the
+    given text fields. On a page with any object that ``verbatim`` holds for, each also has its
+    ``record``: JSON text of the same value, with unknown fields, types and every digit.
     """
-    element = fields or MapType(TEXT, TEXT)
-    # from_json would pass numbers through a double. In quotes they keep their exact spelling.
-    quoted = F.regexp_replace("body", _UP_TO_NEXT_NUMBER, '$1"$2"')
+    element = fields or schema_of({"seal": TEXT})
+    quoted = _with_quoted_numbers(F.lit(""))
+    if "_id" in element.names:
+        # As text, an object could not be told from a string that spells one. So that gets a prefix.
+        quoted = F.regexp_replace(quoted, r'"_id"\s*+:\s*+"(?=[\s{\\])', "$0text:")
     # It also forgives a lone object and text after the array. So the body is parsed as the first
     # of two arrays, and is sound only if the second, which holds its checksum, comes next.
-    seal, checksum = fields.names[0] if fields else "seal", F.xxhash64("body").cast("string")
+    seal, checksum = element.names[0], F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), quoted, F.lit(f',[{{"{seal}":"'), checksum, F.lit('"}]]'))
 
     arrays = F.col("_arrays")
@@ -45,14 +52,32 @@ def parse_pages(files: DataFrame, fields: StructType | None = None) -> DataFrame
         .when(is_readable, F.when(F.size(objects) > 0, "ok").otherwise("empty"))
         .otherwise("invalid")
     )
+    records = F.when(F.exists(objects, verbatim), _element_texts()) if verbatim else F.lit(None)
+    records = F.coalesce(records.cast(ArrayType(TEXT)), F.array())
+    elements = F.arrays_zip(objects.alias("object"), records.alias("record"))
     return (
         files.withColumn("_arrays", F.from_json(sealed, ArrayType(ArrayType(element)), _STRICT))
-        .withColumns({"status": status, "objects": F.when(is_readable, objects)})
+        .withColumns({"status": status, "objects": F.when(is_readable, elements)})
         .withColumn("records", F.coalesce(F.array_size("objects"), F.lit(0)).cast("long"))
         .drop("_arrays", "body")
     )
 
 
+def _with_quoted_numbers(mark: Column) -> Column:
+    """``from_json`` would pass numbers through a double. In quotes they keep their spelling."""
+    in_quotes = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.regexp_replace("body", F.lit(_UP_TO_NEXT_NUMBER), in_quotes)
+
+
+def _element_texts() -> Column:
+    """The body's checksum, which it cannot contain, marks the quotes that must come off again."""
+    mark, quote = F.concat(F.lit("n"), F.hex(F.xxhash64("body")), F.lit("n")), F.lit('"')
+    elements = F.from_json(_with_quoted_numbers(mark), ArrayType(TEXT), _STRICT)
+    # Written back by the parser, an element holds no line break.
+    lines = F.array_join(elements, "\n")
+    return F.split(F.replace(F.replace(lines, F.concat(quote, mark)), F.concat(mark, quote)), "\n")
+
+
 def object_type(columns: Iterable[str], paths: Mapping[str, str] = DOCUMENT_PATHS) -> StructType:
     """The JSON fields behind the columns, all as text so that one bad value spoils no page."""
     return schema_of({paths.get(name, name).split(".")[0]: TEXT for name in columns})
@@ -61,26 +86,31 @@ def object_type(columns: Iterable[str], paths: Mapping[str, str] = DOCUMENT_PATH
 def explode_pages(pages: DataFrame) -> DataFrame:
     """One row per ``object`` with its 1-based ``position``; a page with none keeps a null row."""
     kept = [name for name in pages.columns if name != "objects"]
-    exploded = pages.select(*kept, F.posexplode_outer("objects").alias("position", "object"))
-    return exploded.withColumn("position", F.col("position") + 1)
+    exploded = pages.select(*kept, F.posexplode_outer("objects").alias("position", "element"))
+    return exploded.select(*kept, (F.col("position") + 1).alias("position"), "element.*")
 
 
-def field_text(column: str, paths: Mapping[str, str] = DOCUMENT_PATHS) -> Column:
-    """The text that an exploded object holds for a column."""
+def field_text(
+    column: str, paths: Mapping[str, str] = DOCUMENT_PATHS, holder: Column | None = None
+) -> Column:
+    """The text that an exploded object, or else the given one, holds for a column."""
     field, *inner = paths.get(column, column).split(".")
-    text = F.col("object")[field]
+    text = (F.col("object") if holder is None else holder)[field]
     return F.get_json_object(text, "$." + ".".join(inner)) if inner else text
 
 
 def json_table(
-    files: DataFrame, columns: Mapping[str, DataType], paths: Mapping[str, str] = DOCUMENT_PATHS
+    files: DataFrame,
+    columns: Mapping[str, DataType],
+    paths: Mapping[str, str] = DOCUMENT_PATHS,
+    verbatim: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The exploded objects of the files, each with the given typed columns beside it.
 
     A column is the field of its name unless ``paths`` gives it a dotted path. Missing and
     malformed values are null.
     """
-    objects = explode_pages(parse_pages(files, object_type(columns, paths)))
+    objects = explode_pages(parse_pages(files, object_type(columns, paths), verbatim))
     return objects.withColumns(
         {name: parse(field_text(name, paths), kind) for name, kind in columns.items()}
     )
@@ -96,15 +126,19 @@ def deliveries(files: DataFrame, entity: Entity, **extra: Column) -> DataFrame:
     """Everything that the pages deliver for the entity, good or bad, from one parse.
 
     A usable record has its key and typed columns. An unreadable page or an object without a key
-    has a ``fault``, and the object's text as ``record``. ``extra`` columns may use ``field_text``.
+    has a ``fault``, and the object's JSON as ``record``. ``extra`` columns may use ``field_text``.
     """
+
+    def lacks_key(holder: Column) -> Column:
+        return parse(field_text(entity.key, holder=holder), entity.columns[entity.key]).isNull()
+
     is_keyless = F.col("position").isNotNull() & F.col(entity.key).isNull()
-    return json_table(files, entity.columns).select(
+    return json_table(files, entity.columns, verbatim=lacks_key).select(
         *entity.columns,
         *[value.alias(name) for name, value in extra.items()],
         *DELIVERY_ORDER,
         F.when(is_keyless, "no_key").otherwise(page_fault()).alias("fault"),
-        F.when(is_keyless, F.to_json("object")).alias("record"),
+        F.when(is_keyless, F.col("record")).alias("record"),
     )
 
 
@@ -116,7 +150,8 @@ def latest_records(delivered: DataFrame, entity: Entity) -> DataFrame:
 
 def current_records(files: DataFrame, entity: Entity) -> DataFrame:
     """The entity as its pages have it, for a reader who has no use for the rejects."""
-    return latest_records(deliveries(files, entity), entity).select(*entity.columns)
+    versions = json_table(files, entity.columns).select(*entity.columns, *DELIVERY_ORDER)
+    return latest_records(versions, entity).select(*entity.columns)
 
 
 def rejects(delivered: DataFrame) -> DataFrame:

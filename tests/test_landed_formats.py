@@ -5,10 +5,20 @@ import io
 import json
 import random
 from decimal import Decimal
+from functools import partial
 
-from estate_analytics.entities import AMOUNT, ID, TEXT
+from pyspark.sql import functions as F
+
+from estate_analytics.entities import AMOUNT, ID, REVIEWS, TEXT
 from estate_analytics.sources.csv_records import csv_records
-from estate_analytics.sources.json_pages import json_table, object_type, parse_pages
+from estate_analytics.sources.json_pages import (
+    deliveries,
+    explode_pages,
+    json_table,
+    object_type,
+    parse_pages,
+    rejects,
+)
 from tests.helpers import frame_of, rows_of
 
 
@@ -100,3 +110,20 @@ def test_csv_records_agree_with_the_csv_module(spark):
 def test_a_stray_quote_does_not_swallow_the_following_records(spark):
     found = csv_records(files_of(spark, ['a,b\n1,5" nail\n2,3" nail\n'])).orderBy("position")
     assert rows_of(found, "fields") == [(["1", '5" nail'],), (["2", '3" nail'],)]
+
+
+def test_raw_records_have_the_value_that_was_served(spark):
+    body = r"""[ {"x": 5, "y": [1, "2", {"z": null}], "5": "5", "t": "a\n\"1\", \u00e9 $1 \\"},
+        {"big": 123456789012345678901234567890.123456789, "e": -1.50E+400 , "ok": true}, {} ]"""
+    pages = parse_pages(files_of(spark, [body]), verbatim=lambda _: F.lit(True))
+    records = rows_of(explode_pages(pages).orderBy("position"), "record")
+    exactly = partial(json.loads, parse_float=Decimal)
+    assert [exactly(record) for (record,) in records] == exactly(body)
+
+
+def test_a_string_that_spells_an_object_id_is_no_key(spark):
+    objects = [{"_id": {"$oid": "a"}}, {"_id": ' {"$oid": "b"}', "extra": 1}, {"_id": "c"}]
+    files = files_of(spark, [json.dumps(objects)]).withColumn("fetched_at", F.lit(None))
+    delivered = deliveries(files, REVIEWS).orderBy("position")
+    assert rows_of(delivered, "mongo_id") == [("a",), (None,), (None,)]
+    assert [json.loads(row.record) for row in rejects(delivered).collect()] == objects[1:]
