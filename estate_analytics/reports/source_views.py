@@ -1,7 +1,8 @@
 """The remote stores' tables as they stand, without copying them first.
 
-Listing tables are read directly. The others are read from gateway pages, as the last delivered
-version of each key, with missing and malformed values as null.
+A name that ends in ``_view`` always means a stored table, here as in SQL. One that ends in
+``_on_pages`` means what the gateway delivered: the last version of each key, with missing and
+malformed values as null.
 """
 
 from __future__ import annotations
@@ -34,37 +35,37 @@ def real_estate_view(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, entities.LISTINGS)
 
 
-def customers_view(spark: SparkSession, source: Source) -> DataFrame:
+def customers_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The customers on the gateway's pages."""
     return _on_pages(spark, source, entities.CUSTOMERS)
 
 
-def property_requests_view(spark: SparkSession, source: Source) -> DataFrame:
+def requests_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The property requests on the gateway's pages."""
     return _on_pages(spark, source, entities.REQUESTS)
 
 
-def request_feedback_view(spark: SparkSession, source: Source) -> DataFrame:
+def feedback_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The feedback on the gateway's pages."""
     return _on_pages(spark, source, entities.FEEDBACK)
 
 
-def property_history_view_mongodb(spark: SparkSession, source: Source) -> DataFrame:
+def price_changes_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The price changes on the gateway's pages."""
     return _on_pages(spark, source, entities.PRICE_HISTORY)
 
 
-def market_insights_view_mongodb(spark: SparkSession, source: Source) -> DataFrame:
+def market_snapshots_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The market snapshots on the gateway's pages."""
     return _on_pages(spark, source, entities.MARKET_INSIGHTS)
 
 
-def property_reviews_view_mongodb(spark: SparkSession, source: Source) -> DataFrame:
+def reviews_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The reviews on the gateway's pages."""
     return _on_pages(spark, source, entities.REVIEWS)
 
 
-def site_activity_logs_view_mongodb(spark: SparkSession, source: Source) -> DataFrame:
+def site_events_on_pages(spark: SparkSession, source: Source) -> DataFrame:
     """The site events on the gateway's pages."""
     return _on_pages(spark, source, entities.ACTIVITY)
 

@@ -8,13 +8,13 @@ OWNERS_VIEW = "select * from owners"
 PROPERTY_TYPES_VIEW = "select * from property_types"
 REAL_ESTATE_VIEW = "select * from real_estate"
 
-CUSTOMERS_VIEW = latest_records(entities.CUSTOMERS)
-PROPERTY_REQUESTS_VIEW = latest_records(entities.REQUESTS)
-REQUEST_FEEDBACK_VIEW = latest_records(entities.FEEDBACK)
-PROPERTY_HISTORY_VIEW_MONGODB = latest_records(entities.PRICE_HISTORY)
-MARKET_INSIGHTS_VIEW_MONGODB = latest_records(entities.MARKET_INSIGHTS)
-PROPERTY_REVIEWS_VIEW_MONGODB = latest_records(entities.REVIEWS)
-SITE_ACTIVITY_LOGS_VIEW_MONGODB = latest_records(entities.ACTIVITY)
+CUSTOMERS_ON_PAGES = latest_records(entities.CUSTOMERS)
+REQUESTS_ON_PAGES = latest_records(entities.REQUESTS)
+FEEDBACK_ON_PAGES = latest_records(entities.FEEDBACK)
+PRICE_CHANGES_ON_PAGES = latest_records(entities.PRICE_HISTORY)
+MARKET_SNAPSHOTS_ON_PAGES = latest_records(entities.MARKET_INSIGHTS)
+REVIEWS_ON_PAGES = latest_records(entities.REVIEWS)
+SITE_EVENTS_ON_PAGES = latest_records(entities.ACTIVITY)
 
 REQUEST_VERSIONS = f"select * exclude (element) from {versions(entities.REQUESTS)}"
 
