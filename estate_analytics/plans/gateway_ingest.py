@@ -6,48 +6,35 @@ without a key go to ``<table>_gateway_quarantine`` and never stop a job.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import (
-    CUSTOMERS,
-    FEEDBACK,
-    MARKET_INSIGHTS,
-    PRICE_HISTORY,
-    REQUESTS,
-    REVIEWS,
-    Entity,
-)
+from estate_analytics.entities import FEEDBACK, MARKET_INSIGHTS, PRICE_HISTORY, REVIEWS, Entity
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
 from estate_analytics.sources.json_pages import (
-    DELIVERY_ORDER,
     deliveries,
     explode_pages,
     latest_records,
     parse_pages,
     rejects,
 )
-from estate_analytics.sources.tables import Source, read_landed, read_table
-
-INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+from estate_analytics.sources.tables import Source, read_landed
 
 
 def gateway_page_scan(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Report each gateway page's status and number of records.
 
-    The records go to ``gateway_records`` with their page and position, each as a map from field
-    to text. To scan live page addresses, pass a ``Gateway`` as the source.
+    The records go to ``gateway_records`` with their page and position, each as the JSON that
+    was served. To scan live page addresses, pass a ``Gateway`` as the source.
     """
     files = read_landed(spark, source, "gateway").select("file_id", "entity", "body")
     with Scratch(spark) as scratch:
-        pages = scratch.keep(parse_pages(files))
+        pages = scratch.keep(parse_pages(files, verbatim=lambda _: F.lit(True)))
         records = (
             explode_pages(pages)
             .where(F.col("position").isNotNull())
-            .select("file_id", "entity", "position", F.col("object").alias("record"))
+            .select("file_id", "entity", "position", "record")
         )
         tables = {"gateway_pages": pages.drop("objects"), "gateway_records": records}
         return Warehouse.at(spark, output).replace_all(tables)["gateway_pages"]
@@ -86,86 +73,3 @@ def ingest_pages(spark: SparkSession, source: Source, output: Output, entity: En
             quarantine_of(entity.name, "gateway"): rejects(delivered),
         }
         return Warehouse.at(spark, output).replace_all(tables)[entity.name]
-
-
-def gateway_customers_upsert(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
-    """Merge the customer pages into the customer table, and return it with each row's outcome."""
-    merged = upsert_pages(spark, source, Warehouse.at(spark, output), CUSTOMERS)
-    return merged.select(*CUSTOMERS.columns, "outcome")
-
-
-def gateway_requests_upsert(
-    spark: SparkSession, source: Source, output: Output = None
-) -> DataFrame:
-    """Merge the request pages into the request table, and return the log of all changes so far.
-
-    The log is copied from the table, version by version, so a run that stopped between the two
-    writes has its changes logged by the next one.
-    """
-    warehouse = Warehouse.at(spark, output)
-    status = F.col("stored.request_status")
-    merged = upsert_pages(spark, source, warehouse, REQUESTS, previous_status=status)
-
-    table, change_log = warehouse.table(REQUESTS.name), warehouse.table("request_changes")
-    first_unlogged = change_log.next_number()
-    for version in table.versions():
-        if version.number >= first_unlogged:
-            rows = table.read_versions([version], merged.schema)
-            change_log.append(_changes(rows), version.number)
-    return change_log.read(_changes(merged).schema)
-
-
-def _changes(merged: DataFrame) -> DataFrame:
-    return merged.where(F.col("outcome") != UNCHANGED).drop(*DELIVERY_ORDER)
-
-
-def upsert_pages(
-    spark: SparkSession, source: Source, warehouse: Warehouse, entity: Entity, **extra: Column
-) -> DataFrame:
-    """Merge the entity's pages into the warehouse's table, which starts as the source's.
-
-    Each row remembers the delivery that set it, so pages that were already applied, or are older
-    than the row, change nothing. ``extra`` columns may read the row as it was from ``stored``.
-    """
-    table = warehouse.table(entity.name)
-    with Scratch(spark) as scratch:
-        delivered = scratch.keep(deliveries(read_landed(spark, source, "gateway", entity), entity))
-        incoming = latest_records(delivered, entity)
-        if table.versions():
-            stored = table.read(incoming.schema)
-        else:
-            stored = read_table(spark, source, entity).to(incoming.schema)
-        tables = {
-            entity.name: _merge(stored, incoming, entity, extra),
-            quarantine_of(entity.name, "gateway"): rejects(delivered),
-        }
-        return warehouse.replace_all(tables)[entity.name]
-
-
-def _merge(
-    stored: DataFrame, incoming: DataFrame, entity: Entity, extra: dict[str, Column]
-) -> DataFrame:
-    """A left join plus the new keys: unlike a full join, it lets a large table stay unshuffled."""
-
-    def part(side: str, columns: Iterable[str]) -> Column:
-        return F.struct(*[F.col(f"{side}.{name}") for name in columns])
-
-    before = stored.select(entity.key, F.struct(*incoming.columns).alias("stored"))
-    after = incoming.select(entity.key, F.struct(*incoming.columns).alias("incoming"))
-    paired = before.join(after, entity.key, "left").unionByName(
-        after.join(before, entity.key, "left_anti"), allowMissingColumns=True
-    )
-    # Inside a struct, null equals null and is lower than any value.
-    is_newer = part("incoming", DELIVERY_ORDER) > part("stored", DELIVERY_ORDER)
-    differs = part("incoming", entity.columns) != part("stored", entity.columns)
-    outcome = (
-        F.when(F.col("stored").isNull(), INSERTED)
-        .when(is_newer & differs, UPDATED)
-        .otherwise(UNCHANGED)
-    )
-    row = F.when(is_newer, F.col("incoming")).otherwise(F.col("stored"))
-    return paired.withColumns({"row": row, "outcome": outcome, **extra}).select(
-        "row.*", "outcome", *extra
-    )

@@ -3,11 +3,6 @@
 from estate_analytics import entities
 from estate_analytics.sources.json_pages_sql import PAGES, latest_records
 
-
-def _differs(entity: entities.Entity) -> str:
-    return " or ".join(f"page.{name} is distinct from stored.{name}" for name in entity.columns)
-
-
 GATEWAY_PAGE_SCAN = f"""
 select file_id, entity,
        case when body is null then 'missing' when not is_readable then 'invalid'
@@ -20,21 +15,3 @@ GATEWAY_FEEDBACK_INGEST = latest_records(entities.FEEDBACK)
 GATEWAY_PRICE_HISTORY_INGEST = latest_records(entities.PRICE_HISTORY)
 GATEWAY_MARKET_INGEST = latest_records(entities.MARKET_INSIGHTS)
 GATEWAY_REVIEWS_INGEST = latest_records(entities.REVIEWS)
-
-GATEWAY_CUSTOMERS_UPSERT = f"""
-with page as ({latest_records(entities.CUSTOMERS)})
-select page.*, case when stored.id is null then 'inserted'
-                    when {_differs(entities.CUSTOMERS)} then 'updated'
-                    else 'unchanged' end as outcome
-from page left join customers stored on page.id = stored.id
-union all
-select *, 'unchanged' from customers anti join page using (id)
-"""
-
-GATEWAY_REQUESTS_UPSERT = f"""
-select page.*, if(stored.request_id is null, 'inserted', 'updated') as outcome,
-       stored.request_status as previous_status
-from ({latest_records(entities.REQUESTS)}) page
-left join property_requests stored on page.request_id = stored.request_id
-where {_differs(entities.REQUESTS)}
-"""

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from estate_analytics.plans import dumps, federated, gateway_ingest
+from estate_analytics.catalog import read_output
+from estate_analytics.plans import dumps, federated, gateway_ingest, gateway_upserts
 from estate_analytics.sinks.warehouse import Warehouse
 from tests.helpers import (
     Stopped,
@@ -25,7 +26,7 @@ def stored(spark, output, name, *columns):
 def test_the_last_delivery_wins_and_faults_are_quarantined(spark, make_source, tmp_path):
     pages = [
         ([{"id": 1, "rating": 1}, {"id": "01", "comments": "latest"}], 5),
-        ([{"id": 1, "rating": 2}, {"id": 2, "rating": 2}, {"id": "x", "rating": 3}], 4),
+        ([{"id": 1, "rating": 2}, {"id": 2, "rating": 2}, {"id": "x", "ratng": 3}], 4),
         ([{"id": 2, "rating": 9}], 4),
         ('[{"id": 3}, {"id"', 9),
         (None, 9),
@@ -41,7 +42,7 @@ def test_the_last_delivery_wins_and_faults_are_quarantined(spark, make_source, t
     assert_same_rows(
         stored(spark, tmp_path, "request_feedback_gateway_quarantine"),
         [
-            (2, 3, "no_key", '{"id":"x","rating":"3"}'),
+            (2, 3, "no_key", '{"id":"x","ratng":3}'),
             (4, None, "invalid_body", None),
             (5, None, "missing_body", None),
         ],
@@ -54,15 +55,25 @@ def test_upserts_accumulate_and_old_pages_change_nothing(spark, make_source, tmp
             customers=[{"city": "Arn"}, {"city": "Bex"}, {}, {}],
             landed_files=[landed("gateway", "customers", page, hour)],
         )
-        merged = gateway_ingest.gateway_customers_upsert(spark, source, tmp_path)
+        merged = gateway_upserts.gateway_customers_upsert(spark, source, tmp_path)
         return rows_of(merged.orderBy("id"), "city", "outcome")
 
     same = (None, "unchanged")
     first_page = [{"id": 1, "city": "arn"}, {"id": 2}, {"id": 3}, {"id": 5, "city": "Cy"}]
     updates = [("arn", "updated"), (None, "updated")]
     assert upsert(first_page, 1) == [*updates, same, same, ("Cy", "inserted")]
-    assert upsert([{"id": 5}], 2) == [("arn", "unchanged"), same, same, same, (None, "updated")]
-    assert upsert(first_page, 1) == [("arn", "unchanged"), same, same, same, same]
+    after_first_run = stored(spark, tmp_path, "customers")
+    assert upsert(first_page, 1) == [*updates, same, same, ("Cy", "inserted")]
+    assert stored(spark, tmp_path, "customers") == after_first_run
+
+    back_again = [("Arn", "unchanged"), updates[1], same, same, (None, "inserted")]
+    assert upsert([{"id": 5}, {"id": 1, "city": "Arn"}], 2) == back_again
+    assert upsert(first_page, 1) == back_again
+    warehouse = Warehouse.at(spark, tmp_path)
+    table = warehouse.table("customers")
+    assert [table.read_versions([version]).count() for version in table.versions()] == [5, 2]
+    current = read_output(warehouse, "customers").orderBy("id")
+    assert rows_of(current, "city") == [(city,) for city, _ in back_again]
 
 
 @pytest.mark.parametrize("stopped_at", ["property_requests", "request_changes"])
@@ -73,8 +84,8 @@ def test_a_restart_logs_each_request_change_once(spark, make_source, tmp_path, s
         landed_files=[landed("gateway", "property_requests", page)],
     )
     with stop_before_writing(stopped_at), pytest.raises(Stopped):
-        gateway_ingest.gateway_requests_upsert(spark, source, tmp_path)
-    change_log = gateway_ingest.gateway_requests_upsert(spark, source, tmp_path)
+        gateway_upserts.gateway_requests_upsert(spark, source, tmp_path)
+    change_log = gateway_upserts.gateway_requests_upsert(spark, source, tmp_path)
     assert_same_rows(
         rows_of(change_log, "request_id", "outcome", "previous_status"),
         [(1, "updated", "Active"), (3, "inserted", None)],

@@ -3,13 +3,18 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from estate_analytics.reports.source_views import site_activity_logs_view_mongodb
+from estate_analytics.entities import ACTIVITY, REQUESTS
+from estate_analytics.functions.calendar import iso_text, utc_time
+from estate_analytics.reports.source_views import site_events_on_pages
+from estate_analytics.sinks.keyed import KeyedTable
 from estate_analytics.sinks.warehouse import Warehouse
+from estate_analytics.sources.tables import read_table
 from estate_analytics.streaming import (
     activity,
     activity_sql,
@@ -17,12 +22,15 @@ from estate_analytics.streaming import (
     feedback_sql,
     prices,
     prices_sql,
+    requests,
+    requests_sql,
 )
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     landed,
     rows_of,
+    rows_scanned,
     stop_after_writing,
     stop_before_writing,
     write_file,
@@ -62,6 +70,11 @@ STREAMS = {
         feedback_sql.STREAM_REQUEST_FEEDBACK_MATCH,
         ["property_requests", "request_feedback"],
     ),
+    "live_request_changes": (
+        requests.stream_requests_upsert,
+        requests_sql.STREAM_REQUESTS_UPSERT,
+        ["landed_files"],
+    ),
 }
 
 
@@ -93,7 +106,7 @@ def test_a_partitioned_landing_table_is_read_in_batch_and_as_a_stream(spark, odd
     files = spark.read.parquet(f"{odd_folder}/landed_files.parquet")
     files.write.partitionBy("channel", "entity").parquet(f"{tmp_path}/landed_files.parquet")
     statement = activity_sql.STREAM_GATEWAY_ACTIVITY_INGEST
-    for job in (site_activity_logs_view_mongodb, activity.stream_gateway_activity_ingest):
+    for job in (site_events_on_pages, activity.stream_gateway_activity_ingest):
         assert_matches_sql(job(spark, tmp_path), odd_folder, statement)
 
 
@@ -173,3 +186,54 @@ def test_a_stream_refuses_a_table_that_it_did_not_write(spark, odd_folder, tmp_p
     Warehouse.at(spark, tmp_path).replace("user_sessions", spark.range(1))
     with pytest.raises(FileExistsError):
         activity.stream_user_sessions(spark, odd_folder, tmp_path)
+
+
+def test_a_late_event_finds_a_visit_that_began_long_before(spark, tmp_path):
+    def visits_after(name, minutes):
+        times = [(datetime(2025, 1, 1) + timedelta(minutes=m)).isoformat() for m in minutes]
+        events = [{"mongo_id": time, "user_id": "desk", "timestamp": time} for time in times]
+        write_file(tmp_path / "site_activity_logs.parquet" / name, "site_activity_logs", events)
+        return rows_of(activity.stream_user_sessions(spark, tmp_path, tmp_path / "out"), "actions")
+
+    assert visits_after("1.parquet", range(0, 60, 20)) == [(3,)]
+    assert visits_after("2.parquet", range(0, 6000, 20)) == [(300,)]
+    assert visits_after("3.parquet", [3000, 3001]) == [(301,)]
+
+
+def test_one_very_late_event_does_not_rescan_the_stored_visits(spark, tmp_path, monkeypatch):
+    def deliver(hours):
+        time = iso_text(utc_time(F.timestamp_seconds(F.col("id") * 3600))).alias("timestamp")
+        events = hours.select(F.hex("id").alias("mongo_id"), F.lit("u").alias("user_id"), time)
+        log = f"{tmp_path}/site_activity_logs.parquet"
+        events.to(ACTIVITY.schema).write.mode("append").parquet(log)
+        return activity.stream_user_sessions(session, tmp_path, tmp_path / "out").count()
+
+    def read_and_measure(*arguments):
+        touched = read_touched(*arguments)
+        touched.collect()
+        scanned.append(rows_scanned(touched))
+        return touched
+
+    session, scanned, read_touched = spark.newSession(), [], KeyedTable.read_touched
+    session.conf.set("parquet.page.row.count.limit", "500")
+    assert deliver(session.range(50_000)) == 50_000
+    monkeypatch.setattr(KeyedTable, "read_touched", read_and_measure)
+    assert deliver(session.range(49_995, 50_010).union(session.range(-1, 1))) == 50_011
+    assert len(scanned) == 2 and max(scanned) <= 5_000
+
+
+def test_a_request_that_changes_back_leaves_the_log(spark, tmp_path):
+    def log_after(hour, *statuses):
+        page = [{"request_id": n, "request_status": status} for n, status in enumerate(statuses, 1)]
+        file = landed("gateway", "property_requests", page, hour, file_id=hour)
+        write_file(tmp_path / "landed_files.parquet" / f"{hour}.parquet", "landed_files", [file])
+        log = requests.stream_requests_upsert(spark, tmp_path, tmp_path / "out")
+        return sorted(rows_of(log, "request_id", "request_status", "outcome", "previous_status"))
+
+    write_tables(tmp_path, property_requests=[{"request_status": "Active"}, {"request_id": 7}])
+    inserted = (2, "Waiting", "inserted", None)
+    assert log_after(2, "Closed", "Waiting") == [(1, "Closed", "updated", "Active"), inserted]
+    assert log_after(3, "Active") == [inserted]
+    assert log_after(1, "Withdrawn", "Withdrawn") == [inserted]
+    copy = read_table(spark, Warehouse.at(spark, tmp_path / "out"), REQUESTS).orderBy("request_id")
+    assert rows_of(copy, "request_status") == [("Active",), ("Waiting",), (None,)]
