@@ -58,7 +58,7 @@ def _boundaries(ordering: DataFrame, rows_per_block: int) -> list[Row]:
     if blocks <= 1:
         return []
     sample = (
-        ordering.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / total), seed=0)
+        ordering.sample(fraction=min(1.0, blocks * _SAMPLES_PER_BLOCK / total), seed=0)
         .select(F.struct("*").alias("place"))
         .withColumn("json", F.to_json("place"))
         .collect()

@@ -9,19 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.session import is_broadcast_size, shuffle_partitions
+from estate_analytics.session import input_sizes, is_broadcast_size, shuffle_partitions
 
 SAMPLED_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 10
-# Any further key holds less than 0.2% of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 500
+_REMEMBERED_SAMPLES = 64
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
+_hot_keys_by_sample: dict[tuple, list[int]] = {}
+_sampling = Lock()
+
 
 def lookup(
     rows: DataFrame,
@@ -73,19 +76,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that would each fill more than half a partition."""
+    """The hashes of the keys that would each fill more than half a partition.
+
+    The reports of one job share their opened tables, and so share a sample for each table and key.
+    """
     if is_broadcast_size(rows):
         return []
-    largest = (
-        rows.select(F.xxhash64(*keys).alias("hash"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .rollup("hash")
-        .count()
-        .orderBy(F.desc("count"))
-    )
-    sizes = dict(largest.take(_MAX_HOT_KEYS + 1))
-    total = sizes.pop(None, 0)
-    least = max(_LEAST_SAMPLED_ROWS, total / shuffle_partitions(rows.sparkSession) / 2)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction=SAMPLED_SHARE, seed=0)
+    half_partitions = 2 * shuffle_partitions(rows.sparkSession)
+    identity = (sample.semanticHash(), input_sizes(sample), half_partitions)
+    with _sampling:
+        if identity not in _hot_keys_by_sample:
+            if len(_hot_keys_by_sample) >= _REMEMBERED_SAMPLES:
+                _hot_keys_by_sample.clear()
+            _hot_keys_by_sample[identity] = _above_share(sample, half_partitions)
+        return _hot_keys_by_sample[identity]
+
+
+def _above_share(sample: DataFrame, parts: int) -> list[int]:
+    """The hashes that hold one of so many parts of the sample. There cannot be more than parts."""
+    sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(parts + 1))
+    least = max(_LEAST_SAMPLED_ROWS, sizes.pop(None, 0) / parts)
     return [key for key, size in sizes.items() if size >= least]
 
 

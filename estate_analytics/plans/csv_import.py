@@ -106,7 +106,7 @@ def _reject_orphans(
 ) -> DataFrame:
     link = entity.foreign_key
     known = parents.select(link.target.key, F.lit(True)).toDF("parent_key", "has_parent")
-    glimpse = csv_records(files.sample(_GLIMPSED_SHARE, seed=0)).select(
+    glimpse = csv_records(files.sample(fraction=_GLIMPSED_SHARE, seed=0)).select(
         field_value(entity, link.column).alias("parent_key")
     )
     is_orphan = F.col("parent_key").isNotNull() & F.col("has_parent").isNull()

@@ -42,7 +42,7 @@ _SUBJECTS = {
 def collection_dump_load(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Write a typed table for each collection, and return every document's place and new ids."""
     with Scratch(spark) as scratch:
-        dumps = scratch.keep(_read_dumps(spark, source, *DOCUMENT_STORE))
+        dumps = scratch.keep(_read_dumps(spark, source, *DOCUMENT_STORE), "entity")
         documents = _with_ids(dumps, scratch.keep(_file_offsets(dumps)))
         tables = {
             entity.name: documents.where(F.col("entity") == entity.name).select(

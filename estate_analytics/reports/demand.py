@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import CUSTOMERS, REQUESTS
@@ -60,11 +60,9 @@ def recent_requests(
     spark: SparkSession, source: Source, *, today: date | None = REPORTING_DATE, days: int = 15
 ) -> DataFrame:
     """Requests of the last ``days`` days, with the customer's name."""
-    return (
-        requests_with_customers(LinkedTables(spark, source))
-        .where(is_recent("request_date", days, today))
-        .select("request_id", "full_name", "property_type", "request_date")
-    )
+    wanted = is_recent("request_date", days, today)
+    recent = requests_with_customers(LinkedTables(spark, source), wanted)
+    return recent.select("request_id", "full_name", "property_type", "request_date")
 
 
 def requests_without_feedback(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,15 +75,12 @@ def v_closed_requests_no_feedback(
     spark: SparkSession, source: Source, *, status: str = "Closed"
 ) -> DataFrame:
     """Closed requests on which the customer never gave feedback."""
-    return (
-        _unanswered_requests(LinkedTables(spark, source))
-        .where(F.col("request_status") == status)
-        .select("request_id", "property_type", "full_name", "request_status")
-    )
+    closed = _unanswered_requests(LinkedTables(spark, source), F.col("request_status") == status)
+    return closed.select("request_id", "property_type", "full_name", "request_status")
 
 
-def _unanswered_requests(tables: LinkedTables) -> DataFrame:
-    return without_children(requests_with_customers(tables), tables.feedback, "request_id")
+def _unanswered_requests(tables: LinkedTables, wanted: Column | None = None) -> DataFrame:
+    return without_children(requests_with_customers(tables, wanted), tables.feedback, "request_id")
 
 
 def requests_per_property_type(spark: SparkSession, source: Source) -> DataFrame:
@@ -198,9 +193,9 @@ def v_recent_feedback(
     spark: SparkSession, source: Source, *, today: date | None = REPORTING_DATE, days: int = 20
 ) -> DataFrame:
     """Feedback of the last ``days`` days, with customer and property type."""
+    wanted = is_recent("feedback_date", days, today)
     return (
-        feedback_with_customers(LinkedTables(spark, source))
-        .where(is_recent("feedback_date", days, today))
+        feedback_with_customers(LinkedTables(spark, source), wanted)
         .withColumnRenamed("feedback_id", "id")
         .select("id", "full_name", "property_type", "rating", "feedback_date")
     )
@@ -210,11 +205,8 @@ def v_negative_feedback_clients(
     spark: SparkSession, source: Source, *, max_rating: int = 2
 ) -> DataFrame:
     """Each poor rating with its comments and the customer to follow up with."""
-    return (
-        feedback_with_customers(LinkedTables(spark, source))
-        .where(F.col("rating") <= max_rating)
-        .select("full_name", "email", "rating", "comments")
-    )
+    poor = feedback_with_customers(LinkedTables(spark, source), F.col("rating") <= max_rating)
+    return poor.select("full_name", "email", "rating", "comments")
 
 
 def low_rating_feedback(spark: SparkSession, source: Source, *, max_rating: int = 2) -> DataFrame:
@@ -226,11 +218,9 @@ def v_high_budget_positive_feedback(
     spark: SparkSession, source: Source, *, budget_over: float = 90_000, min_rating: int = 4
 ) -> DataFrame:
     """Each good rating given on a request with a high budget."""
-    return (
-        feedback_with_customers(LinkedTables(spark, source))
-        .where((F.col("max_budget") > budget_over) & (F.col("rating") >= min_rating))
-        .select("request_id", "full_name", "max_budget", "rating")
-    )
+    is_good, is_high = F.col("rating") >= min_rating, F.col("max_budget") > budget_over
+    praised = feedback_with_customers(LinkedTables(spark, source), is_good, is_high)
+    return praised.select("request_id", "full_name", "max_budget", "rating")
 
 
 def v_city_stats(spark: SparkSession, source: Source) -> DataFrame:

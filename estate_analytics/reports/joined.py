@@ -14,9 +14,10 @@ from estate_analytics.sources.linked import LinkedTables
 MARKET = ["city", "property_type"]
 
 
-def requests_with_customers(tables: LinkedTables) -> DataFrame:
-    """Each request with its customer."""
-    return lookup(tables.requests, tables.customers, ["customer_id"], row_id="request_id")
+def requests_with_customers(tables: LinkedTables, wanted: Column | None = None) -> DataFrame:
+    """Each request, or each wanted one, with its customer."""
+    requests = tables.requests if wanted is None else tables.requests.where(wanted)
+    return lookup(requests, tables.customers, ["customer_id"], row_id="request_id")
 
 
 def feedback_with_requests(tables: LinkedTables) -> DataFrame:
@@ -24,10 +25,12 @@ def feedback_with_requests(tables: LinkedTables) -> DataFrame:
     return lookup(tables.feedback, tables.requests, ["request_id"], row_id="feedback_id")
 
 
-def feedback_with_customers(tables: LinkedTables) -> DataFrame:
-    """Each feedback with its request and that request's customer."""
-    requests = requests_with_customers(tables)
-    return lookup(tables.feedback, requests, ["request_id"], row_id="feedback_id")
+def feedback_with_customers(
+    tables: LinkedTables, wanted: Column, wanted_requests: Column | None = None
+) -> DataFrame:
+    """Each wanted feedback with its request and that request's customer."""
+    requests = requests_with_customers(tables, wanted_requests)
+    return lookup(tables.feedback.where(wanted), requests, ["request_id"], row_id="feedback_id")
 
 
 def with_any_feedback(requests: DataFrame, tables: LinkedTables) -> DataFrame:

@@ -14,7 +14,7 @@ from estate_analytics.entities import REQUESTS
 from estate_analytics.functions.calendar import month_text
 from estate_analytics.functions.measures import count_rows, rounded_mean
 from estate_analytics.functions.parsing import parse_date
-from estate_analytics.operators.tallies import cube, mean_of, rollup, tally, total_rows
+from estate_analytics.operators.tallies import cube, mean_of, regroup, rollup, tally, total_rows
 from estate_analytics.reports.joined import (
     budgets_by_customer,
     ratings_by_customer,
@@ -160,7 +160,8 @@ def olap_monthly_city_reviews_view(
     """Review ratings per city name and month, each city followed by its total, then overall."""
     tables = LinkedTables(spark, source)
     month = month_text(parse_date("review_date")).alias("review_month")
-    reviews = reviews_by_listing(tables, month).join(tables.cities, "city_id")
+    by_city = regroup(reviews_by_listing(tables, month), ["city_id", "review_month"])
+    reviews = by_city.join(tables.cities, "city_id")
     measures = [mean_of("rating", "avg_rating"), total_rows("total_reviews")]
     report = rollup(reviews, ["city_name", "review_month"], measures, mark_totals)
     return report.orderBy(city_and_month_order())

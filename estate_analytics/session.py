@@ -53,12 +53,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def input_sizes(rows: DataFrame) -> tuple[int, ...]:
+    """The bytes of each input that the rows are read from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return tuple(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether each input that the rows are read from is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return all(int(str(size)) <= limit for size in sizes)
+    return all(size <= limit for size in input_sizes(rows))
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -43,10 +43,10 @@ class Scratch:
         filesystem, own_folder = open_path(self._spark, self._folder)
         filesystem.delete(own_folder, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once, and return them as read from the folder."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def keep_all(self, results: Iterable[DataFrame]) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estate_analytics.entities import LANDED_FILES, TEXT, Entity, schema_of
 from estate_analytics.functions.calendar import utc_time
 from estate_analytics.operators.running_totals import assign_keys
-from estate_analytics.sinks.filesystem import literal_path
+from estate_analytics.sinks.filesystem import literal_path, open_path
 from estate_analytics.sources.json_pages import field_text, object_type
 from estate_analytics.sources.tables import conform
 
@@ -53,10 +53,18 @@ class LandingFolder:
         """One row per file, with its whole text."""
         if entity is not LANDED_FILES:
             raise LookupError(f"a landing folder does not hold {entity.name}")
-        files = spark.read.format("binaryFile").load(f"{literal_path(str(self.path))}/*/*")
+        return self.read_files(spark, "*", [])
+
+    def read_files(self, spark: SparkSession, channel: str, names: Sequence[str]) -> DataFrame:
+        """The files of one channel and the named entities, or all. The others are only listed."""
+        root, reader = literal_path(str(self.path)), spark.read.format("binaryFile")
+        everything = reader.load(f"{root}/*/*")
+        wanted = f"{root}/{channel}/{{{','.join(names) or '*'}}}"
+        filesystem, pattern = open_path(spark, wanted)
+        files = reader.load(wanted) if filesystem.globStatus(pattern) else everything.limit(0)
         folders = F.split("path", "/")
         arrival = ["modificationTime", "path"]
-        numbers = assign_keys(files.select(*arrival), arrival, "file_id")
+        numbers = assign_keys(everything.select(*arrival), arrival, "file_id")
         return files.join(numbers, arrival).select(
             "file_id",
             F.element_at(folders, -3).alias("channel"),

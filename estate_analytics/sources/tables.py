@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
-from typing import Protocol, TypeAlias
+from typing import Protocol, TypeAlias, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,13 @@ class Store(Protocol):
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame: ...
 
 
+@runtime_checkable
+class Landing(Protocol):
+    """A store that can serve some of the landed files without opening the others."""
+
+    def read_files(self, spark: SparkSession, channel: str, names: Sequence[str]) -> DataFrame: ...
+
+
 # A path is a folder holding ``<table>.parquet``, itself a file or a folder of files.
 Location: TypeAlias = str | PathLike | Store | DataFrame
 # One location for all tables, or a location for each table name.
@@ -96,15 +103,11 @@ def arrived_by(landed: DataFrame, channel: str, *entities: Entity) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, source: Source, channel: str, *entities: Entity) -> DataFrame:
-    """Read the landed files of one channel, for the given entities or else for all.
-
-    Parsing costs far more than reading, and Parquet cannot be split within a row group. So a few
-    files of middling size are shared out among the cores first. A large table is never shuffled.
-    """
-    files = arrived_by(read_table(spark, source, LANDED_FILES), channel, *entities)
-    cores = spark.sparkContext.defaultParallelism
-    is_middling = len(files.inputFiles()) < cores and 1 < files.rdd.getNumPartitions() <= cores
-    return files.repartition(cores, "file_id") if is_middling else files
+    """Read the landed files of one channel, for the given entities or else for all."""
+    location = location_of(source, LANDED_FILES)
+    if isinstance(location, Landing):
+        location = location.read_files(spark, channel, [entity.name for entity in entities])
+    return arrived_by(read_table(spark, location, LANDED_FILES), channel, *entities)
 
 
 def _as_found(spark: SparkSession, location: Location, entity: Entity) -> DataFrame:

@@ -5,11 +5,20 @@ import re
 import pytest
 
 from estate_analytics import catalog
-from estate_analytics.entities import CUSTOMERS
-from estate_analytics.plans.gateway_ingest import gateway_customers_upsert
-from estate_analytics.reports import demand, documents, estimates, market, olap, source_views
+from estate_analytics.entities import CUSTOMERS, DEMAND_STORE
+from estate_analytics.operators import joins
+from estate_analytics.plans.gateway_upserts import gateway_customers_upsert
+from estate_analytics.reports import (
+    consolidation,
+    demand,
+    documents,
+    estimates,
+    market,
+    olap,
+    source_views,
+)
 from estate_analytics.sinks.warehouse import Table
-from estate_analytics.sources.tables import with_tables
+from estate_analytics.sources.tables import read_table, with_tables
 from tests.helpers import plan_of
 
 
@@ -46,7 +55,7 @@ def test_top_lists_do_not_sort_the_table(large_session, sample_folder):
 
 
 def test_pages_are_parsed_once(large_session, sample_folder):
-    plan = plan_of(source_views.customers_view(large_session, sample_folder))
+    plan = plan_of(source_views.customers_on_pages(large_session, sample_folder))
     assert plan.count("from_json(") == 1
     assert "EqualTo(entity,customers)" in plan
 
@@ -67,15 +76,30 @@ def test_heavy_addresses_and_their_total_share_a_scan(large_session, sample_fold
     assert "ReusedExchange" in plan_of(heavy)
 
 
-def test_a_small_upsert_shuffles_only_the_keys_of_a_large_table(spark, sample_folder, monkeypatch):
+def test_a_small_upsert_never_shuffles_a_large_table(spark, sample_folder, monkeypatch):
     plans = []
-
-    def explain_instead(table, rows):
-        plans.append(plan_of(rows))
-        return rows
-
-    monkeypatch.setattr(Table, "replace", explain_instead)
+    monkeypatch.setattr(Table, "append", lambda table, rows, *_: plans.append(plan_of(rows)))
     huge = spark.range(10**12).to(CUSTOMERS.schema)
     gateway_customers_upsert(spark, with_tables(sample_folder, {CUSTOMERS.name: huge}))
-    joins = re.findall(r"(\w+Join) .*?(Left\w+)", "".join(plans))
-    assert joins == [("BroadcastHashJoin", "LeftOuter"), ("SortMergeJoin", "LeftAnti")]
+    assert re.findall(r"(\w+Join) .*?(Left\w+)", *plans) == [("BroadcastHashJoin", "LeftAnti")]
+
+
+def test_reviews_are_summed_per_city_before_they_meet_the_cities(large_session, sample_folder):
+    plan = plan_of(olap.olap_monthly_city_reviews_view(large_session, sample_folder))
+    _, below_the_join = re.split(r"Join \[city_id", plan)
+    assert re.search(r"HashAggregate\(keys=\[city_id\S+ review_month.*partial_sum", below_the_join)
+
+
+def test_hot_keys_are_sampled_after_the_filter_and_only_once(
+    large_session, sample_folder, monkeypatch
+):
+    samples = []
+    monkeypatch.setattr(joins, "_hot_keys_by_sample", {})
+    monkeypatch.setattr(joins, "_above_share", lambda sample, _: samples.append(sample) or [])
+    demand.recent_requests(large_session, sample_folder)
+    assert "GreaterThanOrEqual(request_date,2025-06-15)" in plan_of(samples.pop())
+
+    opened = {e.name: read_table(large_session, sample_folder, e) for e in DEMAND_STORE}
+    demand.requests_without_feedback(large_session, opened)
+    consolidation.view_consolidare_requests_cities(large_session, opened)
+    assert len(samples) == 1
