@@ -16,21 +16,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics import catalog
-from estate_analytics.entities import ENTITIES
+from estate_analytics.entities import DEMAND_STORE, DOCUMENT_STORE, ENTITIES, LANDED_FILES
 from estate_analytics.session import build_session
 from estate_analytics.sinks.views import register_views
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.files import LandingFolder
-from estate_analytics.sources.gateway import Gateway, PageFetcher
+from estate_analytics.sources.gateway import Gateway, PagedGateway, PageFetcher
 from estate_analytics.sources.tables import Location, Source, read_table, with_tables
 
 LOCATION_HELP = """A LOCATION is one of:
   PATH          a folder that holds <table>.parquet
   output:PATH   the output folder of an earlier job
   landing:PATH  files under PATH/<channel>/<entity>/, served as landed_files
+  rest:ADDRESS  a gateway that is read to its end; {table} and {page} in it are filled in
   pages:PATH    a CSV list of gateway pages with the header file_id,entity,address;
-                credentials come from ESTATE_GATEWAY_USER and ESTATE_GATEWAY_PASSWORD
+                gateway credentials come from ESTATE_GATEWAY_USER and ESTATE_GATEWAY_PASSWORD
   jdbc:...      a database; credentials come from ESTATE_DB_USER and ESTATE_DB_PASSWORD
 """
 
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(folder)
         return
 
-    elsewhere = {name: _location(spark, location) for name, location in arguments.table}
+    elsewhere = {name: _location(spark, location, name) for name, location in arguments.table}
     source = with_tables(_location(spark, arguments.source), elsewhere)
     if arguments.command == "run":
         result = _run(spark, source, arguments.job, arguments.output, dict(arguments.option))
@@ -136,13 +137,18 @@ def _print_jobs() -> None:
             print(f"  {name}: {job.__doc__.splitlines()[0]}")
 
 
-def _location(spark: SparkSession, text: str) -> Location:
+def _location(spark: SparkSession, text: str, table: str = LANDED_FILES.name) -> Location:
     kind, _, path = text.partition(":")
     match kind:
         case "output":
             return Warehouse.at(spark, path)
         case "landing":
             return LandingFolder(path)
+        case "rest":
+            served = [entity.name for entity in (*DEMAND_STORE, *DOCUMENT_STORE)]
+            names = served if table == LANDED_FILES.name else [table]
+            addresses = {name: path.replace("{table}", name) for name in names}
+            return PagedGateway(addresses, PageFetcher(**_credentials("ESTATE_GATEWAY")))
         case "pages":
             pages = spark.read.csv(path, "file_id long, entity string, address string", header=True)
             return Gateway(pages, PageFetcher(**_credentials("ESTATE_GATEWAY")))

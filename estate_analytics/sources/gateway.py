@@ -5,27 +5,42 @@ from __future__ import annotations
 import base64
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from http import HTTPStatus
 from http.client import HTTPException
+from itertools import takewhile
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from estate_analytics.entities import LANDED_FILES, Entity
+from estate_analytics.operators.joins import union_all
 from estate_analytics.sinks.warehouse import Warehouse
-from estate_analytics.sources.json_pages import current_records
+from estate_analytics.sources.json_pages import current_records, page_fault, parse_pages
 from estate_analytics.sources.tables import arrived_by
 
 log = logging.getLogger(__name__)
 
+# Waves double up to this many pages a connection, which bounds the requests made past the end.
+_LARGEST_WAVE = 64
+_PAGES_NAMED = 20
+
+
+class IncompleteRead(RuntimeError):
+    """Pages of a collection could not be fetched or read."""
+
+    def __init__(self, entity: str, pages: list[Row]):
+        faults = {"missing": "unreachable or refused", "invalid": "unreadable"}
+        named = [f"page {page.page} is {faults[page.status]}" for page in pages[:_PAGES_NAMED]]
+        super().__init__(f"{entity}: {', '.join(named)}" + ", and more" * (len(pages) > len(named)))
+
 
 @dataclass(frozen=True)
 class PageFetcher:
@@ -51,6 +66,8 @@ class PageFetcher:
                     break
             except (OSError, HTTPException, ValueError) as error:
                 log.warning("page %d: %s", page, type(error).__name__)
+                if isinstance(getattr(error, "reason", None), FileNotFoundError):
+                    break
         return None
 
     def _request(self, address: str) -> Request:
@@ -63,7 +80,7 @@ class PageFetcher:
 
 @dataclass(frozen=True)
 class Gateway:
-    """Serves pages as ``landed_files``, or an entity as the latest records on its pages.
+    """Serves a list of pages as ``landed_files``, or an entity as the latest records on them.
 
     ``pages`` has the columns ``file_id``, ``entity`` and ``address``. They are requested once, on
     first use, and the answers are kept in the shared folder: asked again, a page might differ.
@@ -72,12 +89,24 @@ class Gateway:
     pages: DataFrame
     fetcher: PageFetcher = PageFetcher()
     connections: int = 16
+    allow_gaps: bool = False
 
     def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
-        """The raw pages, or the typed records of one entity."""
+        """The raw pages, bad ones too, or the typed records of one entity.
+
+        Records would silently be missing after a bad page, so that raises unless gaps are allowed.
+        """
         if entity is LANDED_FILES:
             return self._landed
-        return current_records(arrived_by(self._landed, "gateway", entity), entity)
+        files = arrived_by(self._landed, "gateway", entity)
+        if not self.allow_gaps:
+            if files.isEmpty():
+                raise LookupError(f"the gateway lists no page of {entity.name}")
+            bad = parse_pages(files).where(page_fault().isNotNull())
+            named = bad.select(F.col("file_id").alias("page"), "status").orderBy("page")
+            if faults := named.take(_PAGES_NAMED + 1):
+                raise IncompleteRead(entity.name, faults)
+        return current_records(files, entity)
 
     @cached_property
     def _landed(self) -> DataFrame:
@@ -86,25 +115,97 @@ class Gateway:
         return table.replace(answers, partition_by=["entity"])
 
 
-def numbered_pages(
-    spark: SparkSession, entity: Entity, template: str, count: int, first_file_id: int = 1
-) -> DataFrame:
-    """The addresses of pages 1 to ``count``, from a template that contains ``{page}``."""
-    page = (F.col("id") + 1).cast("string")
-    return spark.range(count).select(
-        (F.col("id") + first_file_id).alias("file_id"),
-        F.lit(entity.name).alias("entity"),
-        F.replace(F.lit(template), F.lit("{page}"), page).alias("address"),
-    )
+class PagedGateway:
+    """Serves whole collections, each from one address, however many pages they have.
+
+    ``addresses`` maps a table's name to its address. The page number, from 1, takes the place of
+    ``{page}`` there, or else is added as the parameter ``page``. Only an empty array ends a
+    collection. Pages are fetched once, on first use, in parallel waves.
+    """
 
+    def __init__(
+        self,
+        addresses: Mapping[str, str],
+        fetcher: PageFetcher = PageFetcher(),
+        connections: int = 16,
+    ):
+        self.addresses = {name: _with_page(address) for name, address in addresses.items()}
+        self._fetcher, self._connections = fetcher, connections
+        self._pages: DataFrame | None = None
 
-def read_rest_json(pages: DataFrame, fetcher: PageFetcher, connections: int) -> DataFrame:
+    def read(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """The pages as ``landed_files``, or the latest version of each record of one entity."""
+        if entity is LANDED_FILES:
+            return self.pages(spark)
+        if entity.name not in self.addresses:
+            raise LookupError(f"the gateway has no address for {entity.name}")
+        return current_records(arrived_by(self.pages(spark), "gateway", entity), entity)
+
+    def pages(self, spark: SparkSession) -> DataFrame:
+        """Every ``page`` before its collection's end. A bad one raises ``IncompleteRead``."""
+        if self._pages is None:
+            self._pages = self._fetch_all(spark)
+        return self._pages
+
+    def _fetch_all(self, spark: SparkSession) -> DataFrame:
+        answers, began = Warehouse.at(spark, None).table(LANDED_FILES.name), _now()
+        ends, numbers = {}, range(1, self._connections + 1)
+        while unfinished := [name for name in self.addresses if name not in ends]:
+            wanted = union_all(self._listed(spark, name, numbers) for name in unfinished)
+            fetched = read_rest_json(wanted, self._fetcher, self._connections, began)
+            wave = answers.next_number()
+            parsed = parse_pages(answers.write(fetched, wave, first=wave))
+            statuses = parsed.select("entity", self._page().alias("page"), "status").collect()
+            for name in unfinished:
+                if end := _end_mark(name, sorted(row for row in statuses if row.entity == name)):
+                    ends[name] = end
+            size = min(2 * len(numbers), _LARGEST_WAVE * self._connections)
+            numbers = range(numbers.stop, numbers.stop + size)
+        end_of = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
+        pages = answers.read(LANDED_FILES.schema).withColumn("page", self._page())
+        return pages.where(F.col("page") < end_of[F.col("entity")])
+
+    def _listed(self, spark: SparkSession, name: str, numbers: range) -> DataFrame:
+        """File ids rise with the page, and take turns among the collections."""
+        page, turn = F.col("id"), list(self.addresses).index(name)
+        address = F.replace(F.lit(self.addresses[name]), F.lit("{page}"), page.cast("string"))
+        return spark.range(numbers.start, numbers.stop, numPartitions=1).select(
+            (page * len(self.addresses) + turn).alias("file_id"),
+            F.lit(name).alias("entity"),
+            address.alias("address"),
+        )
+
+    def _page(self) -> Column:
+        return F.floor(F.col("file_id") / len(self.addresses))
+
+
+def _with_page(address: str) -> str:
+    if "{page}" in address:
+        return address
+    return address + ("&" if "?" in address else "?") + "page={page}"
+
+
+def _end_mark(entity: str, pages: list[Row]) -> int | None:
+    """The first empty page of a wave, if any. What comes after it does not matter."""
+    before = list(takewhile(lambda page: page.status != "empty", pages))
+    if faults := [page for page in before if page.status != "ok"]:
+        raise IncompleteRead(entity, faults)
+    return pages[len(before)].page if len(before) < len(pages) else None
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def read_rest_json(
+    pages: DataFrame, fetcher: PageFetcher, connections: int, began: datetime | None = None
+) -> DataFrame:
     """Fetch page addresses into landed files. A page that fails gets a null body.
 
     All pages of a scan share one ``fetched_at``, so the order of the requests decides nothing.
     """
     schema = to_arrow_schema(LANDED_FILES.schema)
-    scan = {"channel": "gateway", "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    scan = {"channel": "gateway", "fetched_at": began or _now()}
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,9 +21,22 @@ from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources import gateway
 from estate_analytics.sources.database import Database, read_remote_table
 from estate_analytics.sources.files import LandingFolder, read_csv, read_documents
-from estate_analytics.sources.gateway import Gateway, PageFetcher, numbered_pages
-from estate_analytics.sources.tables import SchemaMismatch, check_schemas, read_table, with_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, document_id, landed, rows_of
+from estate_analytics.sources.gateway import Gateway, IncompleteRead, PagedGateway, PageFetcher
+from estate_analytics.sources.tables import (
+    SchemaMismatch,
+    check_schemas,
+    read_landed,
+    read_table,
+    with_tables,
+)
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    document_id,
+    landed,
+    rows_of,
+    scans_of,
+)
 
 # Made up for the test.
 USER, PASSWORD = "agent", "pässword-0"
@@ -76,8 +89,9 @@ def test_one_report_can_span_a_database_and_a_gateway(spark, database, sample_fo
     ]
     for page in (1, 2, 3):
         (tmp_path / f"{page}.json").write_text(json.dumps(reviews[page - 1 :: 3]))
-    pages = numbered_pages(spark, REVIEWS, tmp_path.as_uri() + "/{page}.json", 3)
-    source = with_tables(database, {REVIEWS.name: Gateway(pages, connections=2)})
+    (tmp_path / "4.json").write_text("[]")
+    pages = PagedGateway({REVIEWS.name: tmp_path.as_uri() + "/{page}.json"}, connections=2)
+    source = with_tables(database, {REVIEWS.name: pages})
     report = olap.olap_monthly_city_reviews_view(spark, source)
     assert_matches_sql(report, sample_folder, olap_sql.OLAP_MONTHLY_CITY_REVIEWS_VIEW)
 
@@ -85,7 +99,8 @@ def test_one_report_can_span_a_database_and_a_gateway(spark, database, sample_fo
 def test_a_page_that_fails_does_not_stop_the_scan(spark, tmp_path):
     for page, body in {1: '[{"id": 7, "city": "Ké"}, {}]', 2: "[]", 4: '{"status": 503}'}.items():
         (tmp_path / f"{page}.json").write_text(body, encoding="utf-8")
-    pages = numbered_pages(spark, CUSTOMERS, tmp_path.as_uri() + "/{page}.json", 4)
+    listed = [(page, CUSTOMERS.name, f"{tmp_path.as_uri()}/{page}.json") for page in (1, 2, 3, 4)]
+    pages = spark.createDataFrame(listed, "file_id long, entity string, address string")
     source = Gateway(pages, PageFetcher(USER, PASSWORD, attempts=1), connections=2)
     scan = gateway_ingest.gateway_page_scan(spark, source, tmp_path / "out")
     assert_same_rows(
@@ -94,9 +109,13 @@ def test_a_page_that_fails_does_not_stop_the_scan(spark, tmp_path):
     )
     records = Warehouse.at(spark, tmp_path / "out").table("gateway_records").read()
     assert rows_of(records.orderBy("position"), "file_id", "position", "record") == [
-        (1, 1, {"id": "7", "city": "Ké"}),
-        (1, 2, {}),
+        (1, 1, '{"id":7,"city":"Ké"}'),
+        (1, 2, "{}"),
     ]
+    with pytest.raises(IncompleteRead, match="page 3 is unreachable.*page 4 is unreadable"):
+        read_table(spark, source, CUSTOMERS)
+    lenient = Gateway(pages, allow_gaps=True, connections=1)
+    assert rows_of(read_table(spark, lenient, CUSTOMERS), "id") == [(7,)]
 
 
 @pytest.mark.parametrize(
@@ -167,6 +186,12 @@ def test_a_landing_folder_numbers_its_files_by_arrival(spark, tmp_path):
         (1, "csv", "customers", datetime(1970, 1, 1, 0, 1), "é60"),
         (2, "dump", "property_reviews", datetime(1970, 1, 1, 0, 2), "é120"),
     ]
+    dumps = read_landed(spark, LandingFolder(tmp_path), "dump", REVIEWS, entities.ACTIVITY)
+    assert rows_of(dumps, "file_id", "body") == [(2, "é120")]
+    assert [folder for folder, columns in scans_of(dumps) if "content" in columns] == [
+        f"file:{tmp_path}/dump/property_reviews"
+    ]
+    assert read_landed(spark, LandingFolder(tmp_path), "gateway").isEmpty()
 
 
 def test_reports_run_on_the_typed_output_of_an_ingest(spark, make_source, tmp_path):
