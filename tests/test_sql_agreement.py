@@ -1,6 +1,7 @@
 """Each report and job against the plain SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 from unittest import mock
@@ -8,6 +9,7 @@ from unittest import mock
 import pytest
 
 from estate_analytics import catalog
+from estate_analytics.functions.calendar import REPORTING_DATE
 from estate_analytics.operators import joins
 from tests.helpers import assert_same_rows, assert_same_sequence, rows_of, run_sql
 
@@ -48,6 +50,8 @@ def results(spark, request, sample_folder, odd_folder, empty_folder):
         session = spark.newSession()
         if tables == "odd":
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        if name == "view_catalog_publish":
+            job = partial(job, database=f"{tables}_tables", today=REPORTING_DATE)
         result = job(session, folders[tables])
         return (result.columns, rows_of(result)), run_sql(folders[tables], statement)
 
