@@ -8,16 +8,23 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from estate_analytics.entities import ENTITIES
 from estate_analytics.models import listing_price, networks, price_index, review_tone, segments
 from estate_analytics.plans import (
+    asking_prices,
     csv_import,
+    customer_history,
     dumps,
     exports,
     federated,
     gateway_ingest,
+    gateway_upserts,
     layers,
+    link_backfill,
     rules,
     snapshot,
+    spellings,
+    view_catalog,
 )
 from estate_analytics.reports import (
     audits,
@@ -32,7 +39,7 @@ from estate_analytics.reports import (
     star,
 )
 from estate_analytics.sinks.warehouse import Warehouse
-from estate_analytics.streaming import activity, feedback, prices
+from estate_analytics.streaming import activity, feedback, prices, requests
 
 REPORTS = (
     source_views,
@@ -46,10 +53,12 @@ REPORTS = (
     audits,
     estimates,
 )
-BATCH_JOBS = (csv_import, rules, gateway_ingest, dumps, snapshot, federated, layers, exports)
-STREAMS = (activity, prices, feedback)
+IMPORTS = (csv_import, rules, gateway_ingest, gateway_upserts, dumps, snapshot)
+REPAIRS = (link_backfill, spellings)
+BUILDS = (federated, customer_history, asking_prices, layers, view_catalog, exports)
+STREAMS = (activity, prices, feedback, requests)
 MODELS = (networks, price_index, listing_price, review_tone, segments)
-MODULES = (*REPORTS, *BATCH_JOBS, *STREAMS, *MODELS)
+MODULES = (*REPORTS, *IMPORTS, *REPAIRS, *BUILDS, *STREAMS, *MODELS)
 
 KEYED_TABLES = (
     activity.event_table,
@@ -58,6 +67,7 @@ KEYED_TABLES = (
     activity.session_table,
     prices.latest_price_table,
     feedback.match_table,
+    requests.change_log_table,
 )
 
 
@@ -85,6 +95,9 @@ def all_reports() -> dict[str, Callable[..., DataFrame]]:
 
 def read_output(warehouse: Warehouse, name: str) -> DataFrame:
     """The current rows of any table that a job or stream has written."""
+    if name in ENTITIES:
+        rows = warehouse.read(warehouse.spark, ENTITIES[name])
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
     table = warehouse.table(name)
     keyed = (open_keyed(warehouse) for open_keyed in KEYED_TABLES)
     return next((candidate for candidate in keyed if candidate.table == table), table).read()

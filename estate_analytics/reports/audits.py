@@ -1,4 +1,4 @@
-"""Checks of the stored tables: broken rules, dangling links and broken price chains."""
+"""Checks of the stored tables: broken rules, dangling links, double imports and price chains."""
 
 from __future__ import annotations
 
@@ -12,10 +12,13 @@ from estate_analytics.entities import (
     CITIES,
     CUSTOMERS,
     DEMAND_STORE,
+    DOCUMENT_STORE,
+    FEEDBACK,
     LISTINGS,
     OWNERS,
     PRICE_HISTORY,
     PROPERTY_TYPES,
+    REQUESTS,
     REVIEWS,
     Entity,
     ForeignKey,
@@ -23,7 +26,7 @@ from estate_analytics.entities import (
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_date
 from estate_analytics.operators.blocks import ROWS_PER_BLOCK, blocks_of_large_groups
-from estate_analytics.operators.joins import union_all
+from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source, read_table
 
@@ -97,6 +100,37 @@ def _audit_link(spark: SparkSession, source: Source, entity: Entity, link: Forei
     )
 
 
+def double_import_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Each request, feedback or document that equals one with a lower id in all other columns.
+
+    Null equals null, and text is compared exactly. Repeats of a log row are one record.
+    """
+    audited = (REQUESTS, FEEDBACK, *DOCUMENT_STORE)
+    return union_all(_double_imports(read_table(spark, source, table), table) for table in audited)
+
+
+def _double_imports(rows: DataFrame, entity: Entity) -> DataFrame:
+    _, *others = entity.columns
+    records = (rows.distinct() if entity is ACTIVITY else rows).select(
+        F.col(entity.key).alias("record_id"), F.struct(*others).alias("content")
+    )
+    groups = (
+        records.groupBy("content")
+        .agg(F.min("record_id").alias("original_id"), count_rows("group_size"))
+        .where(F.col("group_size") > 1)
+    )
+    return (
+        lookup(records, groups, ["content"], row_id="record_id")
+        .where(F.col("record_id") != F.col("original_id"))
+        .select(
+            F.lit(entity.name).alias("entity"),
+            F.col("record_id").cast("string").alias("duplicate_id"),
+            F.col("original_id").cast("string"),
+            "group_size",
+        )
+    )
+
+
 def price_history_audit(
     spark: SparkSession, source: Source, *, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:

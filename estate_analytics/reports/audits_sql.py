@@ -1,6 +1,6 @@
 """The audits in DuckDB SQL."""
 
-from estate_analytics.entities import DEMAND_STORE, Entity
+from estate_analytics.entities import DEMAND_STORE, DOCUMENT_STORE, FEEDBACK, REQUESTS, Entity
 from estate_analytics.functions.expressions_sql import valid_date
 from estate_analytics.reports.joined_sql import LISTING_CHANGES
 
@@ -63,3 +63,18 @@ select id as property_id, count() as changes,
        last_price = price as matches_current
 from steps group by id, price
 """
+
+
+def _double_imports(entity: Entity) -> str:
+    content = ", ".join(f'"{name}"' for name in list(entity.columns)[1:])
+    return f"""
+    select '{entity.name}' as entity, {entity.key}::varchar as duplicate_id,
+           (min({entity.key}) over (partition by {content}))::varchar as original_id,
+           count() over (partition by {content}) as group_size
+    from (select distinct * from {entity.name}) qualify duplicate_id <> original_id
+    """
+
+
+DOUBLE_IMPORT_AUDIT = " union all ".join(
+    map(_double_imports, (REQUESTS, FEEDBACK, *DOCUMENT_STORE))
+)
