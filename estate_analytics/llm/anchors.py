@@ -29,7 +29,8 @@ def segments(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
     changes = (np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()
     firsts = [0, *changes]
     for first, anchor, after in zip(firsts, anchors[firsts].tolist(), [*changes, len(anchors)]):
-        yield xxh3_64_intdigest(text[anchor : anchor + width]) >> 1, first, anchor, after - 1 + length
+        fingerprint = xxh3_64_intdigest(text[anchor : anchor + width]) - 2**63
+        yield fingerprint, first, anchor, after - 1 + length
 
 
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:

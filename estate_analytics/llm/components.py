@@ -19,12 +19,11 @@ def lowest_reachable(edges: DataFrame, workspace: Workspace) -> DataFrame:
 
     The result has the same two columns, and leaves out the lowest nodes themselves. Each pass joins
     up the parents of every node by union-find within tasks, then lets nodes skip to their
-    grandparents. Edges are dealt out by their higher end, so a large star is shared among all tasks.
+    grandparents. Edges are dealt out by their higher end, so all tasks share a large star.
     """
     node, parent = F.col("node"), F.col("parent")
-    both_ends = F.array(
-        F.struct(node, parent), F.struct(parent.alias("node"), F.lit(None).cast("long").alias("parent"))
-    )
+    as_parent = F.struct(parent.alias("node"), F.lit(None).cast("long").alias("parent"))
+    both_ends = F.array(F.struct(node, parent), as_parent)
     while True:
         by_node = edges.repartition("node").sortWithinPartitions("node")
         edges = workspace.keep(by_node.mapInArrow(_flatten, "node long, parent long"))
@@ -57,7 +56,7 @@ def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     previous = None
     for batch in batches:
-        for node, parent in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
+        for node, parent in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
             if node != previous and len(parents) >= _NODES_IN_MEMORY:
                 yield stars()
             previous, (low, high) = node, sorted((root(node), root(parent)))

@@ -28,7 +28,9 @@ class ChainCrf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, ridge: float) -> ChainCrf:
+    def fit(
+        cls, features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, ridge: float
+    ) -> ChainCrf:
         """Maximise the penalised likelihood of sequences of the given lengths, laid end to end."""
         known, compact = np.unique(features, return_inverse=True)
         compact = compact.reshape(features.shape)
@@ -45,7 +47,7 @@ class ChainCrf:
             log_total, tag_chances, moves = _forward_backward(scores, transitions, is_token)
             loss = log_total - (scores * seen_tags).sum() - (transitions * seen_moves).sum()
             errors = (tag_chances - seen_tags).T
-            slopes = [sum(np.bincount(row, error, len(known)) for row in compact) for error in errors]
+            slopes = [sum(np.bincount(row, tag, len(known)) for row in compact) for tag in errors]
             slope = np.concatenate([(moves - seen_moves).ravel(), np.transpose(slopes).ravel()])
             return loss + ridge * (point @ point) / 2, slope + ridge * point
 
@@ -107,7 +109,8 @@ def _forward_backward(
         factors[:, step] /= total
         forward.append(reached / total)
         log_total += np.log(total).sum()
-    backward, chances, expected = np.ones((len(factors), 3)), np.empty_like(factors), np.zeros((3, 3))
+    backward = np.ones((len(factors), 3))
+    chances, expected = np.empty_like(factors), np.zeros((3, 3))
     for step in reversed(range(steps)):
         chances[:, step] = forward[step + 1] * backward
         onward = factors[:, step] * backward
@@ -116,7 +119,9 @@ def _forward_backward(
     return log_total, chances[is_token, 1:], expected
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
     """Limited-memory BFGS with backtracking, run until the loss no longer falls."""
     history = deque(maxlen=_REMEMBERED_STEPS)
     loss, slope = objective(point)

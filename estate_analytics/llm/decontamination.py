@@ -65,7 +65,7 @@ def _marked(
         candidates = stored(_candidates(keyed, windows, max_broadcast, workspace))
 
     found = keyed.join(candidates, "key", "left").select("row", _verified().alias("hits"))
-    places = F.transform("hits", lambda hit: F.sequence(hit.start, hit.start + F.size(hit.words) - 1))
+    places = F.transform("hits", lambda h: F.sequence(h.start, h.start + F.size(h.words) - 1))
     n_hit = F.col("n_hit")
     return found.select(
         "row",
@@ -128,8 +128,11 @@ def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
 def _verified() -> Column:
     """The candidates whose words stand in the document exactly where they were expected."""
 
+    def occurs(candidate: Column, words: Column) -> Column:
+        return F.slice(words, candidate.start + 1, F.size(candidate.words)) == candidate.words
+
     def occurring(words: Column) -> Column:
-        return F.filter("candidates", lambda c: F.slice(words, c.start + 1, F.size(c.words)) == c.words)
+        return F.filter("candidates", lambda candidate: occurs(candidate, words))
 
     hits = let(plain_words("row.text"), occurring)
     return F.when(F.col("candidates").isNotNull(), hits).otherwise(F.array())

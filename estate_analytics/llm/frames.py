@@ -72,7 +72,8 @@ def annotate(
     @F.arrow_udf(schema)
     def described(*columns: pa.Array) -> pa.Array:
         parts = (describe(*(c[part].to_pylist() for c in columns)) for part in slices(columns[0]))
-        return pa.chunked_array((pa.array(list(part), kind) for part in parts), kind).combine_chunks()
+        arrays = [pa.array(list(part), kind) for part in parts]
+        return pa.chunked_array(arrays, kind).combine_chunks()
 
     # Behind a generator, a filter on the new fields cannot make Spark run the function twice.
     new_fields = F.inline(F.array(described(text_bytes(), *inputs)))

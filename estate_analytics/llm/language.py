@@ -95,11 +95,12 @@ def fit_language_model(
         by_family[family].append(index)
         by_language[family][language].append(index)
     top = OneVersusOne.fit(vectors, by_family, cost)
-    return LanguageModel(top, [OneVersusOne.fit(vectors, by_language[f], cost) for f in top.classes])
+    within = [OneVersusOne.fit(vectors, by_language[family], cost) for family in top.classes]
+    return LanguageModel(top, within)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``lang_family``, from each row's text alone, with no shuffle.
+    """Add ``lang_pred``, ``score`` and ``lang_family`` from each text alone, with no shuffle.
 
     The score rises from 0 to 1 with the narrowest margin by which the family and the language won.
     A null text, a text without letters, and any text under a model that learned no language get
@@ -117,8 +118,9 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
     chances = [(language, 2 * quota / rows) for language, rows in counts]
     draw = literal_table(labelled.sparkSession, chances, "lang string, chance double")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
     return (
-        labelled.select("lang", "text", (F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS).alias("lot"))
+        labelled.select("lang", "text", lot.alias("lot"))
         .join(F.broadcast(draw), "lang")
         .where((F.col("lot") < F.col("chance")) & has_letter())
         .select("lang", "text")
@@ -129,7 +131,8 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _packed_vectors(texts: list[bytes]) -> Iterator[tuple[bytes]]:
-    return ((_vector(text.decode(errors="replace")).astype(np.float16).tobytes(),) for text in texts)
+    for text in texts:
+        yield (_vector(text.decode(errors="replace")).astype(np.float16).tobytes(),)
 
 
 def _vector(text: str) -> np.ndarray:

@@ -66,15 +66,16 @@ def scan_licenses(
         verified = workspace.keep(_verified(contents, wordings, classes, min_containment))
         matches = stored(_best(lookup(windows, verified, ["stride", "shingles"], row_id="key")))
     found = F.coalesce("matches", F.array())
+    names = F.array_distinct(found["license"])
     return (
         documents.select("doc_id", document_key().alias("key"))
         .join(matches, "key", "left")
-        .select("doc_id", F.array_distinct(found["license"]).alias("licenses"), found.alias("matches"))
+        .select("doc_id", names.alias("licenses"), found.alias("matches"))
     )
 
 
 def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``template`` with its ``license``, distinct ``shingles`` and the ``stride`` of its class."""
+    """Each ``template`` with its ``license``, distinct ``shingles`` and its class's ``stride``."""
     listed = [(name, text) for name, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in listed) > _MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {_MAX_TEMPLATE_CHARACTERS} characters")
@@ -94,11 +95,13 @@ def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Da
 def _classes(wordings: DataFrame, containment: float, miss_chance: float) -> DataFrame:
     """For each ``stride``, the shared shingles and the bands that its smallest template needs."""
     smallest = wordings.groupBy("stride").agg(F.min(F.size("shingles"))).collect()
-    settings = [
-        (stride, math.ceil(round(containment * size, 9)), bands_needed(size, stride, containment, miss_chance))
-        for stride, size in smallest
-    ]
-    return literal_table(wordings.sparkSession, settings, "stride int, least_shared int, n_bands int")
+    settings = []
+    for stride, size in smallest:
+        least_shared = math.ceil(round(containment * size, 9))
+        n_bands = bands_needed(size, stride, containment, miss_chance)
+        settings.append((stride, least_shared, n_bands))
+    fields = "stride int, least_shared int, n_bands int"
+    return literal_table(wordings.sparkSession, settings, fields)
 
 
 def _windows(documents: DataFrame, wordings: DataFrame, classes: DataFrame) -> DataFrame:

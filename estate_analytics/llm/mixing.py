@@ -39,7 +39,7 @@ def plan_mix(
     """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``.
 
     Sizes are in words, 0 for a null or empty text. The sources divide ``share`` of all words by
-    weight. None gets over ``max_copies`` times its size, and what it cannot take goes to the others.
+    weight. None gets over ``max_copies`` times its size, and its excess goes to the others.
     Null is a source of its own, and a source without words gets no copies. Repeated rows and rows
     without an id are sampled like any others. Equal seeds give equal plans. ``key`` leads back to
     the row, and no text is shuffled.

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a folder of tables with production settings, as a compact report."""
+"""Each corpus operator with production settings, as a compact report on a folder of tables."""
 
 from __future__ import annotations
 
@@ -63,13 +63,14 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    """Each document's secrets as ``kind:start:end``, with a digest of the pattern matches."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column | str) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spans, ",")
 
     return scan_secrets(read_corpus(spark, folder)).select(
         "doc_id",

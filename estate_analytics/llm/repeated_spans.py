@@ -58,8 +58,8 @@ def remove_repeated_spans(
         suffixes = workspace.keep(_suffixes(texts, min_length, workspace))
         buckets = max(1, math.ceil(suffixes.count() / suffixes_per_bucket))
         ranges = suffixes.repartitionByRange(buckets, "suffix", F.xxhash64("key", "before"))
-        findings = workspace.keep(ranges.mapInArrow(partial(_search_bucket, min_length), _FINDING_FIELDS))
-        covered = stored(_covered_ranges(findings))
+        findings = ranges.mapInArrow(partial(_search_bucket, min_length), _FINDING_FIELDS)
+        covered = stored(_covered_ranges(workspace.keep(findings)))
     joined = packed(documents, key=key).join(covered, "key", "left")
     cut = annotate(joined.withColumn("text", F.col("row.text")), _cut, _RESULT_FIELDS, "ranges")
     return unpacked(cut, kept_bytes=F.col("kept_bytes"), removed=F.col("removed"))
@@ -70,14 +70,16 @@ def _suffixes(texts: DataFrame, length: int, workspace: Workspace) -> DataFrame:
     # Texts that share this short key merely keep more of their suffixes.
     texts = texts.withColumn("holder", F.xxhash64("key"))
     listed = annotate(texts, partial(_fingerprints, length), "fingerprints array<long>")
-    anchors = workspace.keep(listed.select("holder", F.explode("fingerprints").alias("fingerprint")))
+    fingerprint = F.explode("fingerprints").alias("fingerprint")
+    anchors = workspace.keep(listed.select("holder", fingerprint))
     twice = anchors.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     wanted = workspace.keep(
         lookup(anchors, twice, ["fingerprint"], row_id="holder")
         .groupBy("holder")
         .agg(F.collect_set("fingerprint").alias("wanted"))
     )
-    split = annotate(texts.join(wanted, "holder"), partial(_split, length), _SUFFIX_FIELDS, "wanted")
+    holders = texts.join(wanted, "holder")
+    split = annotate(holders, partial(_split, length), _SUFFIX_FIELDS, "wanted")
     return split.select("key", F.inline("suffixes"))
 
 
@@ -118,7 +120,7 @@ def _search_bucket(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         repeats[rows, lead] = (np.bincount(groups, occurrences[rows]) > 1)[groups]
         outer = rows[examples][np.isin(after[rows[examples]], (0, after.max()))]
         if len(outer):
-            whole = (befores[r][len(befores[r]) - lead :] + suffixes[r][: length - lead] for r in outer)
+            whole = ((befores[r] + suffixes[r])[len(befores[r]) - lead :][:length] for r in outer)
             starts = np.full(len(outer), -lead)
             digests = list(map(xxh3_128_digest, whole))
             yield _findings(bucket, outer, starts, starts + length, digests, repeats[outer, lead])
@@ -153,13 +155,13 @@ def _covered_ranges(findings: DataFrame) -> DataFrame:
     at_boundary = findings.where(F.col("digest").isNotNull())
     on_both_sides = at_boundary.groupBy("digest").count().where(F.col("count") > 1)
     across = at_boundary.where(~F.col("is_repeated")).join(on_both_sides, "digest", "left_semi")
-    place = F.col("place")
+    start, end = F.col("place") + F.col("start"), F.col("place") + F.col("end")
     return (
         findings.where(F.col("digest").isNull())
         .unionByName(across)
         .withColumn("place", F.explode("places"))
         .groupBy("key")
-        .agg(F.collect_set(F.shiftleft(place + F.col("start"), 32) + place + F.col("end")).alias("ranges"))
+        .agg(F.collect_set(F.shiftleft(start, 32) + end).alias("ranges"))
     )
 
 

@@ -59,8 +59,8 @@ _HARMLESS_FORMS = (
     "a secret <> and the key <>",
     "-----BEGIN CERTIFICATE-----\n<b64>\n<b64>\n<b20-60>\n-----END CERTIFICATE-----",
 )
-_EMPTY_VALUES = ("None", "null", "true", "false", "${<>}", "os.environ", "YOUR_KEY_HERE", "xxxxxxxx")
-_PUNCTUATION = [" "] * 14 + [", ", ", ", ". ", ".\n", ": ", " | ", "! ", "? ", " (", ") ", ' "', '" ']
+_EMPTY_VALUES = "None null true false ${<>} os.environ YOUR_KEY_HERE xxxxxxxx".split()
+_GAPS = [" "] * 14 + [", ", ", ", ". ", ".\n", ": ", " | ", "! ", "? ", " (", ") ", ' "', '" ']
 
 
 class Example(NamedTuple):
@@ -113,4 +113,4 @@ def _word(random: Random) -> str:
 
 
 def _filler(random: Random) -> str:
-    return "".join(_word(random) + random.choice(_PUNCTUATION) for _ in range(random.randint(0, 7)))
+    return "".join(_word(random) + random.choice(_GAPS) for _ in range(random.randint(0, 7)))

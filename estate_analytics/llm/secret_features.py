@@ -27,6 +27,7 @@ _TOKEN_CLASSES = (
     bytes(range(128, 256)),
 )
 _GAP_CLASSES = (b"=", b":", b"\"'`", b"\r\n", b" \t", b".", b"@", bytes(range(128)))
+_ASSIGNMENT_GAPS = 0b11
 _ALPHABETS = (string.ascii_uppercase.encode(), string.digits.encode())
 _LENGTH_CLASS = np.searchsorted([3, 6, 8, 12, 16, 20, 28, 40, 64], np.arange(65), side="right")
 _LOWER_CASE = 0x2020202020202020
@@ -34,7 +35,7 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Tokens(NamedTuple):
-    """Each token's text, or -1 for filler, its byte range there, and a column of feature indices."""
+    """Each token's text, or -1 for filler, its byte range there, and a column of features."""
 
     text: np.ndarray
     start: np.ndarray
@@ -73,7 +74,8 @@ def tokenize(texts: list[bytes]) -> Tokens:
 
     values = _feature_values(data, start, end, classes, gap_after, kinds)
     hashed = [(value << 4 | n) * _SCATTER >> 64 - FEATURE_BITS for n, value in enumerate(values)]
-    return Tokens(np.where(is_real, text, -1), start - origin, end - origin, np.array(hashed, np.int32))
+    features = np.array(hashed, np.int32)
+    return Tokens(np.where(is_real, text, -1), start - origin, end - origin, features)
 
 
 def _translated(data: bytes, table: bytes) -> np.ndarray:
@@ -82,7 +84,7 @@ def _translated(data: bytes, table: bytes) -> np.ndarray:
 
 def _file_kinds(texts: list[bytes], text: np.ndarray, gap_after: np.ndarray) -> np.ndarray:
     """Two bits for each text: whether it is mostly settings, and whether it holds a key block."""
-    assignments = np.bincount(text, gap_after & 3 > 0, len(texts))
+    assignments = np.bincount(text, gap_after & _ASSIGNMENT_GAPS > 0, len(texts))
     is_settings = 6 * assignments > np.bincount(text, minlength=len(texts))
     has_key_block = np.array([b"PRIVATE KEY-----" in body for body in texts])
     return (is_settings + 2 * has_key_block).astype(np.uint64)
@@ -113,5 +115,6 @@ def _feature_values(
 
     yield from (classes, shape, classes << 8 | size, head, head << 8 | size, word)
     yield from (gap << 8 | gap_after, gap << 8 | size, file_kind << 10 | shape)
-    yield from (np.roll(word, 1), np.roll(suffix, 1) << 8 | gap & 3, np.roll(word, 2), np.roll(word, -1))
+    yield from (np.roll(word, 1), np.roll(suffix, 1) << 8 | gap & _ASSIGNMENT_GAPS)
+    yield from (np.roll(word, 2), np.roll(word, -1))
     yield from (np.roll(size, 1) << 8 | gap, np.roll(size, -1) << 8 | gap_after)

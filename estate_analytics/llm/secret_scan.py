@@ -87,14 +87,15 @@ def _scan(tagger: SecretTagger, texts: list[bytes]) -> Iterator[tuple]:
         # Arrow's automaton passes over the many texts without a match much faster than ``re``.
         for row in pc.indices_nonzero(pc.match_substring_regex(batch, pattern)).to_pylist():
             found = re.finditer(pattern, texts[row].decode(errors="replace"), re.ASCII)
-            matched[row] += [(kind, *one.span()) for one in found if len(one[one.lastindex]) >= least]
+            matched[row] += [(kind, *m.span()) for m in found if len(m[m.lastindex]) >= least]
     for known, tagged in zip(matched, tagger.spans(texts), strict=True):
         yield (_combined(known, tagged),)
 
 
 def _combined(known: list[tuple[str, int, int]], tagged: list[tuple[int, int]]) -> list[tuple]:
     findings, covered_to = [], 0
-    for kind, start, end in sorted(known + [(TAGGED, *span) for span in tagged], key=lambda f: f[1]):
+    spans = known + [(TAGGED, *span) for span in tagged]
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
         if kind != TAGGED or end > covered_to:
             findings.append((kind, start, end))
             covered_to = max(covered_to, end)

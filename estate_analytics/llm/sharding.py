@@ -93,8 +93,10 @@ def _arc_of(position: Column, ring: list[VirtualNode]) -> Column:
     return count_at_or_below(positions, len(ring), position) % len(ring)
 
 
-def _route(ring: list[VirtualNode], loads: dict[int, int], capacities: list[int]) -> Iterator[tuple]:
-    """Runs of an arc's ranks, each with its shard. A shard serves its own arcs before any overflow."""
+def _route(
+    ring: list[VirtualNode], loads: dict[int, int], capacities: list[int]
+) -> Iterator[tuple]:
+    """Runs of an arc's ranks, each with its shard. A shard serves its own arcs first."""
     filled = [0] * len(capacities)
     waiting = dict(sorted(loads.items()))
     for hop in count():

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 def plain_words(text: Column | str) -> Column:
     """The words of the text without ASCII punctuation, with A to Z in lower case. Null has none."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 

@@ -14,9 +14,9 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 class Workspace(Scratch):
     """A scratch folder for steps so large that each must free its shuffle files for the next."""
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-            return super().keep(rows)
+            return super().keep(rows, *partition_by)
 
 
 def stored(rows: DataFrame) -> DataFrame:

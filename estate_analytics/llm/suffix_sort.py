@@ -6,7 +6,7 @@ import numpy as np
 
 
 class SuffixArray:
-    """Byte strings in sorted ``order``, with the ``common`` prefix length of each two neighbours."""
+    """Byte strings in sorted ``order``, with the ``common`` prefix length of neighbours."""
 
     def __init__(self, strings: list[bytes]):
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))

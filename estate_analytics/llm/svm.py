@@ -25,7 +25,8 @@ class OneVersusOne:
     ) -> OneVersusOne:
         """Learn from unit vectors. ``members`` lists the rows that belong to each class."""
         classes = tuple(sorted(members))
-        planes = [_separate(vectors, members[a], members[b], cost) for a, b in combinations(classes, 2)]
+        pairs = combinations(classes, 2)
+        planes = [_separate(vectors, members[a], members[b], cost) for a, b in pairs]
         return cls(classes, np.array(planes, np.float32).reshape(-1, vectors.shape[1]))
 
     def decide(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

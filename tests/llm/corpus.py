@@ -5,7 +5,9 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+)
 SYLLABLES = {
     "en": "th er ing ed ly wh ou sh ea st on ha".split(),
     "de": "sch ein ung keit ch ge ver ü ä tz er en".split(),
@@ -19,7 +21,9 @@ CLASHING = """row key size count kept score shard slot start end words position
 
 def words(count, seed, language="en"):
     random = Random(f"{seed}/{language}")
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)]
+    return [
+        "".join(random.choices(SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)
+    ]
 
 
 def prose(count, seed, language="en"):

@@ -6,14 +6,7 @@ import pytest
 
 from estate_analytics.llm.decontamination import mark_contamination
 from tests.helpers import frame_of
-from tests.llm.corpus import (
-    assert_other_columns_survive,
-    documents_of,
-    numbered,
-    odd_rows,
-    prose,
-    words,
-)
+from tests.llm.corpus import assert_other_columns_survive, documents_of, numbered, odd_rows, words
 
 LONG = words(30, "item")
 ITEMS = [

@@ -55,7 +55,9 @@ def test_the_sample_notices_equal_a_plain_search(spark, data_root):
     folder = str(data_root / "sf0.01")
     expected = [(row["doc_id"], named(row["text"])) for row in sample_rows(folder)]
     assert any(names for _, names in expected)
-    assert_same_rows(rows_of(queries.license_notices(spark, folder), "doc_id", "licenses"), expected)
+    assert_same_rows(
+        rows_of(queries.license_notices(spark, folder), "doc_id", "licenses"), expected
+    )
 
 
 def test_the_bands_cover_the_least_similar_match():

@@ -29,14 +29,18 @@ def test_weights_repeat_by_code_point_and_the_excess_is_shared_again(spark, tmp_
     # B, é and then a are full at 30, 0 and 150 words. The other two divide 820 as 1 to 2.
     targets = {"B": 30, "a": 150, "b": 820 / 3, "é": 0, None: 1640 / 3}
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sum(sizes[row.source]), targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sum(sizes[row.source]), targets[row.source])
+        )
     assert [row.taken for row in sorted(report)[:3]] == [30, 75, 75]
 
 
 def test_a_source_misses_its_target_by_less_than_one_document(spark, monkeypatch):
     random = Random(0)
     counts = {"hot": 900, "rare": 60, "other": 200, "unwanted": 40}
-    sizes = {name: [int(random.lognormvariate(3, 1)) for _ in range(n)] for name, n in counts.items()}
+    sizes = {
+        name: [int(random.lognormvariate(3, 1)) for _ in range(n)] for name, n in counts.items()
+    }
     documents, weights = documents_of(spark, rows_sized(sizes)), {"hot": 3, "rare": 1, "other": 2}
     plan = plan_mix(documents, weights, share=0.8).drop("key").collect()
     by_source = defaultdict(list)
@@ -62,5 +66,6 @@ def test_odd_rows_are_given_as_often_as_planned(spark):
         planned[row.doc_id, row.source, row.size] += row.copies
     mixed = apply_mix(documents, plan).collect()
     assert len(rows) == len(odd_rows())
-    assert Counter((r.doc_id, r.source, len((r.text or "").encode().split())) for r in mixed) == planned
+    given = [(row.doc_id, row.source, len((row.text or "").encode().split())) for row in mixed]
+    assert Counter(given) == planned
     assert_other_columns_survive(mixed[0])

@@ -26,7 +26,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     copies = Counter(row.doc_id for row in written)
     assert (copies.pop(0), copies.pop(1)) == (3, 3)
     assert list(copies.values()) == [1] * 6 and max(copies) < len(clean)
-    assert [row.start for row in written] == [0, *(row.start + row.n_tokens for row in written[:-1])]
+    assert [row.start for row in written] == [
+        0, *(row.start + row.n_tokens for row in written[:-1])
+    ]
 
 
 def filtered_odd_rows(spark, tmp_path, stage):

@@ -37,19 +37,25 @@ def expected_counts(text):
 
 
 def test_counts_of_odd_rows_equal_brute_force(spark):
-    texts = ["a\na\n \n \na\r\n#<é>|", "w " * 8, "w " * 9, f"{prose(9, 1)} {prose(42, 2)} {prose(9, 1)}"]
+    texts = [
+        "a\na\n \n \na\r\n#<é>|", "w " * 8, "w " * 9, f"{prose(9, 1)} {prose(42, 2)} {prose(9, 1)}"
+    ]
     rows = odd_rows() + numbered(texts)
     judged = judge_quality(documents_of(spark, rows, clashing=True)).collect()
     assert [[row[name] for name in COUNTS] for row in judged] == [
         expected_counts(row["text"]) for row in rows
     ]
-    assert (judged[0].band_verdict, judged[0].compression_ratio, judged[0].kept) == ("empty", None, False)
+    assert (judged[0].band_verdict, judged[0].compression_ratio, judged[0].kept) == (
+        "empty", None, False
+    )
     assert (judged[-1].n_repeat_words, judged[-1].n_words, judged[-1].kept) == (18, 60, True)
     assert_other_columns_survive(judged[0], "kept", "n_words")
 
 
 def test_the_sample_keeps_its_prose(spark, sample_folder):
-    judged = {row.doc_id: row for row in queries.compression_quality(spark, sample_folder).collect()}
+    judged = {
+        row.doc_id: row for row in queries.compression_quality(spark, sample_folder).collect()
+    }
     for row in sample_rows(sample_folder):
         assert [judged[row["doc_id"]][name] for name in COUNTS] == expected_counts(row["text"])
     passing = [row.kept for row in judged.values() if not row.base_failed]

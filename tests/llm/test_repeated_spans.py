@@ -26,20 +26,26 @@ from tests.llm.corpus import (
 def expected_cuts(rows, length):
     """For each row its id, its remaining bytes and its removed ranges."""
     texts = [(row["text"] or "").encode() for row in rows]
-    times = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    times = Counter(
+        text[at : at + length] for text in texts for at in range(len(text) - length + 1)
+    )
     for row, text in zip(rows, texts):
         is_removed = bytearray(len(text))
         for at in range(len(text) - length + 1):
             if times[text[at : at + length]] > 1:
                 is_removed[at : at + length] = b"\1" * length
-        runs = [list(run) for gone, run in groupby(range(len(text)), is_removed.__getitem__) if gone]
+        runs = [
+            list(run) for gone, run in groupby(range(len(text)), is_removed.__getitem__) if gone
+        ]
         kept = bytes(byte for byte, gone in zip(text, is_removed) if not gone)
         yield row["doc_id"], kept, [(run[0], run[-1] + 1) for run in runs]
 
 
 def test_multikey_quicksort_orders_like_python():
     random = Random(0)
-    strings = [b"shared start" + bytes(random.choices(b"\0a\xff", k=n % 9)) for n in range(2000)] + [b""]
+    strings = [
+        b"shared start" + bytes(random.choices(b"\0a\xff", k=n % 9)) for n in range(2000)
+    ] + [b""]
     found, ordered = SuffixArray(strings), sorted(strings)
     assert [strings[index] for index in found.order] == ordered
     assert found.common.tolist() == [len(commonprefix(pair)) for pair in zip(ordered, ordered[1:])]
@@ -56,7 +62,9 @@ def test_cuts_of_odd_rows_equal_brute_force(spark, suffixes_per_bucket):
     rows = odd_rows() + numbered(texts)
     documents = documents_of(spark, rows, clashing=True)
     cut = remove_repeated_spans(documents, suffixes_per_bucket=suffixes_per_bucket).collect()
-    assert_same_rows([(r.doc_id, r.kept_bytes, r.removed) for r in cut], list(expected_cuts(rows, 200)))
+    assert_same_rows(
+        [(r.doc_id, r.kept_bytes, r.removed) for r in cut], list(expected_cuts(rows, 200))
+    )
     assert_other_columns_survive(cut[0], "removed")
 
 
@@ -65,7 +73,9 @@ def test_chance_repeats_across_many_boundaries(spark, length):
     random = Random(length)
     rows = numbered("".join(random.choices("a\0", k=random.randrange(90))) for _ in range(30))
     cut = remove_repeated_spans(documents_of(spark, rows), length, suffixes_per_bucket=20)
-    assert_same_rows(rows_of(cut, "doc_id", "kept_bytes", "removed"), list(expected_cuts(rows, length)))
+    assert_same_rows(
+        rows_of(cut, "doc_id", "kept_bytes", "removed"), list(expected_cuts(rows, length))
+    )
 
 
 def test_the_sample_report_equals_brute_force(spark, sample_folder):

@@ -26,8 +26,11 @@ def tagger():
 
 
 def pattern_spans(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    spans = [
+        ("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -43,7 +46,9 @@ def test_decoding_finds_the_best_of_all_paths(seed):
     random = np.random.default_rng(seed)
     for _ in range(10):
         scores, transitions = random.normal(-2, 4, (6, 2)), random.normal(0, 1.5, (3, 3))
-        best = max(product(range(3), repeat=6), key=lambda path: path_score(path, scores, transitions))
+        best = max(
+            product(range(3), repeat=6), key=lambda path: path_score(path, scores, transitions)
+        )
         assert tuple(crf.best_tags(scores, transitions)) == best
 
 
