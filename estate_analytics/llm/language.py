@@ -39,14 +39,18 @@ _LOTS = 2**40
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The machines that choose a family, and for each family those that choose its language."""
+    """The machines that choose a family, and for each family those that choose its language.
+
+    ``profiles`` has each language's mean vector, scaled to length one.
+    """
 
     families: OneVersusOne
     languages: Sequence[OneVersusOne]
+    profiles: Mapping[str, np.ndarray]
 
-    def predict(self, texts: list[bytes]) -> list[tuple[str, float, str | None]]:
-        """The language, score and family of each text."""
-        results = [(UNDETERMINED, 0.0, None)] * len(texts)
+    def predict(self, texts: list[bytes]) -> list[tuple[str, float, str | None, float]]:
+        """The language, score, family and resemblance of each text."""
+        results = [(UNDETERMINED, 0.0, None, 0.0)] * len(texts)
         decoded = [text.decode(errors="replace") for text in texts]
         readable = [row for row, text in enumerate(decoded) if any(map(str.isalpha, text))]
         # Short texts are many to a batch, and each takes a full vector.
@@ -56,14 +60,16 @@ class LanguageModel:
                 results[rows[index]] = result
         return results
 
-    def _decide(self, vectors: np.ndarray) -> Iterator[tuple[int, tuple[str, float, str]]]:
+    def _decide(self, vectors: np.ndarray) -> Iterator[tuple[int, tuple]]:
         chosen, family_margins = self.families.decide(vectors)
         for family in np.unique(chosen):
             rows, machines = np.flatnonzero(chosen == family), self.languages[family]
             winners, margins = machines.decide(vectors[rows])
             scores = np.tanh(2 * np.minimum(family_margins[rows], margins).clip(0))
             for row, winner, score in zip(rows, winners, scores.tolist(), strict=True):
-                yield row, (machines.classes[winner], score, self.families.classes[family])
+                language = machines.classes[winner]
+                resemblance = float((vectors[row] * self.profiles[language]).sum())
+                yield row, (language, score, self.families.classes[family], resemblance)
 
 
 def has_letter() -> Column:
@@ -89,24 +95,31 @@ def fit_language_model(
     vectors = np.empty((len(rows), 1 << _FEATURE_BITS), np.float32)
     family_of = {code: family for family, codes in families.items() for code in codes}
     by_family, by_language = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    sums = defaultdict(float)
     for index, (language, vector) in enumerate(rows):
         vectors[index] = np.frombuffer(vector, np.float16)
+        sums[language] += vectors[index]
         family = family_of.get(language, language)
         by_family[family].append(index)
         by_language[family][language].append(index)
     top = OneVersusOne.fit(vectors, by_family, cost)
     within = [OneVersusOne.fit(vectors, by_language[family], cost) for family in top.classes]
-    return LanguageModel(top, within)
+    profiles = {language: total / np.linalg.norm(total) for language, total in sums.items()}
+    return LanguageModel(top, within, profiles)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``lang_family`` from each text alone, with no shuffle.
+    """Add ``lang_pred``, ``score``, ``lang_family`` and ``resemblance``, with no shuffle.
 
     The score rises from 0 to 1 with the narrowest margin by which the family and the language won.
+    It is low for a foreign text and for one that mixes known languages. The resemblance, a cosine
+    with the predicted language's profile, is low only for the first.
+
     A null text, a text without letters, and any text under a model that learned no language get
-    ``und``, a score of 0 and no family. Repeated rows get equal results.
+    ``und``, zeros and no family. Only the text counts, so repeated rows get equal results.
     """
-    return annotate(documents, model.predict, "lang_pred string, score double, lang_family string")
+    fields = "lang_pred string, score double, lang_family string, resemblance double"
+    return annotate(documents, model.predict, fields)
 
 
 def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
