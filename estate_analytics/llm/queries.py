@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from estate_analytics.llm.sharding import assign_shards
 from estate_analytics.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from estate_analytics.sinks.scratch import new_shared_folder
 
+log = logging.getLogger(__name__)
+
 TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 16
@@ -44,6 +48,7 @@ def export_tokens(documents: DataFrame, output: str | None = None) -> DataFrame:
     spark = documents.sparkSession
     output = output or new_shared_folder(spark, "tokens")
     write_token_files(documents, output, tokenizer_file(TOKENIZER), end_id=END_OF_DOCUMENT)
+    log.info("wrote token files to %s", output)
     return read_token_files(spark, output).select(
         "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )

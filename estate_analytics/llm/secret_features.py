@@ -73,8 +73,8 @@ def tokenize(texts: list[bytes]) -> Tokens:
     kinds = _file_kinds(texts, text[is_real], gap_after[is_real])[text]
 
     values = _feature_values(data, start, end, classes, gap_after, kinds)
-    hashed = [(value << 4 | n) * _SCATTER >> 64 - FEATURE_BITS for n, value in enumerate(values)]
-    features = np.array(hashed, np.int32)
+    hashed = ((value << 4 | n) * _SCATTER >> 64 - FEATURE_BITS for n, value in enumerate(values))
+    features = np.array([feature.astype(np.int32) for feature in hashed])
     return Tokens(np.where(is_real, text, -1), start - origin, end - origin, features)
 
 
