@@ -1,6 +1,6 @@
 """A tokenized corpus as flat binary files that a trainer can map into memory.
 
-The corpus is a sequence of parts in ascending ``doc_id`` order. A part is three little-endian files:
+The corpus is a sequence of parts in ascending ``doc_id`` order, each of three little-endian files:
 
 - ``.tokens``: the ids of its documents end to end, unsigned, 16 bits wide if they fit and else 32
 - ``.offsets``: unsigned 64-bit positions in ``.tokens``, one per document and one for the end
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.frames import slices
 from estate_analytics.llm.storage import Workspace
-from estate_analytics.llm.tokenizing import encode, load_tokenizer
+from estate_analytics.llm.tokenizing import Encoder
 from estate_analytics.operators.running_totals import with_total_before
 from estate_analytics.sinks.filesystem import literal_path, open_path
 
@@ -54,15 +54,15 @@ class Part:
     def open(cls, folder_uri: str, name: str, token_bytes: int) -> Part:
         """Map the files into memory. From a store that cannot be mapped, they are read instead."""
         filesystem, folder = FileSystem.from_uri(folder_uri)
-        opener = pa.memory_map if isinstance(filesystem, LocalFileSystem) else filesystem.open_input_file
+        is_mounted = isinstance(filesystem, LocalFileSystem)
+        opener = pa.memory_map if is_mounted else filesystem.open_input_file
 
         def array(suffix: str, dtype: np.dtype | str) -> np.ndarray:
             with opener(f"{folder}/{name}.{suffix}") as file:
                 return np.frombuffer(file.read_buffer(), dtype)
 
-        return cls(
-            array("tokens", f"<u{token_bytes}"), array("offsets", _OFFSET), array("documents", _DOCUMENT)
-        )
+        tokens = array("tokens", f"<u{token_bytes}")
+        return cls(tokens, array("offsets", _OFFSET), array("documents", _DOCUMENT))
 
 
 def tokenizer_file(name: str) -> Path:
@@ -81,7 +81,7 @@ def write_token_files(
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    largest_id = max(end_id, *load_tokenizer(definition).get_vocab().values())
+    largest_id = max(end_id, Encoder(definition).largest_id)
     write_part = partial(
         _write_part,
         folder_uri=_as_uri(spark, folder),
@@ -98,9 +98,8 @@ def write_token_files(
     )
     with Workspace(spark) as workspace:
         parts = workspace.keep(ordered.mapInArrow(write_part, _PART_FIELDS))
-        manifest = with_total_before(
-            parts, "base", F.col("n_tokens"), keys=[], order_by=["part"], block=F.shiftright("part", 10)
-        )
+        size, block = F.col("n_tokens"), F.shiftright("part", 10)
+        manifest = with_total_before(parts, "base", size, keys=[], order_by=["part"], block=block)
         manifest.write.parquet(f"{folder}/manifest")
 
 
@@ -132,7 +131,7 @@ def _write_part(
         return
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = load_tokenizer(definition.value)
+    encoder = Encoder(definition.value)
     number = TaskContext.get().partitionId()
     name = f"{number:06d}-{uuid.uuid4().hex}"
     filesystem, folder = FileSystem.from_uri(folder_uri)
@@ -145,7 +144,7 @@ def _write_part(
     ):
         offsets.write(np.zeros(1, _OFFSET))
         for piece in chain([first], pieces):
-            ids, ends = encode(tokenizer, piece["text"])
+            ids, ends = encoder.encode(piece["text"])
             tokens.write(np.insert(ids.astype(f"<u{token_bytes}"), ends, end_id))
             offsets.write((n_tokens + ends + np.arange(1, len(piece) + 1)).astype(_OFFSET))
             documents.write(_document_records(piece["doc_id"]))

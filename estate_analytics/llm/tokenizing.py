@@ -7,67 +7,100 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from estate_analytics.llm.frames import slices
 
 _BYTES_PER_CALL = 1 << 16
-
-
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer that the JSON text defines, set never to cut or pad a text."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and where each text ends. No special ids are added.
-
-    Where the tokenizer allows it, texts are cut between words and each distinct word is encoded
-    once. The ids are the same as for the whole texts.
-    """
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _never_merges_words(tokenizer):
-        is_cut[2:-1] = _is_space_after_word(np.frombuffer(data, np.uint8))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    pieces = pieces.dictionary_encode()
-    encoded = _encode_each(tokenizer, pieces.dictionary).take(pieces.indices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
-
-
-def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> pa.LargeListArray:
-    ids, lengths = [np.zeros(0, np.uint32)], [0]
-    for part in slices(pieces, _BYTES_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(pieces[part].to_pylist(), add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        lengths.extend(map(len, lists))
-        ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-    return pa.LargeListArray.from_arrays(np.cumsum(lengths), np.concatenate(ids))
-
-
-def _never_merges_words(tokenizer: Tokenizer) -> bool:
-    """Whether a space that follows a visible character always starts a new token."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+_WORDS_PER_LINE = 256
+
+
+class Encoder:
+    """The tokenizer that a JSON text defines, set never to cut or pad a text or add special ids."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._by_words = _spells_words_apart(self._tokenizer, vocabulary)
+        # A byte-level vocabulary spells each byte as one character, except in added tokens.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[token_id] = len(token.content.encode())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text ends.
+
+        Where the tokenizer allows it, texts are cut between words and each distinct word is encoded
+        once. The ids are the same as for the whole texts.
+        """
+        if not self._by_words:
+            return self._encode_each(texts)
+        data, bounds = _end_to_end(texts)
+        is_cut = _is_word_break(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _cut_up(data, cuts).dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Each call has a high fixed cost, so words go in lines and are told apart by length."""
+        data, bounds = _end_to_end(words)
+        starts_line = ~_is_word_break(data)[bounds]
+        starts_line[::_WORDS_PER_LINE] = True
+        ids, _ = self._encode_each(_cut_up(data, bounds[starts_line]))
+        firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for part in slices(texts, _BYTES_PER_CALL):
+            batch = texts[part].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            lengths.extend(map(len, lists))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+        return np.concatenate(ids), np.cumsum(lengths)
+
+
+def _spells_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
+    """Whether tokens spell out the text's bytes, and a space after a word always starts one."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
-def _is_space_after_word(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third: is it a space after visible ASCII or U+00C0 to U+07FF?"""
-    lead, last = data[:-2], data[1:-1]
+def _end_to_end(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all texts without a copy, and each text's start followed by the last end."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut_up(data: pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+
+
+def _is_word_break(data: pa.Buffer) -> np.ndarray:
+    """For each byte, and the end: is it a space after visible ASCII or after U+00C0 to U+07FF?"""
+    values = np.frombuffer(data, np.uint8)
+    lead, last = values[:-2], values[1:-1]
     is_visible = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
-    return is_visible & (data[2:] == 0x20)
+    is_break = np.zeros(len(values) + 1, bool)
+    is_break[2:-1] = is_visible & (values[2:] == 0x20)
+    return is_break
