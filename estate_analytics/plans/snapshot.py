@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import DEMAND_STORE, LISTING_STORE, Entity
@@ -41,13 +42,14 @@ def save_tables(
     read only once, and a change made there in the meantime cannot fail the reconciliation.
     """
 
-    def reconciled_draft(entity: Entity) -> tuple[Version, Row]:
+    def reconciled_draft(entity: Entity) -> tuple[Version, dict]:
         table, seen = warehouse.table(entity.name), Observation()
         draft = table.draft(originals[entity].observe(seen, *_figures(entity)), table.next_number())
-        figures = table.read_versions([draft], entity.schema).agg(*_figures(entity)).first()
-        if figures.asDict() != seen.get:
-            raise CopyMismatch(f"{entity.name}: read {seen.get}, but wrote {figures.asDict()}")
-        return draft, Row(table_name=entity.name, **figures.asDict())
+        copy = table.read_versions([draft], entity.schema)
+        figures = copy.agg(*_figures(entity)).first().asDict()
+        if figures != seen.get:
+            raise CopyMismatch(f"{entity.name}: read {seen.get}, but the copy has {figures}")
+        return draft, {"table_name": entity.name, **figures}
 
     originals = {entity: read_table(spark, source, entity) for entity in entities}
     copies = in_parallel(spark, [partial(reconciled_draft, entity) for entity in entities])
@@ -55,8 +57,8 @@ def save_tables(
         table = warehouse.table(entity.name)
         table.commit(draft)
         register_views({entity.view_name: table.read(entity.schema)})
-    report = spark.createDataFrame([figures for _, figures in copies], _REPORT_COLUMNS)
-    return warehouse.replace("snapshot_report", report.coalesce(1))
+    report = pa.Table.from_pylist([figures for _, figures in copies])
+    return warehouse.replace("snapshot_report", spark.createDataFrame(report, _REPORT_COLUMNS))
 
 
 def _figures(entity: Entity) -> list[Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from estate_analytics.entities import FLAG, ID, schema_of
+from estate_analytics.operators.joins import join_null_safe
 from estate_analytics.operators.picking import latest_per_key
 from estate_analytics.operators.ranges import near_any
 from estate_analytics.sinks.warehouse import VERSION, Table, Version
@@ -47,9 +48,13 @@ class KeyedTable:
         self.table.append(self._sorted(rows), number, self._merged)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Where the last write wins, small changes spare the table a shuffle."""
         versions = self.table.current_versions()
-        return self._current(self._stored(versions), versions)
+        if self.precedence or len(versions) < 2:
+            return self._current(self._stored(versions), versions)
+        oldest, changes = self._stored(versions[:1]), self._stored(versions[1:])
+        unchanged = join_null_safe(oldest, changes.select(*self.keys), self.keys, "left_anti")
+        return _alive(unchanged.unionByName(self._winners(changes))).select(*self.columns)
 
     def read_touched(self, batch: DataFrame, key: str, places: Column | None = None) -> DataFrame:
         """The current rows that share ``key`` with the batch, as far as they lie at its places.

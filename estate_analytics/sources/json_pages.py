@@ -38,7 +38,7 @@ def parse_pages(
     if "_id" in element.names:
         # As text, an object could not be told from a string that spells one. So that gets a prefix.
         quoted = F.regexp_replace(quoted, r'"_id"\s*+:\s*+"(?=[\s{\\])', "$0text:")
-    # It also forgives a lone object and text after the array. So the body is parsed as the first
+    # from_json forgives a lone object and text after the array. So the body is parsed as the first
     # of two arrays, and is sound only if the second, which holds its checksum, comes next.
     seal, checksum = element.names[0], F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), quoted, F.lit(f',[{{"{seal}":"'), checksum, F.lit('"}]]'))
