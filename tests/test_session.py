@@ -30,8 +30,8 @@ def test_parallel_actions_keep_their_order_and_the_callers_job_properties(spark)
         context.setLocalProperty("owner", None)
 
 
-@pytest.mark.parametrize(("split", "is_shuffled"), [("4m", False), ("16k", True), ("1k", False)])
-def test_only_a_middling_landing_table_is_shared_out(spark, sample_folder, split, is_shuffled):
+@pytest.mark.parametrize("split_size", ["1k", "16k", "1g"])
+def test_a_landing_table_is_never_shuffled(spark, sample_folder, split_size):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", split)
-    assert ("Exchange" in plan_of(read_landed(session, sample_folder, "csv"))) == is_shuffled
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert "Exchange" not in plan_of(read_landed(session, sample_folder, "csv"))
