@@ -44,9 +44,27 @@ class MinHashScheme:
         """A bitmap in which every MinHash sample flips one bit, so that shared samples cancel."""
         bits = 64 * self.sketch_words
         chosen = (_samples(shingles, *self._sketch_functions) >> 32) * bits >> 32
-        return np.packbits(np.bincount(chosen.view(np.int64), minlength=bits) & 1).view(np.int64)
+        return np.packbits(np.bincount(chosen.view(np.int64), minlength=bits) & 1).view(np.uint64)
+
+    def outline(self, shingles: np.ndarray) -> np.ndarray:
+        """The size of a set, followed by its odd sketch."""
+        return np.insert(self.odd_sketch(shingles), 0, len(shingles))
+
+    def may_be_similar(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For outlines along the last axis: whether their sizes and sketches allow a link."""
+        sizes = first[..., 0], second[..., 0]
+        sizes_fit = 100 * np.minimum(*sizes) >= self.min_percent * np.maximum(*sizes)
+        distance = np.bitwise_count(first[..., 1:] ^ second[..., 1:]).sum(axis=-1)
+        return sizes_fit & (distance <= self.max_sketch_distance)
+
+    def are_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """Whether a full set is a near duplicate of each of the others. None may be empty."""
+        sizes, theirs = np.array([len(other) for other in others]), np.concatenate(others)
+        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return 100 * shared >= self.min_percent * (len(own) + sizes - shared)
 
-    @property
+    @cached_property
     def max_sketch_distance(self) -> int:
         """The most bits in which the sketches of two near duplicates can plausibly differ."""
         bits, similarity = 64 * self.sketch_words, self.min_percent / 100
@@ -67,7 +85,7 @@ class MinHashScheme:
 
 
 def _hash_functions(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each sample, an odd multiplier that orders the shingles and one that scatters the least."""
+    """For each sample, an odd multiplier to order the shingles, and one to scatter the least."""
     ordering, scattering = np.random.PCG64(seed).random_raw((2, count)) | 1
     return ordering.astype(np.uint32), scattering
 

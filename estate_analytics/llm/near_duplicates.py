@@ -9,12 +9,12 @@ only the full sets make a link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -22,14 +22,16 @@ from estate_analytics.llm.components import lowest_reachable
 from estate_analytics.llm.frames import annotate, packed, unpacked
 from estate_analytics.llm.minhash import MinHashScheme
 from estate_analytics.llm.storage import Workspace, stored
+from estate_analytics.llm.tiles import links_between_groups
 from estate_analytics.operators.joins import lookup
 
-_TILE_SIDE = 1_000
 _SIGNATURE_FIELDS = "n_shingles long, digest binary, buckets array<long>"
-_SET_FIELDS = "size long, sketch array<long>, shingles binary"
+_SET_FIELDS = "size long, outline binary, shingles binary"
 
 
-def group_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, scheme: MinHashScheme = MinHashScheme()
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Two documents are linked if their sets of word shingles, with A to Z in lower case, have the
@@ -52,7 +54,9 @@ def group_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashS
         )
 
 
-def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, scheme: MinHashScheme = MinHashScheme()
+) -> DataFrame:
     """One unchanged row for each group, even if its id is repeated, and all rows without an id."""
     dropped = group_near_duplicates(documents, scheme).where(~F.col("kept")).select("doc_id")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
@@ -71,7 +75,9 @@ def _link(
     linkable = signatures.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     originals = workspace.keep(
         linkable.groupBy("digest").agg(
-            F.min("node").alias("node"), F.first("buckets").alias("buckets"), F.count("*").alias("rows")
+            F.min("node").alias("node"),
+            F.first("buckets").alias("buckets"),
+            F.count("*").alias("rows"),
         )
     )
     copied = originals.where(F.col("rows") > 1).select("digest", F.col("node").alias("parent"))
@@ -80,18 +86,24 @@ def _link(
     members = workspace.keep(_shared_buckets(originals))
     involved = texts.join(members.select("node").distinct(), "node", "left_semi")
     sets = workspace.keep(annotate(involved, partial(_sets, scheme), _SET_FIELDS).drop("text"))
-    sketches = sets.select("node", F.struct("size", "sketch").alias("outline"))
+    sets = sets.where(F.col("size") > 0)
 
     spokes = workspace.keep(_edges(members).distinct())
-    screened = _with_both_ends(spokes, sketches).where(_may_be_similar(scheme))
-    links = _confirmed(workspace.keep(_edges(screened)), sets, scheme)
+    outlines, full_sets = sets.select("node", "outline"), sets.select("node", "shingles")
+    screened = workspace.keep(_passing(spokes, outlines, scheme.may_be_similar))
+    links = _passing(screened, full_sets, lambda own, other: scheme.are_similar(own, [other])[0])
     lowest = lowest_reachable(copies.unionByName(links), workspace)
 
-    rivals = workspace.keep(_undecided(members, lowest, workspace).join(sketches, "node"))
-    candidates = workspace.keep(_across_groups(rivals, scheme))
-    if candidates.isEmpty():
-        return lowest
-    return lowest_reachable(lowest.unionByName(_confirmed(candidates, sets, scheme)), workspace)
+    # The lowest of a bucket has already met all its other members.
+    others = workspace.keep(
+        members.where(F.col("node") != F.col("parent"))
+        .drop("parent")
+        .join(sets.select("node", "size"), "node")
+        .join(lowest, "node", "left")
+        .select("bucket", "node", "size", F.coalesce("parent", "node").alias("group"))
+    )
+    further = links_between_groups(others, sets, scheme, workspace)
+    return lowest if further.isEmpty() else lowest_reachable(lowest.unionByName(further), workspace)
 
 
 def _edges(rows: DataFrame) -> DataFrame:
@@ -111,94 +123,19 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return lookup(entries, shared.drop("size"), ["bucket"], row_id="node")
 
 
-def _undecided(members: DataFrame, lowest: DataFrame, workspace: Workspace) -> DataFrame:
-    """The members, but for the lowest, of buckets in which they belong to several groups."""
-    grouped = workspace.keep(
-        members.where(F.col("node") != F.col("parent"))
-        .drop("parent")
-        .join(lowest, "node", "left")
-        .select("bucket", "node", F.coalesce("parent", "node").alias("group"))
-    )
-    size, largest = F.sum("count"), F.max(F.struct("count", "group"))
-    mixed = (
-        grouped.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            largest["group"].alias("main_group"),
-            F.ceil((size - largest["count"]) / _TILE_SIDE).alias("tile_rows"),
-            F.ceil(size / _TILE_SIDE).alias("tile_columns"),
-        )
-        .where(F.col("tile_rows") > 0)
-    )
-    return lookup(grouped, mixed, ["bucket"], row_id="node")
-
-
-def _across_groups(rivals: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The pairs from different groups of a bucket that pass the sketch test.
-
-    Members outside the bucket's main group are the rows of a grid of tiles, and all members its
-    columns. The main group, however large, is thus never compared with itself.
-    """
-
-    def own(tiles: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(tiles))
-
-    def every(tiles: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
-
-    is_main = F.col("group") == F.col("main_group")
-    rows = rivals.where(~is_main).select(
-        "bucket",
-        own("tile_rows").alias("row"),
-        every("tile_columns").alias("column"),
-        "node",
-        F.col("group").alias("node_group"),
-        F.col("outline").alias("of_node"),
-    )
-    columns = rivals.select(
-        "bucket",
-        every("tile_rows").alias("row"),
-        own("tile_columns").alias("column"),
-        F.col("node").alias("parent"),
-        "group",
-        "main_group",
-        F.col("outline").alias("of_parent"),
-    )
-    met_once = is_main | (F.col("group") < F.col("node_group"))
-    tiles = rows.join(columns, ["bucket", "row", "column"])
-    return _edges(tiles.where(met_once & _may_be_similar(scheme))).distinct()
-
-
-def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_node`` and ``of_parent`` from a table of a node and one value."""
-    half = lookup(pairs, values.toDF("node", "of_node"), ["node"], row_id="parent")
-    return lookup(half, values.toDF("parent", "of_parent"), ["parent"], row_id="node", keys_like=pairs)
-
-
-def _may_be_similar(scheme: MinHashScheme) -> Column:
-    """Whether the sizes of both ends, and the bits in which their sketches differ, allow a link."""
-    a, b = F.col("of_node"), F.col("of_parent")
-    sizes_fit = 100 * F.least(a.size, b.size) >= scheme.min_percent * F.greatest(a.size, b.size)
-    words = range(scheme.sketch_words)
-    distance = sum(F.bit_count(a.sketch[word].bitwiseXOR(b.sketch[word])) for word in words)
-    return sizes_fit & (distance <= scheme.max_sketch_distance)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-
-    def is_similar(first: pa.Scalar, second: pa.Scalar) -> bool:
-        a, b = (np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in (first, second))
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= scheme.min_percent * (len(a) + len(b) - shared)
+def _passing(
+    pairs: DataFrame, values: DataFrame, test: Callable[[np.ndarray, np.ndarray], bool]
+) -> DataFrame:
+    """The pairs that pass the test on the arrays that ``values`` holds for their two ends."""
 
     @F.arrow_udf("boolean")
-    def are_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(is_similar, firsts, seconds), pa.bool_())
+    def passes(*ends: pa.Array) -> pa.Array:
+        arrays = ([np.frombuffer(value.as_buffer(), np.uint64) for value in end] for end in ends)
+        return pa.array(map(test, *arrays), pa.bool_())
 
-    filled = sets.where(F.col("size") > 0).select("node", "shingles")
-    return _edges(_with_both_ends(pairs, filled).where(are_similar("of_node", "of_parent")))
+    half = lookup(pairs, values.toDF("node", "first"), ["node"], row_id="parent")
+    both = lookup(half, values.toDF("parent", "second"), ["parent"], row_id="node", keys_like=pairs)
+    return both.where(passes("first", "second")).select("node", "parent")
 
 
 def _signatures(scheme: MinHashScheme, texts: list[bytes]) -> Iterator[tuple]:
@@ -208,4 +145,4 @@ def _signatures(scheme: MinHashScheme, texts: list[bytes]) -> Iterator[tuple]:
 
 def _sets(scheme: MinHashScheme, texts: list[bytes]) -> Iterator[tuple]:
     for shingles in map(scheme.shingles, texts):
-        yield len(shingles), scheme.odd_sketch(shingles), shingles.tobytes()
+        yield len(shingles), scheme.outline(shingles).tobytes(), shingles.tobytes()

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from estate_analytics.llm import tiles
 from estate_analytics.llm.components import lowest_reachable
 from estate_analytics.llm.minhash import MinHashScheme
 from estate_analytics.llm.near_duplicates import group_near_duplicates
@@ -48,15 +49,25 @@ def test_groups_of_odd_and_borderline_rows_equal_brute_force(spark):
 
 
 def test_links_that_bypass_the_lowest_of_a_bucket_are_found_in_tiles(spark, monkeypatch):
-    monkeypatch.setattr("estate_analytics.llm.near_duplicates._TILE_SIDE", 4)
+    monkeypatch.setattr(tiles, "SIDE_WEIGHT", 8_000)
     shared = prose(300, "shared")
     variants = [f"{shared} {prose(70, seed)}" for seed in range(12)]
     texts = [f"{shared} {prose(80, 'lowest')}", *variants, *(f"{text} end" for text in variants)]
+    loners = [f"{shared} {prose(150, -seed)}" for seed in range(1, 13)]
+    texts += loners
     one_band = MinHashScheme(bands=1, rows_per_band=1)
     keys = [one_band.band_keys(one_band.shingles(text.encode()))[0] for text in texts]
     assert max(map(keys.count, keys)) > 8
 
+    seated, seats = set(), tiles._seats
+
+    def record_seats(members, grids):
+        seated.update(node for (node,) in rows_of(seats(members, grids), "node"))
+        return seats(members, grids)
+
+    monkeypatch.setattr(tiles, "_seats", record_seats)
     groups = group_near_duplicates(documents_of(spark, numbered(texts)), one_band)
+    assert len(seated) > 8 and max(seated) < len(texts) - len(loners)
     assert_same_rows(rows_of(groups), expected_groups(numbered(texts)))
 
 
@@ -66,9 +77,8 @@ def test_odd_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones():
     def distance(shared):
         union = random.integers(2**64, size=200, dtype=np.uint64)
         own = (200 - shared) // 2
-        return np.bitwise_count(
-            (scheme.odd_sketch(union[own:]) ^ scheme.odd_sketch(union[: 200 - own])).view(np.uint64)
-        ).sum()
+        differing = scheme.odd_sketch(union[own:]) ^ scheme.odd_sketch(union[: 200 - own])
+        return np.bitwise_count(differing).sum()
 
     assert distance(200) == 0
     at_threshold = np.array([distance(150) for _ in range(300)])
@@ -83,7 +93,9 @@ def test_components_of_chains_and_stars_across_partitions(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = Random(0).sample(range(120), 120)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 600) if leaf != 500)]
-    table = frame_of(session, [(max(edge), min(edge)) for edge in edges * 2], "node long, parent long")
+    table = frame_of(
+        session, [(max(edge), min(edge)) for edge in edges * 2], "node long, parent long"
+    )
     with Workspace(session) as workspace:
         found = rows_of(lowest_reachable(table, workspace))
     assert_same_rows(found, [pair for pair in lowest_of(edges).items() if pair[0] != pair[1]])
