@@ -103,10 +103,12 @@ def _log_levels(
     direction = scale * residual
     error = residual @ direction
     good_enough = _RELATIVE_RESIDUAL**2 * error
-    # In exact arithmetic one step per quarter is enough. A NaN never counts as small.
-    for _ in range(size + ITERATION_LIMIT):
+    # One step per quarter would do in exact arithmetic, but very uneven counts take many more.
+    for _ in range(size * ITERATION_LIMIT + 1):
         if error <= good_enough:
             return levels
+        if not np.isfinite(error):
+            break
         change = direction[later] - direction[earlier]
         step = error / (pairs @ change**2)
         levels += step * direction
