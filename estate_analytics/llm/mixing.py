@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.frames import document_key, literal_table, packed, unpacked
 from estate_analytics.llm.storage import stored
-from estate_analytics.operators.blocks import even_blocks
+from estate_analytics.operators.blocks import ROWS_PER_BLOCK, even_blocks
 from estate_analytics.operators.joins import join_null_safe, lookup
 from estate_analytics.operators.running_totals import assign_keys, with_total_before
+from estate_analytics.session import shuffle_partitions
 
 # A weight for each source by name, where unnamed sources weigh nothing. Or else a sequence that is
 # dealt out again and again over the sources in code point order, with the null source last.
@@ -26,6 +27,7 @@ Weights: TypeAlias = Mapping[str | None, float] | Sequence[float]
 _WORD = r"[^\x20\x09-\x0D]+"
 # Expected copies are summed in fixed point, so that no result depends on the order of additions.
 _FRACTION_BITS = 24
+_BLOCKS_PER_PARTITION = 8
 
 
 def plan_mix(
@@ -59,7 +61,7 @@ def plan_mix(
         expected,
         keys=["source"],
         order_by=[*order, "key"],
-        block=even_blocks(lined_up, order),
+        block=even_blocks(lined_up, order, _block_size(sizes)),
     )
     start = F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**_FRACTION_BITS))
     crossed = F.shiftright(start + expected, _FRACTION_BITS) - F.shiftright(start, _FRACTION_BITS)
@@ -88,6 +90,12 @@ def _key() -> Column:
     return document_key().withField("source", F.col("source"))
 
 
+def _block_size(rows: DataFrame) -> int:
+    """Small enough that every partition gets several blocks, however the sources are sized."""
+    blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return min(ROWS_PER_BLOCK, rows.count() // blocks + 1)
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = [float(w) for w in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

@@ -8,7 +8,6 @@ import pytest
 
 from estate_analytics.llm import queries
 from estate_analytics.llm.mixing import apply_mix, plan_mix
-from estate_analytics.operators.blocks import even_blocks
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import (
     assert_other_columns_survive,
@@ -53,7 +52,7 @@ def test_a_source_misses_its_target_by_less_than_one_document(spark, monkeypatch
         assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) < max(sizes[source])
     assert by_source["unwanted"][0].target == 0
 
-    monkeypatch.setattr("estate_analytics.llm.mixing.even_blocks", lambda *a: even_blocks(*a, 50))
+    monkeypatch.setattr("estate_analytics.llm.mixing.ROWS_PER_BLOCK", 7)
     in_blocks = plan_mix(documents.repartition(7), weights, share=0.8).drop("key")
     assert_same_rows(rows_of(in_blocks), list(map(tuple, plan)))
 
