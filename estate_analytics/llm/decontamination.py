@@ -4,6 +4,9 @@ Every window of an item is a set of shingles, ordered from the rarest in the cor
 common. A document must contain all of them, so the first alone is a necessary prefix, and only that
 one is joined. The shingle's place in the window fixes where the window would have to start. Starts
 that leave no room in the document are dropped, and the others are verified word by word.
+
+Only shingles that the benchmark holds ever leave the scan of the corpus. They cover every word that
+a window can hit, so the verification needs no text either.
 """
 
 from __future__ import annotations
@@ -11,15 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.frames import let, packed, unpacked
+from estate_analytics.llm.frames import document_key, packed, unpacked
 from estate_analytics.llm.shingles import plain_words, shingle_rows, word_count
 from estate_analytics.llm.storage import Workspace, stored
+from estate_analytics.operators.blocks import count_at_or_below
 from estate_analytics.operators.joins import lookup
 
-_SHINGLE_WIDTH = 4
+# Wide enough that everyday phrases seldom match even a large benchmark.
+_SHINGLE_WIDTH = 6
+_MOST_WORDS = 2**30 - 1
 
 
-def mark_contamination(
+def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
@@ -27,52 +33,49 @@ def mark_contamination(
     min_percent: int = 5,
     max_broadcast_shingles: int = 10_000_000,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated`` to each row.
+    """For each document with a hit: its ``key``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item, or of a
-    whole shorter item. Case of A to Z and ASCII punctuation do not matter. A document with a hit is
-    contaminated once ``min_percent`` of its words are. ``item_ids`` are strings, sorted as such.
+    whole shorter item. Case of A to Z and ASCII punctuation do not matter. A document is
+    contaminated once ``min_percent`` of its words are hit. ``item_ids`` are sorted as strings.
 
     A null or empty text, in either table, has no words. An item without an id hits words but is not
-    listed, and a repeated item counts once. Every row is verified against its own text, so ids may
-    be null or repeated. The benchmark's shingle hashes are broadcast if they are few enough, and
-    else met in a shuffle.
+    listed, and a repeated item counts once. Every row is judged by its own text, so ids may be null
+    or repeated. The benchmark's shingle hashes are broadcast if they are few enough, and else met
+    in a shuffle.
     """
-    marked = _marked(documents, benchmark, window, min_percent, max_broadcast_shingles)
-    return unpacked(marked, **{name: F.col(name) for name in marked.columns[1:]})
-
-
-def drop_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    window: int = 13,
-    min_percent: int = 5,
-    max_broadcast_shingles: int = 10_000_000,
-) -> DataFrame:
-    """The rows, unchanged, that ``mark_contamination`` does not find contaminated."""
-    marked = _marked(documents, benchmark, window, min_percent, max_broadcast_shingles)
-    return unpacked(marked.where(~F.col("contaminated")))
-
-
-def _marked(
-    documents: DataFrame, benchmark: DataFrame, window: int, min_percent: int, max_broadcast: int
-) -> DataFrame:
-    # Rows that share a key only share their candidates, so a short hash will do.
-    keyed = packed(documents, key=F.xxhash64("doc_id", "text"))
     with Workspace(documents.sparkSession) as workspace:
         windows = workspace.keep(_windows(benchmark, window))
-        candidates = stored(_candidates(keyed, windows, max_broadcast, workspace))
+        width = F.least(F.size("words"), F.lit(_SHINGLE_WIDTH))
+        widths = sorted(windows.agg(F.collect_set(width)).first()[0]) or [_SHINGLE_WIDTH]
+        members = shingle_rows(windows, widths).where(F.col("width") == width)
+        vocabulary = workspace.keep(members.select("shingle").distinct())
+        if vocabulary.count() <= max_broadcast_shingles:
+            vocabulary = F.broadcast(vocabulary)
+
+        occurrences = workspace.keep(_occurrences(documents, vocabulary, widths))
+        prefixes = workspace.keep(_prefixes(members, occurrences.groupBy("shingle").count()))
+        hits = _verified(_candidates(occurrences, prefixes), occurrences)
+        is_tainted = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
+        return stored(hits.select("key", "n_hit", "item_ids", is_tainted.alias("contaminated")))
+
+
+def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """Add ``n_words`` and the findings of ``find_contamination`` to each row, even without hits."""
+    keyed = packed(documents, key=document_key(), n_words=word_count("text"))
+    return unpacked(
+        keyed.join(find_contamination(documents, benchmark, **options), "key", "left"),
+        n_words=F.col("n_words"),
+        n_hit=F.coalesce("n_hit", F.lit(0)),
+        item_ids=F.coalesce("item_ids", F.array()),
+        contaminated=F.coalesce("contaminated", F.lit(False)),
+    )
 
-    found = keyed.join(candidates, "key", "left").select("row", _verified().alias("hits"))
-    places = F.transform("hits", lambda h: F.sequence(h.start, h.start + F.size(h.words) - 1))
-    n_hit = F.col("n_hit")
-    return found.select(
-        "row",
-        word_count("row.text").alias("n_words"),
-        F.size(F.array_distinct(F.flatten(places))).cast("long").alias("n_hit"),
-        F.sort_array(F.array_distinct(F.flatten("hits.item_ids"))).alias("item_ids"),
-    ).withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words")))
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """The rows, unchanged, that ``find_contamination`` does not find contaminated."""
+    tainted = find_contamination(documents, benchmark, **options).where("contaminated")
+    return unpacked(packed(documents, key=document_key()).join(tainted, "key", "left_anti"))
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -87,29 +90,14 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _candidates(
-    keyed: DataFrame, windows: DataFrame, max_broadcast: int, workspace: Workspace
-) -> DataFrame:
-    """For each document ``key``, the windows that may occur in it, each with its ``start``."""
-    width = F.least(F.size("words"), F.lit(_SHINGLE_WIDTH))
-    widths = sorted(windows.agg(F.collect_set(width)).first()[0]) or [_SHINGLE_WIDTH]
-    members = shingle_rows(windows, widths).where(F.col("width") == width)
-    vocabulary = workspace.keep(members.select("shingle").distinct())
-    if vocabulary.count() <= max_broadcast:
-        vocabulary = F.broadcast(vocabulary)
-    occurrences = workspace.keep(
-        shingle_rows(keyed.select("key", plain_words("row.text").alias("words")), widths)
-        .select("shingle", "key", "position", F.size("words").alias("n_words"))
-        .join(vocabulary, "shingle", "left_semi")
-    )
-
-    prefixes = workspace.keep(_prefixes(members, occurrences.groupBy("shingle").count()))
-    start = F.col("position") - F.col("offset")
+def _occurrences(documents: DataFrame, vocabulary: DataFrame, widths: list[int]) -> DataFrame:
+    """Every ``position`` where a document has a ``shingle`` of the vocabulary, with its words."""
+    texts = documents.select(document_key().alias("key"), plain_words("text").alias("words"))
+    phrase = F.slice("words", F.col("position") + 1, F.col("width")).alias("phrase")
     return (
-        lookup(occurrences, prefixes, ["shingle"], row_id="key")
-        .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
-        .groupBy("key")
-        .agg(F.collect_set(F.struct(start.alias("start"), "words", "item_ids")).alias("candidates"))
+        shingle_rows(texts, widths)
+        .select("shingle", "key", "position", phrase, F.size("words").cast("long").alias("n_words"))
+        .join(vocabulary, "shingle", "left_semi")
     )
 
 
@@ -125,14 +113,42 @@ def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
-def _verified() -> Column:
-    """The candidates whose words stand in the document exactly where they were expected."""
+def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """For each document, the windows that may occur in it, each with its ``start``."""
+    start = F.col("position") - F.col("offset")
+    return (
+        lookup(occurrences.drop("phrase"), prefixes, ["shingle"], row_id="key")
+        .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
+        .groupBy("key", "n_words")
+        .agg(F.collect_set(F.struct(start.alias("start"), "words", "item_ids")).alias("candidates"))
+    )
+
+
+def _verified(candidates: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """``n_hit`` and ``item_ids`` of the documents in which a candidate stands word for word."""
+    place = (F.col("position") + F.col("step")).alias("place")
+    known = F.sort_array(F.collect_set(F.struct(place, "word")))
+    known_words = (
+        occurrences.select("key", "position", F.posexplode("phrase").alias("step", "word"))
+        .groupBy("key")
+        .agg(known["place"].alias("places"), known["word"].alias("known"))
+    )
 
-    def occurs(candidate: Column, words: Column) -> Column:
-        return F.slice(words, candidate.start + 1, F.size(candidate.words)) == candidate.words
+    def places_of(candidate: Column) -> Column:
+        return F.sequence(candidate.start, candidate.start + F.size(candidate.words) - 1)
 
-    def occurring(words: Column) -> Column:
-        return F.filter("candidates", lambda candidate: occurs(candidate, words))
+    def occurs(candidate: Column) -> Column:
+        first = count_at_or_below(F.col("places"), _MOST_WORDS, candidate.start - 1) + 1
+        places, words = (F.slice(of, first, F.size(candidate.words)) for of in ("places", "known"))
+        return (places == places_of(candidate)) & (words == candidate.words)
 
-    hits = let(plain_words("row.text"), occurring)
-    return F.when(F.col("candidates").isNotNull(), hits).otherwise(F.array())
+    n_hit = F.size(F.array_distinct(F.flatten(F.transform("hits", places_of))))
+    item_ids = F.sort_array(F.array_distinct(F.flatten("hits.item_ids")))
+    # Behind a generator, the filter on the hits cannot make Spark work them out twice.
+    hits = F.explode(F.array(F.filter("candidates", occurs))).alias("hits")
+    return (
+        candidates.join(known_words, "key")
+        .select("key", "n_words", hits)
+        .where(F.size("hits") > 0)
+        .withColumns({"n_hit": n_hit.cast("long"), "item_ids": item_ids})
+    )

@@ -40,11 +40,6 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     )
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row even if a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], fields: str) -> DataFrame:
     """A small table that lives in the plan, so that reading it starts no Python worker."""
     schema = StructType.fromDDL(fields)

@@ -55,3 +55,12 @@ def test_native_reports_run_no_python_and_pair_nothing(spark, sample_folder, mon
     monkeypatch.setattr(Workspace, "keep", keep_and_record)
     plans.append(plan_of(report(spark, sample_folder)))
     assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize("report", [queries.benchmark_overlap, queries.license_notices])
+def test_searches_shuffle_no_text(spark, sample_folder, capsys, report):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    report(session, sample_folder).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not re.findall(r"\b(text|row)#", "".join(shuffled))
