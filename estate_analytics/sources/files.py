@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from estate_analytics.entities import LANDED_FILES, TEXT, Entity, schema_of
 from estate_analytics.functions.calendar import utc_time
@@ -34,8 +36,12 @@ def read_documents(
 
     Missing and malformed fields become null. Text that is not JSON fails the read.
     """
-    schema = object_type(entity.columns)
+    # Read as text, an object id could not be told from a string that spells one.
+    names = object_type(entity.columns).names
+    schema = schema_of({name: VariantType() if name == "_id" else TEXT for name in names})
     objects = spark.read.json(path, schema, multiLine=multiline, mode="FAILFAST")
+    if "_id" in names:
+        objects = objects.withColumn("_id", F.to_json("_id"))
     texts = [field_text(name).alias(name) for name in entity.columns]
     return conform(objects.select(F.struct("*").alias("object")).select(*texts), entity)
 

@@ -176,6 +176,13 @@ def test_document_arrays_are_read_without_ids(spark, tmp_path):
     ]
 
 
+def test_only_an_object_gives_a_document_its_id(spark, tmp_path):
+    ids = ['{"$oid": "ab"}', r'"{\"$oid\": \"cd\"}"', '"ef"', "7", "null"]
+    (tmp_path / "d.json").write_text("\n".join(f'{{"_id": {value}}}' for value in ids))
+    history = read_documents(spark, str(tmp_path), entities.PRICE_HISTORY)
+    assert rows_of(history, "mongo_id") == [("ab",), *[(None,)] * 4]
+
+
 def test_a_landing_folder_numbers_its_files_by_arrival(spark, tmp_path):
     for name, seconds in {"dump/property_reviews/a.json": 120, "csv/customers/z é.csv": 60}.items():
         file = tmp_path / name
