@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import lookup
+from estate_analytics.operators.joins import counted_hot_keys, lookup
 from estate_analytics.sinks.scratch import Scratch
 
 _STEPS_BETWEEN_CHECKS = 7
@@ -29,10 +29,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     for seed in count():
         own, others = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other")
         lowest = F.when(F.min(others) < own, F.min_by("other", others)).otherwise(F.col("node"))
-        neighbours = edges.select(F.inline(both_ways))
-        merge = scratch.keep(neighbours.groupBy("node").agg(lowest.alias("label")))
-        merges.append(merge)
-        edges = scratch.keep(_contract(edges, merge))
+        neighbours = edges.select(F.inline(both_ways)).groupBy("node")
+        nodes = scratch.keep(neighbours.agg(lowest.alias("label"), F.count("*").alias("degree")))
+        merges.append(nodes.drop("degree"))
+        hubs = counted_hot_keys(nodes, ["node"], "degree")
+        edges = scratch.keep(_contract(edges, merges[-1], hubs))
         if edges.isEmpty():
             break
 
@@ -43,12 +44,12 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, hubs: list[int]) -> DataFrame:
     """The edges between the merged nodes, each once."""
     ends = ["label_a", "label_b"]
-    half_done = lookup(edges, merge.toDF("a", "label_a"), ["a"], row_id="b")
+    half_done = lookup(edges, merge.toDF("a", "label_a"), ["a"], row_id="b", hot=hubs)
     return (
-        lookup(half_done, merge.toDF("b", "label_b"), ["b"], row_id="a", keys_like=edges)
+        lookup(half_done, merge.toDF("b", "label_b"), ["b"], row_id="a", hot=hubs)
         .where(F.col("label_a") != F.col("label_b"))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
@@ -122,8 +123,9 @@ def _pass_on(scores: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     """One step. The null node also spreads the part of all scores that is damped away."""
     origin, score = F.col("origin"), F.col("score")
     given = damping * score + F.when(origin.isNull(), 1 - damping).otherwise(0.0)
+    of_origin = scores.select(F.col("node").alias("origin"), score)
     return (
-        links.join(scores, origin.eqNullSafe(F.col("node")))
+        lookup(links, of_origin, ["origin"], row_id="target", nulls_match=True)
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.sum(given * F.col("share")).alias("score"),

@@ -35,15 +35,18 @@ def lookup(
     row_id: Column | str,
     nulls_match: bool = False,
     keys_like: DataFrame | None = None,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Join many rows to a table with one row per key, by an inner, left or anti join.
 
     Unless a side is small, a sample finds the hot keys. Their rows are dealt out by ``row_id``,
     and their row of the table is copied to meet each part. The sample decides only the balance.
-    If ``rows`` is costly to compute, ``keys_like`` is sampled in its place.
+    If ``rows`` is costly to compute, ``keys_like`` is sampled in its place. A caller that already
+    has the hashes of the ``hot`` keys needs no sample.
     """
-    sampled = rows if keys_like is None else keys_like
-    hot = [] if is_broadcast_size(table) else _hot_keys(sampled, keys)
+    if hot is None:
+        sampled = rows if keys_like is None else keys_like
+        hot = [] if is_broadcast_size(table) else hot_keys(sampled, keys)
     return _salted_join(rows, table, keys, how, hot, row_id, nulls_match)
 
 
@@ -51,7 +54,7 @@ def left_join_children(
     parents: DataFrame, children: DataFrame, key: str, *, child_id: str
 ) -> DataFrame:
     """A left join in which one parent may have a large share of all children."""
-    hot = _hot_keys(children, [key])
+    hot = hot_keys(children, [key])
     if not hot:
         return parents.join(children, key, "left")
     families = _salted_join(children, parents, [key], "inner", hot, child_id, nulls_match=False)
@@ -75,7 +78,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that would each fill more than half a partition.
 
     The reports of one job share their opened tables, and so share a sample for each table and key.
@@ -93,6 +96,19 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         return _hot_keys_by_sample[identity]
 
 
+def counted_hot_keys(table: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """Like ``hot_keys``, but exact, from a table that has the ``count`` of rows for each key."""
+    if is_broadcast_size(table):
+        return []
+    parts = 2 * shuffle_partitions(table.sparkSession)
+    total, most = table.agg(F.sum(count), F.max(count)).first()
+    least = max(_LEAST_SAMPLED_ROWS / SAMPLED_SHARE, (total or 0) / parts)
+    if (most or 0) < least:
+        return []
+    hashes = table.where(F.col(count) >= least).select(F.xxhash64(*keys))
+    return [key for (key,) in hashes.collect()]
+
+
 def _above_share(sample: DataFrame, parts: int) -> list[int]:
     """The hashes that hold one of so many parts of the sample. There cannot be more than parts."""
     sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(parts + 1))
@@ -112,7 +128,8 @@ def _salted_join(
     if hot:
         salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         # Equal values hash alike only if they have the same type on both sides.
-        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        fields = rows.schema.toNullable()
+        typed_keys = [F.col(key).try_cast(fields[key].dataType) for key in keys]
         parts = F.when(F.xxhash64(*typed_keys).isin(hot), salts).otherwise(1)
         rows = rows.withColumn(_SALT, F.pmod(F.hash(row_id), parts))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))

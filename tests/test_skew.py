@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import ACTIVITY, CUSTOMERS, FEEDBACK, LISTINGS, REQUESTS, REVIEWS
-from estate_analytics.operators.joins import left_join_children, lookup
+from estate_analytics.operators import graphs
+from estate_analytics.operators.joins import counted_hot_keys, left_join_children, lookup
 from estate_analytics.plans.csv_import import requests_csv_import
 from estate_analytics.reports import consolidation, demand, star
 from estate_analytics.sinks.scratch import Scratch
@@ -58,6 +59,33 @@ def test_a_parent_with_a_third_of_all_children_is_split(session):
     assert_balanced(joined)
 
 
+def test_a_struct_key_is_salted_whatever_its_fields_allow(session):
+    rows = numbers(session).withColumn("key", F.struct(skewed_to(0).alias("part")))
+    with Scratch(session) as scratch:
+        joined = lookup(rows, scratch.keep(rows.select("key").distinct()), ["key"], row_id="id")
+        assert joined.count() == ROWS
+        assert_balanced(joined)
+
+
+def test_counts_find_a_hot_key_without_a_sample(session):
+    rows = numbers(session).withColumn("key", skewed_to(0))
+    counts = rows.groupBy("key").count()
+    hot = counted_hot_keys(counts, ["key"], "count")
+    assert len(hot) == 1
+    assert_balanced(lookup(rows, counts, ["key"], row_id="id", hot=hot))
+    for others in (counts.where("key > 0"), counts.where("key < 0")):
+        assert counted_hot_keys(others, ["key"], "count") == []
+
+
+def test_the_pool_of_page_rank_hands_on_its_score_in_parts(session):
+    target, share = F.col("id").alias("target"), F.lit(1.0).alias("share")
+    links = numbers(session).select(skewed_to(None).alias("origin"), target, share)
+    scores = links.select(F.col("origin").alias("node"), F.lit(1.0).alias("score")).distinct()
+    passed = graphs._pass_on(scores, links, damping=0.5)
+    assert "salt" in plan_of(passed)
+    assert dict(rows_of(passed.groupBy("score").count())) == {1.0: ROWS / 3, 0.5: 2 * ROWS / 3}
+
+
 def test_even_keys_and_small_tables_are_not_salted(spark, session):
     even = numbers(session).withColumn("key", F.col("id") % 1000)
     assert "salt" not in plan_of(lookup(even, numbers(session).toDF("key"), ["key"], row_id="id"))
