@@ -42,17 +42,36 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_AT_ONCE = 1 << 20
 
 
+@dataclass(frozen=True)
+class RemoteArray:
+    """An array in a file that cannot be mapped. Only the runs that are sliced from it are read."""
+
+    filesystem: FileSystem
+    path: str
+    dtype: np.dtype
+
+    def __len__(self) -> int:
+        return self.filesystem.get_file_info(self.path).size // self.dtype.itemsize
+
+    def __getitem__(self, run: slice) -> np.ndarray:
+        width = self.dtype.itemsize
+        with self.filesystem.open_input_file(self.path) as file:
+            start, end, step = run.indices(file.size() // width)
+            data = file.read_at(max(0, end - start) * width, start * width)
+        return np.frombuffer(data, self.dtype)[::step]
+
+
 @dataclass(frozen=True)
 class Part:
     """The arrays of one part. Document ``i`` is ``tokens[offsets[i]:offsets[i + 1]]``."""
 
-    tokens: np.ndarray
+    tokens: np.ndarray | RemoteArray
     offsets: np.ndarray
     documents: np.ndarray
 
     @classmethod
     def open(cls, folder_uri: str, name: str, token_bytes: int) -> Part:
-        """Map the files into memory. From a store that cannot be mapped, they are read instead."""
+        """Map the files into memory. From a store that cannot be mapped, tokens come on demand."""
         filesystem, folder = FileSystem.from_uri(folder_uri)
         is_mounted = isinstance(filesystem, LocalFileSystem)
         opener = pa.memory_map if is_mounted else filesystem.open_input_file
@@ -61,7 +80,11 @@ class Part:
             with opener(f"{folder}/{name}.{suffix}") as file:
                 return np.frombuffer(file.read_buffer(), dtype)
 
-        tokens = array("tokens", f"<u{token_bytes}")
+        token = np.dtype(f"<u{token_bytes}")
+        if is_mounted:
+            tokens = array("tokens", token)
+        else:
+            tokens = RemoteArray(filesystem, f"{folder}/{name}.tokens", token)
         return cls(tokens, array("offsets", _OFFSET), array("documents", _DOCUMENT))
 
 
