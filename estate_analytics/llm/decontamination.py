@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.crowds import join_by_key, spread_by
 from estate_analytics.llm.frames import document_key, packed, unpacked
 from estate_analytics.llm.shingles import plain_words, shingle_rows, word_count
 from estate_analytics.llm.storage import Workspace, stored
@@ -64,7 +65,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options: in
     """Add ``n_words`` and the findings of ``find_contamination`` to each row, even without hits."""
     keyed = packed(documents, key=document_key(), n_words=word_count("text"))
     return unpacked(
-        keyed.join(find_contamination(documents, benchmark, **options), "key", "left"),
+        join_by_key(keyed, find_contamination(documents, benchmark, **options), "left"),
         n_words=F.col("n_words"),
         n_hit=F.coalesce("n_hit", F.lit(0)),
         item_ids=F.coalesce("item_ids", F.array()),
@@ -75,7 +76,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options: in
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not find contaminated."""
     tainted = find_contamination(documents, benchmark, **options).where("contaminated")
-    return unpacked(packed(documents, key=document_key()).join(tainted, "key", "left_anti"))
+    return unpacked(join_by_key(packed(documents, key=document_key()), tainted, "left_anti"))
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -117,7 +118,7 @@ def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     """For each document, the windows that may occur in it, each with its ``start``."""
     start = F.col("position") - F.col("offset")
     return (
-        lookup(occurrences.drop("phrase"), prefixes, ["shingle"], row_id="key")
+        lookup(occurrences.drop("phrase"), prefixes, ["shingle"], row_id=spread_by("key"))
         .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
         .groupBy("key", "n_words")
         .agg(F.collect_set(F.struct(start.alias("start"), "words", "item_ids")).alias("candidates"))

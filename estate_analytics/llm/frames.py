@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 _BYTES_PER_SLICE = 1 << 19
 
 
@@ -26,6 +27,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def row_hash() -> Column:
+    """A hash of all columns that were packed into ``row``, to break ties the same way each run."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Working columns beside the struct ``row``, in which no input column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.crowds import join_by_key
 from estate_analytics.llm.frames import document_key, literal_table
 from estate_analytics.llm.license_templates import TEMPLATES
 from estate_analytics.llm.shingles import plain_words, shingle_rows
@@ -67,11 +68,8 @@ def scan_licenses(
         matches = stored(_best(lookup(windows, verified, ["stride", "shingles"], row_id="key")))
     found = F.coalesce("matches", F.array())
     names = F.array_distinct(found["license"])
-    return (
-        documents.select("doc_id", document_key().alias("key"))
-        .join(matches, "key", "left")
-        .select("doc_id", names.alias("licenses"), found.alias("matches"))
-    )
+    joined = join_by_key(documents.select("doc_id", document_key().alias("key")), matches, "left")
+    return joined.select("doc_id", names.alias("licenses"), found.alias("matches"))
 
 
 def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:

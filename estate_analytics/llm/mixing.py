@@ -13,7 +13,8 @@ from typing import TypeAlias
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.frames import document_key, literal_table, packed, unpacked
+from estate_analytics.llm.crowds import has_crowd, with_serials
+from estate_analytics.llm.frames import document_key, literal_table, packed, row_hash, unpacked
 from estate_analytics.llm.storage import stored
 from estate_analytics.operators.blocks import ROWS_PER_BLOCK, even_blocks
 from estate_analytics.operators.joins import join_null_safe, lookup
@@ -47,20 +48,21 @@ def plan_mix(
     the row, and no text is shuffled.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sizes = stored(documents.select(_key().alias("key"), "doc_id", "source", size.alias("size")))
+    measured = documents.select(_key().alias("key"), "doc_id", "source", size.alias("size"))
+    sizes = with_serials(measured)
     sources = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(_with_weights(sources, weights), share, max_copies)
 
-    order = ["source", "size", "lot"]
+    order = ["source", "size", "lot", "serial"]
     lined_up = sizes.withColumn("lot", F.xxhash64(F.lit(seed), "key"))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = F.round(rate * 2**_FRACTION_BITS).cast("long")
     summed = with_total_before(
-        lookup(lined_up, targets, ["source"], row_id="lot", nulls_match=True),
+        lookup(lined_up, targets, ["source"], row_id="serial", nulls_match=True),
         "before",
         expected,
         keys=["source"],
-        order_by=[*order, "key"],
+        order_by=order,
         block=even_blocks(lined_up, order, _block_size(sizes)),
     )
     start = F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**_FRACTION_BITS))
@@ -80,10 +82,20 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
         .where(F.col("copies") > 0)
     )
-    alike = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    own = F.floor((F.col("copies") + F.row_number().over(alike) - 1) / F.col("rows")).cast("int")
-    counted = packed(documents, key=_key()).join(wanted, "key").select("row", own.alias("copies"))
-    return unpacked(counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+    placed = _placed_among_alike(packed(documents, key=_key()), wanted)
+    own = F.floor((F.col("copies") + F.col("place")) / F.col("rows")).cast("int")
+    return unpacked(placed.select("row", F.explode(F.array_repeat(F.lit(0), own))))
+
+
+def _placed_among_alike(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows beside what is wanted of their ``key``, each with its ``place`` in it from 0."""
+    if not has_crowd(rows, "key.doc_id"):
+        alike = Window.partitionBy("key").orderBy(row_hash())
+        return rows.join(wanted, "key").withColumn("place", F.row_number().over(alike) - 1)
+    rows, order = with_serials(rows.withColumn("tie", row_hash())), ["tie", "serial"]
+    block = even_blocks(rows, order, _block_size(rows))
+    placed = with_total_before(rows, "place", F.lit(1), keys=["key"], order_by=order, block=block)
+    return lookup(placed, wanted, ["key"], row_id="serial", keys_like=rows)
 
 
 def _key() -> Column:

@@ -5,6 +5,8 @@ then compared with the lowest, which connects even a huge group of near copies i
 where a bucket still holds several groups are these compared with each other, in tiles of bounded
 size, so no link is lost. A candidate must pass the sketch test before its full set is fetched, and
 only the full sets make a link.
+
+The search runs on numbers given to the distinct sets, so repeated ids never multiply its rows.
 """
 
 from __future__ import annotations
@@ -14,12 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from estate_analytics.llm.components import lowest_reachable
-from estate_analytics.llm.frames import annotate, packed, unpacked
+from estate_analytics.llm.crowds import join_by_key, spread_by
+from estate_analytics.llm.frames import KEY_TYPE, annotate, document_key, packed, row_hash, unpacked
 from estate_analytics.llm.minhash import MinHashScheme
 from estate_analytics.llm.storage import Workspace, stored
 from estate_analytics.llm.tiles import links_between_groups
@@ -39,13 +42,14 @@ def group_near_duplicates(
     document with that id is kept. A null or wordless text is linked with nothing. So is a row
     without an id, which is kept with a null component. Rows that share an id share their links.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    texts = documents.select(document_key().cast(KEY_TYPE).alias("key"), "text")
     with Workspace(documents.sparkSession) as workspace:
         signed = annotate(texts, partial(_signatures, scheme), _SIGNATURE_FIELDS)
         signatures = workspace.keep(signed.drop("text"))
         lowest = _link(texts, signatures, scheme, workspace)
+        sizes = signatures.select(F.col("key.doc_id").alias("node"), "n_shingles")
         return stored(
-            signatures.join(lowest, "node", "left").select(
+            lookup(sizes, lowest, ["node"], "left", row_id=spread_by("node")).select(
                 F.col("node").alias("doc_id"),
                 "n_shingles",
                 F.coalesce("parent", "node").alias("component_id"),
@@ -59,56 +63,78 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each group, even if its id is repeated, and all rows without an id."""
     dropped = group_near_duplicates(documents, scheme).where(~F.col("kept")).select("doc_id")
-    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return unpacked(
-        packed(documents, doc_id=F.col("doc_id").cast("long"))
+    rows = packed(documents, doc_id=F.col("doc_id").cast("long"))
+    kept = (
+        rows.where(F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.min_by("row", row_hash()).alias("row"))
         .join(dropped, "doc_id", "left_anti")
-        .withColumn("place", F.row_number().over(same_id))
-        .where((F.col("place") == 1) | F.col("doc_id").isNull())
     )
+    return unpacked(kept.unionByName(rows.where(F.col("doc_id").isNull())))
 
 
 def _link(
     texts: DataFrame, signatures: DataFrame, scheme: MinHashScheme, workspace: Workspace
 ) -> DataFrame:
-    """Each ``node`` that is not the lowest of its group, with the lowest as ``parent``."""
-    linkable = signatures.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
-    originals = workspace.keep(
-        linkable.groupBy("digest").agg(
-            F.min("node").alias("node"),
+    """Each id that is not the lowest of its group, as ``node``, with the lowest as ``parent``."""
+    linkable = signatures.where(F.col("key.doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    originals = workspace.keep(_originals(linkable))
+    members = workspace.keep(_shared_buckets(originals))
+    involved = _texts_of(members.select("node").distinct(), originals, texts)
+    sets = workspace.keep(annotate(involved, partial(_sets, scheme), _SET_FIELDS).drop("text"))
+
+    spokes = workspace.keep(_edges(members).distinct())
+    screened = workspace.keep(_edges(_passing(spokes, sets, "outline", scheme.may_be_similar)))
+    similar = _passing(screened, sets, "shingles", lambda a, b: scheme.are_similar(a, [b])[0])
+    links = _copies(linkable, originals).unionByName(_edges(similar, "node_id", "parent_id"))
+    lowest = lowest_reachable(links, workspace)
+
+    # The lowest of a bucket has already met all its other members.
+    unmet = members.where(F.col("node") != F.col("parent")).drop("parent")
+    others = workspace.keep(unmet.join(_groups(sets, lowest), "node"))
+    further = links_between_groups(others, sets.drop("doc_id"), scheme, workspace)
+    return lowest if further.isEmpty() else lowest_reachable(lowest.unionByName(further), workspace)
+
+
+def _originals(linkable: DataFrame) -> DataFrame:
+    """Each distinct set with its lowest ``key``, and a ``node`` number that rises with that key."""
+    return (
+        linkable.groupBy("digest")
+        .agg(
+            F.min("key").alias("key"),
             F.first("buckets").alias("buckets"),
             F.count("*").alias("rows"),
         )
+        .orderBy("key.doc_id", "key.text_hash")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    copied = originals.where(F.col("rows") > 1).select("digest", F.col("node").alias("parent"))
-    copies = _edges(lookup(linkable.select("digest", "node"), copied, ["digest"], row_id="node"))
 
-    members = workspace.keep(_shared_buckets(originals))
-    involved = texts.join(members.select("node").distinct(), "node", "left_semi")
-    sets = workspace.keep(annotate(involved, partial(_sets, scheme), _SET_FIELDS).drop("text"))
-    sets = sets.where(F.col("size") > 0)
 
-    spokes = workspace.keep(_edges(members).distinct())
-    outlines, full_sets = sets.select("node", "outline"), sets.select("node", "shingles")
-    screened = workspace.keep(_passing(spokes, outlines, scheme.may_be_similar))
-    links = _passing(screened, full_sets, lambda own, other: scheme.are_similar(own, [other])[0])
-    lowest = lowest_reachable(copies.unionByName(links), workspace)
+def _copies(linkable: DataFrame, originals: DataFrame) -> DataFrame:
+    """Edges from each id to the lowest id that has the same set."""
+    doc_id = F.col("key.doc_id")
+    copied = originals.where(F.col("rows") > 1).select("digest", doc_id.alias("parent"))
+    holders = linkable.select("digest", doc_id.alias("node"))
+    return _edges(lookup(holders, copied, ["digest"], row_id=spread_by("node"))).distinct()
 
-    # The lowest of a bucket has already met all its other members.
-    others = workspace.keep(
-        members.where(F.col("node") != F.col("parent"))
-        .drop("parent")
-        .join(sets.select("node", "size"), "node")
-        .join(lowest, "node", "left")
-        .select("bucket", "node", "size", F.coalesce("parent", "node").alias("group"))
+
+def _texts_of(nodes: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``doc_id`` and ``text`` for each of the nodes."""
+    wanted = originals.select("key", "node").join(nodes, "node", "left_semi")
+    return join_by_key(texts, wanted).dropDuplicates(["key"]).select("node", "key.doc_id", "text")
+
+
+def _groups(sets: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Each ``node`` with its set's ``size``, and as ``group`` the lowest id that it reaches."""
+    sizes, above = sets.select("node", "doc_id", "size"), lowest.withColumnRenamed("node", "doc_id")
+    return lookup(sizes, above, ["doc_id"], "left", row_id="node").select(
+        "node", "size", F.coalesce("parent", "doc_id").alias("group")
     )
-    further = links_between_groups(others, sets, scheme, workspace)
-    return lowest if further.isEmpty() else lowest_reachable(lowest.unionByName(further), workspace)
 
 
-def _edges(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("node") != F.col("parent")).select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+def _edges(rows: DataFrame, one: str = "node", other: str = "parent") -> DataFrame:
+    return rows.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
 
 
@@ -124,18 +150,21 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 
 def _passing(
-    pairs: DataFrame, values: DataFrame, test: Callable[[np.ndarray, np.ndarray], bool]
+    pairs: DataFrame, sets: DataFrame, field: str, test: Callable[[np.ndarray, np.ndarray], bool]
 ) -> DataFrame:
-    """The pairs that pass the test on the arrays that ``values`` holds for their two ends."""
+    """The pairs whose sets pass the test on a field, with their ``node_id`` and ``parent_id``."""
 
     @F.arrow_udf("boolean")
     def passes(*ends: pa.Array) -> pa.Array:
         arrays = ([np.frombuffer(value.as_buffer(), np.uint64) for value in end] for end in ends)
         return pa.array(map(test, *arrays), pa.bool_())
 
-    half = lookup(pairs, values.toDF("node", "first"), ["node"], row_id="parent")
-    both = lookup(half, values.toDF("parent", "second"), ["parent"], row_id="node", keys_like=pairs)
-    return both.where(passes("first", "second")).select("node", "parent")
+    def values_of(end: str) -> DataFrame:
+        return sets.select("node", "doc_id", field).toDF(end, f"{end}_id", f"{end}_value")
+
+    half = lookup(pairs, values_of("node"), ["node"], row_id="parent")
+    both = lookup(half, values_of("parent"), ["parent"], row_id="node", keys_like=pairs)
+    return both.where(passes("node_value", "parent_value"))
 
 
 def _signatures(scheme: MinHashScheme, texts: list[bytes]) -> Iterator[tuple]:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from estate_analytics.llm.anchors import segments
-from estate_analytics.llm.frames import annotate, document_key, packed, unpacked
+from estate_analytics.llm.crowds import join_by_key, spread_by
+from estate_analytics.llm.frames import KEY_TYPE, annotate, document_key, packed, unpacked
 from estate_analytics.llm.storage import Workspace, stored
 from estate_analytics.llm.suffix_sort import SuffixArray
 from estate_analytics.operators.joins import lookup
@@ -52,15 +53,15 @@ def remove_repeated_spans(
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    key = document_key().cast("struct<doc_id: long, text_hash: long>")
+    key = document_key().cast(KEY_TYPE)
     with Workspace(documents.sparkSession) as workspace:
         texts = documents.select(key.alias("key"), "text")
         suffixes = workspace.keep(_suffixes(texts, min_length, workspace))
         buckets = max(1, math.ceil(suffixes.count() / suffixes_per_bucket))
-        ranges = suffixes.repartitionByRange(buckets, "suffix", F.xxhash64("key", "before"))
+        ranges = suffixes.repartitionByRange(buckets, "suffix", "serial")
         findings = ranges.mapInArrow(partial(_search_bucket, min_length), _FINDING_FIELDS)
         covered = stored(_covered_ranges(workspace.keep(findings)))
-    joined = packed(documents, key=key).join(covered, "key", "left")
+    joined = join_by_key(packed(documents, key=key), covered, "left")
     cut = annotate(joined.withColumn("text", F.col("row.text")), _cut, _RESULT_FIELDS, "ranges")
     return unpacked(cut, kept_bytes=F.col("kept_bytes"), removed=F.col("removed"))
 
@@ -74,13 +75,15 @@ def _suffixes(texts: DataFrame, length: int, workspace: Workspace) -> DataFrame:
     anchors = workspace.keep(listed.select("holder", fingerprint))
     twice = anchors.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     wanted = workspace.keep(
-        lookup(anchors, twice, ["fingerprint"], row_id="holder")
+        lookup(anchors, twice, ["fingerprint"], row_id=spread_by("holder"))
         .groupBy("holder")
         .agg(F.collect_set("fingerprint").alias("wanted"))
     )
-    holders = texts.join(wanted, "holder")
+    holders = join_by_key(texts, wanted, on="holder")
     split = annotate(holders, partial(_split, length), _SUFFIX_FIELDS, "wanted")
-    return split.select("key", F.inline("suffixes"))
+    # The serial lets a splitter fall between equal suffixes, even those of a repeated row.
+    serial = F.monotonically_increasing_id()
+    return split.select("key", F.inline("suffixes")).withColumn("serial", serial)
 
 
 def _fingerprints(length: int, texts: list[bytes]) -> Iterator[tuple]:

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from estate_analytics.llm.frames import literal_table, packed, unpacked
-from estate_analytics.operators.blocks import ROWS_PER_BLOCK, count_at_or_below
+from estate_analytics.llm.crowds import has_crowd, with_serials
+from estate_analytics.llm.frames import literal_table, packed, row_hash, unpacked
+from estate_analytics.operators.blocks import ROWS_PER_BLOCK, count_at_or_below, even_blocks
 from estate_analytics.operators.running_totals import with_total_before
 
 _RUN_FIELDS = "arc int, first_rank long, length long, shard int, first_slot long"
@@ -66,17 +67,7 @@ def assign_shards(
     capacities = [places // shards + (shard < places % shards) for shard in range(shards)]
     runs = literal_table(documents.sparkSession, _route(ring, loads, capacities), _RUN_FIELDS)
 
-    # Hashed once more, since the ids on one arc have nearly the same first hash.
-    placed = placed.withColumn("turn", F.xxhash64("turn"))
-    block_bits = max(1, (max(loads.values(), default=0) // ROWS_PER_BLOCK).bit_length())
-    ranked = with_total_before(
-        placed,
-        "rank",
-        F.lit(1),
-        keys=["arc"],
-        order_by=["turn", F.xxhash64(F.col("row").cast("string"))],
-        block=F.shiftright("turn", 64 - block_bits),
-    )
+    ranked = _ranked(placed, max(loads.values(), default=0))
     within = F.col("rank") - F.col("first_rank")
     routed = ranked.join(F.broadcast(runs), "arc").where((within >= 0) & (within < F.col("length")))
     return unpacked(routed, shard=F.col("shard"), slot=F.col("first_slot") + within)
@@ -88,6 +79,19 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
     pieces.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
 
 
+def _ranked(placed: DataFrame, heaviest_load: int) -> DataFrame:
+    """Add each row's ``rank`` on its arc, from 0, worked out in blocks of bounded size."""
+    # Hashed once more, since the ids on one arc have nearly the same first hash.
+    placed = placed.withColumns({"turn": F.xxhash64("turn"), "tie": row_hash()})
+    if has_crowd(placed, "turn"):
+        placed, order = with_serials(placed), ["turn", "tie", "serial"]
+        block = even_blocks(placed, ["arc", *order], ROWS_PER_BLOCK)
+    else:
+        block_bits = max(1, (heaviest_load // ROWS_PER_BLOCK).bit_length())
+        order, block = ["turn", "tie"], F.shiftright("turn", 64 - block_bits)
+    return with_total_before(placed, "rank", F.lit(1), keys=["arc"], order_by=order, block=block)
+
+
 def _arc_of(position: Column, ring: list[VirtualNode]) -> Column:
     positions = F.from_json(F.lit(str([node.position for node in ring])), "array<long>")
     return count_at_or_below(positions, len(ring), position) % len(ring)

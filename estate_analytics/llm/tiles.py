@@ -43,7 +43,7 @@ def links_between_groups(
     """Edges from a group, as ``node``, to a lower group, as ``parent``, that it is linked with.
 
     ``members`` has each ``bucket`` with its ``node``, that node's ``group`` and its set's ``size``.
-    ``sets`` has each node's ``outline`` and ``shingles``.
+    ``sets`` has one row for each node, with its ``size``, ``outline`` and ``shingles``.
     """
     grids = workspace.keep(_grids(members))
     crowded = grids.where(F.col("rows") > 1).select("bucket", F.lit(True).alias("is_crowded"))
@@ -82,7 +82,6 @@ def _without_loners(members: DataFrame, sets: DataFrame, scheme: MinHashScheme)
         return pa.array(arrays, pa.list_(pa.int64()))
 
     crowd = sets.join(members.where("is_crowded").select("node").distinct(), "node")
-    sizes = crowd.groupBy("node").agg(F.sum("size").alias("total"), F.min("size").alias("least"))
     loners = (
         crowd.select("node", F.explode(listed("shingles")).alias("shingle"))
         .groupBy("shingle")
@@ -90,8 +89,8 @@ def _without_loners(members: DataFrame, sets: DataFrame, scheme: MinHashScheme)
         .where(F.col("node") == F.col("last"))
         .groupBy("node")
         .count()
-        .join(sizes, "node")
-        .where(100 * (F.col("total") - F.col("count")) < scheme.min_percent * F.col("least"))
+        .join(sets.select("node", "size"), "node")
+        .where(100 * (F.col("size") - F.col("count")) < scheme.min_percent * F.col("size"))
         .select("node", F.lit(True).alias("is_crowded"))
     )
     return members.join(loners, ["node", "is_crowded"], "left_anti")
