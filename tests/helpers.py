@@ -87,11 +87,9 @@ def assert_same_sequence(actual, expected):
 def run_sql(folder, statement):
     """The column names and rows that DuckDB gives over a source folder."""
     with duckdb.connect() as connection:
-        for name in ENTITIES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
