@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.class_model import fit_and_score
 from estate_analytics.llm.decontamination import mark_contamination
 from estate_analytics.llm.frames import text_bytes
 from estate_analytics.llm.language import fit_language_model, identify_language
@@ -17,12 +18,15 @@ from estate_analytics.llm.quality import judge_quality
 from estate_analytics.llm.repeated_spans import remove_repeated_spans
 from estate_analytics.llm.secret_scan import PATTERNS, scan_secrets
 from estate_analytics.llm.sharding import assign_shards
+from estate_analytics.llm.token_alignment import align_tokens, count_links, tokenize_twice
 from estate_analytics.llm.token_files import read_token_files, tokenizer_file, write_token_files
+from estate_analytics.llm.word_variants import group_variants, letter_runs
 from estate_analytics.sinks.scratch import new_shared_folder
 
 log = logging.getLogger(__name__)
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -151,5 +155,35 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under word classes learned from six sevenths of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model, scores = fit_and_score(read_corpus(spark, folder), ~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, with a digest of its groups."""
+    files = tokenizer_file(TOKENIZER), tokenizer_file(OTHER_TOKENIZER)
+    tokenized = tokenize_twice(read_corpus(spark, folder), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(tokenized, count_links(tokenized))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each longer word of the corpus, and the far more frequent one that it may misspell."""
+    return group_variants(letter_runs(read_corpus(spark, folder)))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus(spark, folder).select("doc_id", "text")

@@ -60,3 +60,48 @@ select doc_id, len(words) as n_words, coalesce(hits.n_hit, 0) as n_hit,
        coalesce(20 * hits.n_hit >= len(words), false) as contaminated
 from texts left join hits using (doc_id)
 """
+
+LETTER_RUNS = rf"""(
+    select doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-z\x{{C0}}-\x{{FF}}]+')) as word
+    from documents
+)"""
+
+
+def variants_among(occurrences: str) -> str:
+    """Near words are found by another way here: what is left of each without one code point."""
+    return f"""
+    with recursive
+    words as (
+        select word, count() as n from {occurrences} where length(word) >= 6
+        group by word having n >= 5
+    ),
+    gaps as (
+        select word, place, word[:place - 1] || word[place + 1:] as rest
+        from (select word, unnest(generate_series(1, length(word))) as place from words)
+    ),
+    pairs(word, other) as (
+        select a.word, b.word from gaps a join gaps b using (place, rest) where a.word <> b.word
+        union select gaps.word, rest from gaps join words on rest = words.word
+        union select rest, gaps.word from gaps join words on rest = words.word
+    ),
+    near as (
+        select pairs.word, count() as n_near, first(other order by n desc, other) as best,
+               max(n) as best_n
+        from pairs join words on other = words.word group by pairs.word
+    ),
+    forms as (
+        select word, n, coalesce(n_near, 0) as n_near, if(best_n >= 5 * n, best, null) as form,
+               if(best_n >= 5 * n, best_n, null) as form_n
+        from words left join near using (word)
+    ),
+    chains as (
+        select word, word as root, form as following from forms
+        union all
+        select chains.word, forms.word, form from chains join forms on following = forms.word
+    )
+    select word, form, root, n, n_near, form_n from forms join chains using (word)
+    where following is null
+    """
+
+
+WORD_VARIANTS = variants_among(LETTER_RUNS)

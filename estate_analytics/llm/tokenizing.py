@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -40,13 +41,7 @@ class Encoder:
         """
         if not self._by_words:
             return self._encode_each(texts)
-        data, bounds = _end_to_end(texts)
-        is_cut = _is_word_break(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _cut_up(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+        return encode_by_words(texts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Each call has a high fixed cost, so words go in lines and are told apart by length."""
@@ -68,6 +63,19 @@ class Encoder:
         return np.concatenate(ids), np.cumsum(lengths)
 
 
+def encode_by_words(
+    texts: pa.Array, encode_words: Callable[[pa.Array], pa.LargeListArray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts before the spaces that follow words, and encode each distinct piece once."""
+    data, bounds = _end_to_end(texts)
+    is_cut = _is_word_break(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _cut_up(data, cuts).dictionary_encode()
+    ids = encode_words(words.dictionary).take(words.indices)
+    return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+
+
 def _spells_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     """Whether tokens spell out the text's bytes, and a space after a word always starts one."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model

@@ -20,10 +20,14 @@ REPORTS = [
     queries.language_id,
     queries.source_mix,
     queries.repeated_span_removal,
+    queries.class_model_scores,
+    queries.tokenizer_alignment,
+    queries.word_variants,
 ]
+STATED = [queries.near_duplicate_groups, queries.benchmark_overlap, queries.word_variants]
 
 
-@pytest.mark.parametrize("report", [queries.near_duplicate_groups, queries.benchmark_overlap])
+@pytest.mark.parametrize("report", STATED)
 def test_the_sample_report_equals_its_sql(spark, sample_folder, report):
     result = report(spark, sample_folder)
     with duckdb.connect() as connection:
