@@ -7,8 +7,8 @@ salt the largest keys instead. Nothing is broadcast by hint: Spark decides from
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, partial, reduce
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,9 @@ _REMEMBERED_SAMPLES = 64
 _SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 
-_hot_keys_by_sample: dict[tuple, list[int]] = {}
-_sampling = Lock()
+# Each sample has a lock of its own, so that different ones are taken side by side.
+_hot_keys_by_sample: dict[tuple, tuple[Lock, Callable[[], list[int]]]] = {}
+_registering = Lock()
 
 
 def lookup(
@@ -88,12 +89,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction=SAMPLED_SHARE, seed=0)
     half_partitions = 2 * shuffle_partitions(rows.sparkSession)
     identity = (sample.semanticHash(), input_sizes(sample), half_partitions)
-    with _sampling:
-        if identity not in _hot_keys_by_sample:
-            if len(_hot_keys_by_sample) >= _REMEMBERED_SAMPLES:
-                _hot_keys_by_sample.clear()
-            _hot_keys_by_sample[identity] = _above_share(sample, half_partitions)
-        return _hot_keys_by_sample[identity]
+    with _registering:
+        if identity not in _hot_keys_by_sample and len(_hot_keys_by_sample) >= _REMEMBERED_SAMPLES:
+            _hot_keys_by_sample.clear()
+        take_once = cache(partial(_above_share, sample, half_partitions))
+        sampling, take_once = _hot_keys_by_sample.setdefault(identity, (Lock(), take_once))
+    with sampling:
+        return take_once()
 
 
 def counted_hot_keys(table: DataFrame, keys: Sequence[str], count: str) -> list[int]:
@@ -109,6 +111,11 @@ def counted_hot_keys(table: DataFrame, keys: Sequence[str], count: str) -> list[
     return [key for (key,) in hashes.collect()]
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts the rows of a hot key are dealt."""
+    return _SALTS_PER_PARTITION * shuffle_partitions(spark)
+
+
 def _above_share(sample: DataFrame, parts: int) -> list[int]:
     """The hashes that hold one of so many parts of the sample. There cannot be more than parts."""
     sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(parts + 1))
@@ -126,7 +133,7 @@ def _salted_join(
     nulls_match: bool,
 ) -> DataFrame:
     if hot:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        salts = salt_count(rows.sparkSession)
         # Equal values hash alike only if they have the same type on both sides.
         fields = rows.schema.toNullable()
         typed_keys = [F.col(key).try_cast(fields[key].dataType) for key in keys]

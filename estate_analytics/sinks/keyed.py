@@ -83,7 +83,10 @@ class KeyedTable:
         return latest_per_key(rows, self.keys, [*self.precedence, VERSION])
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows if self.place is None else rows.sortWithinPartitions(_PLACE)
+        """Each file gets its own range of places. The keys let a crowded place fill several."""
+        if self.place is None:
+            return rows
+        return rows.repartitionByRange(_PLACE, *self.keys).sortWithinPartitions(_PLACE)
 
 
 def id_range(column: str) -> Column:

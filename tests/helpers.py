@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +108,21 @@ def exported_documents(output, name):
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def as_if_large(spark, partitions=16):
+    """A session in which neither a broadcast nor adaptive execution comes to the rescue."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
+def largest_share(frame):
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
