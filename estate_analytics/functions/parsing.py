@@ -41,6 +41,14 @@ def parse(text: Column | str, kind: DataType) -> Column:
     return F.when(_is_spelled(text, _SPELLINGS[kind]), text.try_cast(kind))
 
 
+def parse_sql(text: str, kind: DataType) -> str:
+    """``parse`` in Spark SQL, for the definition of a view."""
+    if kind == TEXT:
+        return text
+    is_spelled = rf"{text} RLIKE r'\A(?:{_SPELLINGS[kind]})\z'"
+    return f"CASE WHEN {is_spelled} THEN try_cast({text} AS {kind.simpleString()}) END"
+
+
 def parse_date(text: Column | str) -> Column:
     """A real day written exactly as ``yyyy-MM-dd``, else null."""
     return parse(text, DATE)

@@ -25,10 +25,15 @@ def copy_collections(
     return union_all(Warehouse.at(spark, output).replace_all(tables).values())
 
 
+def key_as_written(entity: Entity) -> Column:
+    """The text of the key column, unless ``record`` has neither string nor number there."""
+    path = """$._id["$oid"]""" if entity.is_collection else f"$.{entity.key}"
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("record"), path, "variant"))
+    return F.when(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), None).otherwise(F.col(entity.key))
+
+
 def _records(pages: DataFrame, entity: Entity) -> DataFrame:
     own = pages.where(F.col("entity") == entity.name).select("entity", "page", "body")
     objects = json_table(own, {entity.key: TEXT}, verbatim=lambda _: F.lit(True))
-    path = """$._id["$oid"]""" if entity.is_collection else f"$.{entity.key}"
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("record"), path, "variant"))
-    key = F.when(kind.rlike("^(OBJECT|ARRAY|BOOLEAN)"), None).otherwise(F.col(entity.key))
-    return objects.select("entity", "page", "position", key.alias("record_key"), "record")
+    key = key_as_written(entity).alias("record_key")
+    return objects.select("entity", "page", "position", key, "record")

@@ -5,13 +5,15 @@ from __future__ import annotations
 import base64
 import logging
 import time
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from http import HTTPStatus
 from http.client import HTTPException
 from itertools import takewhile
+from typing import BinaryIO, TypeVar
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -28,6 +30,10 @@ from estate_analytics.sources.tables import arrived_by
 
 log = logging.getLogger(__name__)
 
+Answer = TypeVar("Answer")
+
+# An address that has objects on this page does not heed the page number.
+IMPOSSIBLE_PAGE = 2**31 - 1
 # Waves double up to this many pages a connection, which bounds the requests made past the end.
 _LARGEST_WAVE = 64
 _PAGES_NAMED = 20
@@ -54,20 +60,34 @@ class PageFetcher:
 
     def fetch(self, page: int, address: str) -> str | None:
         """The page's text, or None if it cannot be had. Only its number is ever logged."""
+
+        def read_whole() -> str:
+            with urlopen(self._request(address), timeout=self.timeout_seconds) as response:
+                return response.read().decode("utf-8-sig")
+
+        return self._with_retries(page, read_whole)
+
+    def open(self, page: int, address: str) -> BinaryIO | None:
+        """Like ``fetch``, but gives the answer while it is still arriving."""
+        timeout = self.timeout_seconds
+        return self._with_retries(page, lambda: urlopen(self._request(address), timeout=timeout))
+
+    def _with_retries(self, page: int, ask: Callable[[], Answer]) -> Answer | None:
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
             try:
-                with urlopen(self._request(address), timeout=self.timeout_seconds) as response:
-                    return response.read().decode("utf-8-sig")
+                return ask()
             except HTTPError as error:
-                log.warning("page %d: HTTP status %d", page, error.code)
+                # Pages past a collection's end are often absent, which is no cause for a warning.
+                if error.code != HTTPStatus.NOT_FOUND:
+                    log.warning("page %d: HTTP status %d", page, error.code)
                 if error.code < 500 and error.code != HTTPStatus.TOO_MANY_REQUESTS:
                     break
             except (OSError, HTTPException, ValueError) as error:
-                log.warning("page %d: %s", page, type(error).__name__)
                 if isinstance(getattr(error, "reason", None), FileNotFoundError):
                     break
+                log.warning("page %d: %s", page, type(error).__name__)
         return None
 
     def _request(self, address: str) -> Request:
@@ -129,7 +149,7 @@ class PagedGateway:
         fetcher: PageFetcher = PageFetcher(),
         connections: int = 16,
     ):
-        self.addresses = {name: _with_page(address) for name, address in addresses.items()}
+        self.addresses = {name: with_page(address) for name, address in addresses.items()}
         self._fetcher, self._connections = fetcher, connections
         self._pages: DataFrame | None = None
 
@@ -154,17 +174,27 @@ class PagedGateway:
             wanted = union_all(self._listed(spark, name, numbers) for name in unfinished)
             fetched = read_rest_json(wanted, self._fetcher, self._connections, began)
             wave = answers.next_number()
-            parsed = parse_pages(answers.write(fetched, wave, first=wave))
-            statuses = parsed.select("entity", self._page().alias("page"), "status").collect()
+            written = answers.write(fetched, wave, first=wave).withColumn("page", self._page())
+            parsed = parse_pages(written.withColumn("sum", F.crc32("body")))
+            statuses = parsed.select("entity", "page", "status", "sum").collect()
             for name in unfinished:
-                if end := _end_mark(name, sorted(row for row in statuses if row.entity == name)):
+                own = sorted(row for row in statuses if row.entity == name)
+                if end := _end_mark(name, own):
                     ends[name] = end
+                elif len(own) > 1 and len({page.sum for page in own}) == 1:
+                    self._check_paging(name, own[0].sum)
             size = min(2 * len(numbers), _LARGEST_WAVE * self._connections)
             numbers = range(numbers.stop, numbers.stop + size)
         end_of = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
         pages = answers.read(LANDED_FILES.schema).withColumn("page", self._page())
         return pages.where(F.col("page") < end_of[F.col("entity")])
 
+    def _check_paging(self, name: str, checksum: int) -> None:
+        """Equal pages may be repeats, but an address that always gives the same would never end."""
+        address = self.addresses[name].replace("{page}", str(IMPOSSIBLE_PAGE))
+        if zlib.crc32((self._fetcher.fetch(IMPOSSIBLE_PAGE, address) or "").encode()) == checksum:
+            raise ValueError(f"the address of {name} ignores the page number; read it unpaged")
+
     def _listed(self, spark: SparkSession, name: str, numbers: range) -> DataFrame:
         """File ids rise with the page, and take turns among the collections."""
         page, turn = F.col("id"), list(self.addresses).index(name)
@@ -179,7 +209,8 @@ class PagedGateway:
         return F.floor(F.col("file_id") / len(self.addresses))
 
 
-def _with_page(address: str) -> str:
+def with_page(address: str) -> str:
+    """The address with a place for the page number."""
     if "{page}" in address:
         return address
     return address + ("&" if "?" in address else "?") + "page={page}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from estate_analytics.entities import DOCUMENT_PATHS, ID, INTEGER, TEXT, TIME, Entity, schema_of
-from estate_analytics.functions.parsing import parse
+from estate_analytics.functions.parsing import parse, parse_sql
 from estate_analytics.operators.picking import latest_per_key
 
 # Of several versions of a record, the last in this order wins.
@@ -19,6 +19,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
+_ID_IN_QUOTES = r'"_id"\s*+:\s*+"(?=[\s{\\])'
 
 
 def parse_pages(
@@ -37,7 +38,7 @@ def parse_pages(
     quoted = _with_quoted_numbers(F.lit(""))
     if "_id" in element.names:
         # As text, an object could not be told from a string that spells one. So that gets a prefix.
-        quoted = F.regexp_replace(quoted, r'"_id"\s*+:\s*+"(?=[\s{\\])', "$0text:")
+        quoted = F.regexp_replace(quoted, _ID_IN_QUOTES, "$0text:")
     # from_json forgives a lone object and text after the array. So the body is parsed as the first
     # of two arrays, and is sound only if the second, which holds its checksum, comes next.
     seal, checksum = element.names[0], F.xxhash64("body").cast("string")
@@ -116,6 +117,25 @@ def json_table(
     )
 
 
+def record_object_sql(columns: Iterable[str]) -> str:
+    """Spark SQL for the ``object`` behind the columns, from the valid JSON text in ``record``."""
+    quoted = f"""regexp_replace(record, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
+    marked = f"regexp_replace({quoted}, r'{_ID_IN_QUOTES}', '$0text:')"
+    fields = ", ".join(f"`{name}` string" for name in object_type(columns).names)
+    # Behind a generator, a filter on the columns cannot make Spark parse the record again.
+    return f"explode(array(from_json({marked}, '{fields}'))) AS object"
+
+
+def record_columns_sql(columns: Mapping[str, DataType]) -> list[str]:
+    """Spark SQL for the typed columns of an ``object``, as ``json_table`` gives them."""
+
+    def text_of(column: str) -> str:
+        field, _, inner = DOCUMENT_PATHS.get(column, column).partition(".")
+        return f"get_json_object(object.{field}, '$.{inner}')" if inner else f"object.`{field}`"
+
+    return [f"{parse_sql(text_of(name), kind)} AS `{name}`" for name, kind in columns.items()]
+
+
 def page_fault() -> Column:
     """Why a parsed page is unreadable, or null if it is not."""
     status = F.col("status")

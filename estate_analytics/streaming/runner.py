@@ -34,12 +34,14 @@ _POLL_SECONDS = 1
 class Flow:
     """A stream, the table that it keeps, and how a numbered micro-batch is applied to it.
 
-    ``apply`` must write ``table`` last, as the version with the batch's number.
+    ``apply`` must write ``table`` last, as the version with the batch's number. A source that
+    cannot tell Spark what is available now ``is_polled`` until it has nothing new.
     """
 
     rows: DataFrame
     table: Table
     apply: Callable[[DataFrame, int], None]
+    is_polled: bool = False
 
 
 def read_stream(
@@ -67,6 +69,10 @@ def run_flows(spark: SparkSession, flows: list[Flow], interval: str | None) -> N
         with default_settings(spark, _stream_settings(spark)):
             for flow in flows:
                 queries.append(_start(spark, flow, interval))
+        for flow, query in zip(flows, queries, strict=True):
+            if flow.is_polled and not interval:
+                query.processAllAvailable()
+                query.stop()
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
@@ -96,6 +102,7 @@ def _start(spark: SparkSession, flow: Flow, interval: str | None) -> StreamingQu
         else:
             flow.apply(batch, number)
 
+    interval = interval or (f"{_POLL_SECONDS} seconds" if flow.is_polled else None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         flow.rows.writeStream.outputMode("update")
