@@ -1,4 +1,4 @@
-"""List the reports and jobs, run one, query them with SQL, or find outputs to clear away."""
+"""List the reports and jobs, run one, query them, follow a gateway, or find outputs to clear."""
 
 from __future__ import annotations
 
@@ -23,12 +23,20 @@ from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources.database import Database
 from estate_analytics.sources.files import LandingFolder
 from estate_analytics.sources.gateway import Gateway, PagedGateway, PageFetcher
+from estate_analytics.sources.gateway_source import Collection
+from estate_analytics.sources.single_files import SingleFile
 from estate_analytics.sources.tables import Location, Source, read_table, with_tables
+from estate_analytics.streaming.gateway import follow_collections
+
+_GATEWAY_TABLES = [entity.name for entity in (*DEMAND_STORE, *DOCUMENT_STORE)]
 
 LOCATION_HELP = """A LOCATION is one of:
   PATH          a folder that holds <table>.parquet
   output:PATH   the output folder of an earlier job
   landing:PATH  files under PATH/<channel>/<entity>/, served as landed_files
+  single:PATH   one huge CSV file or JSON array, for the table that --table names
+  whole:ADDRESS a gateway address without pages, for the table that --table names;
+                ESTATE_GATEWAY_CREDENTIALS_FILE may name a file that holds user:password
   rest:ADDRESS  a gateway that is read to its end; {table} and {page} in it are filled in
   pages:PATH    a CSV list of gateway pages with the header file_id,entity,address;
                 gateway credentials come from ESTATE_GATEWAY_USER and ESTATE_GATEWAY_PASSWORD
@@ -53,6 +61,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for folder in Warehouse.at(spark, arguments.output).obsolete_folders():
             print(folder)
         return
+    if arguments.command == "follow":
+        addresses = {name: arguments.address.replace("{table}", name) for name in arguments.tables}
+        options = {"interval": arguments.interval, "credentials_file": arguments.credentials_file}
+        followed = follow_collections(spark, addresses, arguments.output, **options)
+        followed.groupBy("entity").count().show()
+        return
 
     elsewhere = {name: _location(spark, location, name) for name, location in arguments.table}
     source = with_tables(_location(spark, arguments.source), elsewhere)
@@ -98,6 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="query tables and reports by name", **layout)
     sql.add_argument("statement")
     sql.add_argument("--output", metavar="PATH", help="also query the tables that jobs wrote here")
+    follow = commands.add_parser("follow", help="append the new pages of gateway collections")
+    follow.add_argument("address", help="{table} and {page} in it are filled in")
+    follow.add_argument("tables", nargs="+", choices=_GATEWAY_TABLES, metavar="TABLE")
+    follow.add_argument("--output", required=True, metavar="PATH", help="where to keep the records")
+    follow.add_argument("--interval", help='keep running, and look this often, such as "1 minute"')
+    follow.add_argument("--credentials-file", metavar="PATH", help="holds user:password")
     obsolete = commands.add_parser("obsolete", help="list the folders that no table needs any more")
     obsolete.add_argument("output", metavar="PATH")
     return parser
@@ -144,9 +164,12 @@ def _location(spark: SparkSession, text: str, table: str = LANDED_FILES.name) ->
             return Warehouse.at(spark, path)
         case "landing":
             return LandingFolder(path)
+        case "single":
+            return SingleFile(path)
+        case "whole":
+            return Collection(path, False, os.environ.get("ESTATE_GATEWAY_CREDENTIALS_FILE"))
         case "rest":
-            served = [entity.name for entity in (*DEMAND_STORE, *DOCUMENT_STORE)]
-            names = served if table == LANDED_FILES.name else [table]
+            names = _GATEWAY_TABLES if table == LANDED_FILES.name else [table]
             addresses = {name: path.replace("{table}", name) for name in names}
             return PagedGateway(addresses, PageFetcher(**_credentials("ESTATE_GATEWAY")))
         case "pages":

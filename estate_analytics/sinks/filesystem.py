@@ -8,6 +8,20 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hadoop's names for file systems, and PyArrow's names for the same ones.
+_ARROW_SCHEMES = {
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "file": "file",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "viewfs": "viewfs",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
+
 
 def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves the path, and the path in its terms."""
@@ -16,6 +30,20 @@ def open_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as PyArrow names it, for tasks that read or write the bytes of a file themselves.
+
+    A file system that PyArrow does not have raises ``ValueError``.
+    """
+    qualified = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not qualified.toUri().getScheme():
+        qualified = open_path(spark, path)[0].makeQualified(qualified)
+    scheme, rest = qualified.toUri().toASCIIString().split(":", 1)
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"tasks cannot open {scheme}: paths, only {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def literal_path(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that take a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
