@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, LongType
 
 from estate_analytics.functions.measures import rounded_ratio
 
@@ -41,6 +42,17 @@ def regroup(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*keys).agg(*[F.sum(part).alias(part) for part in parts])
 
 
+def negated(tallies: DataFrame) -> DataFrame:
+    """The tallies that take these back when they are added."""
+    parts = [name for name in tallies.columns if name.startswith(_PREFIX)]
+    return tallies.withColumns({part: -F.col(part) for part in parts})
+
+
+def tally_columns(measure: str) -> dict[str, DataType]:
+    """The columns in which a table stores the tallies of an amount."""
+    return {ROWS: LongType(), _sum(measure): DecimalType(24, 2), _count(measure): LongType()}
+
+
 def total_rows(name: str) -> Column:
     """Aggregate: the number of rows behind a group's tallies, 0 if it has none."""
     return F.coalesce(F.sum(ROWS), F.lit(0)).alias(name)
