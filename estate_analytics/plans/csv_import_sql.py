@@ -24,7 +24,12 @@ def _after_loading(*entities: Entity) -> str:
     return f"with records as materialized {RECORDS}, {', '.join(map(_loaded, entities))}"
 
 
+def loaded_table(entity: Entity) -> str:
+    """What the entity's files load, with foreign keys checked against the stored tables."""
+    return f"{_after_loading(entity)} select * from {entity.name}"
+
+
 CUSTOMERS_CSV_IMPORT = f"{_after_loading(CUSTOMERS)} {CUSTOMERS_PER_CITY}"
-REQUESTS_CSV_IMPORT = f"{_after_loading(REQUESTS)} select * from property_requests"
-FEEDBACK_CSV_IMPORT = f"{_after_loading(FEEDBACK)} select * from request_feedback"
+REQUESTS_CSV_IMPORT = loaded_table(REQUESTS)
+FEEDBACK_CSV_IMPORT = loaded_table(FEEDBACK)
 DEMAND_STORE_REBUILD = f"{_after_loading(*DEMAND_STORE)} {VIEW_CUBE_CITY_RATING}"

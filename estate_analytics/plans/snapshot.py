@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import DEMAND_STORE, LISTING_STORE, Entity
 from estate_analytics.functions.measures import count_rows
+from estate_analytics.operators.differences import row_digest
 from estate_analytics.session import in_parallel
 from estate_analytics.sinks.views import register_views
 from estate_analytics.sinks.warehouse import Output, Version, Warehouse
@@ -38,8 +39,9 @@ def save_tables(
 ) -> DataFrame:
     """Copy each entity, and only when all copies are reconciled replace the tables and views.
 
-    The source may be a ``Database``. Its figures are taken while its rows pass through, so it is
-    read only once, and a change made there in the meantime cannot fail the reconciliation.
+    The source may be a ``Database``. Its figures, with a digest of all values, are taken while its
+    rows pass through. So it is read only once, and a change made there in the meantime cannot fail
+    the reconciliation.
     """
 
     def reconciled_draft(entity: Entity) -> tuple[Version, dict]:
@@ -49,6 +51,7 @@ def save_tables(
         figures = copy.agg(*_figures(entity)).first().asDict()
         if figures != seen.get:
             raise CopyMismatch(f"{entity.name}: read {seen.get}, but the copy has {figures}")
+        del figures["digest"]
         return draft, {"table_name": entity.name, **figures}
 
     originals = {entity: read_table(spark, source, entity) for entity in entities}
@@ -67,4 +70,5 @@ def _figures(entity: Entity) -> list[Column]:
         F.min(entity.key).alias("min_id"),
         F.max(entity.key).alias("max_id"),
         sum(F.count("*") - F.count(name) for name in entity.columns).alias("null_cells"),
+        F.sum(row_digest([F.col(name) for name in entity.columns])).alias("digest"),
     ]
