@@ -153,12 +153,16 @@ class Table:
         self, rows: DataFrame, number: int, *, first: int = 0, partition_by: Sequence[str] = ()
     ) -> Version:
         """Write a version that can be checked first, since no reader sees it until ``commit``."""
-        name = f"{number:08d}-from-{first}-{uuid.uuid4().hex[:12]}"
-        version = Version(number, first, f"{self.path}/{name}")
+        version = self.new_version(number, first)
         writer = rows.write.format(self.file_format).options(**self.options, **_WITHOUT_MARKER)
         writer.partitionBy(*partition_by).save(version.path)
         return version
 
+    def new_version(self, number: int, first: int = 0) -> Version:
+        """An unused folder for an attempt at the given version."""
+        name = f"{number:08d}-from-{first}-{uuid.uuid4().hex[:12]}"
+        return Version(number, first, f"{self.path}/{name}")
+
     def commit(self, version: Version) -> None:
         """Make a draft part of the table."""
         write_text(self.spark, f"{version.path}/{_SUCCESS_MARKER}", "")
