@@ -7,7 +7,6 @@ They last as long as the catalog does: with a metastore, beyond the application.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from string import Template
@@ -15,16 +14,16 @@ from string import Template
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.entities import ENTITIES, Entity
+from estate_analytics.entities import ENTITIES
+from estate_analytics.operators.joins import hot_keys, salt_count
 from estate_analytics.plans.layers import FEDERATED_SOURCES
-from estate_analytics.plans.view_definitions import DEFINITIONS
+from estate_analytics.plans.view_definitions import DEFINITIONS, LINKS
 from estate_analytics.session import in_parallel
+from estate_analytics.sinks.catalog_entries import CatalogDatabase, quoted
 from estate_analytics.sinks.views import count_view_rows
 from estate_analytics.sinks.warehouse import Output, Warehouse
 from estate_analytics.sources.tables import Source, check_schemas, conform, read_table
 
-_OWN_TABLE = "Loaded by estate_analytics"
-
 
 def view_catalog_publish(
     spark: SparkSession,
@@ -41,67 +40,57 @@ def view_catalog_publish(
     return catalog.count_rows()
 
 
-@dataclass(frozen=True)
-class ViewCatalog:
-    """One database of the catalog, as one session sees it."""
-
-    spark: SparkSession
-    database: str = "default"
+class ViewCatalog(CatalogDatabase):
+    """The database that holds the tables and the report views."""
 
     def load(self, source: Source, output: Output = None) -> None:
         """Copy the tables, then point the catalog at the copies. No earlier file is deleted."""
         check_schemas(self.spark, source, FEDERATED_SOURCES)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        existing = [entity for entity in FEDERATED_SOURCES if self._has_own_table(entity)]
+        self.create()
+        existing = [entity for entity in FEDERATED_SOURCES if self.has_own(entity.name)]
         warehouse = Warehouse.at(self.spark, output)
         tables = {e.name: read_table(self.spark, source, e) for e in FEDERATED_SOURCES}
         warehouse.replace_all(tables)
         for entity in FEDERATED_SOURCES:
             (copy,) = warehouse.table(entity.name).current_versions()
-            table, location = self._qualified(entity.name), _quoted(copy.path)
+            table, location = self.qualified(entity.name), quoted(copy.path)
             if entity in existing:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             else:
-                self.spark.sql(
-                    f"CREATE TABLE {table} ({entity.schema.toDDL()}) USING parquet "
-                    f"LOCATION {location} COMMENT {_quoted(_OWN_TABLE)}"
-                )
+                definition = f"({entity.schema.toDDL()}) USING parquet LOCATION {location}"
+                self.define_table(entity.name, definition)
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to the named tables. Other sessions see them after their ``refresh``."""
         writers = {name: conform(rows, ENTITIES[name]).write for name, rows in tables.items()}
-        inserts = [partial(write.insertInto, self._qualified(n)) for n, write in writers.items()]
+        inserts = [partial(write.insertInto, self.qualified(n)) for n, write in writers.items()]
         in_parallel(self.spark, inserts)
 
     def define_views(self, today: date | None = None) -> None:
-        """Create or replace the source and report views. Without ``today``, it is each select's."""
-        names = {entity.name: self._qualified(entity.name) for entity in FEDERATED_SOURCES}
+        """Create or replace the source and report views. Without ``today``, it is each select's.
+
+        The joins split the keys that are hot now. Define the views again once others have become
+        so; until then only the balance of the work suffers.
+        """
+        names = {entity.name: self.qualified(entity.name) for entity in FEDERATED_SOURCES}
+        for link, (table, column) in LINKS.items():
+            hot = hot_keys(self.spark.table(names[table]), [column])
+            names[link] = ", ".join(map(str, hot)) or "NULL"
+        names["salts"] = str(salt_count(self.spark))
         names["today"] = f"DATE '{today.isoformat()}'" if today else "current_date()"
         sources = {table.view_name: f"SELECT * FROM ${table.name}" for table in FEDERATED_SOURCES}
-        for view, statement in {**sources, **DEFINITIONS}.items():
-            query = Template(statement).substitute(names)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(view)} AS {query}")
+        statements = {**sources, **DEFINITIONS}
+        for view in statements:
+            self.has_own(view)
+        for view, statement in statements.items():
+            self.define_view(view, Template(statement).substitute(names))
 
     def refresh(self) -> None:
         """Let this session see what others have loaded or appended since it last looked."""
         for entity in FEDERATED_SOURCES:
-            self.spark.catalog.refreshTable(self._qualified(entity.name))
+            self.spark.catalog.refreshTable(self.qualified(entity.name))
 
     def count_rows(self) -> DataFrame:
         """Each report's ``view_name`` and ``row_count``."""
-        counts = count_view_rows(self.spark, map(self._qualified, DEFINITIONS))
+        counts = count_view_rows(self.spark, map(self.qualified, DEFINITIONS))
         return counts.withColumn("view_name", F.substring_index("view_name", ".", -1))
-
-    def _qualified(self, name: str) -> str:
-        return f"`{self.database}`.{name}"
-
-    def _has_own_table(self, entity: Entity) -> bool:
-        table = self._qualified(entity.name)
-        exists = self.spark.catalog.tableExists(table)
-        if exists and self.spark.catalog.getTable(table).description != _OWN_TABLE:
-            raise FileExistsError(f"{table} is not this job's table; choose another database")
-        return exists
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,10 +2,46 @@
 
 Each statement gives the same rows as the report of its name, and likewise tallies a large table
 before joining it. ``$name`` stands for one of the eleven tables, and ``$today`` for the day.
+
+Joins of single rows are salted like those of the reports. For each of the ``LINKS``, ``$link``
+stands for the hashes of its hot keys, whose rows are dealt into ``$salts`` parts.
 """
 
 from __future__ import annotations
 
+# The table and the column that each salted link starts from.
+LINKS = {
+    "request_customer": ("property_requests", "customer_id"),
+    "feedback_request": ("request_feedback", "request_id"),
+    "listing_city": ("real_estate", "city_id"),
+    "listing_type": ("real_estate", "property_type_id"),
+    "change_listing": ("property_history", "oracle_id"),
+    "review_listing": ("property_reviews", "oracle_id"),
+    "event_customer": ("site_activity_logs", "oracle_id"),
+}
+
+
+def _salted_join(link: str, row_id: str, table: str, alias: str, key: str = "id") -> str:
+    def parts(column: str) -> str:
+        return f"if(xxhash64({column}) IN (${link}), $salts, 1)"
+
+    _, column = LINKS[link]
+    return f"""
+        JOIN (SELECT *, explode(sequence(0, {parts(key)} - 1)) AS part FROM {table}) {alias}
+        ON {column} = {alias}.{key} AND {alias}.part = pmod(hash({row_id}), {parts(column)})"""
+
+
+def _with_feedback(requests: str, *, keep_all: bool = False) -> str:
+    renamed = f"(SELECT request_id AS id, * EXCEPT (request_id) FROM {requests})"
+    join = _salted_join("feedback_request", "feedback.id", renamed, "request")
+    unrated = f"""
+        UNION ALL SELECT NULL, request_id, NULL, NULL, NULL, * EXCEPT (request_id) FROM {requests}
+        ANTI JOIN (SELECT DISTINCT request_id FROM $request_feedback) USING (request_id)"""
+    return f"""(
+        SELECT feedback.*, request.* EXCEPT (id, part) FROM $request_feedback feedback {join}
+        {unrated if keep_all else ""}
+    ) feedback"""
+
 
 def _ratio(total: str, count: str) -> str:
     return f"CAST(round(try_divide(CAST({total} AS DECIMAL(24, 2)), {count}), 2) AS DECIMAL(12, 2))"
@@ -42,8 +78,13 @@ _WEIGHTED_BUDGET = _ratio(f"sum(max_budget * {_WEIGHT})", f"sum(nvl2(max_budget,
 
 _WITH_CUSTOMER = "JOIN $customers customer ON customer_id = customer.id"
 _WITH_LISTING = "JOIN $real_estate listing ON oracle_id = listing.id"
-_WITH_FEEDBACK = "JOIN $request_feedback feedback USING (request_id)"
-_REQUESTS = f"$property_requests {_WITH_CUSTOMER}"
+_REQUESTS = f"""(
+    SELECT request.*, full_name, email, city FROM $property_requests request
+    {_salted_join("request_customer", "request_id", "$customers", "customer")}
+)"""
+_CHANGES = "$property_history" + _salted_join(
+    "change_listing", "mongo_id", "$real_estate", "listing"
+)
 _VALID_REQUESTS = "$property_requests WHERE max_budget >= 0"
 _WITH_RATINGS = f"JOIN {_tally('request_id', 'rating', '$request_feedback')} USING (request_id)"
 _RATED_REQUESTS = f"$property_requests {_WITH_RATINGS}"
@@ -65,14 +106,14 @@ DEFINITIONS = {
     "v_request_feedback_summary": f"""
         SELECT full_name, city AS customer_city, request_id, property_type, max_budget,
                request_date, feedback_date, rating, comments
-        FROM {_REQUESTS} LEFT {_WITH_FEEDBACK}""",
+        FROM {_with_feedback(_REQUESTS, keep_all=True)}""",
     "v_city_stats": f"""
         SELECT preferred_city, sum({_WEIGHT}) AS total_requests, {_WEIGHTED_BUDGET} AS avg_budget,
                {_ROWS} AS feedback_count, {_MEAN} AS avg_rating
         FROM {_ANY_REQUESTS} GROUP BY preferred_city""",
     "v_negative_feedback_clients": f"""
         SELECT full_name, email, rating, comments
-        FROM {_REQUESTS} {_WITH_FEEDBACK} WHERE rating <= 2""",
+        FROM {_with_feedback(_REQUESTS)} WHERE rating <= 2""",
     "v_property_summary": f"""
         SELECT property_type, count(*) AS num_requests, {_mean("max_budget")} AS avg_budget,
                {_mean("min_surface")} AS avg_surface
@@ -87,7 +128,7 @@ DEFINITIONS = {
         GROUP BY preferred_city ORDER BY total_requests DESC, preferred_city NULLS LAST""",
     "v_high_budget_positive_feedback": f"""
         SELECT request_id, full_name, max_budget, rating
-        FROM {_REQUESTS} {_WITH_FEEDBACK} WHERE max_budget > 90000 AND rating >= 4""",
+        FROM {_with_feedback(_REQUESTS)} WHERE max_budget > 90000 AND rating >= 4""",
     "v_surface_by_type": f"""
         SELECT property_type,
                if(min_surface <= 80, if(min_surface < 50, 'Mică', 'Medie'), 'Mare')
@@ -98,7 +139,7 @@ DEFINITIONS = {
         SELECT * FROM $customers WHERE registration_date >= date_sub($today, 30)""",
     "v_recent_feedback": f"""
         SELECT feedback.id, full_name, property_type, rating, feedback_date
-        FROM {_REQUESTS} {_WITH_FEEDBACK} WHERE feedback_date >= date_sub($today, 20)""",
+        FROM {_with_feedback(_REQUESTS)} WHERE feedback_date >= date_sub($today, 20)""",
     "view_fact_requests_feedback": f"""
         SELECT request_id, property_type, request_date, coalesce(n, 0) AS feedback_count,
                {_ratio("total", "known")} AS avg_rating
@@ -118,7 +159,7 @@ DEFINITIONS = {
         FROM {_REQUESTS}""",
     "view_consolidare_requests_feedback": f"""
         SELECT request_id, property_type, request_date, rating, comments
-        FROM $property_requests {_WITH_FEEDBACK}""",
+        FROM {_with_feedback("$property_requests")}""",
     "view_consolidare_requests_cities": f"""
         SELECT city, property_type, request_date, request_status FROM {_REQUESTS}""",
     "view_analitic_olap_budget_per_city": f"""
@@ -141,22 +182,22 @@ DEFINITIONS = {
     "property_price_fact": f"""
         SELECT listing.id AS property_id, price AS current_price, previous_price, new_price,
                {_valid_date("modification_date")} AS modification_date, city_id
-        FROM $property_history {_WITH_LISTING}""",
+        FROM {_CHANGES}""",
     "property_requests_fact": f"""
         SELECT request_id, customer_id, max_budget, min_surface, rating
-        FROM $property_requests LEFT {_WITH_FEEDBACK}""",
-    "dim_properties_extended": """
+        FROM {_with_feedback("$property_requests", keep_all=True)}""",
+    "dim_properties_extended": f"""
         SELECT listing.id AS property_id, price, beds, baths, house_size, listed_date,
                is_available, city_name, state, type_name
         FROM $real_estate listing
-        JOIN $cities place ON city_id = place.id
-        JOIN $property_types kind ON property_type_id = kind.id""",
+        {_salted_join("listing_city", "listing.id", "$cities", "place")}
+        {_salted_join("listing_type", "listing.id", "$property_types", "kind")}""",
     "dim_customers_enriched": """
         SELECT id AS customer_id, * EXCEPT (id) FROM $customers""",
     "dim_feedback_rating": f"""
         SELECT feedback.id AS feedback_id, request_id, feedback_date, rating, comments,
                customer_id, preferred_city
-        FROM $property_requests {_WITH_FEEDBACK}""",
+        FROM {_with_feedback("$property_requests")}""",
     "request_budget_summary_view": f"""
         SELECT country, city, n AS total_requests, {_ratio("total", "known")} AS avg_max_budget
         FROM {_HOME_BUDGETS}""",
@@ -171,28 +212,32 @@ DEFINITIONS = {
         GROUP BY full_name""",
     "latest_requests_by_customer_view": f"""
         WITH latest_days AS (
-            SELECT customer_id, max(request_date) AS request_date
+            SELECT customer_id, max(request_date) AS last_day
             FROM $property_requests GROUP BY customer_id
-        )
+        ),
+        named_days AS (SELECT id, full_name, last_day FROM latest_days {_WITH_CUSTOMER})
         SELECT full_name, request_date, preferred_city, property_type, max_budget
-        FROM latest_days {_WITH_CUSTOMER}
-        JOIN $property_requests USING (customer_id, request_date)""",
+        FROM $property_requests
+        {_salted_join("request_customer", "request_id", "named_days", "latest")}
+        AND request_date = last_day""",
     "property_price_changes_view": f"""
         SELECT listing.id AS property_id, price AS current_price, previous_price, new_price,
                modification_date, reason
-        FROM $property_history {_WITH_LISTING}""",
+        FROM {_CHANGES}""",
     "property_price_evolution_view": f"""
         SELECT listing.id AS property_id, price AS current_price, city_id, previous_price,
                new_price, modification_date, reason
-        FROM $property_history {_WITH_LISTING}
+        FROM {_CHANGES}
         ORDER BY listing.id, modification_date NULLS LAST, mongo_id""",
     "property_review_analysis_view": f"""
         SELECT listing.id AS property_id, price, city_id, rating, review_date, reviewer,
                comment_text
-        FROM $property_reviews {_WITH_LISTING}""",
-    "site_activity_monitoring_view": """
+        FROM $property_reviews
+        {_salted_join("review_listing", "mongo_id", "$real_estate", "listing")}""",
+    "site_activity_monitoring_view": f"""
         SELECT full_name, action, `timestamp`, ip_address
-        FROM $site_activity_logs JOIN $customers ON oracle_id = id""",
+        FROM $site_activity_logs
+        {_salted_join("event_customer", "mongo_id", "$customers", "customer")}""",
     "olap_request_summary_view": f"""
         SELECT country, city, {_ROWS} AS total_requests, {_MEAN} AS avg_max_budget
         FROM {_HOME_BUDGETS} GROUP BY ROLLUP (country, city)""",

@@ -4,15 +4,16 @@ from datetime import date, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from estate_analytics import catalog
-from estate_analytics.entities import CUSTOMERS
+from estate_analytics.entities import CUSTOMERS, ENTITIES
 from estate_analytics.functions.calendar import REPORTING_DATE
 from estate_analytics.plans.view_catalog import ViewCatalog
-from estate_analytics.plans.view_definitions import DEFINITIONS
+from estate_analytics.plans.view_definitions import DEFINITIONS, LINKS
 from estate_analytics.session import in_parallel
 from estate_analytics.sources.tables import read_table
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import as_if_large, assert_same_rows, largest_share, rows_of
 
 
 def test_each_view_has_the_columns_and_rows_of_its_report(spark, odd_folder):
@@ -53,3 +54,38 @@ def test_a_table_of_someone_else_is_left_alone(spark, empty_folder):
     with pytest.raises(FileExistsError, match="owners"):
         ViewCatalog(spark, "taken").load(empty_folder)
     assert spark.table("taken.owners").count() == 3
+    with pytest.raises(ValueError, match="files"):
+        ViewCatalog(spark, "taken").drop("owners")
+
+
+def test_a_view_of_someone_else_is_left_alone(spark, empty_folder):
+    owner = ViewCatalog(spark, "shared")
+    owner.load(empty_folder)
+    spark.sql("CREATE VIEW shared.v_city_stats AS SELECT 1 AS own")
+    with pytest.raises(FileExistsError, match="v_city_stats"):
+        owner.define_views()
+    assert spark.table("shared.v_city_stats").columns == ["own"]
+    assert not spark.catalog.tableExists("shared.customers_view")
+
+
+def test_the_views_split_a_key_with_a_third_of_the_rows(spark):
+    session, number = as_if_large(spark), F.col("id")
+    link = F.when(number % 3 == 0, 0).otherwise(number)
+    tables = {}
+    for name, entity in ENTITIES.items():
+        links = {column: link for table, column in LINKS.values() if table == name}
+        rows = session.range(12_000, numPartitions=3).withColumns({entity.key: number, **links})
+        tables[name] = rows.to(entity.schema)
+    owner = ViewCatalog(session, "skewed")
+    owner.load(tables)
+    owner.define_views()
+
+    def check(name):
+        view, report = session.table(f"skewed.{name}"), catalog.all_reports()[name](session, tables)
+        assert view.exceptAll(report).isEmpty() and view.count() == report.count(), name
+        assert largest_share(view) < 0.2, name
+
+    joins = """view_consolidare_customers_requests dim_feedback_rating dim_properties_extended
+        property_requests_fact property_price_fact property_review_analysis_view
+        site_activity_monitoring_view"""
+    in_parallel(session, [partial(check, name) for name in joins.split()])
