@@ -6,25 +6,26 @@ from estate_analytics.reports.joined_sql import EVENTS
 from estate_analytics.sources.json_pages_sql import latest_records
 
 _TIME = valid_time('"timestamp"')
-_TIMED_EVENTS = f"(select *, {_TIME} as moment from {EVENTS} where moment is not null)"
+TIMED_EVENTS = f"(select *, {_TIME} as moment from {EVENTS} where moment is not null)"
 
 STREAM_GATEWAY_ACTIVITY_INGEST = latest_records(ACTIVITY)
 
 STREAM_HOURLY_ACTIVITY_BY_CITY = f"""
 select date_trunc('hour', moment) as hour_start, action, city, count() as total_actions
-from {_TIMED_EVENTS} left join customers on oracle_id = customers.id group by all
+from {TIMED_EVENTS} left join customers on oracle_id = customers.id group by all
 """
 
-STREAM_USER_SESSIONS = f"""
-with gaps as (
-    select *, date_diff('second', lag(moment) over (partition by user_id order by moment), moment)
-                  as silence
-    from {_TIMED_EVENTS} where user_id is not null
-), numbered as (
+EVENTS_IN_VISITS = f"""(
     select *, count() filter (silence > 1800) over (partition by user_id order by moment) as visit
-    from gaps
-)
+    from (
+        select *, date_diff('second', lag(moment) over in_time, moment) as silence
+        from {TIMED_EVENTS} where user_id is not null
+        window in_time as (partition by user_id order by moment)
+    )
+)"""
+
+STREAM_USER_SESSIONS = f"""
 select user_id, min(moment) as session_start, max(moment) as session_end, count() as actions,
        count() filter (action = 'ask_agent') as enquiries
-from numbered group by user_id, visit
+from {EVENTS_IN_VISITS} group by user_id, visit
 """
