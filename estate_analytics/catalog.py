@@ -12,19 +12,29 @@ from estate_analytics.entities import ENTITIES
 from estate_analytics.models import listing_price, networks, price_index, review_tone, segments
 from estate_analytics.plans import (
     asking_prices,
+    budget_trend,
+    city_resolution,
+    colocation,
     csv_import,
     customer_history,
+    double_imports,
     dumps,
     exports,
     federated,
+    field_inventory,
     gateway_ingest,
     gateway_upserts,
+    home_city_facts,
     layers,
     link_backfill,
+    price_periods,
+    reconciliation,
     rules,
     snapshot,
     spellings,
+    summary_refresh,
     view_catalog,
+    visit_funnel,
 )
 from estate_analytics.reports import (
     audits,
@@ -39,7 +49,7 @@ from estate_analytics.reports import (
     star,
 )
 from estate_analytics.sinks.warehouse import Warehouse
-from estate_analytics.streaming import activity, feedback, prices, requests
+from estate_analytics.streaming import activity, bursts, feedback, prices, requests
 
 REPORTS = (
     source_views,
@@ -54,17 +64,33 @@ REPORTS = (
     estimates,
 )
 IMPORTS = (csv_import, rules, gateway_ingest, gateway_upserts, dumps, snapshot)
-REPAIRS = (link_backfill, spellings)
-BUILDS = (federated, customer_history, asking_prices, layers, view_catalog, exports)
-STREAMS = (activity, prices, feedback, requests)
+REPAIRS = (
+    reconciliation,
+    field_inventory,
+    link_backfill,
+    spellings,
+    city_resolution,
+    double_imports,
+)
+BUILDS = (federated, layers, view_catalog, colocation, summary_refresh, exports)
+HISTORIES = (
+    customer_history,
+    home_city_facts,
+    asking_prices,
+    price_periods,
+    budget_trend,
+    visit_funnel,
+)
+STREAMS = (activity, bursts, prices, feedback, requests)
 MODELS = (networks, price_index, listing_price, review_tone, segments)
-MODULES = (*REPORTS, *IMPORTS, *REPAIRS, *BUILDS, *STREAMS, *MODELS)
+MODULES = (*REPORTS, *IMPORTS, *REPAIRS, *BUILDS, *HISTORIES, *STREAMS, *MODELS)
 
 KEYED_TABLES = (
     activity.event_table,
     activity.hourly_table,
     activity.untimed_event_table,
     activity.session_table,
+    bursts.burst_table,
     prices.latest_price_table,
     feedback.match_table,
     requests.change_log_table,

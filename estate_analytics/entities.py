@@ -180,6 +180,17 @@ ACTIVITY = Entity(
     },
 )
 
+# An archive of the homes that customers have left. It belongs to none of the three stores.
+CUSTOMER_MOVES = Entity(
+    "customer_moves",
+    {
+        "id": ID,
+        "customer_id": ID,
+        "move_date": DATE,
+        "previous_country": TEXT,
+        "previous_city": TEXT,
+    },
+)
 LANDED_FILES = Entity(
     "landed_files",
     {"file_id": ID, "channel": TEXT, "entity": TEXT, "fetched_at": TIME, "body": TEXT},
@@ -191,7 +202,7 @@ LISTING_STORE = (CITIES, OWNERS, PROPERTY_TYPES, LISTINGS)
 DOCUMENT_STORE = (PRICE_HISTORY, REVIEWS, MARKET_INSIGHTS, ACTIVITY)
 ENTITIES = {
     entity.name: entity
-    for entity in (*DEMAND_STORE, *LISTING_STORE, *DOCUMENT_STORE, LANDED_FILES)
+    for entity in (*DEMAND_STORE, *LISTING_STORE, *DOCUMENT_STORE, CUSTOMER_MOVES, LANDED_FILES)
 }
 
 # Values of request_status and action that reports give a meaning to.

@@ -43,10 +43,9 @@ def spelling_variants(spark: SparkSession, source: Source, output: Output = None
         for entity, kinds in NAME_COLUMNS.items()
     )
     counted = values.dropna().groupBy("kind", "spelling").agg(count_rows("occurrences"))
-    normal_form = F.arrow_udf(_normal_forms, "string")("spelling")
     group = ["kind", "normal_form"]
     with Scratch(spark) as scratch:
-        spellings = scratch.keep(counted.withColumn("normal_form", normal_form))
+        spellings = scratch.keep(counted.withColumn("normal_form", normal_form("spelling")))
         commonest = F.min(F.struct(-F.col("occurrences"), "spelling"))["spelling"]
         usual = (
             spellings.groupBy(*group)
@@ -59,6 +58,11 @@ def spelling_variants(spark: SparkSession, source: Source, output: Output = None
         return Warehouse.at(spark, output).replace("spelling_variants", variants)
 
 
+def normal_form(spelling: str) -> Column:
+    """A non-null text in lower case and composed, with single blanks and none at its ends."""
+    return F.arrow_udf(_normal_forms, "string")(spelling)
+
+
 def _row_per_kind(kinds: dict[str, str]) -> Column:
     by_kind = F.map_from_arrays(F.lit(list(kinds.values())), F.array(*kinds))
     return F.explode(by_kind).alias("kind", "spelling")

@@ -1,6 +1,12 @@
 """The spelling variants in DuckDB SQL."""
 
-SPELLING_VARIANTS = r"""
+
+def normal_form(text: str) -> str:
+    """The text in lower case and composed, with single blanks and none at its ends."""
+    return rf"nfc_normalize(lower(trim(regexp_replace({text}, '[\pZ\t-\r\x85]+', ' ', 'g'), ' ')))"
+
+
+SPELLING_VARIANTS = f"""
 with names(kind, spelling) as (
     select 'city', city from customers
     union all select 'city', preferred_city from property_requests
@@ -11,10 +17,7 @@ with names(kind, spelling) as (
     union all select 'request_status', request_status from property_requests
 ),
 spellings as (
-    select kind, spelling,
-           nfc_normalize(lower(trim(regexp_replace(spelling, '[\pZ\t-\r\x85]+', ' ', 'g'), ' ')))
-               as normal_form,
-           count() as occurrences
+    select kind, spelling, {normal_form("spelling")} as normal_form, count() as occurrences
     from names where spelling is not null group by all
 )
 select *, first(spelling) over (variants order by occurrences desc, spelling) as usual_spelling

@@ -33,6 +33,19 @@ def odd_tables(seed=7):
     chance = random.Random(seed)
     tables = _stored_tables(chance)
     tables["landed_files"] = _landed_files(chance, tables, _stored_tables(chance))
+    tables["customer_moves"] = [
+        {
+            "customer_id": chance.choice([1, 1, 1, *range(12), BIG_ID, None]),
+            "move_date": chance.choice([*DAYS, *RARE_DAYS[:3], None]),
+            "previous_city": chance.choice(CITIES),
+        }
+        for _ in range(50)
+    ]
+    burst = {"ip_address": "2001:db8::1", "action": "search"}
+    tables["site_activity_logs"] += [
+        {**burst, "mongo_id": document_id(1000 + n), "timestamp": f"2025-03-09T02:0{n // 2}:59"}
+        for n in range(12)
+    ]
     return tables
 
 

@@ -52,6 +52,8 @@ def results(spark, request, sample_folder, odd_folder, empty_folder):
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         if name == "view_catalog_publish":
             job = partial(job, database=f"{tables}_tables", today=REPORTING_DATE)
+        if name == "colocated_demand_tables":
+            job = partial(job, database=f"{tables}_buckets")
         result = job(session, folders[tables])
         return (result.columns, rows_of(result)), run_sql(folders[tables], statement)
 
