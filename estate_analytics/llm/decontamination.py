@@ -18,12 +18,10 @@ from estate_analytics.llm.crowds import join_by_key, spread_by
 from estate_analytics.llm.frames import document_key, packed, unpacked
 from estate_analytics.llm.shingles import plain_words, shingle_rows, word_count
 from estate_analytics.llm.storage import Workspace, stored
-from estate_analytics.operators.blocks import count_at_or_below
 from estate_analytics.operators.joins import lookup
 
 # Wide enough that everyday phrases seldom match even a large benchmark.
 _SHINGLE_WIDTH = 6
-_MOST_WORDS = 2**30 - 1
 
 
 def find_contamination(
@@ -32,6 +30,7 @@ def find_contamination(
     *,
     window: int = 13,
     min_percent: int = 5,
+    list_items: bool = True,
     max_broadcast_shingles: int = 10_000_000,
 ) -> DataFrame:
     """For each document with a hit: its ``key``, ``n_hit``, ``item_ids`` and ``contaminated``.
@@ -43,22 +42,26 @@ def find_contamination(
     A null or empty text, in either table, has no words. An item without an id hits words but is not
     listed, and a repeated item counts once. Every row is judged by its own text, so ids may be null
     or repeated. The benchmark's shingle hashes are broadcast if they are few enough, and else met
-    in a shuffle.
+    in a shuffle. Candidates are verified as rows, so a very long or repetitive text takes memory
+    only for its words and, if they are listed, for its distinct items.
     """
     with Workspace(documents.sparkSession) as workspace:
-        windows = workspace.keep(_windows(benchmark, window))
-        width = F.least(F.size("words"), F.lit(_SHINGLE_WIDTH))
-        widths = sorted(windows.agg(F.collect_set(width)).first()[0]) or [_SHINGLE_WIDTH]
-        members = shingle_rows(windows, widths).where(F.col("width") == width)
+        item_windows = workspace.keep(_item_windows(benchmark, window))
+        windows = workspace.keep(_distinct_windows(item_windows))
+        widths = sorted(windows.agg(F.collect_set(_own_width())).first()[0]) or [_SHINGLE_WIDTH]
+        members = shingle_rows(windows, widths).where(F.col("width") == _own_width())
         vocabulary = workspace.keep(members.select("shingle").distinct())
         if vocabulary.count() <= max_broadcast_shingles:
             vocabulary = F.broadcast(vocabulary)
 
         occurrences = workspace.keep(_occurrences(documents, vocabulary, widths))
         prefixes = workspace.keep(_prefixes(members, occurrences.groupBy("shingle").count()))
-        hits = _verified(_candidates(occurrences, prefixes), occurrences)
+        hits = workspace.keep(_verified(_candidates(occurrences, prefixes), occurrences))
         is_tainted = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
-        return stored(hits.select("key", "n_hit", "item_ids", is_tainted.alias("contaminated")))
+        found = _words_hit(hits).select("key", "n_hit", is_tainted.alias("contaminated"))
+        if list_items:
+            found = found.join(_items_hit(hits, windows, item_windows), "key", "left")
+        return stored(found)
 
 
 def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -75,22 +78,34 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, **options: in
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not find contaminated."""
-    tainted = find_contamination(documents, benchmark, **options).where("contaminated")
+    found = find_contamination(documents, benchmark, list_items=False, **options)
+    tainted = found.where("contaminated")
     return unpacked(join_by_key(packed(documents, key=document_key()), tainted, "left_anti"))
 
 
-def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The distinct windows as ``words``, with the ``item_ids`` that have them."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each ``item_id`` with the ``words`` of each of its distinct windows."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     return (
         benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", F.col("start"), window).alias("words"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .select("item_id", F.slice("words", F.col("start"), window).alias("words"))
+        .distinct()
     )
 
 
+def _distinct_windows(item_windows: DataFrame) -> DataFrame:
+    """A ``window`` number for each run of ``words``, and a digest of the items that hold it."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2))
+    windows = item_windows.groupBy("words").agg(F.struct(*halves).alias("holders"))
+    return windows.withColumn("window", F.monotonically_increasing_id())
+
+
+def _own_width() -> Column:
+    return F.least(F.size("words"), F.lit(_SHINGLE_WIDTH))
+
+
 def _occurrences(documents: DataFrame, vocabulary: DataFrame, widths: list[int]) -> DataFrame:
     """Every ``position`` where a document has a ``shingle`` of the vocabulary, with its words."""
     texts = documents.select(document_key().alias("key"), plain_words("text").alias("words"))
@@ -107,49 +122,52 @@ def _prefixes(members: DataFrame, frequencies: DataFrame) -> DataFrame:
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "position")
     return (
         lookup(members, frequencies, ["shingle"], "left", row_id="words")
-        .groupBy("words", "item_ids")
+        .groupBy("window", "words", "holders")
         .agg(F.min(rarity).alias("rarest"))
         .where(F.col("rarest.count") > 0)
-        .select("words", "item_ids", "rarest.shingle", F.col("rarest.position").alias("offset"))
+        .withColumns({"shingle": F.col("rarest.shingle"), "offset": F.col("rarest.position")})
     )
 
 
 def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """For each document, the windows that may occur in it, each with its ``start``."""
+    """Each window that may occur in a document, with its ``start``."""
     start = F.col("position") - F.col("offset")
     return (
         lookup(occurrences.drop("phrase"), prefixes, ["shingle"], row_id=spread_by("key"))
         .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
-        .groupBy("key", "n_words")
-        .agg(F.collect_set(F.struct(start.alias("start"), "words", "item_ids")).alias("candidates"))
+        .select("key", "n_words", start.alias("start"), "window", "words", "holders")
+        .distinct()
     )
 
 
 def _verified(candidates: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """``n_hit`` and ``item_ids`` of the documents in which a candidate stands word for word."""
-    place = (F.col("position") + F.col("step")).alias("place")
-    known = F.sort_array(F.collect_set(F.struct(place, "word")))
-    known_words = (
-        occurrences.select("key", "position", F.posexplode("phrase").alias("step", "word"))
-        .groupBy("key")
-        .agg(known["place"].alias("places"), known["word"].alias("known"))
+    """The candidates that stand word for word, as a few shingles that cover each of them show."""
+    width, length, step = _own_width(), F.size("words"), F.col("step")
+    steps = F.array_union(F.sequence(F.lit(0), length - width, width), F.array(length - width))
+    piece = {"position": F.col("start") + step, "phrase": F.slice("words", step + 1, width)}
+    return (
+        candidates.withColumn("step", F.explode(steps))
+        .withColumns({**piece, "length": length, "pieces": F.size(steps)})
+        .join(occurrences.select("key", *piece).distinct(), ["key", *piece])
+        .groupBy("key", "n_words", "start", "length", "window", "holders", "pieces")
+        .count()
+        .where(F.col("count") == F.col("pieces"))
     )
 
-    def places_of(candidate: Column) -> Column:
-        return F.sequence(candidate.start, candidate.start + F.size(candidate.words) - 1)
 
-    def occurs(candidate: Column) -> Column:
-        first = count_at_or_below(F.col("places"), _MOST_WORDS, candidate.start - 1) + 1
-        places, words = (F.slice(of, first, F.size(candidate.words)) for of in ("places", "known"))
-        return (places == places_of(candidate)) & (words == candidate.words)
+def _words_hit(hits: DataFrame) -> DataFrame:
+    places = F.sequence("start", F.col("start") + F.col("length") - 1)
+    covered = hits.withColumn("place", F.explode(places))
+    return covered.groupBy("key", "n_words").agg(F.count_distinct("place").alias("n_hit"))
 
-    n_hit = F.size(F.array_distinct(F.flatten(F.transform("hits", places_of))))
-    item_ids = F.sort_array(F.array_distinct(F.flatten("hits.item_ids")))
-    # Behind a generator, the filter on the hits cannot make Spark work them out twice.
-    hits = F.explode(F.array(F.filter("candidates", occurs))).alias("hits")
+
+def _items_hit(hits: DataFrame, windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each document's ``item_ids``. Windows that the same items hold are looked up as one."""
+    examples = windows.groupBy("holders").agg(F.min("words").alias("words"))
+    items = lookup(item_windows, examples, ["words"], row_id="item_id").drop("words")
+    held = hits.select("key", "holders").distinct()
     return (
-        candidates.join(known_words, "key")
-        .select("key", "n_words", hits)
-        .where(F.size("hits") > 0)
-        .withColumns({"n_hit": n_hit.cast("long"), "item_ids": item_ids})
+        lookup(held, items, ["holders"], row_id="key", keys_like=hits)
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
