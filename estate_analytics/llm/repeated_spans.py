@@ -50,6 +50,7 @@ def remove_repeated_spans(
     anywhere else, in any row or overlapping itself. Every occurrence goes, so repeated rows lose
     all that they share, whether their ids are equal, different or null. A null text is empty, and a
     shorter one stays whole. A cut may fall inside a character, which is why the result is binary.
+    A very long text takes time and memory in proportion to its length, however repetitive it is.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
@@ -60,7 +61,7 @@ def remove_repeated_spans(
         buckets = max(1, math.ceil(suffixes.count() / suffixes_per_bucket))
         ranges = suffixes.repartitionByRange(buckets, "suffix", "serial")
         findings = ranges.mapInArrow(partial(_search_bucket, min_length), _FINDING_FIELDS)
-        covered = stored(_covered_ranges(workspace.keep(findings)))
+        covered = stored(_covered_ranges(workspace.keep(findings), min_length))
     joined = join_by_key(packed(documents, key=key), covered, "left")
     cut = annotate(joined.withColumn("text", F.col("row.text")), _cut, _RESULT_FIELDS, "ranges")
     return unpacked(cut, kept_bytes=F.col("kept_bytes"), removed=F.col("removed"))
@@ -153,8 +154,12 @@ def _findings(
     )
 
 
-def _covered_ranges(findings: DataFrame) -> DataFrame:
-    """For each ``key``, its repeated ``ranges``, each packed as ``start << 32 | end``."""
+def _covered_ranges(findings: DataFrame, length: int) -> DataFrame:
+    """For each ``key``, its repeated ``ranges``, each packed as ``start << 32 | end``.
+
+    No range is shorter than ``length``, so those that start within one stretch of that length
+    overlap. They are merged first, which leaves a repetitive text one range per stretch.
+    """
     at_boundary = findings.where(F.col("digest").isNotNull())
     on_both_sides = at_boundary.groupBy("digest").count().where(F.col("count") > 1)
     across = at_boundary.where(~F.col("is_repeated")).join(on_both_sides, "digest", "left_semi")
@@ -163,8 +168,10 @@ def _covered_ranges(findings: DataFrame) -> DataFrame:
         findings.where(F.col("digest").isNull())
         .unionByName(across)
         .withColumn("place", F.explode("places"))
+        .groupBy("key", F.floor(start / length))
+        .agg((F.shiftleft(F.min(start), 32) + F.max(end)).alias("range"))
         .groupBy("key")
-        .agg(F.collect_set(F.shiftleft(start, 32) + end).alias("ranges"))
+        .agg(F.collect_list("range").alias("ranges"))
     )
 
 
