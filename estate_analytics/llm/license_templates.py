@@ -1,76 +1,158 @@
-"""The wordings by which common licenses are recognised."""
+"""The wordings by which common licenses are recognised.
+
+Words in square brackets tell a license from its siblings. They must be there exactly, however well
+the rest of the wording matches.
+"""
 
 from __future__ import annotations
 
-# For each license, by its SPDX identifier where it has one: how a notice names it, and the
-# distinctive sentences of its standard text or header.
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import product
+
+# For each license, by its SPDX identifier where it has one: the distinctive sentences of its
+# standard text or header.
 NOTICES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3",),
+    "0BSD": (
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is [hereby granted. THE SOFTWARE] IS PROVIDED "AS IS" """,
+    ),
     "All-Rights-Reserved": ("All rights reserved",),
     "Apache-2.0": (
-        "Apache License, Version 2.0",
-        "Apache License 2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-        except in compliance with the License. You may obtain a copy of the License at""",
-    ),
-    "BSD-2-Clause": (
-        "BSD 2-Clause License",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following
-        disclaimer. Redistributions in binary form must reproduce the above copyright notice""",
-    ),
-    "BSD-3-Clause": (
-        "BSD 3-Clause License",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following
-        disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
-        list of conditions and the following disclaimer in the documentation and/or other materials
-        provided with the distribution. Neither the name of the copyright holder nor the names of
-        its contributors may be used to endorse or promote products derived from this software
-        without specific prior written permission.""",
-    ),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": (
-        "GNU General Public License, version 2",
-        """This program is free software; you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation; either
-        version 2 of the License, or (at your option) any later version.""",
+        "[Apache License, Version 2.0, January 2004]",
+        "[apache.org/licenses/LICENSE-2.0]",
+        """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this
+        file except in compliance with the License. You may obtain a copy of the License at""",
     ),
-    "GPL-3.0": (
-        "GNU General Public License, version 3",
-        """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either
-        version 3 of the License, or (at your option) any later version.""",
+    "Artistic-1.0": (
+        """The intent of this document is to state the conditions under which a Package may be
+        copied, such that the Copyright Holder maintains some semblance of artistic control""",
     ),
+    "BSL-1.0": ("[Boost Software License - Version 1.0 - August 17th, 2003]",),
+    "CC0-1.0": ("[CC0 1.0 Universal]", "[creativecommons.org/publicdomain/zero/1.0]"),
     "ISC": (
-        "under the ISC License",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+        without fee is [hereby granted, provided that] the above copyright notice and this
+        permission notice appear in all copies.""",
     ),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "MIT": (
-        "the MIT License",
+        "[opensource.org/licenses/MIT]",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software""",
     ),
+    "MPL-1.1": (
+        "The contents of this file are subject to the [Mozilla Public License Version 1.1]",
+    ),
     "MPL-2.0": (
-        "Mozilla Public License, Version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0].",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        """Permission is granted to anyone to use this software for any purpose, including
+        commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions""",
+    ),
+}
+
+# A name alone only mentions a license. After one of these phrases it grants it.
+GRANTING = ("under", "under the", "under a", "terms of the", "license or the", "License:")
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "EPL-1.0": ("Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("Eclipse Public License v. 2.0", "Eclipse Public License 2.0"),
+    "ISC": ("ISC License",),
+    "MIT": ("MIT License", "MIT Licence"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+}
+
+# The clauses of the BSD licenses, which differ only in which of them they have.
+_BSD_COPYING = """Redistribution and use in source and binary forms, with or without modification,
+    are permitted provided that the following conditions are met: Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following disclaimer.
+    Redistributions in binary form must reproduce the above copyright notice"""
+_BSD_DOCUMENTATION = """, this list of conditions and the following disclaimer in the documentation
+    and/or other materials provided with the distribution."""
+_BSD_ADVERTISING = """ [All advertising materials] mentioning features or use of this software must
+    display the following acknowledgement: This product includes software developed by"""
+_BSD_ENDORSEMENT = """ Neither the name of the copyright holder nor the names of its contributors
+    may be used [to endorse or promote] products derived from this software without specific prior
+    written permission."""
+
+# The GNU licenses: their names, and the date in the title of each version.
+_GNU = {
+    "AGPL": ("GNU Affero General Public License", {"3": "19 November 2007"}),
+    "GFDL": ("GNU Free Documentation License", {"1.2": "November 2002", "1.3": "3 November 2008"}),
+    "GPL": (
+        "GNU General Public License",
+        {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"},
+    ),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        {"2": "June 1991", "2.1": "February 1999", "3": "29 June 2007"},
+    ),
 }
+_GNU_VERSIONS = (
+    "Foundation; [either version {} of] the License",
+    "Foundation; [either version {}, or] (at your option)",
+    "[Foundation; version {}]",
+)
 
-TEMPLATES = {
-    name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in NOTICES.items()
+# The Creative Commons conditions by their codes, with their spellings, and the versions.
+_CC_USE = {"": ("",), "-NC": ("NonCommercial", "Non-Commercial")}
+_CC_CHANGES = {
+    "": ("",),
+    "-ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "-SA": ("ShareAlike", "Share Alike"),
 }
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _granted(*names: str) -> list[str]:
+    return [f"[{phrase} {name}]" for phrase, name in product(GRANTING, names)]
+
+
+def _bsd() -> Iterator[tuple[str, list[str]]]:
+    start = _BSD_COPYING + _BSD_DOCUMENTATION
+    yield "BSD-2-Clause", [_BSD_COPYING]
+    yield "BSD-3-Clause", [start + _BSD_ENDORSEMENT]
+    yield "BSD-4-Clause", [start + _BSD_ADVERTISING + _BSD_ENDORSEMENT]
+
+
+def _gnu() -> Iterator[tuple[str, list[str]]]:
+    for code, (usual_name, versions) in _GNU.items():
+        for version, day in versions.items():
+            identifier = f"{code}-{float(version)}"
+            yield identifier, _granted(identifier, f"{code} v{version}", f"GNU {code} v{version}")
+            # Version 2 of the Lesser license appeared under another name.
+            older_name = usual_name.replace("Lesser", "Library") if version == "2" else usual_name
+            for name in sorted({usual_name, older_name}):
+                grant = f"under the terms of the [{name} as published] by the Free Software "
+                yield identifier, [grant + wording.format(version) for wording in _GNU_VERSIONS]
+                yield identifier, [f"[{name}, Version {version}, {day}]"]
+                yield identifier, _granted(f"{name}, version {version}", f"{name} v{version}")
+
+
+def _creative_commons() -> Iterator[tuple[str, list[str]]]:
+    """Their marks stand alone under a work, so they need no granting phrase."""
+    for use, changes, version in product(_CC_USE, _CC_CHANGES, _CC_VERSIONS):
+        code = f"BY{use}{changes}"
+        name = "Attribution" if use or changes else "Creative Commons Attribution"
+        spelled = (" ".join(words) for words in product([name], _CC_USE[use], _CC_CHANGES[changes]))
+        marks = [f"CC {code}", f"Creative Commons {code}", f"creativecommons.org/licenses/{code}"]
+        yield f"CC-{code}-{version}", [f"[{mark} {version}]" for mark in (*marks, *spelled)]
+
+
+def _all_templates() -> dict[str, list[str]]:
+    named = ((identifier, _granted(*names)) for identifier, names in NAMES.items())
+    templates = defaultdict(list)
+    for identifier, wordings in (*NOTICES.items(), *named, *_bsd(), *_gnu(), *_creative_commons()):
+        templates[identifier] += wordings
+    return dict(templates)
+
+
+TEMPLATES = _all_templates()

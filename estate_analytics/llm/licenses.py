@@ -3,12 +3,14 @@
 Templates are classed by length. For each class the text is cut into windows of two strides, one
 stride apart, so that any notice lies whole in some window. Shingles that no template of the class
 holds cannot add to a match, and are left out of the windows. A window's MinHash bands retrieve
-templates, and the exact share of a template's shingles in the window decides.
+templates, and the exact share of a template's shingles in the window decides. Siblings share nearly
+all their words, so the few that tell them apart must also stand there in their exact order.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,10 @@ _SHINGLE_WIDTH = 3
 _LEAST_STRIDE = 4
 # Everything that is broadcast derives from the templates, and so is bounded by this.
 _MAX_TEMPLATE_CHARACTERS = 20_000_000
+_SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?"
+_SPDX_EXPRESSION = (
+    rf"SPDX-License-Identifier:[ \t(]*({_SPDX_ID}(?:[+ \t)]+(?i:AND|OR|WITH)[ \t(]+{_SPDX_ID})*+)"
+)
 
 
 def bands_needed(size: int, stride: int, containment: float, miss_chance: float) -> int:
@@ -52,8 +58,11 @@ def scan_licenses(
     much the same words, the one that explains them better stays, or both if they tie.
 
     ``templates`` gives each license's wordings, of three words or more. Case and punctuation do not
-    matter. A null or empty text has no match. Rows with null or repeated ids are each judged by
-    their own text. No text is shuffled.
+    matter, except that a phrase in square brackets is required. An SPDX tag needs no template: all
+    licenses of its expression are listed, without a match.
+
+    A null or empty text has no license. Rows with null or repeated ids are each judged by their own
+    text. No text is shuffled, and a very long one takes memory only for its words.
     """
     if not (0 < min_containment <= 1 and 0 < miss_chance < 1):
         raise ValueError("min_containment and miss_chance must lie between 0 and 1")
@@ -63,33 +72,62 @@ def scan_licenses(
         classes = F.broadcast(_classes(wordings, min_containment, miss_chance))
         windows = workspace.keep(_windows(documents, wordings, classes))
         # A notice recurs in many documents, so each distinct window is hashed and verified once.
-        contents = windows.select("stride", "shingles").distinct()
+        contents = windows.select("stride", "run").distinct()
         verified = workspace.keep(_verified(contents, wordings, classes, min_containment))
-        matches = stored(_best(lookup(windows, verified, ["stride", "shingles"], row_id="key")))
+        matches = stored(_best(lookup(windows, verified, ["stride", "run"], row_id="key")))
     found = F.coalesce("matches", F.array())
-    names = F.array_distinct(found["license"])
-    joined = join_by_key(documents.select("doc_id", document_key().alias("key")), matches, "left")
+    names = F.sort_array(F.array_union(found["license"], "tagged"))
+    keyed = documents.select("doc_id", document_key().alias("key"), _tagged().alias("tagged"))
+    joined = join_by_key(keyed, matches, "left")
     return joined.select("doc_id", names.alias("licenses"), found.alias("matches"))
 
 
+def _tagged() -> Column:
+    """The licenses of the text's SPDX expressions, without exceptions, "only" and "or later"."""
+    expressions = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_SPDX_EXPRESSION))
+    extras = rf"-only\b|-or-later\b|[ \t)](?i:WITH[ \t]+{_SPDX_ID}|(?:AND|OR)[ \t(])"
+    names = F.regexp_replace(F.array_join(expressions, " "), extras, " ")
+    return F.regexp_extract_all(names, F.lit(_SPDX_ID), 0)
+
+
 def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each ``template`` with its ``license``, distinct ``shingles`` and its class's ``stride``."""
+    """Each ``template`` with its ``license``, ``shingles``, ``required`` runs and ``stride``."""
     listed = [(name, text) for name, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in listed) > _MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {_MAX_TEMPLATE_CHARACTERS} characters")
-    numbered = [(number, *wording) for number, wording in enumerate(listed)]
-    table = literal_table(spark, numbered, "template int, license string, text string")
-    table = table.withColumn("words", plain_words("text"))
+    parts = [
+        (number, name, part, bool(place))
+        for number, (name, text) in enumerate(listed)
+        for place, part in enumerate([text, *re.findall(r"\[([^]]*)]", text)])
+    ]
+    fields = "template int, license string, text string, is_required boolean"
+    table = literal_table(spark, set(parts), fields).withColumn("words", plain_words("text"))
     if short := table.where(F.size("words") < _SHINGLE_WIDTH).first():
-        raise ValueError(f"the template {short.text!r} has fewer than {_SHINGLE_WIDTH} words")
-    stride = F.pow(2, F.ceil(F.log2(F.greatest(F.count("*"), F.lit(_LEAST_STRIDE))))).cast("int")
+        raise ValueError(f"the wording {short.text!r} has fewer than {_SHINGLE_WIDTH} words")
+    is_required, run = F.col("is_required"), F.col("run")
+    whole = F.max(F.when(~is_required, run))
+    stride = F.pow(2, F.ceil(F.log2(F.greatest(F.size(whole), F.lit(_LEAST_STRIDE))))).cast("int")
     return (
         shingle_rows(table, [_SHINGLE_WIDTH])
+        .groupBy("template", "license", "text", "is_required")
+        .agg(_in_order().alias("run"))
         .groupBy("template", "license")
-        .agg(F.collect_set("shingle").alias("shingles"), stride.alias("stride"))
+        .agg(
+            F.array_distinct(whole).alias("shingles"),
+            F.collect_list(F.when(is_required, _as_text(run))).alias("required"),
+            stride.alias("stride"),
+        )
     )
 
 
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct("position", "shingle")))["shingle"]
+
+
+def _as_text(run: Column) -> Column:
+    return F.concat_ws(" ", F.lit(""), run.cast("array<string>"), F.lit(""))
+
+
 def _classes(wordings: DataFrame, containment: float, miss_chance: float) -> DataFrame:
     """For each ``stride``, the shared shingles and the bands that its smallest template needs."""
     smallest = wordings.groupBy("stride").agg(F.min(F.size("shingles"))).collect()
@@ -103,7 +141,7 @@ def _classes(wordings: DataFrame, containment: float, miss_chance: float) -> Dat
 
 
 def _windows(documents: DataFrame, wordings: DataFrame, classes: DataFrame) -> DataFrame:
-    """The windows that hold enough known ``shingles`` to match some template of their class."""
+    """The windows whose ``run`` of known shingles is long enough for a template of their class."""
     vocabulary = wordings.select("stride", F.explode("shingles").alias("shingle")).distinct()
     words = documents.select(document_key().alias("key"), plain_words("text").alias("words"))
     step = F.floor(F.col("position") / F.col("stride"))
@@ -114,13 +152,13 @@ def _windows(documents: DataFrame, wordings: DataFrame, classes: DataFrame) -> D
         .withColumn("window", F.explode(F.array(step - 1, step)))
         .groupBy("key", "stride", "window")
         .agg(
-            F.sort_array(F.collect_set("shingle")).alias("shingles"),
+            _in_order().alias("run"),
             F.min("position").alias("first_word"),
             (F.max("position") + _SHINGLE_WIDTH).alias("end_word"),
         )
         .join(classes, "stride")
-        .where(F.size("shingles") >= F.col("least_shared"))
-        .select("key", "stride", "shingles", "first_word", "end_word")
+        .where(F.size("run") >= F.col("least_shared"))
+        .select("key", "stride", "run", "first_word", "end_word")
     )
 
 
@@ -142,9 +180,9 @@ def _verified(
 ) -> DataFrame:
     """Each window content with the templates that it retrieves and largely contains."""
     index = _banded(wordings, classes).select("stride", "band", "template")
-    wanted = wordings.select("template", "license", F.col("shingles").alias("wanted"))
+    wanted = wordings.select("template", "license", "required", F.col("shingles").alias("wanted"))
     return (
-        _banded(contents, classes)
+        _banded(contents.withColumn("shingles", F.array_distinct("run")), classes)
         .join(F.broadcast(index), ["stride", "band"])
         .drop("band")
         .distinct()
@@ -152,8 +190,9 @@ def _verified(
         .withColumn("shared", F.array_intersect("shingles", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
         .where(F.col("containment") >= min_containment)
+        .where(F.forall("required", lambda phrase: _as_text(F.col("run")).contains(phrase)))
         .withColumn("evidence", 2 * F.size("shared") - F.size("wanted"))
-        .drop("wanted")
+        .drop("shingles", "wanted", "required")
     )
 
 

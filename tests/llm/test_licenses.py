@@ -1,5 +1,8 @@
 """License notices planted in made-up prose."""
 
+import re
+from random import Random
+
 import pytest
 
 from estate_analytics.llm import queries
@@ -69,3 +72,71 @@ def test_the_bands_cover_the_least_similar_match():
 def test_a_template_needs_three_words(spark):
     with pytest.raises(ValueError, match="fewer than 3 words"):
         scan_licenses(documents_of(spark, []), {"Short": ["two words"]})
+
+
+def gnu_header(kind, version):
+    return f"""Frobnicator is free software: you can redistribute it and/or modify it under the
+    # terms of the GNU {kind} Public License as published by the Free Software Foundation, either
+    # version {version} of the License, or (at your option) any later version. See also the GNU
+    # General Public License for more details."""
+
+
+def test_siblings_mentions_and_expressions_as_people_write_them(spark):
+    notices = {
+        gnu_header("Affero General", 3): ["AGPL-3.0"],
+        gnu_header("Lesser General", 3): ["LGPL-3.0"],
+        gnu_header("Lesser General", 2.1): ["LGPL-2.1"],
+        gnu_header("Library General", 2): ["LGPL-2.0"],
+        gnu_header("General", 2): ["GPL-2.0"],
+        gnu_header("General", 1).replace(" of the License", ""): ["GPL-1.0"],
+        '''"Secondary License" means either the GNU General Public License, Version 2.0, the GNU
+        Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version
+        3.0, or any later versions of those licenses.''': [],
+        "We compared the MIT license with the Apache License 2.0.": [],
+        "Photo: A. Nonymous (CC BY-NC-ND 4.0)": ["CC-BY-NC-ND-4.0"],
+        "Attribution-NonCommercial-NoDerivatives 4.0 International": ["CC-BY-NC-ND-4.0"],
+        "<a href='https://creativecommons.org/licenses/by-nc-nd/4.0/'>": ["CC-BY-NC-ND-4.0"],
+        "a Creative Commons Attribution-Share Alike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "// SPDX-License-Identifier: MIT AND GPL-3.0-only\nAND more": ["GPL-3.0", "MIT"],
+        "/* SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR MIT-0) */": [
+            "GPL-2.0",
+            "MIT-0",
+        ],
+    }
+    scanned = scan_licenses(documents_of(spark, numbered(notices))).orderBy("doc_id")
+    assert dict(zip(notices, (row.licenses for row in scanned.collect()))) == notices
+
+
+def test_licenses_that_tie_are_both_named(spark):
+    templates = {"A": ["one two three four"], "B": ["one two three four"], "C": ["one two three"]}
+    scanned = scan_licenses(documents_of(spark, numbered(["one two three four"])), templates)
+    assert rows_of(scanned, "licenses") == [(["A", "B"],)]
+
+
+def test_the_bands_retrieve_what_trying_every_window_on_every_template_finds(spark):
+    def shingles(text):
+        plain = re.findall("[a-z0-9]+", text.lower())
+        return list(zip(plain, plain[1:], plain[2:]))
+
+    def holds(text, template):
+        wanted, size = set(template), len(template)
+        windows = (text[start : start + size] for start in range(len(text)))
+        return any(len(wanted.intersection(window)) >= 0.8 * len(wanted) for window in windows)
+
+    random = Random(9)
+    templates = {f"L{size}": prose(size, size) for size in (8, 12, 20, 35, 60, 110, 200)}
+    texts = [
+        f"{prose(random.randrange(300), n)} {edited(text, random.randint(0, len(text) // 70), n)}"
+        for n, text in enumerate([*templates.values()] * 30, 1_000)
+    ]
+    expected = {
+        (number, name)
+        for number, text in enumerate(map(shingles, texts))
+        for name, template in templates.items()
+        if holds(text, shingles(template))
+    }
+    wordings = {name: [text] for name, text in templates.items()}
+    scanned = scan_licenses(documents_of(spark, numbered(texts)), wordings).collect()
+    found = {(row.doc_id, name) for row in scanned for name in row.licenses}
+    assert 100 < len(expected) < len(texts)
+    assert found == expected
