@@ -51,14 +51,20 @@ class LanguageModel:
     def predict(self, texts: list[bytes]) -> list[tuple[str, float, str | None, float]]:
         """The language, score, family and resemblance of each text."""
         results = [(UNDETERMINED, 0.0, None, 0.0)] * len(texts)
+        for row, _, result in self.predictions(texts):
+            results[row] = result
+        return results
+
+    def predictions(self, texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, tuple]]:
+        """For each text with a letter: its index, its vector and what ``predict`` says of it."""
         decoded = [text.decode(errors="replace") for text in texts]
         readable = [row for row, text in enumerate(decoded) if any(map(str.isalpha, text))]
         # Short texts are many to a batch, and each takes a full vector.
         for first in range(0, len(readable) if self.languages else 0, 256):
             rows = readable[first : first + 256]
-            for index, result in self._decide(np.array([_vector(decoded[row]) for row in rows])):
-                results[rows[index]] = result
-        return results
+            vectors = np.array([letter_vector(decoded[row]) for row in rows])
+            for index, result in self._decide(vectors):
+                yield rows[index], vectors[index], result
 
     def _decide(self, vectors: np.ndarray) -> Iterator[tuple[int, tuple]]:
         chosen, family_margins = self.families.decide(vectors)
@@ -89,7 +95,13 @@ def fit_language_model(
     The languages share that bound equally, and a hash picks their rows, so reruns agree. Copies of
     a text count once. Rows without a language or without a letter teach nothing.
     """
-    examples = _sample(labelled.where(F.col("lang").isNotNull()), max_examples)
+    return fit_to_examples(sample_examples(labelled, max_examples), families, cost)
+
+
+def fit_to_examples(
+    examples: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, cost: float = 1.0
+) -> LanguageModel:
+    """Learn from all that ``sample_examples`` has picked."""
     rows = annotate(examples, _packed_vectors, "vector binary").select("lang", "vector").collect()
     rows.sort()
     vectors = np.empty((len(rows), 1 << _FEATURE_BITS), np.float32)
@@ -116,13 +128,16 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     with the predicted language's profile, is low only for the first.
 
     A null text, a text without letters, and any text under a model that learned no language get
-    ``und``, zeros and no family. Only the text counts, so repeated rows get equal results.
+    ``und``, zeros and no family. Only the text counts, so repeated rows get equal results. A
+    very long text is read whole, in time and memory proportional to its length.
     """
     fields = "lang_pred string, score double, lang_family string, resemblance double"
     return annotate(documents, model.predict, fields)
 
 
-def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
+def sample_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """The ``lang`` and ``text`` of at most so many rows, equally many for each language."""
+    labelled = labelled.where(F.col("lang").isNotNull())
     counts = labelled.groupBy("lang").count().take(max_examples + 1)
     if len(counts) > max_examples:
         raise ValueError("max_examples must allow at least one example for each language")
@@ -145,10 +160,10 @@ def _sample(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 def _packed_vectors(texts: list[bytes]) -> Iterator[tuple[bytes]]:
     for text in texts:
-        yield (_vector(text.decode(errors="replace")).astype(np.float16).tobytes(),)
+        yield (letter_vector(text.decode(errors="replace")).astype(np.float16).tobytes(),)
 
 
-def _vector(text: str) -> np.ndarray:
+def letter_vector(text: str) -> np.ndarray:
     """Hashed counts of the byte pairs and triples in the words, as a unit vector of their roots."""
     letters = np.frombuffer(f" {text.lower()} ".encode().translate(_ONLY_LETTERS), np.uint8)
     pairs = letters[:-1].astype(np.uint32) << 8 | letters[1:]

@@ -1,15 +1,23 @@
 """The stages of the corpus pipeline, one by one and chained."""
 
 from collections import Counter
-from itertools import compress
+from random import Random
+from string import ascii_lowercase
 
 import pytest
 
 import corpus_pipeline
-from estate_analytics.llm.language import fit_language_model, identify_language
-from estate_analytics.llm.queries import is_held_out, read_corpus
+from estate_analytics.llm.queries import read_corpus
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import documents_of, edited, numbered, odd_rows, prose, write_corpus
+from tests.llm.corpus import (
+    documents_of,
+    edited,
+    numbered,
+    odd_rows,
+    prose,
+    sample_rows,
+    write_corpus,
+)
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -37,12 +45,37 @@ def filtered_odd_rows(spark, tmp_path, stage):
     return documents, rows_of(documents), rows_of(STAGES[stage](spark, documents, folder))
 
 
-def test_language_id_drops_the_odd_rows_that_score_too_low(spark, tmp_path):
-    documents, given, kept = filtered_odd_rows(spark, tmp_path, "language_id")
-    judged = identify_language(documents, fit_language_model(documents.where(~is_held_out())))
-    passes = [row.score >= corpus_pipeline.MIN_LANGUAGE_SCORE for row in judged.collect()]
-    assert passes[:4] == [False] * 4 and passes[6:] == [True] * 7 + [False]
-    assert_same_rows(kept, list(compress(given, passes)))
+def test_language_id_drops_the_odd_rows_without_a_known_language(spark, tmp_path):
+    _, given, kept = filtered_odd_rows(spark, tmp_path, "language_id")
+    # A single letter is too short to be called foreign.
+    assert_same_rows(kept, [given[4], *given[6:13]])
+
+
+def test_foreign_text_and_noise_go_but_short_and_bilingual_texts_stay(spark, data_root):
+    rows, random = sample_rows(data_root / "sf0.01"), Random(0)
+    varied = {row["lang"]: row["text"] for row in rows[::-1] if len(set(row["text"].split())) > 300}
+    en, de, fr = varied["en"], varied["de"], varied["fr"]
+    bilingual = [f"{en[:900]} {fr[:900]}", f"{de[:90]} {fr[:90]}"]
+    wanted = [en[:25], de[:40], fr[:80], en[:60] * 50, *bilingual]
+    foreign = [
+        "Kesällä menemme usein mökille, jossa voi uida järvessä, kalastaa ja lämmittää saunan.",
+        "Setiap pagi kami pergi ke pasar untuk membeli sayur, buah dan ikan segar bagi keluarga.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do kina, a potem długo rozmawialiśmy.",
+        "Вчера вечером мы долго гуляли по городу и говорили о книгах.",
+        *("".join(random.choices(ascii_lowercase + "    ", k=size)) for size in (80, 400, 20_000)),
+    ]
+    documents = documents_of(spark, [*rows, *({"text": text} for text in wanted + foreign)])
+    kept = STAGES["language_id"](spark, documents, "").collect()
+    assert sorted(row.text for row in kept if row.doc_id is None) == sorted(wanted)
+    assert len(kept) > 0.97 * len(rows)
+
+
+def test_an_unusable_output_fails_before_any_work(spark, tmp_path):
+    with pytest.raises(ValueError, match="ftp"):
+        corpus_pipeline.run(spark, "no such folder", "ftp://host.example/tokens")
+    (tmp_path / "manifest").mkdir()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, "no such folder", str(tmp_path))
 
 
 def test_near_dedup_keeps_one_odd_row_for_a_repeated_id(spark, tmp_path):
