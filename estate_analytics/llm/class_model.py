@@ -73,7 +73,7 @@ def fit_and_score(
     with Workspace(documents.sparkSession) as workspace:
         chunks = keep_chunks(documents, is_training, workspace, chunk_bytes)
         vocabulary = stored(cluster_words(chunks, clustering, workspace))
-        classified = stored(_classified(chunks, vocabulary))
+        classified = stored(_classified(chunks, vocabulary, workspace))
     members = np.zeros(clustering.classes, np.int64)
     for word_class, count in vocabulary.groupBy("word_class").count().collect():
         members[word_class] = count
@@ -97,12 +97,12 @@ def score_documents(
     """
     with Workspace(documents.sparkSession) as workspace:
         chunks = keep_chunks(documents, F.lit(False), workspace, chunk_bytes)
-        return _scores(stored(_classified(chunks, model.vocabulary)), model)
+        return _scores(stored(_classified(chunks, model.vocabulary, workspace)), model)
 
 
-def _classified(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _classified(chunks: DataFrame, vocabulary: DataFrame, workspace: Workspace) -> DataFrame:
     """Each document's ``classes``, a byte per token, and sums over the counts of its tokens."""
-    known = (
+    known = workspace.keep(
         chunks.select("chunk", F.posexplode("words").alias("slot", "word"))
         .join(vocabulary.hint("merge"), "word")
         .drop("word")

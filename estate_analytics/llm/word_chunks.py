@@ -24,8 +24,12 @@ END_OF_TEXT = ""
 SLOT = np.dtype("<u4")
 CHUNK_BYTES = 8 << 20
 
-# Left alone, Parquet would gather a hundred of these large rows before it looked at their size.
-_FEW_ROWS_AT_ONCE = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
+_FILE_SETTINGS = {
+    # Left alone, Parquet would gather a hundred of these large rows before it looked at their size.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def keep_chunks(
@@ -47,7 +51,7 @@ def keep_chunks(
         tokens binary, words array<string>, counts array<long>
     """
     chunks = texts.mapInArrow(partial(_encode, chunk_bytes), fields)
-    with default_settings(documents.sparkSession, _FEW_ROWS_AT_ONCE):
+    with default_settings(documents.sparkSession, _FILE_SETTINGS):
         return workspace.keep(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
