@@ -27,7 +27,10 @@ from estate_analytics.llm.minhash import MinHashScheme
 from estate_analytics.llm.storage import Workspace, stored
 from estate_analytics.llm.tiles import links_between_groups
 from estate_analytics.operators.joins import lookup
+from estate_analytics.session import default_settings
 
+# Python workers keep the memory that their largest batch took, even while later steps run.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _SIGNATURE_FIELDS = "n_shingles long, digest binary, buckets array<long>"
 _SET_FIELDS = "size long, outline binary, shingles binary"
 
@@ -41,6 +44,7 @@ def group_near_duplicates(
     scheme's Jaccard similarity. ``component_id`` is the lowest id reachable by links, and the
     document with that id is kept. A null or wordless text is linked with nothing. So is a row
     without an id, which is kept with a null component. Rows that share an id share their links.
+    A very long text takes memory in proportion to its length.
     """
     texts = documents.select(document_key().cast(KEY_TYPE).alias("key"), "text")
     with Workspace(documents.sparkSession) as workspace:
@@ -62,15 +66,17 @@ def drop_near_duplicates(
     documents: DataFrame, scheme: MinHashScheme = MinHashScheme()
 ) -> DataFrame:
     """One unchanged row for each group, even if its id is repeated, and all rows without an id."""
-    dropped = group_near_duplicates(documents, scheme).where(~F.col("kept")).select("doc_id")
+    with default_settings(documents.sparkSession, _SMALL_BATCHES):
+        groups = group_near_duplicates(documents, scheme).dropna(subset="doc_id")
+    per_id = groups.groupBy("doc_id", "kept").count()
+    special = stored(per_id.where(~F.col("kept") | (F.col("count") > 1)))
     rows = packed(documents, doc_id=F.col("doc_id").cast("long"))
-    kept = (
-        rows.where(F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min_by("row", row_hash()).alias("row"))
-        .join(dropped, "doc_id", "left_anti")
-    )
-    return unpacked(kept.unionByName(rows.where(F.col("doc_id").isNull())))
+    join = partial(lookup, rows, keys=["doc_id"], row_id=spread_by("doc_id"))
+    kept, repeated = join(special, how="left_anti"), special.where("kept")
+    if not repeated.isEmpty():
+        folded = join(repeated).groupBy("doc_id").agg(F.min_by("row", row_hash()).alias("row"))
+        kept = kept.unionByName(folded)
+    return unpacked(kept)
 
 
 def _link(
