@@ -23,16 +23,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.crowds import has_crowd
 from estate_analytics.llm.frames import slices
 from estate_analytics.llm.storage import Workspace
 from estate_analytics.llm.tokenizing import Encoder
 from estate_analytics.operators.running_totals import with_total_before
-from estate_analytics.sinks.filesystem import literal_path, open_path
+from estate_analytics.sinks.filesystem import arrow_uri, literal_path
 
 _DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?")])
 _OFFSET = np.dtype("<u8")
@@ -100,22 +101,25 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written, so a repeated row appears as
     often as it is given. Rows with one id are ordered by a hash of the text, and null ids come
-    first. Text that spells one of the tokenizer's special tokens gets that token's id.
+    first. Text that spells one of the tokenizer's special tokens gets that token's id. A very long
+    text is encoded whole, in memory proportional to its length.
     """
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, Encoder(definition).largest_id)
     write_part = partial(
         _write_part,
-        folder_uri=_as_uri(spark, folder),
+        folder_uri=arrow_uri(spark, folder),
         definition=spark.sparkContext.broadcast(definition),
         end_id=end_id,
         token_bytes=2 if largest_id < 2**16 else 4,
     )
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    # Ranges over the texts would make the sample that draws them read every text.
+    ranged_by = ["doc_id", F.xxhash64("text")] if has_crowd(documents) else ["doc_id"]
     ordered = (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .repartitionByRange(*ranged_by)
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .withColumn("text", text)
     )
@@ -133,12 +137,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = spark.read.parquet(f"{literal_path(folder)}/manifest")
     a_task_each = manifest.repartitionByRange(max(1, manifest.count()), "part")
-    return a_task_each.mapInArrow(partial(_read_parts, _as_uri(spark, folder)), _ROW_FIELDS)
+    return a_task_each.mapInArrow(partial(_read_parts, arrow_uri(spark, folder)), _ROW_FIELDS)
 
 
-def _as_uri(spark: SparkSession, folder: str) -> str:
-    filesystem, path = open_path(spark, folder)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+def check_folder(spark: SparkSession, folder: str) -> None:
+    """Raise unless tasks can write to the folder's file system and it holds no corpus yet."""
+    filesystem, path = FileSystem.from_uri(arrow_uri(spark, folder))
+    if filesystem.get_file_info(f"{path}/manifest").type != FileType.NotFound:
+        raise FileExistsError(f"{folder} already holds token files")
+    filesystem.create_dir(path)
 
 
 def _write_part(
