@@ -71,3 +71,21 @@ def test_mistakes_are_explained(capsys, arguments, message):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--source", "/data"])
     assert message in capsys.readouterr().err
+
+
+def test_a_single_file_meets_an_unpaged_address(spark, tmp_path, capsys):
+    (tmp_path / "all.csv").write_text("id,request_id,feedback_date,rating,comments\n1,7,,4,\n")
+    (tmp_path / "all.json").write_text('[{"request_id": 7, "property_type": "Loft"}]')
+    feedback = ["--table", f"request_feedback=single:{tmp_path}/all.csv"]
+    requests = ["--table", f"property_requests=whole:{tmp_path.as_uri()}/all.json"]
+    report = "view_analitic_olap_rating_per_property_type"
+    main(["run", report, "--source", "/nowhere", *feedback, *requests])
+    assert "|Loft|1|4.00|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_gateway_can_be_followed(spark, tmp_path, capsys):
+    for page, body in enumerate(['[{"id": 1}, {"id": 2}]', "[]"], 1):
+        (tmp_path / f"customers-{page}").write_text(body)
+    address = tmp_path.as_uri() + "/{table}-{page}"
+    main(["follow", address, "customers", "--output", f"{tmp_path}/out"])
+    assert "|customers|2|" in capsys.readouterr().out.replace(" ", "")
