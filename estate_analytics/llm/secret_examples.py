@@ -19,6 +19,7 @@ _ALPHABETS = {
     "b": string.ascii_letters + string.digits + "+/",
 }
 # In a form, <a20-32> is 20 to 32 characters of alphabet a, <> is a word, and «» enclose the secret.
+# <C2-4> is a name in code: 2 to 4 capitalised words run together.
 _PLACEHOLDER = re.compile(r"<(?:(\w)(\d+)(?:-(\d+))?)?>")
 _VALUES = ("<a10-48>", "<h16-64>", "<w20-44>", "<b24-60>", "<u16-32>", "<><d2-4><a2-5>")
 _SECRET_NAMES = """password passwd pwd passphrase db_password secret client_secret secret_key
@@ -40,6 +41,9 @@ _SECRET_FORMS = (
     "https://<>:«<a10-32>»@<>.example",
     "the password is «<a10-20>»",
     "--password «<a10-20>»",
+    "curl -u <>:«<a10-32>» https://<>.example",
+    "CREATE USER <> IDENTIFIED BY '«<a10-24>»';",
+    '<>.login("<>", "«<a10-32>»")',
     "-----BEGIN PRIVATE KEY-----\n«<b64>\n<b64>\n<b64>\n<b20-60>»\n-----END PRIVATE KEY-----",
     "-----BEGIN RSA PRIVATE KEY-----\n«<b64>\n<b64>\n<b20-60>»==\n-----END RSA PRIVATE KEY-----",
 )
@@ -59,6 +63,17 @@ _HARMLESS_FORMS = (
     "a secret <> and the key <>",
     "-----BEGIN CERTIFICATE-----\n<b64>\n<b64>\n<b20-60>\n-----END CERTIFICATE-----",
 )
+_CODE_FORMS = (
+    "raise <C2-4>",
+    "except (<C2-4>, <C2-3>):",
+    "class <C2-4>(<C1-3>):",
+    "['<C1-4>', '<C2-5>', '<>_<C1-3>']",
+    '<>.<>("<>", "<C1-4>")',
+    '["<C1-3>", "<C1-3><d1-2>", "<>_<><d1-2>"]',
+    "<>(<>, '<>_<>_<>')",
+    ":<>:`<C2-4>`",
+)
+_CODE_VALUES = ("<C2-4>", "<><C2-4>(<>)", "self.<>_<>()", "<>_<>_<>")
 _EMPTY_VALUES = "None null true false ${<>} os.environ YOUR_KEY_HERE xxxxxxxx".split()
 _GAPS = [" "] * 14 + [", ", ", ", ". ", ".\n", ": ", " | ", "! ", "? ", " (", ") ", ' "', '" ']
 
@@ -95,6 +110,8 @@ def _form(random: Random) -> str:
         random.choice(_HARMLESS_FORMS): 5,
         assignment(_OTHER_NAMES, random.choice([*_VALUES, "<>", "<>", "<d1-6>"])): 3,
         assignment(_SECRET_NAMES, random.choice(_EMPTY_VALUES)): 1,
+        assignment(_SECRET_NAMES, random.choice(_CODE_VALUES)): 1,
+        random.choice(_CODE_FORMS): 3,
     }
     return random.choices(list(forms), list(forms.values()))[0]
 
@@ -103,6 +120,8 @@ def _drawn(random: Random, alphabet: str | None, least: str | None, most: str |
     if alphabet is None:
         return _word(random)
     length = random.randint(int(least), int(most or least))
+    if alphabet == "C":
+        return "".join(_word(random).title() for _ in range(length))
     return "".join(random.choices(_ALPHABETS[alphabet], k=length))
 
 

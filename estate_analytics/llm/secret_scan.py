@@ -74,7 +74,8 @@ def scan_secrets(documents: DataFrame, tagger: SecretTagger | None = None) -> Da
     Positions are code points, the end exclusive. Findings are ordered by start, then as in
     ``PATTERNS``. Those of different kinds may overlap, but a ``tagged`` span is added only if no
     pattern's span contains it. A null or empty text has none. Each row is scanned on its own, so
-    repeated rows get equal findings and the id may be null.
+    repeated rows get equal findings and the id may be null. A very long text is tagged whole, in
+    time and memory proportional to its length.
     """
     fields = "secrets array<struct<kind: string, start: int, end: int>>"
     return annotate(documents, partial(_scan, tagger or SecretTagger()), fields)

@@ -3,6 +3,8 @@
 import hashlib
 import re
 from itertools import pairwise, product
+from random import Random
+from string import ascii_letters, digits
 
 import numpy as np
 import pytest
@@ -100,3 +102,35 @@ def test_the_report_digests_pattern_spans_and_lists_all(spark, tmp_path):
         (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},tagged:38:78"),
         (1, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
     ]
+
+
+def test_most_secrets_are_found_in_forms_that_the_tagger_never_saw(tagger):
+    forms = [
+        "X-Api-Key: {}",
+        "<password>{}</password>",
+        "machine files.example login deploy password {}",
+        "AccountName=shop;AccountKey={};",
+        "redis://:{}@cache.example:6379",
+        "GET /v1/items?access_token={}&page=2",
+        "ENV SECRET_KEY {}",
+        "sshpass -p {} ssh deploy@host.example",
+        "//registry.example/:_authToken={}",
+        "client.set_password('{}')",
+    ]
+    random, found = Random(12), 0
+    for form in forms * 50:
+        value = "".join(random.choices(ascii_letters + digits, k=random.randint(14, 32)))
+        start = form.index("{}")
+        (spans,) = tagger.spans([form.format(value).encode()])
+        found += (start, start + len(value)) in spans
+    assert found >= 0.8 * 50 * len(forms)
+
+
+def test_names_in_code_are_not_taken_for_secrets(tagger):
+    lines = [
+        b"raise NotImplementedError",
+        b"key = UnicodeDecodeError",
+        b"token = self.next_token()",
+        b"password = getPasswordFromPrompt(user)",
+    ]
+    assert tagger.spans(lines) == [[]] * len(lines)
