@@ -45,7 +45,7 @@ def plan_mix(
     weight. None gets over ``max_copies`` times its size, and its excess goes to the others.
     Null is a source of its own, and a source without words gets no copies. Repeated rows and rows
     without an id are sampled like any others. Equal seeds give equal plans. ``key`` leads back to
-    the row, and no text is shuffled.
+    the row, and no text is shuffled. A very long text is counted, and taken or left, whole.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     measured = documents.select(_key().alias("key"), "doc_id", "source", size.alias("size"))

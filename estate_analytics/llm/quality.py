@@ -74,6 +74,7 @@ def judge_quality(
     occur twice. ``band_verdict`` is ``prose``, ``repetitive``, ``incompressible`` or ``empty``, and
     only prose that has not failed is kept. A null or empty text has counts of 0 and a null ratio.
     Each row is judged by its text alone, so repeated rows and null ids need no special care.
+    A very long text takes time and memory in proportion to its length.
     """
     measured = annotate(documents, partial(_measure, bands), _MEASURES)
     words = F.col("n_words")

@@ -56,7 +56,8 @@ def assign_shards(
 
     Null is a key like any other. Rows with one key, repeated rows among them, each get a slot of
     their own, and overflow into other shards if they are many. What is collected and broadcast has
-    at most one row per virtual node and one per shard, whatever the size of the table.
+    at most one row per virtual node and one per shard, whatever the size of the table. Texts
+    play no part, so a null, empty or very long one counts as one row like any other.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")

@@ -2,8 +2,6 @@
 
 from functools import partial
 
-import pytest
-
 from estate_analytics.llm import queries
 from estate_analytics.session import in_parallel
 from tests.helpers import rows_of
@@ -35,11 +33,10 @@ def test_a_passage_that_all_items_share_may_fill_a_document(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("reports", [REPORTS[::2], REPORTS[1::2]], ids=["even", "odd"])
-def test_every_report_gives_its_rows(spark, tmp_path, reports):
+def test_every_report_gives_its_rows(spark, tmp_path):
     def check(report):
         rows = report(spark, folder).collect()
         assert len(rows) == 4 or (report is queries.word_variants and rows), report.__name__
 
     folder = write_corpus(tmp_path, numbered(long_texts(1_000_000), lang="en", source="a"))
-    in_parallel(spark, [partial(check, report) for report in reports])
+    in_parallel(spark, [partial(check, report) for report in REPORTS])

@@ -68,3 +68,19 @@ def test_odd_rows_are_given_as_often_as_planned(spark):
     given = [(row.doc_id, row.source, len((row.text or "").encode().split())) for row in mixed]
     assert Counter(given) == planned
     assert_other_columns_survive(mixed[0])
+
+
+def test_copies_equal_one_sequential_pass_over_each_source(spark):
+    random, unit = Random(11), 2**24
+    rows = [
+        {"doc_id": n, "text": "w " * random.randint(0, 6), "source": random.choice([*"aaab", None])}
+        for n in range(400)
+    ]
+    plan = plan_mix(documents_of(spark, rows), (1, 5, 2), seed=7)
+    drawn = plan.selectExpr("*", "xxhash64(7, key) AS lot", "xxhash64(7, source) AS draw").collect()
+    reached = {row.source: row.draw % unit for row in drawn}
+    for row in sorted(drawn, key=lambda row: (row.size, row.lot)):
+        start = reached[row.source]
+        reached[row.source] += round(row.target / row.source_size * unit)
+        assert row.copies == reached[row.source] // unit - start // unit
+    assert {row.copies for row in drawn} == {0, 1, 2, 3}

@@ -73,3 +73,21 @@ def test_the_report_can_be_written_shard_by_shard(spark, tmp_path):
 def test_there_must_be_a_shard(spark):
     with pytest.raises(ValueError):
         assign_shards(documents_of(spark, []), 0)
+
+
+def test_overflow_equals_walking_each_row_clockwise(spark):
+    ring, room = build_ring(5, 3), [101, 101, 101, 100, 100]
+    rows = spark.range(503).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id) AS site")
+    rows = rows.selectExpr("*", "xxhash64(site) AS hash", "xxhash64(xxhash64(doc_id)) AS turn")
+    positions = [node.position for node in ring]
+    arcs = {row: bisect_right(positions, row.hash) % len(ring) for row in rows.collect()}
+    shelves, placed = [[] for _ in room], {}
+    for hop in range(len(ring)):
+        for row in sorted(arcs, key=lambda row: (arcs[row], row.turn)):
+            shard = ring[(arcs[row] + hop) % len(ring)].shard
+            if row not in placed and len(shelves[shard]) < room[shard]:
+                placed[row] = row.doc_id, shard, len(shelves[shard])
+                shelves[shard].append(hop)
+    assert max(map(max, shelves)) > 1
+    sharded = assign_shards(rows, 5, key="site", virtual_nodes=3)
+    assert_same_rows(rows_of(sharded, "doc_id", "shard", "slot"), placed.values())
