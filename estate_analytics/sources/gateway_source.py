@@ -58,7 +58,7 @@ class Collection:
     The page number, from 1, takes the place of ``{page}`` in the ``address``, or else is added as a
     parameter, and an empty array marks the end. An address that is not ``paged`` is asked once.
 
-    ``credentials_file`` holds ``user:password`` on the driver and on every executor, as a mounted
+    ``credentials_file`` holds ``user:password`` on every machine of the cluster, as a mounted
     secret does. So the secret itself is in no plan, catalog entry or checkpoint.
 
     Reading begins ``after_page``. Only a stream that is given it may limit its ``pages_per_batch``,

@@ -27,7 +27,7 @@ WINDOW_SECONDS, SLIDE_SECONDS = 600, 60
 _HOUR = 3600
 _BURSTS = "address_bursts"
 _EVENT_COLUMNS = {"mongo_id": TEXT, "ip_address": TEXT, "second": ID}
-_CLOCK = schema_of({"batch": ID, "second": ID})
+_CLOCK = schema_of({"batch": ID, "second": ID, "delay": ID})
 
 
 def burst_table(warehouse: Warehouse) -> KeyedTable:
@@ -53,20 +53,22 @@ def stream_address_bursts(
     State is kept for ``delay_minutes`` behind the latest event, which never changes the result.
     """
     warehouse, second = Warehouse.at(spark, output), F.col("second")
+    delay = F.lit(60 * delay_minutes).cast(ID)
     bursts, clock = burst_table(warehouse), warehouse.table(f"{_BURSTS}_clock")
     filing = warehouse.table(f"{_BURSTS}_events")
     filed = KeyedTable(filing, _EVENT_COLUMNS, ["mongo_id"], place=F.floor(second / _HOUR))
 
     def apply(batch: DataFrame, number: int) -> None:
         earlier = clock.read(_CLOCK).where(F.col("batch") < number)
-        watermark = max(0, (earlier.agg(F.max(second)).first()[0] or 0) - 60 * delay_minutes)
+        # Like Spark's own, this watermark never goes back, even if a later run has a longer delay.
+        watermark = max(0, earlier.agg(F.max(second - F.least("delay", delay))).first()[0] or 0)
         with Scratch(spark) as scratch:
             batch = scratch.keep(batch)
-            arrived = batch.dropna(subset="mongo_id").select(*_EVENT_COLUMNS)
+            arrived = batch.where(second.isNotNull()).select(*_EVENT_COLUMNS)
             filed.upsert(arrived.distinct(), number)
-            latest = arrived.agg(F.lit(number).cast(ID), F.max(second))
+            latest = arrived.agg(F.lit(number).cast(ID), F.max(second), delay)
             clock.append(latest.toDF(*_CLOCK.names), number)
-            counts = batch.where(F.col("mongo_id").isNull()).select(*bursts.columns)
+            counts = batch.where(second.isNull()).select(*bursts.columns)
             # An event just after the watermark may share a window with one that Spark has dropped.
             late = arrived.where(second <= watermark + WINDOW_SECONDS)
             if not late.isEmpty():
