@@ -5,8 +5,8 @@ depends only on the classes of its neighbours and on the small matrix of class p
 judge their own words side by side.
 
 The common words, which shape the classes, move in turns until they settle. Every other word then
-makes one move against the result, so only the common ones, whose number is bounded, ever reach the
-driver. All counts cover the whole training text.
+makes one move against the result, so only the common ones, whose number is bounded, are ever
+collected. All counts cover the whole training text.
 """
 
 from __future__ import annotations
