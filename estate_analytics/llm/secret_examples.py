@@ -105,7 +105,7 @@ def _form(random: Random) -> str:
         return random.choice(_ASSIGNMENTS).format(random.choice([name, name.upper()]), value)
 
     forms = {
-        random.choice(_SECRET_FORMS): 6,
+        random.choice(_SECRET_FORMS): 10,
         assignment(_SECRET_NAMES, f"«{random.choice(_VALUES)}»"): 5,
         random.choice(_HARMLESS_FORMS): 5,
         assignment(_OTHER_NAMES, random.choice([*_VALUES, "<>", "<>", "<d1-6>"])): 3,
