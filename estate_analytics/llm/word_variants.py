@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from estate_analytics.llm.edit_scan import SortedList
 from estate_analytics.llm.storage import Workspace, stored
 from estate_analytics.operators.joins import lookup, union_all
+from estate_analytics.session import shuffle_partitions
 
 # The letters of ASCII and Latin-1.
 LATIN_LETTERS = r"[A-Za-zÀ-ÿ]"
@@ -117,6 +118,8 @@ def _blocks(
     stretch = F.substring("word", start + 1, end - start + length - size).alias("stretch")
     return (
         union_all([*settled, halves])
+        # Scanning takes long for so few bytes, so adaptive execution must not merge the partitions.
+        .repartition(shuffle_partitions(vocabulary.sparkSession), "block")
         .groupBy("block", (end - start).alias("width"), (end == size).alias("is_last"))
         .agg(F.sort_array(F.collect_list(F.struct(stretch, "word", "n"))).alias("members"))
         .where(F.size("members") > 1)
