@@ -17,7 +17,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -28,10 +28,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.arrays import as_binaries
 from estate_analytics.llm.crowds import has_crowd
 from estate_analytics.llm.frames import slices
 from estate_analytics.llm.storage import Workspace
-from estate_analytics.llm.tokenizing import Encoder
+from estate_analytics.llm.tokenizing import Encoder, WordMemo
 from estate_analytics.operators.running_totals import with_total_before
 from estate_analytics.sinks.filesystem import arrow_uri, literal_path
 
@@ -159,9 +160,7 @@ def _write_part(
     pieces = (batch[at] for batch in batches for at in slices(batch["text"], _TEXT_BYTES_AT_ONCE))
     if (first := next(pieces, None)) is None:
         return
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = Encoder(definition.value)
+    encoder, memo = _open_encoder(definition.value)
     number = TaskContext.get().partitionId()
     name = f"{number:06d}-{uuid.uuid4().hex}"
     filesystem, folder = FileSystem.from_uri(folder_uri)
@@ -174,7 +173,7 @@ def _write_part(
     ):
         offsets.write(np.zeros(1, _OFFSET))
         for piece in chain([first], pieces):
-            ids, ends = encoder.encode(piece["text"])
+            ids, ends = encoder.encode(piece["text"], memo)
             tokens.write(np.insert(ids.astype(f"<u{token_bytes}"), ends, end_id))
             offsets.write((n_tokens + ends + np.arange(1, len(piece) + 1)).astype(_OFFSET))
             documents.write(_document_records(piece["doc_id"]))
@@ -191,6 +190,14 @@ def _write_part(
     )
 
 
+@lru_cache(maxsize=1)
+def _open_encoder(definition: str) -> tuple[Encoder, WordMemo]:
+    """A worker keeps both from task to task. Losing them costs time, and changes no id."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Encoder(definition), WordMemo()
+
+
 def _document_records(ids: pa.Array) -> bytes:
     fields = [ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)]
     return np.rec.fromarrays(fields, dtype=_DOCUMENT).tobytes()
@@ -211,6 +218,6 @@ def _read_parts(folder_uri: str, manifests: Iterator[pa.RecordBatch]) -> Iterato
                     "doc_id": pa.array(documents["id"].copy(), mask=documents["is_null"].copy()),
                     "start": entry["base"] + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "tokens": [own.tobytes() for own in np.split(ids, bounds[1:-1] - bounds[0])],
+                    "tokens": as_binaries(ids, bounds - bounds[0]),
                 }
             )

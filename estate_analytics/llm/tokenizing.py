@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -15,6 +17,39 @@ from estate_analytics.llm.frames import slices
 
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_LINE = 256
+_REMEMBERED_BYTES = 24 << 20
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(0x100)])
+_IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(0x100)])
+
+
+class WordMemo:
+    """Encodes only the words that it has not met before.
+
+    When it outgrows ``size`` bytes it starts again from the latest words, which include the common
+    ones, so its memory does not grow with the corpus.
+    """
+
+    def __init__(self, size: int = _REMEMBERED_BYTES):
+        self._size = size
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(
+        self, encode_new: Callable[[pa.Array], pa.LargeListArray], words: pa.Array
+    ) -> pa.LargeListArray:
+        """The ids of each of these distinct words."""
+        places = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(rows < 0)):
+            rows[new] = len(self._words) + np.arange(len(new))
+            new_words = words.take(new)
+            self._ids = pa.concat_arrays([self._ids, encode_new(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
+        ids = self._ids.take(rows)
+        if self._words.nbytes + self._ids.nbytes > self._size:
+            self._words, self._ids = words, ids
+        return ids
 
 
 class Encoder:
@@ -30,23 +65,30 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character, except in added tokens.
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._is_break = _is_word_or_mark_break
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
+            if set(token.content) & set(".,\n"):
+                self._is_break = _is_word_break
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: pa.Array, memo: WordMemo | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text ends.
 
         Where the tokenizer allows it, texts are cut between words and each distinct word is encoded
-        once. The ids are the same as for the whole texts.
+        once, or not at all if the ``memo`` has it from an earlier call of this encoder. The ids are
+        the same as for the whole texts.
         """
         if not self._by_words:
             return self._encode_each(texts)
-        return encode_by_words(texts, self._encode_words)
+        encode_words = partial(memo.encode, self._encode_words) if memo else self._encode_words
+        return encode_by_words(texts, encode_words, self._is_break)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Each call has a high fixed cost, so words go in lines and are told apart by length."""
         data, bounds = _end_to_end(words)
-        starts_line = ~_is_word_break(data)[bounds]
+        starts_line = ~self._is_break(data)[bounds]
         starts_line[::_WORDS_PER_LINE] = True
         ids, _ = self._encode_each(_cut_up(data, bounds[starts_line]))
         firsts = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
@@ -64,11 +106,13 @@ class Encoder:
 
 
 def encode_by_words(
-    texts: pa.Array, encode_words: Callable[[pa.Array], pa.LargeListArray]
+    texts: pa.Array,
+    encode_words: Callable[[pa.Array], pa.LargeListArray],
+    is_break: Callable[[pa.Buffer], np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts before the spaces that follow words, and encode each distinct piece once."""
+    """Cut texts, by default before the spaces after words, and encode each distinct piece once."""
     data, bounds = _end_to_end(texts)
-    is_cut = _is_word_break(data)
+    is_cut = (is_break or _is_word_break)(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = _cut_up(data, cuts).dictionary_encode()
@@ -112,3 +156,19 @@ def _is_word_break(data: pa.Buffer) -> np.ndarray:
     is_break = np.zeros(len(values) + 1, bool)
     is_break[2:-1] = is_visible & (values[2:] == 0x20)
     return is_break
+
+
+def _is_word_or_mark_break(data: pa.Buffer) -> np.ndarray:
+    """More places at which byte-level tokens always end, so that fewer pieces are distinct.
+
+    They are before a full stop or comma that follows an ASCII letter, before a line break that
+    follows visible ASCII, and after that line break too if visible ASCII comes next.
+    """
+    values, is_break = np.frombuffer(data, np.uint8), _is_word_break(data)
+    marks = 1 + np.flatnonzero((values[1:] == ord(".")) | (values[1:] == ord(",")))
+    is_break[marks[_IS_LETTER[values[marks - 1]]]] = True
+    line_ends = 1 + np.flatnonzero(values[1:-1] == ord("\n"))
+    line_ends = line_ends[_IS_VISIBLE[values[line_ends - 1]]]
+    is_break[line_ends] = True
+    is_break[line_ends[_IS_VISIBLE[values[line_ends + 1]]] + 1] = True
+    return is_break
