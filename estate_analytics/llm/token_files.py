@@ -40,7 +40,7 @@ _DOCUMENT = np.dtype([("id", "<i8"), ("is_null", "?")])
 _OFFSET = np.dtype("<u8")
 _PART_FIELDS = "part int, name string, token_bytes int, n_documents long, n_tokens long"
 _ROW_FIELDS = "doc_id long, start long, n_tokens long, tokens binary"
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 20
 
 

@@ -17,7 +17,7 @@ from estate_analytics.llm.frames import slices
 
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_LINE = 256
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 12 << 20
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(0x100)])
 _IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(0x100)])
 
