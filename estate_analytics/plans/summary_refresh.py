@@ -4,11 +4,15 @@ The summary is an aggregate over a join, and a delivery can change both of its s
 request is retracted in its old form and added in its new one, which changes its customer's tally.
 Every customer with a new tally or a new row is then retracted from the old home and added to the
 new one. So a customer who moves takes all requests along as one row, and none of them is read.
+
+Pages never say that a row was deleted, and one may get lost. A sync mends both: it compares the
+stored tables with whole ones by their digests, and applies what differs as one more delivery.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,7 @@ from estate_analytics.entities import (
     Entity,
     schema_of,
 )
+from estate_analytics.operators.differences import REMOVED, table_differences
 from estate_analytics.operators.tallies import (
     ROWS,
     mean_of,
@@ -38,7 +43,7 @@ from estate_analytics.plans.gateway_upserts import merged_table, newer_than_stor
 from estate_analytics.session import in_parallel
 from estate_analytics.sinks.keyed import KeyedTable, id_range
 from estate_analytics.sinks.scratch import Scratch
-from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
+from estate_analytics.sinks.warehouse import DELETED, Output, Warehouse, quarantine_of
 from estate_analytics.sources.json_pages import deliveries, latest_records, rejects
 from estate_analytics.sources.tables import Source, arrived_by, read_landed, read_table
 
@@ -50,6 +55,11 @@ _SUMMARY_SCHEMA = schema_of(
     {"delivery": INTEGER, "level": TEXT, "country": TEXT, "city": TEXT, **_TALLY}
 )
 _DELIVERED_FILES = schema_of({"file_id": ID, "fetched_at": TIME, "delivery": INTEGER})
+_SYNCS = schema_of({"delivery": INTEGER, "as_of": TIME})
+
+
+class SyncRefused(RuntimeError):
+    """Whole tables cannot be applied safely. The summary and its tables are as they were."""
 
 
 def request_summary_incremental_refresh(
@@ -64,6 +74,7 @@ def request_summary_incremental_refresh(
     summary = StoredSummary(Warehouse.at(spark, output))
     if not summary.next_delivery():
         summary.start(source)
+    summary.finish_sync()
     with Scratch(spark) as scratch:
         files = read_landed(spark, source, "gateway", CUSTOMERS, REQUESTS)
         pages = scratch.keep(files.join(summary.enrol(files), _FILE), "delivery")
@@ -72,6 +83,35 @@ def request_summary_incremental_refresh(
     return summary.history()
 
 
+def request_summary_sync(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    as_of: datetime | str | None = None,
+    max_removed_share: float = 0.5,
+) -> DataFrame:
+    """Bring the stored request summary in line with whole tables, retracting what they lack.
+
+    The source, such as a database or a gateway, has all customers and requests as they were at
+    ``as_of``: by default, when the latest applied page was fetched. Rows set by later pages stay,
+    and earlier pages that arrive afterwards are passed over, so they bring no deleted row back.
+
+    A wrong address can look like an emptied table, so the sync is refused if a table would lose
+    more than ``max_removed_share`` of its rows. ``request_summary_<table>_corrections`` lists what
+    the latest sync added, changed and removed. On a new output the tables are delivery 0. Returns
+    the summary as it stood after every delivery.
+    """
+    summary = StoredSummary(Warehouse.at(spark, output))
+    as_of = None if as_of is None else datetime.fromisoformat(str(as_of))
+    if summary.next_delivery():
+        summary.finish_sync()
+        summary.sync(source, as_of, max_removed_share)
+    else:
+        summary.start(source, as_of)
+    return summary.history()
+
+
 class StoredSummary:
     """The summary, the merged customers and requests, and each customer's tally of requests.
 
@@ -87,6 +127,11 @@ class StoredSummary:
         tallies = warehouse.table(f"{_SUMMARY}_by_customer")
         self._tallies = KeyedTable(tallies, {"id": ID, **_TALLY}, ["id"], place=id_range("id"))
         self._merged = {entity: merged_table(warehouse, entity) for entity in (CUSTOMERS, REQUESTS)}
+        self._syncs = warehouse.table(f"{_SUMMARY}_syncs")
+        self._corrections = {
+            entity: warehouse.table(f"{_SUMMARY}_{entity.name}_corrections")
+            for entity in self._merged
+        }
 
     def next_delivery(self) -> int:
         """The first delivery that is not wholly applied."""
@@ -95,8 +140,10 @@ class StoredSummary:
             raise FileExistsError("another job has written customers or requests to this output")
         return min(numbers)
 
-    def start(self, source: Source) -> None:
-        """Write delivery 0 from whole tables."""
+    def start(self, source: Source, as_of: datetime | None = None) -> None:
+        """Write delivery 0 from whole tables, which outdate the pages fetched up to ``as_of``."""
+        if as_of:
+            self._log_sync(0, as_of)
         given = {
             entity: read_table(self._spark, source, entity).to(schema_of(merged.columns))
             for entity, merged in self._merged.items()
@@ -113,7 +160,7 @@ class StoredSummary:
         files, enrolled = files.select(*_FILE), self._files.read(_DELIVERED_FILES)
         unseen, day = files.join(enrolled, _FILE, "left_anti"), F.col("fetched_at").cast("date")
         if days := unseen.agg(F.collect_set(F.unix_date(day))).first()[0]:
-            last = enrolled.agg(F.max("delivery")).first()[0] or 0
+            last = max(_highest(enrolled, "delivery") or 0, self.next_delivery() - 1)
             number = last + F.array_position(F.lit(sorted(days)), F.unix_date(day))
             numbered = unseen.withColumn("delivery", number.cast(INTEGER))
             self._files.append(numbered, self._files.next_number())
@@ -125,29 +172,64 @@ class StoredSummary:
 
     def apply(self, pages: DataFrame, number: int) -> None:
         """Merge one delivery's pages, reading only the stored rows that they touch."""
+        is_current = _fetched_after(self._last_sync("as_of"))
         with Scratch(self._spark) as scratch:
 
             def parse(entity: Entity) -> tuple[DataFrame, DataFrame]:
                 delivered = scratch.keep(deliveries(arrived_by(pages, "gateway", entity), entity))
-                newer = newer_than_stored(latest_records(delivered, entity), self._merged[entity])
-                return scratch.keep(newer), rejects(delivered)
+                incoming = latest_records(delivered, entity).where(is_current)
+                newer = scratch.keep(newer_than_stored(incoming, self._merged[entity]))
+                return newer.withColumn(DELETED, F.lit(False)), rejects(delivered)
 
             (customers, bad_customers), (requests, bad_requests) = in_parallel(
                 self._spark, [partial(parse, entity) for entity in (CUSTOMERS, REQUESTS)]
             )
             self._quarantine.append(bad_customers.unionByName(bad_requests), number)
+            self._change(number, customers, requests, scratch)
 
-            replaced = self._merged[REQUESTS].read_touched(requests, REQUESTS.key)
-            signed = _by_customer(requests).unionByName(negated(_by_customer(replaced)))
-            touched = scratch.keep(signed.unionByName(customers.select("id"), True))
-            old_tallies, old_homes = scratch.keep_all(
-                table.read_touched(touched, "id")
-                for table in (self._tallies, self._merged[CUSTOMERS])
-            )
-            tallies = regroup(old_tallies.unionByName(touched), ["id"])
-            homes = old_homes.join(customers, "id", "left_anti").unionByName(customers)
-            change = _at_home(tallies, homes).unionByName(negated(_at_home(old_tallies, old_homes)))
-            self._write(number, change, tallies, {CUSTOMERS: customers, REQUESTS: requests})
+    def sync(self, source: Source, as_of: datetime | None, max_removed_share: float) -> None:
+        """Apply the differences from the source's tables as the next delivery.
+
+        They are stored first, so that a stopped sync is finished with the same rows.
+        """
+        number, enrolled = self.next_delivery(), self._files.read(_DELIVERED_FILES)
+        last_delivery, last_fetch = enrolled.agg(F.max("delivery"), F.max("fetched_at")).first()
+        if (last_delivery or 0) >= number:
+            raise SyncRefused(f"delivery {number} is unfinished; run the refresh first")
+        synced_at = self._last_sync("as_of")
+        as_of = as_of or max(filter(None, (last_fetch, synced_at)), default=None)
+        if synced_at and as_of < synced_at:
+            raise SyncRefused(f"tables of {as_of} are older than the applied ones of {synced_at}")
+
+        with Scratch(self._spark) as scratch:
+
+            def compare(entity: Entity) -> DataFrame:
+                stored = self._merged[entity].read()
+                whole = scratch.keep(read_table(self._spark, source, entity))
+                rows = scratch.keep(_corrections(stored, whole, entity, as_of, scratch))
+                removed = rows.where(F.col("outcome") == REMOVED).count()
+                if removed and removed > max_removed_share * (total := stored.count()):
+                    raise SyncRefused(f"{entity.name} would lose {removed} of {total} rows")
+                return rows
+
+            found = in_parallel(self._spark, [partial(compare, entity) for entity in self._merged])
+            tables = zip(self._corrections.values(), found, strict=True)
+            in_parallel(self._spark, [partial(table.replace, rows) for table, rows in tables])
+        self._log_sync(number, as_of)
+        self.finish_sync()
+
+    def finish_sync(self) -> None:
+        """Apply the stored corrections, if their delivery is still to be written."""
+        if (number := self._last_sync("delivery")) is None or number < self.next_delivery():
+            return
+        customers, requests = (
+            table.read(schema_of({**self._merged[entity].columns, "outcome": TEXT}))
+            .withColumn(DELETED, F.col("outcome") == REMOVED)
+            .drop("outcome")
+            for entity, table in self._corrections.items()
+        )
+        with Scratch(self._spark) as scratch:
+            self._change(number, customers, requests, scratch)
 
     def history(self) -> DataFrame:
         """The summary after each ``delivery``, at the ``level`` of cities, countries and all."""
@@ -157,6 +239,29 @@ class StoredSummary:
             .agg(total_rows("total_requests"), mean_of("max_budget", "avg_max_budget"))
         )
 
+    def _log_sync(self, number: int, as_of: datetime | None) -> None:
+        entry = {"delivery": F.lit(number), "as_of": _time(as_of)}
+        row = self._spark.range(0, 1, 1, 1).withColumns(entry).to(_SYNCS)
+        self._syncs.append(row, self._syncs.next_number())
+
+    def _last_sync(self, column: str) -> int | datetime | None:
+        return _highest(self._syncs.read(_SYNCS), column) if self._syncs.next_number() else None
+
+    def _change(
+        self, number: int, customers: DataFrame, requests: DataFrame, scratch: Scratch
+    ) -> None:
+        """A deleted customer keeps the tally, since the requests count again if the id returns."""
+        replaced = self._merged[REQUESTS].read_touched(requests, REQUESTS.key)
+        signed = _by_customer(_alive(requests)).unionByName(negated(_by_customer(replaced)))
+        touched = scratch.keep(signed.unionByName(customers.select("id"), True))
+        old_tallies, old_homes = scratch.keep_all(
+            table.read_touched(touched, "id") for table in (self._tallies, self._merged[CUSTOMERS])
+        )
+        tallies = regroup(old_tallies.unionByName(touched), ["id"])
+        homes = old_homes.join(customers, "id", "left_anti").unionByName(_alive(customers))
+        change = _at_home(tallies, homes).unionByName(negated(_at_home(old_tallies, old_homes)))
+        self._write(number, change, tallies, {CUSTOMERS: customers, REQUESTS: requests})
+
     def _write(
         self, number: int, change: DataFrame, tallies: DataFrame, rows: Mapping[Entity, DataFrame]
     ) -> None:
@@ -171,6 +276,33 @@ class StoredSummary:
         in_parallel(self._spark, upserts)
 
 
+def _corrections(
+    stored: DataFrame, whole: DataFrame, entity: Entity, as_of: datetime | None, scratch: Scratch
+) -> DataFrame:
+    """Each row that differs, in its new form or as it was removed, with its ``outcome``."""
+    differences = table_differences(stored.select(*entity.columns), whole, [entity.key], scratch)
+    rows = differences.withColumn("row", F.coalesce("after", "before")).select("row.*", "outcome")
+    set_later = stored.where(F.col("fetched_at") > _time(as_of)).select(entity.key)
+    return rows.join(set_later, entity.key, "left_anti")
+
+
+def _time(value: datetime | None) -> Column:
+    """By way of text, since Spark would give a literal time the session's zone."""
+    return F.lit(value and value.isoformat()).cast(TIME)
+
+
+def _fetched_after(as_of: datetime | None) -> Column:
+    return F.col("fetched_at") > _time(as_of) if as_of else F.lit(True)
+
+
+def _highest(rows: DataFrame, column: str) -> int | datetime | None:
+    return rows.agg(F.max(column)).first()[0]
+
+
+def _alive(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETED)).drop(DELETED)
+
+
 def _by_customer(requests: DataFrame) -> DataFrame:
     counted = requests.where(F.col("max_budget") >= 0).dropna(subset="customer_id")
     return tally(counted, [F.col("customer_id").alias("id")], "max_budget")

@@ -16,6 +16,20 @@ def _after_each_delivery(entity: Entity) -> str:
     )"""
 
 
+def summary_of(delivery: int, customers: str, requests: str) -> str:
+    """The summary of two tables or subqueries, as that of the given delivery."""
+    return f"""
+    select {delivery} as delivery,
+           ['city', 'country', 'all'][1 + grouping(country) + grouping(city)] as level,
+           country, city, count() as total_requests, {MEAN_BUDGET} as avg_max_budget
+    from {requests} request join {customers} customer on customer_id = id
+    where max_budget >= 0
+    group by rollup (country, city) having count() > 0
+    """
+
+
+REQUEST_SUMMARY_SYNC = summary_of(0, CUSTOMERS.name, REQUESTS.name)
+
 REQUEST_SUMMARY_INCREMENTAL_REFRESH = f"""
 with deliveries as (
     select day, (row_number() over (order by day) - 1)::int as delivery from (

@@ -13,10 +13,8 @@ from estate_analytics.entities import FLAG, ID, schema_of
 from estate_analytics.operators.joins import join_null_safe
 from estate_analytics.operators.picking import latest_per_key
 from estate_analytics.operators.ranges import near_any
-from estate_analytics.sinks.warehouse import VERSION, Table, Version
+from estate_analytics.sinks.warehouse import DELETED, VERSION, Table, Version
 
-# An optional column of a change: true removes the row with that key.
-DELETED = "_deleted"
 _PLACE = "_place"
 
 

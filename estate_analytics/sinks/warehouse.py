@@ -17,9 +17,10 @@ from os import PathLike
 from typing import NamedTuple, TypeAlias
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estate_analytics.entities import ID, Entity, schema_of
+from estate_analytics.entities import FLAG, ID, Entity, schema_of
 from estate_analytics.operators.picking import latest_per_key
 from estate_analytics.session import in_parallel
 from estate_analytics.sinks.filesystem import folders_holding, literal_path, subfolders, write_text
@@ -32,6 +33,8 @@ Output: TypeAlias = str | PathLike | None
 
 # In a table of appended changes, the column that says which write made a row.
 VERSION = "_version"
+# An optional column of a change: true removes the row with that key.
+DELETED = "_deleted"
 
 _SUCCESS_MARKER = "_SUCCESS"
 _WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -213,5 +216,6 @@ class Warehouse:
         table = self.table(entity.name)
         if len(table.current_versions()) <= 1:
             return table.read()
-        changes = table.read(schema_of({**entity.columns, VERSION: ID}))
-        return latest_per_key(changes, [entity.key], [VERSION]).drop(VERSION)
+        changes = table.read(schema_of({**entity.columns, VERSION: ID, DELETED: FLAG}))
+        latest = latest_per_key(changes, [entity.key], [VERSION])
+        return latest.where(~F.col(DELETED).eqNullSafe(True)).drop(VERSION, DELETED)
