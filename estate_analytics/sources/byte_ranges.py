@@ -35,6 +35,7 @@ _NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)],
 _IS_PUNCTUATION = np.array([byte in b"[]{}," for byte in range(256)])
 _READING = "struct<deepening: long, lowest: long, marks: long>"
 _SUMMARY_FIELDS = f"part long, quotes long, outside {_READING}, inside {_READING}"
+_PIECE_FIELDS = "number long, piece binary, is_last boolean"
 
 
 class Scan(NamedTuple):
@@ -106,7 +107,12 @@ def read_pieces(
         summaries = scratch.keep(numbers.mapInArrow(file.summarise, _SUMMARY_FIELDS))
         ranges = Warehouse.at(spark, None).replace("ranges", _placed(summaries, dialect, scratch))
     dealt = ranges.repartitionById(tasks, (F.col("part") % tasks).cast("int"))
-    return dealt.mapInArrow(file.cut, "number long, piece binary, is_last boolean")
+    return _of_unknown_size(dealt).mapInArrow(file.cut, _PIECE_FIELDS)
+
+
+def _of_unknown_size(ranges: DataFrame) -> DataFrame:
+    """Spark would take the size of the few ranges for that of the file, and broadcast all of it."""
+    return ranges.sparkSession.createDataFrame(ranges.rdd, ranges.schema)
 
 
 def _placed(summaries: DataFrame, dialect: Dialect, scratch: Scratch) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from estate_analytics.entities import FEEDBACK, REVIEWS
 from estate_analytics.plans.single_file_loads import import_single_csv, load_single_dump
-from estate_analytics.session import in_parallel
+from estate_analytics.session import in_parallel, is_broadcast_size
 from estate_analytics.sinks.filesystem import arrow_uri
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources.byte_ranges import CSV, read_pieces
 from estate_analytics.sources.files import read_csv, read_documents
 from estate_analytics.sources.single_files import SingleFile, read_single_array, read_single_csv
 from estate_analytics.sources.tables import read_table
-from tests.helpers import assert_same_rows, largest_share, rows_of
+from tests.helpers import assert_same_rows, largest_share, plan_of, rows_of
 
 HEADER = "id,request_id,feedback_date,rating,comments"
 TEXTS = [
@@ -85,6 +85,14 @@ def test_many_tasks_give_the_rows_of_the_unsplit_read(spark, tmp_path):
         assert_same_rows(rows_of(split), rows_of(unsplit(spark, path, entity, multiline=True)))
 
 
+def test_a_large_file_is_not_taken_for_a_small_table(spark, tmp_path):
+    path = written(tmp_path, f"{HEADER}\n" + f"1,1,,5,{'x' * 1_000}\n" * 30_000, "large.csv")
+    feedback = read_table(spark, SingleFile(path), FEEDBACK)
+    requests = spark.range(10**12).toDF("request_id")
+    assert "Broadcast" not in plan_of(feedback.join(requests, "request_id"))
+    assert not is_broadcast_size(feedback)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert import_single_csv(spark, written(tmp_path, HEADER + "\r\n"), FEEDBACK).isEmpty()
     assert load_single_dump(spark, written(tmp_path, " [\n]"), REVIEWS, range_bytes=1).isEmpty()
