@@ -1,4 +1,4 @@
-"""List the reports and jobs, run one, query them, follow a gateway, or find outputs to clear."""
+"""List the reports and jobs, run one, query them, import or follow data, or find old outputs."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics import catalog
 from estate_analytics.entities import DEMAND_STORE, DOCUMENT_STORE, ENTITIES, LANDED_FILES
+from estate_analytics.plans.single_file_loads import import_checked_csv
 from estate_analytics.session import build_session
 from estate_analytics.sinks.views import register_views
 from estate_analytics.sinks.warehouse import Warehouse
@@ -72,6 +73,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     source = with_tables(_location(spark, arguments.source), elsewhere)
     if arguments.command == "run":
         result = _run(spark, source, arguments.job, arguments.output, dict(arguments.option))
+    elif arguments.command == "import":
+        import_checked_csv(spark, dict(arguments.files), source, arguments.output)
+        result = Warehouse.at(spark, arguments.output).table("import_report").read()
     else:
         result = _query(spark, source, arguments.output, arguments.statement)
     result.show(arguments.rows, truncate=False)
@@ -112,6 +116,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="query tables and reports by name", **layout)
     sql.add_argument("statement")
     sql.add_argument("--output", metavar="PATH", help="also query the tables that jobs wrote here")
+    load = commands.add_parser("import", help="check and load huge CSV files", **layout)
+    load.add_argument("files", nargs="+", type=_table, metavar="NAME=PATH")
+    load.add_argument("--output", required=True, metavar="PATH", help="where to write the tables")
     follow = commands.add_parser("follow", help="append the new pages of gateway collections")
     follow.add_argument("address", help="{table} and {page} in it are filled in")
     follow.add_argument("tables", nargs="+", choices=_GATEWAY_TABLES, metavar="TABLE")

@@ -7,6 +7,7 @@ file and the first rule that it breaks. ``import_report`` counts both. A rerun r
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,12 @@ from estate_analytics.reports.olap import view_cube_city_rating
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.views import register_views
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
-from estate_analytics.sources.csv_records import csv_records, field_text, field_value
+from estate_analytics.sources.csv_records import (
+    csv_records,
+    distinct_records,
+    field_text,
+    field_value,
+)
 from estate_analytics.sources.tables import Source, read_landed, read_table, with_tables
 
 log = logging.getLogger(__name__)
@@ -29,6 +35,17 @@ log = logging.getLogger(__name__)
 _GLIMPSED_SHARE = 0.1
 
 
+class Records(NamedTuple):
+    """An entity's ``distinct`` records as ``fields``, beside columns that say where each was found.
+
+    The ``glimpse`` has records like them that are cheap to read, in which hot parents show.
+    """
+
+    entity: Entity
+    distinct: DataFrame
+    glimpse: DataFrame
+
+
 class Import(NamedTuple):
     """The two tables that importing an entity wrote."""
 
@@ -62,15 +79,28 @@ def demand_store_rebuild(spark: SparkSession, source: Source, output: Output = N
 def import_csv(
     spark: SparkSession, source: Source, output: Output, *entities: Entity
 ) -> dict[str, DataFrame]:
-    """Import the entities in turn, and return the new tables by name.
+    """Import the entities' landed files in turn, and return the new tables by name."""
+
+    def landed(entity: Entity) -> Records:
+        files = read_landed(spark, source, "csv", entity)
+        glimpse = csv_records(files.sample(fraction=_GLIMPSED_SHARE, seed=0))
+        return Records(entity, distinct_records(files).select("file_id", "fields"), glimpse)
+
+    return import_records(spark, source, output, [landed(entity) for entity in entities])
+
+
+def import_records(
+    spark: SparkSession, source: Source, output: Output, deliveries: Sequence[Records]
+) -> dict[str, DataFrame]:
+    """Check and load each entity's records in turn, and return the new tables by name.
 
     A foreign key is checked against the table just loaded, if there is one, else the source's.
     """
     warehouse = Warehouse.at(spark, output)
     imports = []
-    for entity in entities:
-        imports.append(_import_entity(spark, source, warehouse, entity))
-        source = with_tables(source, {entity.name: imports[-1].loaded})
+    for delivery in deliveries:
+        imports.append(_import_entity(spark, source, warehouse, delivery))
+        source = with_tables(source, {delivery.entity.name: imports[-1].loaded})
     report = warehouse.replace("import_report", union_all(_counts(done) for done in imports))
     for counts in report.collect():
         log.info("%s: %d loaded, %d rejected", *counts)
@@ -78,16 +108,15 @@ def import_csv(
 
 
 def _import_entity(
-    spark: SparkSession, source: Source, warehouse: Warehouse, entity: Entity
+    spark: SparkSession, source: Source, warehouse: Warehouse, delivery: Records
 ) -> Import:
-    reason = F.col("reason")
-    files = read_landed(spark, source, "csv", entity)
-    records = inspect_records(files, entity).select(
-        "file_id", "fields", "key", "parent_key", F.get("breaches", 0).alias("reason")
+    entity, reason = delivery.entity, F.col("reason")
+    records = inspect_records(delivery.distinct, entity).select(
+        *delivery.distinct.columns, "key", "parent_key", F.get("breaches", 0).alias("reason")
     )
     if entity.foreign_key:
         parents = read_table(spark, source, entity.foreign_key.target)
-        records = _reject_orphans(records, parents, entity, files)
+        records = _reject_orphans(records, parents, entity, delivery.glimpse)
 
     typed = [
         field_text(entity, name).cast(kind).alias(name) for name, kind in entity.columns.items()
@@ -102,13 +131,11 @@ def _import_entity(
 
 
 def _reject_orphans(
-    records: DataFrame, parents: DataFrame, entity: Entity, files: DataFrame
+    records: DataFrame, parents: DataFrame, entity: Entity, glimpse: DataFrame
 ) -> DataFrame:
     link = entity.foreign_key
     known = parents.select(link.target.key, F.lit(True)).toDF("parent_key", "has_parent")
-    glimpse = csv_records(files.sample(fraction=_GLIMPSED_SHARE, seed=0)).select(
-        field_value(entity, link.column).alias("parent_key")
-    )
+    glimpse = glimpse.select(field_value(entity, link.column).alias("parent_key"))
     is_orphan = F.col("parent_key").isNotNull() & F.col("has_parent").isNull()
     return (
         lookup(records, known, ["parent_key"], "left", row_id="fields", keys_like=glimpse)

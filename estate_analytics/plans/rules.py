@@ -22,7 +22,7 @@ FOREIGN_KEY = "foreign_key"
 DUPLICATE_KEY = "duplicate_key"
 
 
-def inspect_records(files: DataFrame, entity: Entity) -> DataFrame:
+def inspect_records(records: DataFrame, entity: Entity) -> DataFrame:
     """The entity's distinct CSV records, each with what can be told from it alone.
 
     ``breaches`` names the rules that it breaks. ``key`` and ``parent_key`` are its primary and
@@ -32,7 +32,7 @@ def inspect_records(files: DataFrame, entity: Entity) -> DataFrame:
     broken = [F.when(is_broken, rule) for rule, is_broken in _field_rules(entity).items()]
     link = entity.foreign_key
     parent_key = field_value(entity, link.column) if link else F.lit(None).cast(ID)
-    return distinct_records(files).withColumns(
+    return records.withColumns(
         {
             "breaches": F.when(is_whole, F.array_compact(F.array(*broken))).otherwise(
                 F.lit(["field_count"])
@@ -73,7 +73,7 @@ def constraint_violations(spark: SparkSession, source: Source, output: Output =
     break several rules, and a parent that breaks some still satisfies its children's foreign keys.
     """
     inspected = union_all(
-        inspect_records(read_landed(spark, source, "csv", entity), entity)
+        inspect_records(distinct_records(read_landed(spark, source, "csv", entity)), entity)
         .withColumn("record_key", field_text(entity, entity.key))
         .drop("fields")
         for entity in DEMAND_STORE

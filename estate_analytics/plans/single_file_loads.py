@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from estate_analytics.entities import Entity
+from estate_analytics.entities import DEMAND_STORE, Entity
+from estate_analytics.plans.csv_import import Records, import_records
+from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
-from estate_analytics.sources.single_files import read_single_array, read_single_csv
+from estate_analytics.sources.single_files import (
+    read_single_array,
+    read_single_csv,
+    single_csv_records,
+)
+from estate_analytics.sources.tables import Source
 
 
 def import_single_csv(
@@ -17,6 +27,37 @@ def import_single_csv(
     return Warehouse.at(spark, output).replace(entity.name, records)
 
 
+def import_checked_csv(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    parents: Source,
+    output: Output = None,
+    **sizes: int,
+) -> dict[str, DataFrame]:
+    """Replace demand tables by one CSV file each, under the store's rules, and return them by name.
+
+    The same records give the same tables as if they had landed in many small files: copies count
+    once, and an empty field is null even in quotes. A record that breaks a rule goes to
+    ``<table>_csv_quarantine`` with its first ``position`` in the file. Foreign keys are checked
+    against the table loaded along with it, or else against that of ``parents``.
+
+    All files are read before any table is replaced, so a broken one changes nothing.
+    """
+    entities = [entity for entity in DEMAND_STORE if entity.name in paths]
+    if not entities or len(entities) < len(paths):
+        raise ValueError(f"name one or more of {[entity.name for entity in DEMAND_STORE]}")
+    fields = F.transform("fields", lambda field: F.when(field != "", field)).alias("fields")
+    with Scratch(spark) as scratch:
+
+        def read(entity: Entity) -> Records:
+            records = single_csv_records(spark, paths[entity.name], entity, **sizes)
+            firsts = records.groupBy(fields).agg(F.min("position").alias("position"))
+            distinct = scratch.keep(firsts.select("position", "fields"))
+            return Records(entity, distinct, glimpse=distinct)
+
+        return import_records(spark, parents, output, [read(entity) for entity in entities])
+
+
 def load_single_dump(
     spark: SparkSession, path: str, entity: Entity, output: Output = None, **sizes: int
 ) -> DataFrame:

@@ -37,6 +37,20 @@ def read_single_csv(spark: SparkSession, path: str, entity: Entity, **sizes: int
     One misplaced quote shifts every later record. So broken quoting fails the read, as do a wrong
     header and a wrong number of fields. ``sizes`` are those of ``read_pieces``.
     """
+    position, fields = F.col("position"), F.col("fields")
+    checked = F.when(F.size(fields) == len(entity.columns), F.array(fields)).otherwise(
+        _fault("record %d has wrong fields", position)
+    )
+    records = single_csv_records(spark, path, entity, **sizes)
+    records = records.select(position, F.explode(checked).alias("values"))
+    return _typed(records, entity, [F.get("values", n) for n in range(len(entity.columns))])
+
+
+def single_csv_records(spark: SparkSession, path: str, entity: Entity, **sizes: int) -> DataFrame:
+    """Each record's ``position`` and its unquoted ``fields``, however many it has.
+
+    A wrong header or broken quoting fails the read.
+    """
     number, fields, line = F.col("number"), F.col("fields"), F.col("line")
     text = F.rtrim(F.col("piece").cast("string"), F.lit("\r\n"))
     text = F.when(number == 0, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text)
@@ -47,16 +61,14 @@ def read_single_csv(spark: SparkSession, path: str, entity: Entity, **sizes: int
     checked = (
         F.when(~has_header, _fault(f"the header is not that of {entity.name}"))
         .when(~is_whole, _fault("record %d has broken quoting", number))
-        .when(F.size(fields) != len(entity.columns), _fault("record %d has wrong fields", number))
         .when(number > 0, F.array(values))
     )
-    records = (
+    return (
         read_pieces(spark, path, CSV, **sizes)
         .select("number", text.alias("line"))
         .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD)))
-        .select(number.alias("position"), F.explode(checked).alias("values"))
+        .select(number.alias("position"), F.explode(checked).alias("fields"))
     )
-    return _typed(records, entity, [F.get("values", n) for n in range(len(entity.columns))])
 
 
 def read_single_array(spark: SparkSession, path: str, entity: Entity, **sizes: int) -> DataFrame:

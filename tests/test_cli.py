@@ -89,3 +89,10 @@ def test_a_gateway_can_be_followed(spark, tmp_path, capsys):
     address = tmp_path.as_uri() + "/{table}-{page}"
     main(["follow", address, "customers", "--output", f"{tmp_path}/out"])
     assert "|customers|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_single_file_is_imported_under_the_rules(spark, make_source, tmp_path, capsys):
+    path, source = tmp_path / "all.csv", make_source(property_requests=[{}])
+    path.write_text("id,request_id,feedback_date,rating,comments\n1,1,,4,\n2,1,,9,\n3,8,,4,\n")
+    main(["import", f"request_feedback={path}", "--source", source, "--output", f"{tmp_path}/out"])
+    assert "|request_feedback|1|2|" in capsys.readouterr().out.replace(" ", "")
