@@ -7,6 +7,10 @@ never reads that table.
 
 Neither way can count too much, and for a window's last event one of them counts all. So the higher
 count is the right one, whichever is written first.
+
+An event from a wrong clock, dated years ahead, would take the watermark along and make every later
+event late. So it is kept from the state and counted like a late one. Its address and hour are
+noted, so that the events that meet it there when the time comes are counted from the table too.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 from estate_analytics.entities import ACTIVITY, ID, TEXT, TIME, schema_of
 from estate_analytics.functions.calendar import epoch_seconds, utc_time
 from estate_analytics.functions.parsing import parse_time
+from estate_analytics.operators.joins import lookup
 from estate_analytics.sinks.keyed import KeyedTable
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse
@@ -25,7 +30,10 @@ from estate_analytics.streaming.runner import FILES_PER_BATCH, Flow, read_stream
 
 WINDOW_SECONDS, SLIDE_SECONDS = 600, 60
 _HOUR = 3600
+# Times have no zone, and no zone is further ahead of UTC than this.
+_MOST_SECONDS_AHEAD = 14 * _HOUR
 _BURSTS = "address_bursts"
+_ADDRESS_HOUR = {"ip_address": TEXT, "hour": ID}
 _EVENT_COLUMNS = {"mongo_id": TEXT, "ip_address": TEXT, "second": ID}
 _CLOCK = schema_of({"batch": ID, "second": ID, "delay": ID})
 
@@ -57,6 +65,9 @@ def stream_address_bursts(
     bursts, clock = burst_table(warehouse), warehouse.table(f"{_BURSTS}_clock")
     filing = warehouse.table(f"{_BURSTS}_events")
     filed = KeyedTable(filing, _EVENT_COLUMNS, ["mongo_id"], place=F.floor(second / _HOUR))
+    noting = warehouse.table(f"{_BURSTS}_early_hours")
+    early_hours = KeyedTable(noting, _ADDRESS_HOUR, list(_ADDRESS_HOUR), place=F.col("hour"))
+    is_early = F.col("is_early")
 
     def apply(batch: DataFrame, number: int) -> None:
         earlier = clock.read(_CLOCK).where(F.col("batch") < number)
@@ -64,25 +75,34 @@ def stream_address_bursts(
         watermark = max(0, earlier.agg(F.max(second - F.least("delay", delay))).first()[0] or 0)
         with Scratch(spark) as scratch:
             batch = scratch.keep(batch)
-            arrived = batch.where(second.isNotNull()).select(*_EVENT_COLUMNS)
-            filed.upsert(arrived.distinct(), number)
-            latest = arrived.agg(F.lit(number).cast(ID), F.max(second), delay)
+            arrived = batch.where(second.isNotNull())
+            filed.upsert(arrived.select(*_EVENT_COLUMNS).distinct(), number)
+            latest = arrived.where(~is_early).agg(F.lit(number).cast(ID), F.max(second), delay)
             clock.append(latest.toDF(*_CLOCK.names), number)
             counts = batch.where(second.isNull()).select(*bursts.columns)
             # An event just after the watermark may share a window with one that Spark has dropped.
-            late = arrived.where(second <= watermark + WINDOW_SECONDS)
-            if not late.isEmpty():
-                counts = counts.unionByName(_recounted(late, filed, min_actions))
+            unsure = arrived.where(second <= watermark + WINDOW_SECONDS)
+            if not (early := arrived.where(is_early)).isEmpty():
+                early_hours.upsert(_hours_around(early), noting.next_number())
+            if noting.versions():
+                unsure = unsure.unionByName(scratch.keep(_within(arrived, early_hours)))
+            if not unsure.isEmpty():
+                counts = counts.unionByName(_recounted(unsure, filed, min_actions))
             highest = F.max("total_actions").alias("total_actions")
             bursts.upsert(counts.groupBy(*bursts.keys, "window_end").agg(highest), number)
 
+    # In a stream this is the time of the batch, which stays the same if the batch is run again.
+    now = F.unix_seconds(F.current_timestamp())
     events = (
         read_stream(spark, source, ACTIVITY, files_per_batch)
         .select("mongo_id", "ip_address", epoch_seconds(parse_time("timestamp")).alias("second"))
         .where((F.col("ip_address") != "") & second.isNotNull())
+        .withColumn("is_early", second > now + _MOST_SECONDS_AHEAD)
     )
     recent = (
-        events.withColumn("time", F.timestamp_seconds(second))
+        events.where(~is_early)
+        .drop("is_early")
+        .withColumn("time", F.timestamp_seconds(second))
         .withWatermark("time", f"{delay_minutes} minutes")
         .dropDuplicates(["mongo_id", "time"])
     )
@@ -102,11 +122,22 @@ def _bursts(events: DataFrame, actions: Column, min_actions: int) -> DataFrame:
     )
 
 
-def _recounted(late: DataFrame, filed: KeyedTable, min_actions: int) -> DataFrame:
-    """The bursts of the late events' addresses, from what is filed in the hours around them."""
+def _hours_around(events: DataFrame) -> DataFrame:
+    """Each address and hour in which another event could share a window with one of these."""
     second = F.col("second")
     around = (F.floor((second + shift) / _HOUR) for shift in (-WINDOW_SECONDS, WINDOW_SECONDS))
-    touched = late.select("ip_address", F.explode(F.sequence(*around)).alias("hour")).distinct()
+    return events.select("ip_address", F.explode(F.sequence(*around)).alias("hour")).distinct()
+
+
+def _within(events: DataFrame, hours: KeyedTable) -> DataFrame:
+    placed = events.withColumn("hour", F.floor(F.col("second") / _HOUR))
+    noted = hours.read_touched(placed, "ip_address")
+    return lookup(placed, noted, hours.keys, row_id="mongo_id").drop("hour")
+
+
+def _recounted(events: DataFrame, filed: KeyedTable, min_actions: int) -> DataFrame:
+    """The bursts of the events' addresses, from what is filed in the hours around them."""
+    second, touched = F.col("second"), _hours_around(events)
     minute = F.timestamp_seconds(second - F.pmod(second, SLIDE_SECONDS))
     minutes = (
         filed.read_touched(touched, "ip_address", F.col("hour"))

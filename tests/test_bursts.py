@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.sinks.keyed import KeyedTable
+from estate_analytics.streaming import bursts as burst_stream
 from estate_analytics.streaming.bursts import stream_address_bursts
 from tests.helpers import assert_same_rows, rows_of, stop_before_writing, write_file
 
@@ -66,3 +67,15 @@ def test_state_is_evicted_and_timely_batches_read_no_stored_event(
     for operator in (0, 1):
         state = spark.read.load(checkpoint, "statestore", operatorId=operator)
         assert 30 <= state.agg(F.count("key")).first()[0] <= 80
+
+
+def test_an_event_from_the_future_makes_no_other_late_and_still_counts(deliver, monkeypatch):
+    century = 100 * 365 * 86_400
+    pair = events("192.0.2.4", century - 2, century - 1)
+    deliver([*events("192.0.2.1", 0), *pair, *events("192.0.2.5", *range(century, century + 3))])
+    with monkeypatch.context() as patch:
+        patch.delattr(burst_stream, "_recounted")
+        deliver([*events("192.0.2.1", 60, 120), *events("192.0.2.4", 60, 120, 180)])
+    # The century passes, and a timely event in the next hour completes the pair's burst.
+    monkeypatch.setattr(burst_stream, "_MOST_SECONDS_AHEAD", 2 * century)
+    deliver([*events("192.0.2.4", century + 30), pair[0]])
