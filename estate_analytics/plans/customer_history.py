@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.entities import CUSTOMERS
 from estate_analytics.operators.picking import latest_per_key
+from estate_analytics.operators.versions import as_versions
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
 from estate_analytics.sources.json_pages import deliveries, rejects
@@ -27,31 +28,17 @@ def dim_customers_history(spark: SparkSession, source: Source, output: Output =
         delivered = scratch.keep(deliveries(pages, CUSTOMERS))
         usable = delivered.where(F.col("id").isNotNull()).drop("fault", "record")
         fetched = latest_per_key(usable, ["id", "fetched_at"], ["file_id", "position"])
-        # Mere repeats go day by day first, so a customer on every page is never sorted whole.
-        daily = _changes(fetched, "id", "day")
-        states = read_table(spark, source, CUSTOMERS).unionByName(daily, allowMissingColumns=True)
-        in_time = Window.partitionBy("id").orderBy("fetched_at")
-        versions = _changes(states, "id").select(
+        later = scratch.keep(fetched.select(*CUSTOMERS.columns, "fetched_at"))
+        states = read_table(spark, source, CUSTOMERS).unionByName(later, allowMissingColumns=True)
+        versions = as_versions(states, "id", "fetched_at", scratch).select(
             F.col("id").alias("customer_id"),
-            F.row_number().over(in_time).alias("version"),
+            "version",
             *_ATTRIBUTES,
             F.col("fetched_at").alias("valid_from"),
-            F.lead("fetched_at").over(in_time).alias("valid_to"),
+            "valid_to",
         )
         tables = {
             "dim_customers_history": versions,
             quarantine_of(CUSTOMERS.name, "gateway"): rejects(delivered),
         }
         return Warehouse.at(spark, output).replace_all(tables)["dim_customers_history"]
-
-
-def _changes(states: DataFrame, *keys: str) -> DataFrame:
-    """The states that differ from the one before them in their group."""
-    state = F.struct(*_ATTRIBUTES)
-    previous = F.lag(state).over(Window.partitionBy(*keys).orderBy("fetched_at"))
-    return (
-        states.withColumn("day", F.col("fetched_at").cast("date"))
-        .withColumn("is_repeat", state.eqNullSafe(previous))
-        .where(~F.col("is_repeat"))
-        .select(*CUSTOMERS.columns, "fetched_at")
-    )
