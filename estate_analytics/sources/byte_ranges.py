@@ -4,15 +4,16 @@ Whether a line break or a comma starts a record depends on all quotes and bracke
 first pass scans each range twice over, as if it began outside quotes and as if inside. Prefix sums
 over those summaries give each range its true state and the number of its first record. In the
 second pass a task takes the records that start in its range, and reads on to the last one's end.
-The records themselves are never shuffled.
+The records themselves are never shuffled. Both passes work through a range in short steps, so a
+task's memory follows the longest record and not the size of the range.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ from estate_analytics.sinks.warehouse import Warehouse
 LONGEST_RECORD = 64 << 20
 _LARGEST_RANGE = 32 << 20
 _SMALLEST_RANGE = 64 << 10
+_BYTES_PER_STEP = 512 << 10
 _FIRST_LOOK_AHEAD = 4 << 10
 _QUOTE, _BACKSLASH, _COMMA, _CR, _LF = b'"\\,\r\n'
 _NESTING = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
@@ -47,6 +49,23 @@ class Scan(NamedTuple):
     deepening: int
 
 
+class _Reading(NamedTuple):
+    """How much some bytes deepen the nesting, and how many ``marks`` lie at the ``lowest``."""
+
+    deepening: int = 0
+    lowest: int = 0
+    marks: int = 0
+
+    def then(self, scan: Scan) -> _Reading:
+        """The reading of these bytes together with the scanned ones that follow them."""
+        lowest, marks = self.lowest, self.marks
+        depths = self.deepening + scan.depths
+        if len(depths) and (not marks or depths.min() < lowest):
+            lowest, marks = int(depths.min()), 0
+        marks += int(np.count_nonzero(depths == lowest))
+        return _Reading(self.deepening + scan.deepening, lowest, marks)
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How to ``scan`` bytes after the first, and the ``depth`` of the marks that start records."""
@@ -145,15 +164,13 @@ class _SplitFile:
         """Only the marks that lie least deep in a range can be those that start records."""
 
         def summary(part: int) -> dict:
-            data = self._read(file, part * self.range_bytes, self.range_bytes)
-            outside, inside = (self.dialect.scan(data, is_quoted) for is_quoted in (False, True))
-            readings = {"outside": reading(outside), "inside": reading(inside)}
-            return {"part": part, "quotes": outside.quotes, **readings}
-
-        def reading(scan: Scan) -> dict:
-            lowest = int(scan.depths.min()) if len(scan.marks) else 0
-            marks = int(np.count_nonzero(scan.depths == lowest))
-            return {"deepening": scan.deepening, "lowest": lowest, "marks": marks}
+            quotes, readings = 0, [_Reading(), _Reading()]
+            for data in self._steps(file, part * self.range_bytes, self._step_lengths(part)):
+                scans = [self.dialect.scan(data, (quotes + n) % 2 == 1) for n in range(2)]
+                readings = list(map(_Reading.then, readings, scans))
+                quotes += scans[0].quotes
+            outside, inside = (reading._asdict() for reading in readings)
+            return {"part": part, "quotes": quotes, "outside": outside, "inside": inside}
 
         with self._open() as file:
             for batch in batches:
@@ -162,22 +179,37 @@ class _SplitFile:
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with self._open() as file:
             for own in chain.from_iterable(batch.to_pylist() for batch in batches):
-                start = own["part"] * self.range_bytes
-                stretches = self._stretches(file, start, own["is_quoted"], own["depth"])
-                data, starts = next(stretches)
-                starts = starts if start else np.append(0, starts)
-                if len(starts) != own["pieces"]:
-                    raise ValueError(f"the file is malformed, or has changed, near byte {start}")
-                for more, marks in stretches:
-                    data += more[: marks[0]] if len(marks) else more
-                    if len(marks) or len(data) - starts[-1] > self.longest_record:
-                        break
-                yield self._pieces(data, starts, own["first"], start)
+                yield from self._cut_range(file, own)
+
+    def _cut_range(self, file: pa.NativeFile, own: dict) -> Iterator[pa.RecordBatch]:
+        """Before each step the finished records are handed on, and only the open one is held."""
+        start, first = own["part"] * self.range_bytes, own["first"]
+        lengths = self._step_lengths(own["part"])
+        stretches = self._stretches(file, start, lengths, own["is_quoted"], own["depth"])
+        data, starts = b"", np.array([] if start else [0], np.int64)
+        for more, marks in islice(stretches, len(lengths)):
+            done = int(starts[-1]) if len(starts) else len(data)
+            if len(starts) > 1:
+                yield self._pieces(data[:done], starts[:-1], first, start)
+                first += len(starts) - 1
+            self._check_length(len(data) - done, start + done)
+            starts = np.append(starts[-1:], len(data) + marks) - done
+            data, start = data[done:] + more, start + done
+        if first + len(starts) != own["first"] + own["pieces"]:
+            raise ValueError(f"the file is malformed, or has changed, near byte {start}")
+        for more, marks in stretches:
+            data += more[: marks[0]] if len(marks) else more
+            if len(marks) or len(data) - starts[-1] > self.longest_record:
+                break
+        yield self._pieces(data, starts, first, start)
+
+    def _check_length(self, length: int, start: int) -> None:
+        if length > self.longest_record:
+            raise ValueError(f"a record near byte {start} is too long; is a quote left open?")
 
     def _pieces(self, data: bytes, starts: np.ndarray, first: int, start: int) -> pa.RecordBatch:
         bounds = np.append(starts, len(data)).astype(np.int32)
-        if np.diff(bounds).max() > self.longest_record:
-            raise ValueError(f"a record near byte {start} is too long; is a quote left open?")
+        self._check_length(np.diff(bounds).max(), start)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         return pa.record_batch(
             {
@@ -188,16 +220,25 @@ class _SplitFile:
         )
 
     def _stretches(
-        self, file: pa.NativeFile, start: int, is_quoted: bool, depth: int
+        self, file: pa.NativeFile, start: int, lengths: list[int], is_quoted: bool, depth: int
     ) -> Iterator[tuple[bytes, np.ndarray]]:
-        """A range and then ever longer stretches after it, each with where records start in it."""
-        lengths = chain([self.range_bytes], (_FIRST_LOOK_AHEAD << step for step in range(32)))
-        for length in lengths:
-            data = self._read(file, start, length)
+        """A range's steps, then ever longer stretches, each with where records start in it."""
+        ahead = (_FIRST_LOOK_AHEAD << step for step in range(32))
+        for data in self._steps(file, start, chain(lengths, ahead)):
             scan = self.dialect.scan(data, is_quoted)
             yield data[1:], scan.marks[depth + scan.depths == self.dialect.depth]
-            start, depth = start + length, depth + scan.deepening
+            depth += scan.deepening
             is_quoted ^= scan.quotes % 2 == 1
+
+    def _step_lengths(self, part: int) -> list[int]:
+        length = max(1, min(self.range_bytes, self.size - part * self.range_bytes))
+        return [min(_BYTES_PER_STEP, length - done) for done in range(0, length, _BYTES_PER_STEP)]
+
+    def _steps(self, file: pa.NativeFile, start: int, lengths: Iterable[int]) -> Iterator[bytes]:
+        """Consecutive reads of the given lengths, up to the end of the file."""
+        for length in lengths:
+            yield self._read(file, start, length)
+            start += length
             if start >= self.size:
                 return
 

@@ -1,6 +1,7 @@
 """One file read by many tasks. The broken and misleading text is made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,7 @@ from estate_analytics.plans.single_file_loads import import_single_csv, load_sin
 from estate_analytics.session import in_parallel, is_broadcast_size
 from estate_analytics.sinks.filesystem import arrow_uri
 from estate_analytics.sinks.warehouse import Warehouse
-from estate_analytics.sources.byte_ranges import CSV, read_pieces
+from estate_analytics.sources.byte_ranges import CSV, JSON_ARRAY, read_pieces
 from estate_analytics.sources.files import read_csv, read_documents
 from estate_analytics.sources.single_files import SingleFile, read_single_array, read_single_csv
 from estate_analytics.sources.tables import read_table
@@ -85,6 +86,26 @@ def test_many_tasks_give_the_rows_of_the_unsplit_read(spark, tmp_path):
         assert_same_rows(rows_of(split), rows_of(unsplit(spark, path, entity, multiline=True)))
 
 
+@pytest.mark.parametrize("dialect", [CSV, JSON_ARRAY], ids=["csv", "json"])
+def test_a_large_range_is_never_held_whole(spark, tmp_path, dialect):
+    def scan(data, is_quoted):
+        if len(data) > 2 << 20:
+            raise MemoryError(f"{len(data)} bytes at once")
+        return dialect.scan(data, is_quoted)
+
+    texts = [(text or "") * (n % 50) for n in range(1_000) for text in TEXTS]
+    texts[4_000] = '\\"},\n' * 200_000
+    if dialect is CSV:
+        pieces = ['1,"' + text.replace('"', '""') + '"\r\n' for text in texts]
+    else:
+        pieces = ["," + json.dumps({"a": [{"b": text}, 1], "c": 2}, indent=1) for text in texts]
+        pieces = ["[{}", *pieces, ",{}]"]
+    path = written(tmp_path, "".join(pieces))
+    found = read_pieces(spark, path, replace(dialect, scan=scan), range_bytes=3 << 20)
+    expected = [(n, piece.encode(), n == len(pieces) - 1) for n, piece in enumerate(pieces)]
+    assert sorted(rows_of(found)) == expected
+
+
 def test_a_large_file_is_not_taken_for_a_small_table(spark, tmp_path):
     path = written(tmp_path, f"{HEADER}\n" + f"1,1,,5,{'x' * 1_000}\n" * 30_000, "large.csv")
     feedback = read_table(spark, SingleFile(path), FEEDBACK)
