@@ -18,6 +18,7 @@ from estate_analytics.operators.joins import lookup, union_all
 from estate_analytics.plans.rules import DUPLICATE_KEY, FOREIGN_KEY, inspect_records
 from estate_analytics.reports.demand import customers_per_city
 from estate_analytics.reports.olap import view_cube_city_rating
+from estate_analytics.session import is_broadcast_size
 from estate_analytics.sinks.scratch import Scratch
 from estate_analytics.sinks.views import register_views
 from estate_analytics.sinks.warehouse import Output, Warehouse, quarantine_of
@@ -135,6 +136,9 @@ def _reject_orphans(
 ) -> DataFrame:
     link = entity.foreign_key
     known = parents.select(link.target.key, F.lit(True)).toDF("parent_key", "has_parent")
+    if not is_broadcast_size(parents):
+        # Spark sizes the keys as a share of the compressed files, and would broadcast millions.
+        known = known.hint("merge")
     glimpse = glimpse.select(field_value(entity, link.column).alias("parent_key"))
     is_orphan = F.col("parent_key").isNotNull() & F.col("has_parent").isNull()
     return (
