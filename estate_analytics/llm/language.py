@@ -2,15 +2,24 @@
 
 Related languages share most of their letter sequences. Once the family is known, a machine for each
 two of its languages can spend all its weights on what tells just those two apart.
+
+Every labelled text is learned from. The texts are dealt into shards, a task fits all machines to
+one shard, and Spark averages each machine's planes (Mann and others, 2009).
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +44,8 @@ _FEATURE_BITS = 13
 _SCATTER = np.uint32(0x9E3779B1)
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _LOTS = 2**40
+_EXAMPLES_PER_SHARD = 2_000
+_PART_FIELDS = "kind string, first string, second string, weights array<float>"
 
 
 @dataclass(frozen=True)
@@ -87,37 +98,99 @@ def fit_language_model(
     labelled: DataFrame,
     *,
     families: Mapping[str, Sequence[str]] = FAMILIES,
-    max_examples: int = 2_000,
+    max_examples: int | None = None,
     cost: float = 1.0,
 ) -> LanguageModel:
-    """Learn from the whole ``text`` and the ``lang`` of at most ``max_examples`` rows.
+    """Learn from the whole ``text`` and the ``lang`` of every row.
 
-    The languages share that bound equally, and a hash picks their rows, so reruns agree. Copies of
-    a text count once. Rows without a language or without a letter teach nothing.
+    Copies of a text count once. Rows without a language or without a letter teach nothing. A hash
+    of the text picks its shard, so the order and partitioning of the rows do not matter. For a
+    quick trial, ``max_examples`` learns only from what ``sample_examples`` picks.
     """
-    return fit_to_examples(sample_examples(labelled, max_examples), families, cost)
+    examples = usable_examples(labelled, max_examples)
+    digests = examples.select("lang", F.xxhash64("text")).distinct()
+    counts = dict(digests.groupBy("lang").count().take(_EXAMPLES_PER_SHARD + 1))
+    if len(counts) > _EXAMPLES_PER_SHARD:
+        raise ValueError(f"there are more than {_EXAMPLES_PER_SHARD} languages")
+    listed = {code: family for family, codes in families.items() for code in codes}
+    family_of = {language: listed.get(language, language) for language in sorted(counts)}
+    means = _mean_parts(_in_shards(examples, counts), family_of, cost) if counts else {}
 
+    def machines(kind: str, names: set[str]) -> OneVersusOne:
+        classes, draw = tuple(sorted(names)), np.zeros(1 << _FEATURE_BITS)
+        planes = [means.get((kind, *pair), draw) for pair in combinations(classes, 2)]
+        return OneVersusOne(classes, np.array(planes, np.float32).reshape(-1, len(draw)))
 
-def fit_to_examples(
-    examples: DataFrame, families: Mapping[str, Sequence[str]] = FAMILIES, cost: float = 1.0
-) -> LanguageModel:
-    """Learn from all that ``sample_examples`` has picked."""
-    rows = annotate(examples, _packed_vectors, "vector binary").select("lang", "vector").collect()
-    rows.sort()
+    top = machines("family", set(family_of.values()))
+    within = [
+        machines("language", {language for language in counts if family_of[language] == family})
+        for family in top.classes
+    ]
+    sums = {language: means["profile", language, language] for language in family_of}
+    profiles = {language: total / np.linalg.norm(total) for language, total in sums.items()}
+    return LanguageModel(top, within, profiles)
+
+
+def _in_shards(examples: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """The packed ``vector`` of each distinct example, in a partition for each ``shard``.
+
+    A rare language is dealt into fewer hands than there are shards, and its hands are repeated. So
+    every shard sees enough of it, and a shard grows by no more than about half.
+    """
+    shards = math.ceil(sum(counts.values()) / _EXAMPLES_PER_SHARD)
+    enough = _EXAMPLES_PER_SHARD / (2 * len(counts))
+    dealt = [(language, min(shards, math.ceil(n / enough))) for language, n in counts.items()]
+    hands = literal_table(examples.sparkSession, dealt, "lang string, hands int")
+    hand = F.pmod("digest", "hands").cast("int")
+    shard = F.explode(F.sequence(hand, F.lit(shards - 1), "hands"))
+    return (
+        annotate(examples, _packed_vectors, "vector binary")
+        .select("lang", F.xxhash64("text").alias("digest"), "vector")
+        .distinct()
+        .join(F.broadcast(hands), "lang")
+        .withColumn("shard", shard)
+        .select("shard", "lang", "vector", (F.col("shard") >= F.col("hands")).alias("is_repeat"))
+        .repartitionById(shards, "shard")
+    )
+
+
+def _mean_parts(
+    examples: DataFrame, family_of: Mapping[str, str], cost: float
+) -> dict[tuple[str, str, str], np.ndarray]:
+    """Each part of the model, averaged over the shards that have its classes."""
+
+    def fit(shard: pa.Table) -> pa.Table:
+        columns = zip(*_fit_shard(shard, family_of, cost), strict=True)
+        return pa.table(list(map(pa.array, columns)), ["kind", "first", "second", "weights"])
+
+    means = (
+        examples.groupBy("shard")
+        .applyInArrow(fit, _PART_FIELDS)
+        .groupBy("kind", "first", "second")
+        .agg(Summarizer.mean(array_to_vector(F.col("weights"))))
+    )
+    return {tuple(part): mean.toArray().astype(np.float32) for *part, mean in means.collect()}
+
+
+def _fit_shard(shard: pa.Table, family_of: Mapping[str, str], cost: float) -> Iterator[tuple]:
+    """The plane between each two families and related languages, and each language's sum."""
+    languages, repeats = shard["lang"].to_pylist(), shard["is_repeat"].to_pylist()
+    rows = sorted(zip(languages, map(_unpacked, shard["vector"].to_pylist()), repeats, strict=True))
     vectors = np.empty((len(rows), 1 << _FEATURE_BITS), np.float32)
-    family_of = {code: family for family, codes in families.items() for code in codes}
     by_family, by_language = defaultdict(list), defaultdict(lambda: defaultdict(list))
     sums = defaultdict(float)
-    for index, (language, vector) in enumerate(rows):
+    for index, (language, vector, is_repeat) in enumerate(rows):
         vectors[index] = np.frombuffer(vector, np.float16)
-        sums[language] += vectors[index]
-        family = family_of.get(language, language)
-        by_family[family].append(index)
-        by_language[family][language].append(index)
-    top = OneVersusOne.fit(vectors, by_family, cost)
-    within = [OneVersusOne.fit(vectors, by_language[family], cost) for family in top.classes]
-    profiles = {language: total / np.linalg.norm(total) for language, total in sums.items()}
-    return LanguageModel(top, within, profiles)
+        if not is_repeat:
+            sums[language] += vectors[index]
+        by_family[family_of[language]].append(index)
+        by_language[family_of[language]][language].append(index)
+    for language, total in sums.items():
+        yield "profile", language, language, total
+    for kind, members in [("family", by_family), *(("language", m) for m in by_language.values())]:
+        machines = OneVersusOne.fit(vectors, members, cost)
+        for pair, plane in zip(combinations(machines.classes, 2), machines.weights, strict=True):
+            yield kind, *pair, plane
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,6 +208,14 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(documents, model.predict, fields)
 
 
+def usable_examples(labelled: DataFrame, max_examples: int | None = None) -> DataFrame:
+    """The ``lang`` and ``text`` of all rows with a language and a letter, or of at most so many."""
+    if max_examples is not None:
+        labelled = sample_examples(labelled, max_examples)
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter())
+    return usable.select(F.col("lang").cast("string"), "text")
+
+
 def sample_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """The ``lang`` and ``text`` of at most so many rows, equally many for each language."""
     labelled = labelled.where(F.col("lang").isNotNull())
@@ -159,8 +240,21 @@ def sample_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _packed_vectors(texts: list[bytes]) -> Iterator[tuple[bytes]]:
+    """Most features of a text are zero, so a bitmap tells which ones the values belong to."""
+    compressor = zstandard.ZstdCompressor(level=1)
     for text in texts:
-        yield (letter_vector(text.decode(errors="replace")).astype(np.float16).tobytes(),)
+        vector = letter_vector(text.decode(errors="replace"))
+        is_set = vector > 0
+        values = vector[is_set].astype(np.float16)
+        yield (compressor.compress(np.packbits(is_set).tobytes() + values.tobytes()),)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    """All features of a packed vector, as 16-bit floats."""
+    content, vector = zstandard.decompress(packed), np.zeros(1 << _FEATURE_BITS, np.float16)
+    bitmap = np.frombuffer(content, np.uint8, len(vector) // 8)
+    vector[np.unpackbits(bitmap).view(bool)] = np.frombuffer(content[len(bitmap) :], np.float16)
+    return vector.tobytes()
 
 
 def letter_vector(text: str) -> np.ndarray:

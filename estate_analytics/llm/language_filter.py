@@ -17,34 +17,38 @@ from pyspark.sql import functions as F
 from estate_analytics.llm.frames import annotate, packed, unpacked
 from estate_analytics.llm.language import (
     LanguageModel,
-    fit_to_examples,
+    fit_language_model,
     has_letter,
     letter_vector,
-    sample_examples,
+    usable_examples,
 )
-from estate_analytics.llm.storage import Workspace
 
 _LOW_QUANTILE = 0.1
+# A percentile keeps a count for each distinct value, so rounding bounds its memory.
+_RATIO_DECIMALS = 6
 
 
 def drop_unknown_languages(
-    documents: DataFrame, labelled: DataFrame, *, max_examples: int = 2_000, slack: float = 0.7
+    documents: DataFrame,
+    labelled: DataFrame,
+    *,
+    max_examples: int | None = None,
+    slack: float = 0.7,
 ) -> DataFrame:
     """The rows, unchanged, whose text resembles a language of the labelled rows.
 
-    At most ``max_examples`` of those are learned from. The limit is ``slack`` times the resemblance
-    that nine tenths of their equally varied pieces reach. The default keeps a text that is half in
-    one known language and half in another.
+    The model and the limits are learned from all of those, unless ``max_examples`` asks for a quick
+    trial. The limit is ``slack`` times the resemblance that nine tenths of their equally varied
+    pieces reach. The default keeps a text that is half in one known language and half in another.
 
     Null and letterless texts go. If nothing is labelled, all others stay. Only the text counts, so
     repeated rows fare alike, and a very long one takes time and memory in proportion to its length.
     """
-    with Workspace(documents.sparkSession) as workspace:
-        examples = workspace.keep(sample_examples(labelled, max_examples))
-        model = fit_to_examples(examples)
-        if not model.languages:
-            return documents.where(has_letter())
-        limits = _limits(examples, model, slack)
+    examples = usable_examples(labelled, max_examples)
+    model = fit_language_model(examples)
+    if not model.languages:
+        return documents.where(has_letter())
+    limits = _limits(examples.distinct(), model, slack)
     texts = packed(documents, text=F.col("text"))
     judged = annotate(texts, partial(_are_known, model, limits), "is_known boolean")
     return unpacked(judged.where("is_known"))
@@ -61,7 +65,8 @@ def _limits(examples: DataFrame, model: LanguageModel, slack: float) -> dict[str
             yield ([(_variety(v), float((v * model.profiles[language]).sum())) for v in vectors],)
 
     fields = "pieces array<struct<variety: double, resemblance: double>>"
-    low = F.percentile(F.col("resemblance") / F.col("variety"), _LOW_QUANTILE)
+    ratio = F.round(F.col("resemblance") / F.col("variety"), _RATIO_DECIMALS)
+    low = F.percentile(ratio, _LOW_QUANTILE)
     points = (
         annotate(examples, measure, fields, "lang")
         .select("lang", F.inline("pieces"))

@@ -7,7 +7,8 @@ from string import ascii_lowercase
 import pytest
 
 import corpus_pipeline
-from estate_analytics.llm.queries import read_corpus
+from estate_analytics.llm import language_filter
+from estate_analytics.llm.queries import is_held_out, read_corpus
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import (
     documents_of,
@@ -70,6 +71,18 @@ def test_foreign_text_and_noise_go_but_short_and_bilingual_texts_stay(spark, dat
     assert len(kept) > 0.97 * len(rows)
 
 
+def test_the_language_limits_come_from_every_training_text(spark, monkeypatch):
+    def recorded(examples, *others):
+        seen.extend(rows_of(examples, "text"))
+        return limits(examples, *others)
+
+    seen, limits = [], language_filter._limits
+    monkeypatch.setattr(language_filter, "_limits", recorded)
+    documents = documents_of(spark, numbered([prose(8, n) for n in range(3_200)], lang="en"))
+    STAGES["language_id"](spark, documents, "")
+    assert sorted(seen) == sorted(rows_of(documents.where(~is_held_out()), "text"))
+
+
 def test_an_unusable_output_fails_before_any_work(spark, tmp_path):
     with pytest.raises(ValueError, match="ftp"):
         corpus_pipeline.run(spark, "no such folder", "ftp://host.example/tokens")
