@@ -11,13 +11,13 @@ it arrives, so that not even an answer that holds a whole collection has to fit
 from __future__ import annotations
 
 import json
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from http.client import HTTPException
 from io import TextIOWrapper
-from itertools import islice
 from pathlib import Path
 from typing import TextIO
 from urllib.parse import urlsplit
@@ -40,6 +40,11 @@ FORMAT = "rest_gateway"
 RECORD_FIELDS = "page long, position long, record string"
 
 _RECORDS_PER_BATCH = 2_000
+_CHARACTERS_PER_BATCH = 1 << 22
+# Starting a task and writing its file can cost more than reading hundreds of small pages.
+_WANTED_TASKS = 16
+_FEWEST_PAGES_PER_TASK = 16
+_MOST_PAGES_PER_TASK = 1_024
 _CHARACTERS_PER_READ = 1 << 16
 _LONGEST_RECORD = 1 << 26
 _BLANKS = r"[ \t\r\n]*"
@@ -63,6 +68,9 @@ class Collection:
 
     Reading begins ``after_page``. Only a stream that is given it may limit its ``pages_per_batch``,
     because Spark does not tell a restarted source how far it had come.
+
+    Unless ``pages_per_task`` is given, a task takes from 16 to 1,024 pages: the more there are to
+    read, the more it takes.
     """
 
     address: str
@@ -70,7 +78,7 @@ class Collection:
     credentials_file: str | None = None
     after_page: int | None = None
     pages_per_batch: int | None = None
-    pages_per_task: int = 16
+    pages_per_task: int | None = None
 
     def __post_init__(self) -> None:
         if "@" in urlsplit(self.address).netloc:
@@ -219,17 +227,28 @@ class _PageReader:
         self._known = collection.after_page or 0
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        def batch() -> pa.RecordBatch:
+            columns = map(pa.array, zip(*rows, strict=True))
+            return pa.record_batch(list(columns), ["page", "position", "record"])
+
+        rows, characters = [], 0
         for page in partition.value:
-            records, count = self._collection.records(page), 0
-            while some := list(islice(records, _RECORDS_PER_BATCH)):
-                columns = [[page] * len(some), range(count + 1, count + 1 + len(some)), some]
-                yield pa.record_batch(list(map(pa.array, columns)), ["page", "position", "record"])
-                count += len(some)
-            if self._collection.paged and not count:
+            position = 0
+            for position, record in enumerate(self._collection.records(page), 1):
+                rows.append((page, position, record))
+                characters += len(record)
+                if len(rows) == _RECORDS_PER_BATCH or characters >= _CHARACTERS_PER_BATCH:
+                    yield batch()
+                    rows, characters = [], 0
+            if self._collection.paged and not position:
                 raise BadPage(f"page {page} is empty, but a later one is not")
+        if rows:
+            yield batch()
 
     def _tasks(self, after: int, last: int) -> list[InputPartition]:
-        pages, size = range(after + 1, last + 1), self._collection.pages_per_task
+        pages = range(after + 1, last + 1)
+        share = max(_FEWEST_PAGES_PER_TASK, math.ceil(len(pages) / _WANTED_TASKS))
+        size = self._collection.pages_per_task or min(share, _MOST_PAGES_PER_TASK)
         return [InputPartition(pages[n : n + size]) for n in range(0, max(1, len(pages)), size)]
 
 

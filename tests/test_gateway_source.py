@@ -124,6 +124,25 @@ def test_a_collection_is_a_table_whose_pages_many_tasks_read(spark, tmp_path):
         reader.load().collect()
 
 
+@pytest.mark.parametrize(("pages", "tasks"), [(40, 3), (5_000, 16), (100_000, 98)])
+def test_a_long_backlog_is_not_cut_into_tiny_tasks(pages, tasks):
+    reader = GatewaySource(Collection("https://gateway.example/a").options()).streamReader(None)
+    planned = reader.partitions({"page": 7}, {"page": 7 + pages})
+    assert [page for task in planned for page in task.value] == [*range(8, 8 + pages)]
+    assert len(planned) == tasks
+
+
+def test_small_pages_share_their_batches(http):
+    http(lambda page: json.dumps([{"id": page}] * 3))
+    collection = Collection("https://gateway.example/a", pages_per_task=700)
+    reader = GatewaySource(collection.options()).streamReader(None)
+    batches = list(reader.read(*reader.partitions({"page": 0}, {"page": 700})))
+    assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == [
+        (page, position, f'{{"id": {page}}}') for page in range(1, 701) for position in (1, 2, 3)
+    ]
+    assert list(map(len, batches)) == [2_000, 100]
+
+
 def test_a_restarted_stream_fetches_only_new_pages_and_skips_none(spark, tmp_path):
     def follow(run):
         options = {"run": run, "pages_per_batch": 2, "credentials_file": str(tmp_path / "secret")}
