double_import_audit: shuffle each table once

Symptom: The audit shuffled about eleven times the bytes of its input.
Evidence: Whole rows were shuffled to be grouped and again to be joined to their group, and log rows a third time to drop repeats: 775 MB written and read for 0.07 GB.
Fix: One window per table finds originals and group sizes and drops the log's repeats. Groups too large for one task still take the aggregate and the salted lookup.
Effect: at 1 GB of input CPU 828 -> 301 s, shuffle 8.66 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.18 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 3317 -> 1061 s, shuffle 52.19 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 7.06 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 742 -> 336 s, shuffle 8.21 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -26,7 +26,7 @@ from estate_analytics.entities import (
 from estate_analytics.functions.measures import count_rows
 from estate_analytics.functions.parsing import parse_date
 from estate_analytics.operators.blocks import ROWS_PER_BLOCK, blocks_of_large_groups
-from estate_analytics.operators.joins import lookup, union_all
+from estate_analytics.operators.joins import hot_keys, lookup, union_all
 from estate_analytics.sources.linked import LinkedTables
 from estate_analytics.sources.tables import Source, read_table
 
@@ -110,17 +110,13 @@ def double_import_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _double_imports(rows: DataFrame, entity: Entity) -> DataFrame:
-    _, *others = entity.columns
-    records = (rows.distinct() if entity is ACTIVITY else rows).select(
-        F.col(entity.key).alias("record_id"), F.struct(*others).alias("content")
-    )
-    groups = (
-        records.groupBy("content")
-        .agg(F.min("record_id").alias("original_id"), count_rows("group_size"))
-        .where(F.col("group_size") > 1)
-    )
+    _, *content = entity.columns
+    records, has_repeats = rows.withColumnRenamed(entity.key, "record_id"), entity is ACTIVITY
+    hot = hot_keys(records, content)
+    is_hot = F.xxhash64(*content).isin(hot)
     return (
-        lookup(records, groups, ["content"], row_id="record_id")
+        _in_groups(records.where(~is_hot), content, has_repeats)
+        .unionByName(_in_hot_groups(records.where(is_hot), content, has_repeats, hot))
         .where(F.col("record_id") != F.col("original_id"))
         .select(
             F.lit(entity.name).alias("entity"),
@@ -131,6 +127,33 @@ def _double_imports(rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _in_groups(records: DataFrame, content: list[str], has_repeats: bool) -> DataFrame:
+    """Each record's id with the original and the size of its group, from a single shuffle."""
+    group = Window.partitionBy(*content)
+    if has_repeats:
+        # Repeats share a rank. Unlike distinct(), this needs no shuffle of its own.
+        by_id = group.orderBy("record_id")
+        is_first = F.row_number().over(by_id) == F.rank().over(by_id)
+        records = records.withColumn("is_first", is_first).where("is_first")
+    return records.select(
+        "record_id",
+        F.min("record_id").over(group).alias("original_id"),
+        F.count("*").over(group).alias("group_size"),
+    )
+
+
+def _in_hot_groups(
+    records: DataFrame, content: list[str], has_repeats: bool, hot: list[int]
+) -> DataFrame:
+    """The same for the ``hot`` groups, each of which a window would put into one task."""
+    records = records.distinct() if has_repeats else records
+    groups = records.groupBy(*content).agg(
+        F.min("record_id").alias("original_id"), count_rows("group_size")
+    )
+    found = lookup(records, groups, content, row_id="record_id", nulls_match=True, hot=hot)
+    return found.drop(*content)
+
+
 def price_history_audit(
     spark: SparkSession, source: Source, *, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:

@@ -3,15 +3,27 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from estate_analytics.entities import ACTIVITY, PRICE_HISTORY, REVIEWS
+import pytest
+from pyspark.sql import functions as F
+
+from estate_analytics.entities import ACTIVITY, FEEDBACK, PRICE_HISTORY, REVIEWS
 from estate_analytics.plans.asking_prices import month_end_asking_prices
 from estate_analytics.plans.customer_history import dim_customers_history
 from estate_analytics.plans.link_backfill import document_link_backfill
 from estate_analytics.plans.spellings import spelling_variants
+from estate_analytics.reports import audits
 from estate_analytics.reports.audits import double_import_audit
 from estate_analytics.sinks.warehouse import Warehouse
 from estate_analytics.sources.tables import read_table, with_tables
-from tests.helpers import assert_same_rows, landed, records, rows_of
+from tests.helpers import (
+    as_if_large,
+    assert_same_rows,
+    landed,
+    largest_share,
+    plan_of,
+    records,
+    rows_of,
+)
 
 
 def test_customer_versions_drop_repeats_but_not_returns(spark, make_source, tmp_path):
@@ -126,6 +138,43 @@ def test_double_imports_point_to_the_lowest_id(spark, make_source, empty_folder)
     ]
 
 
+def test_the_audit_scans_and_shuffles_each_table_once(spark, sample_folder):
+    plan = plan_of(double_import_audit(as_if_large(spark), sample_folder))
+    assert plan.count("FileScan") == plan.count("Exchange") == 6
+
+
+@pytest.mark.parametrize("all_hot", [False, True])
+def test_double_imports_with_null_and_repeated_ids(
+    spark, make_source, empty_folder, monkeypatch, all_hot
+):
+    def every_key(rows, keys):
+        return [key for (key,) in rows_of(rows, F.xxhash64(*keys))]
+
+    if all_hot:
+        monkeypatch.setattr(audits, "hot_keys", every_key)
+    feedback = [(1, None), (1, None), (2, None), (2, None), (None, None), (3, ""), (3, "")]
+    log = [(key, None, "x") for key in ("a", "a", "b", "b", None, None)] + [("a", "x", None)]
+    tables = {
+        FEEDBACK.name: records("id comments", *feedback),
+        ACTIVITY.name: records("mongo_id user_id action", *log),
+    }
+    source = with_tables(empty_folder, dict.fromkeys(tables, make_source(**tables)))
+    assert sorted(rows_of(double_import_audit(spark, source))) == [
+        *[(FEEDBACK.name, "2", "1", 5)] * 2,
+        (ACTIVITY.name, "b", "a", 3),
+    ]
+
+
+@pytest.mark.parametrize("entity", [REVIEWS, ACTIVITY], ids=lambda entity: entity.name)
+def test_a_group_of_a_third_of_all_records_is_spread(spark, empty_folder, entity):
+    session, number = as_if_large(spark), F.col("id")
+    columns = {"mongo_id": number, "oracle_id": F.when(number % 3 > 0, number)}
+    rows = session.range(12_000, numPartitions=3).withColumns(columns).to(entity.schema)
+    found = double_import_audit(session, with_tables(empty_folder, {entity.name: rows}))
+    assert rows_of(found.groupBy("original_id", "group_size").count()) == [("0", 4_000, 3_999)]
+    assert largest_share(found) < 0.2
+
+
 def test_spellings_are_grouped_by_case_blanks_and_composition(spark, make_source):
     composed, decomposed, spaced = "Ké Sur", "KÉ SUR", " ké\t sur\n"
     source = make_source(
