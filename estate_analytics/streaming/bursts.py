@@ -105,6 +105,9 @@ def stream_address_bursts(
         .withColumn("time", F.timestamp_seconds(second))
         .withWatermark("time", f"{delay_minutes} minutes")
         .dropDuplicates(["mongo_id", "time"])
+        # Dropping copies scatters a visit. Gathered again, its events are added up before their
+        # ten windows each are shuffled. The hour spreads a busy address over many tasks.
+        .repartition("ip_address", F.floor(F.unix_seconds("time") / _HOUR))
     )
     rows = _bursts(recent, F.lit(1), min_actions).unionByName(events, allowMissingColumns=True)
     run_flows(spark, [Flow(rows, bursts.table, apply)], interval)

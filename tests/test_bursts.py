@@ -1,5 +1,6 @@
 """Bursts per address, whatever the order of arrival. The addresses are made up."""
 
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
@@ -79,3 +80,22 @@ def test_an_event_from_the_future_makes_no_other_late_and_still_counts(deliver,
     # The century passes, and a timely event in the next hour completes the pair's burst.
     monkeypatch.setattr(burst_stream, "_MOST_SECONDS_AHEAD", 2 * century)
     deliver([*events("192.0.2.4", century + 30), pair[0]])
+
+
+def test_an_hour_of_an_address_is_gathered_before_its_windows_are_counted(
+    spark, sample_folder, tmp_path, monkeypatch
+):
+    flows = []
+    monkeypatch.setattr(burst_stream, "run_flows", lambda _, given, interval: flows.extend(given))
+    stream_address_bursts(spark, sample_folder, tmp_path)
+    plan = flows[0].rows._jdf.queryExecution().analyzed().toString()
+    steps = re.findall("Aggregate|Expand|Repartition|Deduplicate", plan)
+    assert steps == ["Aggregate", "Expand", "Repartition", "Deduplicate"]
+    assert re.search(r"RepartitionByExpression \[ip_address.*time.*3600.*\]$", plan, re.MULTILINE)
+
+
+def test_a_burst_across_two_hours_counts_each_valid_event_once(deliver):
+    first, *others = events("192.0.2.1", 3_598, 3_599, 3_600, 3_601)
+    without_id = {**first, "mongo_id": None}
+    nameless = events(None, 3_599, 3_600, 3_601) + events("", 3_599, 3_600, 3_601)
+    deliver([without_id, without_id, *others, *others, *nameless])
